@@ -34,5 +34,8 @@ HEADER_NAMES = {field: (field,) for field in PRODUCT_FIELDS} | {
 # The greatest believable amount per 100 g: kJ for energy, grams otherwise.
 PLAUSIBLE_MAXIMUM = dict.fromkeys(NUTRIENTS, 100.0) | {"energy_100g": 4000.0, "salt_100g": 25.0}
 
+# The nutrients that are watched for outliers and for recipe changes.
+RECIPE_NUTRIENTS = ("sugars_100g", "salt_100g", "fat_100g")
+
 # The nutrients that place a product when products are compared by distance.
 PROFILE_NUTRIENTS = ("fat_100g", "sugars_100g", "proteins_100g", "salt_100g")

@@ -48,3 +48,8 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def sum_of(terms: Iterable[Column]) -> Column:
     """The terms of one row added up."""
     return reduce(operator.add, terms)
+
+
+def euclidean_length(vector: Iterable[Column]) -> Column:
+    """The length of a vector given by its components."""
+    return F.sqrt(sum_of(F.pow(component, 2.0) for component in vector))

@@ -17,6 +17,9 @@ RATIO = "salt_sodium_ratio"
 # A product has nutrition data if it has any of these.
 KEY_NUTRIENTS = ("energy_100g", "sugars_100g", "salt_100g")
 
+# The nutrition grades, best first.
+GRADE_LETTERS = ("a", "b", "c", "d", "e")
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -66,3 +69,13 @@ def presence(*names: str) -> Column:
 def completeness(flags: Collection[Column]) -> Column:
     """The share of presence flags that are set."""
     return sum_of(flags) / float(len(flags))
+
+
+def grade_number(grade: Column | str) -> Column:
+    """1 for 'a' up to 5 for 'e', in either case; null for any other text."""
+    return F.nullifzero(F.array_position(F.lit(list(GRADE_LETTERS)), F.lower(grade))).cast("int")
+
+
+def grade_letter(number: Column) -> Column:
+    """The letter of a grade number; null for null."""
+    return F.get(F.lit(list(GRADE_LETTERS)), number - 1)

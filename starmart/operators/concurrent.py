@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,5 +20,5 @@ def for_each(spark: SparkSession, items: Sequence[Item], job: Callable[[Item], R
     Returns the results in order. A failure is raised after all jobs have ended.
     """
     with ThreadPoolExecutor(max_workers=len(items)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]

@@ -48,10 +48,11 @@ def distinct_coverage(intervals: DataFrame, group: Sequence[str], member: str) -
     no more than a short one. No window holds more rows than there are points, so keep the range of
     points small, as with the months of a calendar.
     """
-    by_start = intervals.groupBy(*group, member, "start").agg(F.max("end").alias("end"))
+    is_proper = F.col("start") < F.col("end")
+    by_start = intervals.where(is_proper).groupBy(*group, member, "start").agg(F.max("end").alias("end"))
     earlier = Window.partitionBy(*group, member).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     trimmed = by_start.withColumn("start", F.greatest("start", F.max("end").over(earlier)))
-    steps = trimmed.where(F.col("start") < F.col("end")).select(
+    steps = trimmed.where(is_proper).select(
         *group, F.stack(F.lit(2), "start", F.lit(1), "end", F.lit(-1)).alias("at", "step")
     )
     in_order = Window.partitionBy(*group).orderBy("at")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.sources.scratch import materialize
@@ -19,7 +19,7 @@ _SLICE = "_slice"
 _PLACE = "_place"
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], id_column: str, after: int = 0) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], id_column: str, after: int = 0) -> DataFrame:
     """Number the rows ``after + 1``, ``after + 2``, ... in ``order``, without gaps."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     sliced = materialize(in_order.withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}))

@@ -34,6 +34,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return first_per_key(rows, keys, [F.desc_nulls_last(name) for name in order])
 
 
-def most_frequent(value: Column | str, count: str) -> Column:
+def most_frequent(value: str, count: str) -> Column:
     """An aggregate over counted values: that with the greatest count, ties to null and then to the smallest."""
-    return F.min(F.struct(F.negative(count), F.coalesce(value).alias("value")))["value"]
+    return F.min(F.struct(F.negative(count), value))[value]

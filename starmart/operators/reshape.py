@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,11 @@ def stacked(label: str, names: Sequence[str], variants: Mapping[str, Sequence[Co
     return F.stack(F.lit(len(variants)), *cells).alias(label, *names)
 
 
+def labels(spark: SparkSession, label: str, values: Sequence[str]) -> DataFrame:
+    """One row per value. Added to the input of a grouping, they keep groups without rows in the result."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(label))
+
+
 def tally(label: str, measures: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
     """Row counts of many frames in one query: a column per measure and a row per ``label`` value.
 
@@ -30,7 +35,12 @@ def tally(label: str, measures: Mapping[str, Mapping[str, DataFrame]]) -> DataFr
     """
     cells = [(measure, value, rows) for measure, frames in measures.items() for value, rows in frames.items()]
     marks = [rows.select(F.lit(value).alias(label), F.lit(measure).alias("_measure")) for measure, value, rows in cells]
-    values = F.explode(F.lit(sorted({value for _, value, _ in cells})))
-    every_value = marks[0].sparkSession.range(1, numPartitions=1).select(values.alias(label))
+    every_value = labels(marks[0].sparkSession, label, sorted({value for _, value, _ in cells}))
     counts = [F.count_if(F.col("_measure") == measure).alias(measure) for measure in measures]
     return union_all([*marks, every_value]).groupBy(label).agg(*counts)
+
+
+def unpivoted(rows: DataFrame, keep: Sequence[Column | str], label: str, values: Mapping[str, Column | str]) -> DataFrame:
+    """One row for each of a row's ``values`` that is not null: its name in ``label`` and itself in ``value``."""
+    variants = {name: [value] for name, value in values.items()}
+    return rows.select(*keep, stacked(label, ["value"], variants)).where(F.isnotnull("value"))

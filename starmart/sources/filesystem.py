@@ -28,13 +28,6 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def make_temporary_folder(self, prefix: str) -> Location:
-        """Make a new, uniquely named folder in this one. It is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        folder.make_folder()
-        self._system.deleteOnExit(folder._path)
-        return folder
-
     def names(self) -> list[str]:
         """The sorted names of this folder's entries."""
         return [entry.getPath().getName() for entry in self._entries()]
@@ -66,3 +59,19 @@ class Location:
     def _entries(self):
         """Hadoop sorts the matches of a glob, which it does not promise for a listing."""
         return self._system.globStatus((self / "*")._path) or []
+
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder inside ``parent``, removed at the latest when the application ends.
+
+    These are the only paths that the library ever deletes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from starmart.operators.ranking import latest_per_key
-from starmart.sources.table import Table
+from starmart.sources.table import FOLDER_LIMIT, Table
 
 
 class KeyedTable:
@@ -18,7 +18,7 @@ class KeyedTable:
     ``compact_after`` upserts the winners are written out and the losers are left behind.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str], order: Sequence[str], compact_after: int = 24):
+    def __init__(self, table: Table, keys: Sequence[str], order: Sequence[str], compact_after: int = FOLDER_LIMIT):
         self.table = table
         self._keys = keys
         self._order = order

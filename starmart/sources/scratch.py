@@ -4,17 +4,37 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.sources.filesystem import Location
+from starmart.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder that all executors see and that lasts until the application ends."""
-    return str(Location(spark, _shared_folder(spark)).make_temporary_folder(f"starmart-{purpose}"))
+    """Make a new folder that all executors see. It lasts for the enclosing ``scratch_scope``, or the application."""
+    folder = TemporaryFolder(spark, _shared_folder(spark), f"starmart-{purpose}")
+    _made_in_scope.get([]).append(folder)
+    return str(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made inside the block when it ends, as a job that runs for weeks must."""
+    made: list[TemporaryFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, purpose: str = "step") -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 
@@ -19,6 +20,9 @@ from pyspark.sql.types import StructType
 from starmart.sources.filesystem import Location
 from starmart.sources.scratch import scratch_folder
 
+# A table or partition that is spread over more folders than this is worth rewriting.
+FOLDER_LIMIT = 24
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WRITE_PREFIX = "write="
 
@@ -27,8 +31,8 @@ _WRITE_PREFIX = "write="
 class Commit:
     """One state of a table.
 
-    ``schema`` is None while the table does not exist. ``folders`` gives the version that added
-    each folder. ``cursor`` is free for a writer to note how much of its input the table reflects.
+    ``schema`` is None while the table does not exist. ``folders`` gives the version that appended
+    each folder, or 0 if it replaced others. ``cursor`` is free for a writer to note how much of its input the table reflects.
     """
 
     version: int = 0
@@ -65,19 +69,20 @@ class Table:
     def read_partitions(self, values: Iterable) -> DataFrame:
         """The rows of some partitions, without listing the others."""
         head = self.head()
-        endings = tuple(_partition_ending(head, value) for value in values)
-        return self._read(head, [folder for folder in head.folders if folder.endswith(endings)])
+        wanted = {_partition_name(head, value) for value in values}
+        return self._read(head, [folder for folder in head.folders if _partition_of(head, folder) in wanted])
 
-    def read_since(self, version: int) -> tuple[DataFrame, int]:
-        """The rows written after ``version``, and the version that they lead up to."""
+    def appended_since(self, version: int) -> tuple[DataFrame, int]:
+        """The rows appended after ``version``, and the version that they lead up to."""
         head = self.head()
         return self._read(head, [folder for folder, added in head.folders.items() if added > version]), head.version
 
-    def create_if_absent(self, schema: StructType) -> bool:
+    def create_if_absent(self, schema: StructType | str) -> bool:
         """Create the table empty unless it exists. Tells whether it was created."""
         head = self.head()
         if head.schema is None:
-            self._commit(head, schema=schema.jsonValue(), partition_column=self._partition_by)
+            columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            self._commit(head, schema=columns.jsonValue(), partition_column=self._partition_by)
         return head.schema is None
 
     def clone_from(self, parquet_path: str, schema: StructType) -> None:
@@ -85,25 +90,33 @@ class Table:
 
         Declared columns that the files lack read as null.
         """
-        head = self.head()
-        self._commit(head, schema=schema.jsonValue(), folders={parquet_path: head.version + 1}, partition_column=None)
+        self._commit(self.head(), schema=schema.jsonValue(), folders={parquet_path: 0}, partition_column=None)
 
     def replace(self, rows: DataFrame, cursor: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._write(self.head(), rows, {}, cursor)
+        self._write(self.head(), rows, kept={}, cursor=cursor)
         return self.read()
 
     def append(self, rows: DataFrame, cursor: int | None = None) -> None:
         """Add rows that have the table's columns."""
         head = self.head()
-        self._write(head, _conformed(rows, head), head.folders, cursor)
+        self._write(head, _conformed(rows, head), kept=head.folders, cursor=cursor, is_append=True)
 
     def replace_partition(self, value, rows: DataFrame) -> None:
         """Replace one partition with those of ``rows`` that belong in it."""
         head = self.head()
-        ending = _partition_ending(head, value)
-        others = {folder: added for folder, added in head.folders.items() if not folder.endswith(ending)}
-        self._write(head, _conformed(rows.where(rows[head.partition_column].eqNullSafe(value)), head), others, None)
+        name = _partition_name(head, value)
+        others = {folder: added for folder, added in head.folders.items() if _partition_of(head, folder) != name}
+        self._write(head, _conformed(rows.where(rows[head.partition_column].eqNullSafe(value)), head), kept=others)
+
+    def compact(self, folder_limit: int = FOLDER_LIMIT) -> None:
+        """Rewrite the table, or those of its partitions, that many small appends have scattered."""
+        head = self.head()
+        pieces = Counter(_partition_of(head, folder) for folder in head.folders)
+        scattered = [folder for folder in head.folders if pieces[_partition_of(head, folder)] > folder_limit]
+        if scattered:
+            others = {folder: head.folders[folder] for folder in head.folders.keys() - scattered}
+            self._write(head, self._read(head, scattered).hint("rebalance"), kept=others)
 
     def drop(self) -> None:
         """Make the table absent, if it is not already."""
@@ -130,7 +143,9 @@ class Table:
             return reader.parquet(*paths)
         return reader.option("basePath", self.path).parquet(*paths).select(schema.names)
 
-    def _write(self, head: Commit, rows: DataFrame, kept: dict[str, int], cursor: int | None) -> None:
+    def _write(
+        self, head: Commit, rows: DataFrame, kept: dict[str, int], cursor: int | None = None, is_append: bool = False
+    ) -> None:
         name = f"{_WRITE_PREFIX}{head.version + 1:06d}-{uuid.uuid4().hex[:12]}"
         target = f"{self.path}/{name}"
         column = head.partition_column or self._partition_by
@@ -142,7 +157,7 @@ class Table:
         self._commit(
             head,
             schema=rows.schema.jsonValue(),
-            folders=kept | dict.fromkeys(written, head.version + 1),
+            folders=kept | dict.fromkeys(written, head.version + 1 if is_append else 0),
             partition_column=column,
             cursor=head.cursor if cursor is None else cursor,
         )
@@ -159,10 +174,14 @@ def output_table(spark: SparkSession, location: str | None, name: str, partition
     return Table(spark, f"{location or scratch_folder(spark, 'output')}/{name}", partition_by)
 
 
-def _partition_ending(head: Commit, value) -> str:
+def _partition_name(head: Commit, value) -> str:
     if head.partition_column is None:
         raise ValueError("the table has no partitions")
-    return f"/{head.partition_column}={_NULL_PARTITION if value is None else value}"
+    return f"{head.partition_column}={_NULL_PARTITION if value is None else value}"
+
+
+def _partition_of(head: Commit, folder: str) -> str | None:
+    return folder.rpartition("/")[2] if head.partition_column else None
 
 
 def _conformed(rows: DataFrame, head: Commit) -> DataFrame:
