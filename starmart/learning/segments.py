@@ -51,7 +51,7 @@ def _centres(points: DataFrame, segments: int) -> list[list[float]]:
     if stored.isEmpty():
         return [[0.0] * len(PROFILE_NUTRIENTS)]
     examples = stored.withColumn("features", array_to_vector(stored["mean"]))
-    settings = {"k": segments, "weightCol": "weight", "tol": _SETTLED_GRAMS, "maxIter": 100}
+    settings = {"k": segments, "weightCol": "weight", "tol": _SETTLED_GRAMS, "maxIter": 100, "solver": "row"}
     models = for_each(points.sparkSession, _SEEDS, lambda seed: KMeans(seed=seed, **settings).fit(examples))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())

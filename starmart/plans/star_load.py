@@ -29,16 +29,22 @@ def load_export_files(spark: SparkSession, input_path: str, location: str | None
     shows a preview. Without ``reset``, members and products that are stored already keep their ids.
     """
     mart = Mart(spark, location)
-    bronze = ingest_files(input_path, output_table(spark, mart.location, BRONZE_TABLE))
-    silver = store_silver(mart, latest_products(bronze, ["file_name", "line_no"]))
-    write_metrics(input_path, bronze, silver, mart.location)
-    preview(silver).show(truncate=False)
+    silver = refine_export_files(input_path, mart)
     if reset:
         mart.reset()
     load_star(mart, silver)
     return mart
 
 
+def refine_export_files(input_path: str, mart: Mart) -> DataFrame:
+    """Store Bronze, Silver and the quality document beside the mart, show a preview and return Silver."""
+    bronze = ingest_files(input_path, output_table(mart.spark, mart.location, BRONZE_TABLE))
+    silver = store_silver(mart, latest_products(bronze, ["file_name", "line_no"]))
+    write_metrics(input_path, bronze, silver, mart.location)
+    preview(silver).show(truncate=False)
+    return silver
+
+
 def store_silver(mart: Mart, products: DataFrame) -> DataFrame:
     """Store products with keys and quality beside the mart, so that later steps read only their own columns."""
     return output_table(mart.spark, mart.location, SILVER_TABLE).replace(enriched(products))

@@ -9,28 +9,34 @@ from pyspark.sql import functions as F
 
 from starmart.model import FACT, PRODUCT_VERSION, VERSIONED
 from starmart.operators.reshape import tally
+from starmart.plans.bronze import project_fields
 from starmart.plans.dimensions import extend_dimensions
 from starmart.plans.facts import append_facts
-from starmart.plans.silver import export_silver
+from starmart.plans.silver import latest_products
 from starmart.plans.star_load import store_silver
 from starmart.plans.versions import DEFAULT_LOAD_DATE, merge_versions
 from starmart.sources.extracts import Extracts
 from starmart.sources.mart import Mart
 
 
-def load_versioned_mart(products: DataFrame, location: str, load_date: date) -> Mart:
-    """Load an export's Silver products into the versioned mart at ``location``.
+def load_versioned_mart(export: DataFrame, location: str, load_date: date) -> Mart:
+    """Load a raw export, with a ``row_id`` per record, into the versioned mart at ``location``."""
+    mart = Mart(export.sparkSession, location, VERSIONED)
+    products = latest_products(project_fields(export, "row_id"), ["row_id"])
+    load_versions(mart, store_silver(mart, products), load_date)
+    return mart
+
+
+def load_versions(mart: Mart, silver: DataFrame, load_date: date) -> None:
+    """Add new dimension members, merge the product versions and append the facts.
 
     Each step commits before the one that refers to it and adds only what is missing. A load that
     stopped is therefore finished by running it again, and a finished one changes nothing.
     """
-    mart = Mart(products.sparkSession, location, VERSIONED)
     mart.create_missing()
-    silver = store_silver(mart, products)
     extend_dimensions(mart, silver)
     merge_versions(mart, silver, load_date)
     append_facts(mart, silver)
-    return mart
 
 
 def mart_create_if_absent(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -46,9 +52,10 @@ def versioned_mart_load(
     spark: SparkSession, data_dir: str, location: str | None = None, load_date: date = DEFAULT_LOAD_DATE
 ) -> DataFrame:
     """Load the export into a copy of the stored versioned mart, and count what that added and closed."""
-    start = Mart(spark, location, VERSIONED).start_from(Extracts(spark, data_dir))
+    extracts = Extracts(spark, data_dir)
+    start = Mart(spark, location, VERSIONED).start_from(extracts)
     before = {spec.extract_name: start.read(spec) for spec in VERSIONED}
-    mart = load_versioned_mart(export_silver(spark, data_dir), start.location, load_date)
+    mart = load_versioned_mart(extracts.export(), start.location, load_date)
     after = {spec.extract_name: mart.read(spec) for spec in VERSIONED}
 
     versions = PRODUCT_VERSION.extract_name

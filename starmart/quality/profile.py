@@ -55,10 +55,12 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.002)
         .groupBy("_group")
         .agg(F.count("*").alias("_rows"), *(F.expr(f"approx_top_k_accumulate({name}, {tracked}) {name}") for name in columns))
     )
-    estimate = f"approx_top_k_estimate(approx_top_k_combine({{0}}, {tracked}), {math.ceil(2 / share)}) {{0}}"
-    leaders = sketches.agg(F.sum("_rows").alias("_rows"), *(F.expr(estimate.format(name)) for name in columns))
-    per_column = leaders.select("_rows", stacked("column_name", ["items"], {name: [name] for name in columns}))
-    items = per_column.select("column_name", F.inline("items").alias("key_value", "approx_rows"), "_rows")
+    per_column = sketches.select("_rows", stacked("column_name", ["sketch"], {name: [name] for name in columns}))
+    leaders = per_column.groupBy("column_name").agg(
+        F.sum("_rows").alias("_rows"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {math.ceil(2 / share)}) AS items"),
+    )
+    items = leaders.select("column_name", F.inline("items").alias("key_value", "approx_rows"), "_rows")
     return items.where(F.isnotnull("key_value") & (F.col("approx_rows") >= F.col("_rows") * listed_share)).drop("_rows")
 
 

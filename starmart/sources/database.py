@@ -23,6 +23,7 @@ CONNECTION_SETTINGS = "spark.starmart.jdbc."
 
 _IDS_PER_READER = 50_000
 _PLAIN_TYPES = {T.LongType: "BIGINT", T.IntegerType: "INT", T.DoubleType: "DOUBLE", T.DateType: "DATE"}
+_UNIQUE = "UNIQUE ({})"
 _DERBY_DROPPED = "08006"
 
 
@@ -36,6 +37,7 @@ class Dialect:
     optional_text: str = "VARCHAR({})"
     long_text: str = "TEXT"
     units_per_character: int = 1
+    unique_text: str = _UNIQUE
     table_options: str = ""
 
     def create_table(self, table: TableSpec) -> str:
@@ -43,7 +45,8 @@ class Dialect:
         for field in table.fields[1:]:
             clauses.append(f"{self.quoted(field.name)} {self._type(field)}{' NOT NULL' if field.required else ''}")
         if table.natural_key:
-            clauses.append(f"UNIQUE ({table.natural_key})")
+            is_text = isinstance(table.schema[table.natural_key].dataType, T.StringType)
+            clauses.append((self.unique_text if is_text else _UNIQUE).format(table.natural_key))
         for key in table.foreign_keys:
             clauses.append(f"FOREIGN KEY ({key.name}) REFERENCES {key.refers_to.name} ({key.refers_to.id_column})")
         return f"CREATE TABLE {table.name} ({', '.join(clauses)}) {self.table_options}".rstrip()
@@ -65,13 +68,15 @@ DIALECTS = {
         long_text="LONGTEXT",
         table_options="CHARSET utf8mb4 COLLATE utf8mb4_0900_bin",
     ),
-    # Derby counts UTF-16 units, and takes the null texts that Spark sends only into CLOB columns.
+    # Derby counts UTF-16 units, takes the null texts that Spark sends only into CLOB columns, and
+    # ignores trailing spaces when it compares keys.
     "derby": Dialect(
         identity="GENERATED ALWAYS AS IDENTITY",
         quoted=lambda name: f'"{name.upper()}"',
         optional_text="CLOB({})",
         long_text="CLOB",
         units_per_character=2,
+        unique_text="key_length INT NOT NULL GENERATED ALWAYS AS (LENGTH({0})), UNIQUE ({0}, key_length)",
     ),
 }
 

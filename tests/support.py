@@ -33,7 +33,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
             database.execute(f"CREATE TABLE {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def stated_result(data_dir: str, name: str) -> pa.Table:
