@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import os
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +15,12 @@ from starmart.model import STAR, VERSIONED
 from starmart.plans.publish import QUARANTINE_TABLE, publish_star
 from starmart.plans.star_load import load_export_files, refine_export_files
 from starmart.plans.versioned_load import load_versions
+from starmart.quality.integrity import constraint_report
 from starmart.reports import catalogue, history, nutrition
 from starmart.session import build_session
-from starmart.sources.database import Database
+from starmart.sources.database import CONNECTIONS, DIALECTS, Database
 from starmart.sources.mart import Mart
-from starmart.sources.table import output_table
+from starmart.sources.table import Table, output_table
 from starmart.streaming import feed
 from starmart.streaming.ledger import BronzeEdits
 from starmart.streaming.monitoring import AnomalyAlerts, DailyQuality, EditSessions
@@ -38,6 +39,7 @@ _REPORTS = {
     "category-statistics": nutrition.category_statistics,
     "sugar-ranks": nutrition.sugar_ranks,
     "yearly-percentiles": nutrition.yearly_percentiles,
+    "as-of": history.catalogue_on,
     "monthly-size": history.monthly_catalogue_size,
     "recipe-changes": history.recipe_changes,
 }
@@ -50,101 +52,162 @@ _CONSUMERS = {
     "alerts": lambda mart: AnomalyAlerts(mart.spark, mart.location),
     "sessions": lambda mart: EditSessions(mart.spark, mart.location),
 }
+_ARGUMENTS = {
+    "export": {"help": "a tab-separated file, or a folder of them"},
+    "folder": {"help": "the mart's folder"},
+    "mart": {"help": "the mart's folder or JDBC URL"},
+    "url": {"help": f"the JDBC URL; the password is taken from ${PASSWORD_VARIABLE}"},
+    "table": {"help": "a table's folder"},
+    "inbox": {"help": "the folder in which Parquet files of edits arrive"},
+    "data_dir": {"help": "a folder of Parquet extracts"},
+    "job": {"choices": JOBS, "metavar": "job"},
+    "report": {"choices": _REPORTS},
+    "consumer": {"choices": _CONSUMERS},
+    "dialect": {"choices": DIALECTS},
+    "load_date": {"type": date.fromisoformat, "help": "the day on which new versions start, as YYYY-MM-DD"},
+    "--day": {"type": date.fromisoformat, "help": "the day to look back to, as YYYY-MM-DD"},
+    "--limit": {"type": int, "help": "the length of a top list"},
+    "--layout": {"choices": _LAYOUTS, "default": "star", "help": "the shape of the mart"},
+    "--reset": {"action": "store_true", "help": "drop the mart's tables first"},
+    "--option": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a JDBC option, such as user"},
+    "--connections": {"type": int, "default": CONNECTIONS, "help": "the most database connections per table"},
+    "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
+    "--files-per-batch": {"type": int, "help": "the most files in one batch"},
+    "--location": {"help": "where the job keeps its tables; without it they are discarded"},
+    "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
+    "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
+}
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
-    if options.command == "jobs":
-        for name, job in JOBS.items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
-    else:
-        options.run(spark or build_session(f"starmart {options.command}"), options)
+    options.run(options)
+
+
+def _parser() -> ArgumentParser:
+    database, delivery = ["--option", "--connections"], ["--output", "--rows"]
+    commands = {
+        "load": (_load, ["export", "folder", "--reset"]),
+        "load-versioned": (_load_versioned, ["export", "folder", "load_date"]),
+        "publish": (_publish, ["export", "folder", "url", "--reset", *database]),
+        "create": (_create, ["mart", "--layout", *database]),
+        "check": (_check, ["mart", "--layout", *database]),
+        "report": (_report, ["report", "mart", "--day", "--limit", *database, *delivery]),
+        "stream": (_stream, ["consumer", "inbox", "folder", "--layout", "--interval", "--files-per-batch"]),
+        "run": (_run, ["job", "data_dir", "--location", *delivery]),
+        "jobs": (_jobs, []),
+        "ddl": (_ddl, ["dialect", "--layout"]),
+        "unused": (_unused, ["table"]),
+    }
+    parser = ArgumentParser(prog="starmart", description="Build, check and query a mart of food products.")
+    choices = parser.add_subparsers(dest="command", required=True)
+    for name, (run, arguments) in commands.items():
+        command = choices.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
+    return parser
 
 
-def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+def _load(options: Namespace) -> None:
     """Load export files into a star: metrics, four dimensions and the product table."""
-    load_export_files(spark, options.export, options.mart, options.reset)
+    load_export_files(_spark(), options.export, options.folder, options.reset)
 
 
-def _load_versioned(spark: SparkSession, options: argparse.Namespace) -> None:
+def _load_versioned(options: Namespace) -> None:
     """Load export files into a versioned mart: new members, product versions and facts."""
-    mart = Mart(spark, options.mart, VERSIONED)
-    load_versions(mart, refine_export_files(options.export, mart), options.date)
+    mart = Mart(_spark(), options.folder, VERSIONED)
+    load_versions(mart, refine_export_files(options.export, mart), options.load_date)
 
 
-def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load export files into a star in a relational database."""
-    properties = dict(option.split("=", 1) for option in options.option)
-    if PASSWORD_VARIABLE in os.environ:
-        properties["password"] = os.environ[PASSWORD_VARIABLE]
-    database = Database(spark, options.url, properties, options.connections)
-    silver = refine_export_files(options.export, Mart(spark, options.mart))
-    publish_star(silver, database, output_table(spark, options.mart, QUARANTINE_TABLE), options.reset)
+def _publish(options: Namespace) -> None:
+    """Load export files into a star in a database. Bronze, Silver, metrics and quarantine go to the folder."""
+    silver = refine_export_files(options.export, Mart(_spark(), options.folder))
+    quarantine = output_table(_spark(), options.folder, QUARANTINE_TABLE)
+    publish_star(silver, _database(options.url, options), quarantine, options.reset)
+
+
+def _create(options: Namespace) -> None:
+    """Create the tables that a mart lacks, and leave the others as they are."""
+    mart = _mart(options)
+    created = mart.create_missing(_LAYOUTS[options.layout])
+    print(f"created: {', '.join(table.name for table in created) or 'nothing'}")
 
 
-def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+def _check(options: Namespace) -> None:
+    """Test a mart against its declared constraints, and fail if any is broken."""
+    report = constraint_report(_mart(options), _LAYOUTS[options.layout])
+    broken = sorted(report.where("violating_rows > 0").collect())
+    if broken:
+        lines = [f"{table}.{column}: {rows} rows break {kind}" for table, kind, column, rows in broken]
+        raise SystemExit("\n".join(lines))
+    print("all constraints hold")
+
+
+def _report(options: Namespace) -> None:
     """Run a report on a mart."""
-    _deliver(_REPORTS[options.name](Mart(spark, options.mart)), options)
+    report = _REPORTS[options.report]
+    _deliver(report(_mart(options), **_given(options, report, "day", "limit")), options)
 
 
-def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+def _stream(options: Namespace) -> None:
     """Process the edit files that have arrived, or with --interval keep processing them."""
-    consumer = _CONSUMERS[options.name](Mart(spark, options.mart, _LAYOUTS[options.layout]))
-    edits = feed.edit_stream(spark, options.inbox, options.files_per_batch)
-    feed.start(edits, consumer, f"{options.mart}/_progress/{options.name}", options.interval).awaitTermination()
+    consumer = _CONSUMERS[options.consumer](Mart(_spark(), options.folder, _LAYOUTS[options.layout]))
+    edits = feed.edit_stream(_spark(), options.inbox, options.files_per_batch)
+    feed.start(edits, consumer, f"{options.folder}/_progress/{options.consumer}", options.interval).awaitTermination()
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+def _run(options: Namespace) -> None:
     """Run a job on a data folder of Parquet extracts."""
-    job = JOBS[options.name]
-    if options.location and "location" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.name} stores nothing; use --output to keep its result")
-    extra = {"location": options.location} if options.location else {}
-    _deliver(job(spark, options.data_dir, **extra), options)
+    job = JOBS[options.job]
+    _deliver(job(_spark(), options.data_dir, **_given(options, job, "location")), options)
+
+
+def _jobs(_: Namespace) -> None:
+    """List the jobs that 'run' offers."""
+    for name, job in JOBS.items():
+        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _ddl(options: Namespace) -> None:
+    """Print the statements that create the mart's tables in a database."""
+    for table in _LAYOUTS[options.layout]:
+        for statement in DIALECTS[options.dialect].statements(table):
+            print(f"{statement};")
+
 
+def _unused(options: Namespace) -> None:
+    """List the folders of a table's earlier and failed writes, for a retention job to clear."""
+    for folder in Table(_spark(), options.table).unused_folders():
+        print(folder)
 
-def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+
+def _spark() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _mart(options: Namespace) -> Mart | Database:
+    return _database(options.mart, options) if options.mart.startswith("jdbc:") else Mart(_spark(), options.mart)
+
+
+def _database(url: str, options: Namespace) -> Database:
+    properties = dict(option.split("=", 1) for option in options.option)
+    if PASSWORD_VARIABLE in os.environ:
+        properties["password"] = os.environ[PASSWORD_VARIABLE]
+    return Database(_spark(), url, properties, options.connections)
+
+
+def _given(options: Namespace, function: Callable, *names: str) -> dict:
+    """Those of the named options that were given, provided that the function takes them."""
+    given = {name: getattr(options, name) for name in names if getattr(options, name) is not None}
+    if unknown := given.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"{function.__name__} takes no --{min(unknown)}")
+    return given
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(options.rows, truncate=False)
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starmart", description="Build, check and query a mart of food products.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("jobs", help="List the jobs that 'run' offers.")
-
-    def command(name: str, run) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
-        return added
-
-    load, versioned, publish = command("load", _load), command("load-versioned", _load_versioned), command("publish", _publish)
-    for loader in (load, versioned, publish):
-        loader.add_argument("export", help="a tab-separated file, or a folder of them")
-        loader.add_argument("mart", help="the folder for the tables and the quality document")
-    for loader in (load, publish):
-        loader.add_argument("--reset", action="store_true", help="drop the five tables first")
-    versioned.add_argument("--date", type=date.fromisoformat, required=True, help="the load date, as YYYY-MM-DD")
-    publish.add_argument("--url", required=True, help=f"the JDBC URL; the password is taken from ${PASSWORD_VARIABLE}")
-    publish.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="a JDBC option, such as user")
-    publish.add_argument("--connections", type=int, default=32, help="the most connections per table")
-
-    report, stream, run = command("report", _report), command("stream", _stream), command("run", _run)
-    report.add_argument("name", choices=_REPORTS)
-    report.add_argument("mart", help="the mart's folder")
-    stream.add_argument("name", choices=_CONSUMERS)
-    stream.add_argument("inbox", help="the folder in which Parquet files of edits arrive")
-    stream.add_argument("mart", help="the folder for the tables and the saved progress")
-    stream.add_argument("--layout", choices=_LAYOUTS, default="star", help="the shape of the mart in that folder")
-    stream.add_argument("--interval", help="such as '1 minute'")
-    stream.add_argument("--files-per-batch", type=int)
-    run.add_argument("name", choices=JOBS, metavar="job")
-    run.add_argument("data_dir")
-    run.add_argument("--location", help="where the job keeps its tables; without it they are discarded")
-    for viewer in (report, run):
-        viewer.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
-        viewer.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    return parser

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 _INTEGER = r"^\s*+[+-]?\d++\s*+\z"
 _DECIMAL = r"^\s*+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:[+-]?inf(?:inity)?|nan))\s*+\z"
 
+# Nearly all amounts look like this, which is much quicker to test.
+_DIGITS_AND_POINT = r"^[0123456789.]+\z"
+
 
 def parse_long(text: Column) -> Column:
     """Optionally signed digits as a 64-bit integer; anything else is null."""
@@ -21,7 +24,7 @@ def parse_long(text: Column) -> Column:
 
 def parse_double(text: Column) -> Column:
     """A plain, decimal-point or exponent number, NaN or infinity; '12,5' and '3 g' are null."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(text.rlike(_DIGITS_AND_POINT) | text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def only_within(name: str, high: float = 100.0) -> Column:

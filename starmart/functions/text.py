@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -23,6 +24,9 @@ ACCENTED_LETTERS = {
 }
 LIGATURES = {"æ": "ae", "œ": "oe", "ß": "ss"}
 
+# What keys are made of. Spelled out, because Java matches a list of characters several times faster than ranges.
+_KEY_CHARACTERS = string.ascii_lowercase + string.digits + r":_\-"
+
 
 def blank_to_null(text: Column | str) -> Column:
     """Strip outer spaces (U+0020 only) and make empty text null."""
@@ -37,13 +41,16 @@ def first_tag(tags: Column | str) -> Column:
 
 def ascii_key(text: Column | str) -> Column:
     """Lower-case, fold accents and keep letters, digits, ``:_-`` and single spaces: 'Œuf & Co' -> 'oeuf co'."""
-    kept = F.regexp_replace(_folded(text), r"[^a-z0-9:_\s-]+", "")
-    return F.trim(F.regexp_replace(kept, r"\s+", " "))
+    lowered = F.lower(text)
+    is_plain = _consists_of(lowered, _KEY_CHARACTERS + " ") & ~lowered.contains("  ")
+    reworked = F.regexp_replace(_folded_to(lowered, _KEY_CHARACTERS + string.whitespace), r"\s+", " ")
+    return F.trim(F.when(is_plain, lowered).otherwise(reworked))
 
 
 def tag_key(text: Column | str) -> Column:
     """The ASCII key without spaces: 'en:Soft cheese' -> 'en:softcheese'."""
-    return F.regexp_replace(_folded(text), "[^a-z0-9:_-]+", "")
+    lowered = F.lower(text)
+    return F.when(_consists_of(lowered, _KEY_CHARACTERS), lowered).otherwise(_folded_to(lowered, _KEY_CHARACTERS))
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
@@ -51,10 +58,15 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *(F.when(conditions[name], name) for name in sorted(conditions)))
 
 
-def _folded(text: Column | str) -> Column:
+def _consists_of(text: Column, characters: str) -> Column:
+    return text.rlike(rf"^[{characters}]*\z")
+
+
+def _folded_to(lowered: Column, characters: str) -> Column:
+    """Respell the accented letters and ligatures, then delete whatever is not among ``characters``."""
     accented = "".join(ACCENTED_LETTERS.values())
     plain = "".join(letter * len(variants) for letter, variants in ACCENTED_LETTERS.items())
-    folded = F.translate(F.lower(text), accented, plain)
+    folded = F.translate(lowered, accented, plain)
     for ligature, letters in LIGATURES.items():
         folded = F.replace(folded, F.lit(ligature), F.lit(letters))
-    return folded
+    return F.regexp_replace(folded, f"[^{characters}]", "")

@@ -62,11 +62,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         integrity.check_foreign_keys,
         integrity.check_widths,
         integrity.check_version_intervals,
+        integrity.check_mart_constraints,
         files.file_schema_drift,
         files.malformed_line_quarantine,
         losses.dropped_row_quarantine,
         losses.cast_failure_audit,
         losses.unresolved_dimension_audit,
+        losses.long_brand_mismatches,
         losses.duplicate_conflicts,
         profile.column_profile,
         profile.approx_heavy_keys,

@@ -32,7 +32,8 @@ _HALF_TRUST = 2
 def with_role(products: DataFrame, label: str) -> DataFrame:
     """Add ``row_role``: unlabelled, holdout or train."""
     is_held_out = F.right("product_code", F.lit(1)).isin("0", "5")
-    return products.withColumn("row_role", F.when(F.isnull(label), "unlabelled").when(is_held_out, "holdout").otherwise("train"))
+    role = F.when(F.isnull(label), "unlabelled").when(is_held_out, "holdout").otherwise("train")
+    return products.withColumn("row_role", role)
 
 
 def propose_grades(products: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def fit_name_rules(examples: DataFrame, label: str) -> DataFrame:
     """Learn from ``product_name`` and ``label`` each ``phrase`` with its ``verdict`` and ``reliability``."""
     votes = _with_phrases(examples).groupBy("phrase", label).count()
     rules = votes.groupBy("phrase").agg(
-        most_frequent(label, "count").alias("verdict"), (F.max("count") / (F.sum("count") + _DOUBT)).alias("reliability")
+        most_frequent(label, "count").alias("verdict"),
+        (F.max("count") / (F.sum("count") + _DOUBT)).alias("reliability")
     )
     return materialize(rules, "name-rules")
 
@@ -46,4 +47,5 @@ def _with_phrases(products: DataFrame) -> DataFrame:
     single = F.col("_words")
     pairs = F.transform(single, lambda word, place: F.concat(word, F.lit(" "), F.get(single, place + 1)))
     phrases = F.array_distinct(F.concat(F.array(F.lit(_ANY_NAME)), single, F.array_compact(pairs)))
-    return products.withColumn("_words", words("product_name")).select(*products.columns, F.explode(phrases).alias("phrase"))
+    worded = products.withColumn("_words", words("product_name"))
+    return worded.select(*products.columns, F.explode(phrases).alias("phrase"))

@@ -34,7 +34,8 @@ def segment_products(products: DataFrame, segments: int = SEGMENTS) -> DataFrame
     means = assigned.groupBy("cluster_id").agg(*(F.avg(name).alias(f"mean_{name}") for name in PROFILE_NUTRIENTS))
     distance = _distance([F.col(f"mean_{name}") for name in PROFILE_NUTRIENTS])
     # There is one mean per segment.
-    return assigned.join(F.broadcast(means), "cluster_id").select("product_code", "cluster_id", distance.alias("distance"))
+    centred = assigned.join(F.broadcast(means), "cluster_id")
+    return centred.select("product_code", "cluster_id", distance.alias("distance"))
 
 
 def learn_nutrient_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,5 +151,5 @@ def _oddest_nutrient() -> Column:
 
 def _greatest(surprises: dict[str, Column]) -> Column:
     """The greatest ``surprise`` with its ``name``; null if there is none above 0."""
-    named = [F.when(value > 0, F.struct(value.alias("surprise"), F.lit(name).alias("name"))) for name, value in surprises.items()]
-    return F.greatest(*named)
+    named = {name: F.struct(value.alias("surprise"), F.lit(name).alias("name")) for name, value in surprises.items()}
+    return F.greatest(*(F.when(surprises[name] > 0, entry) for name, entry in named.items()))

@@ -10,33 +10,26 @@ from starmart.functions.keys import brand_key
 from starmart.functions.numbers import sum_of
 from starmart.functions.rules import presence
 from starmart.functions.text import ascii_key
+from starmart.operators.constraints import repeated_keys
 from starmart.operators.graph import connected_components
 from starmart.operators.joins import lookup
-from starmart.operators.reshape import unpivoted
+from starmart.operators.reshape import union_all, unpivoted
 from starmart.plans.bronze import export_records
-from starmart.plans.silver import NAME, export_silver, usable_records
+from starmart.plans.silver import NAME, clean, export_silver, usable_records
 from starmart.sources.scratch import materialize
 
 
-def combined_records(usable: DataFrame, tie_break: str) -> DataFrame:
+def combined_records(records: DataFrame, tie_break: str) -> DataFrame:
     """One row per code in which each field comes from the newest usable record that has it.
 
-    ``recovered_fields`` counts those that the newest record lacks. Every figure is an aggregate that
-    Spark combines before the shuffle, so a code may have any number of records.
+    ``recovered_fields`` counts those that the newest record lacks. Most codes have a single record,
+    which is passed on as it is.
     """
-    fields = [field for field in PRODUCT_FIELDS if field != "code"]
-    filled_fields = sum_of(presence(field) for field in fields)
-    recency = F.col("recency")
-    combined = (
-        usable.withColumns({"recency": F.struct(MODIFIED, tie_break), "filled": filled_fields})
-        .groupBy("code")
-        .agg(
-            *(F.max_by(field, F.when(F.isnotnull(field), recency)).alias(field) for field in fields),
-            F.count("*").alias("record_count"),
-            F.max_by("filled", recency).alias("filled_in_newest"),
-        )
-    )
-    return combined.withColumn("recovered_fields", filled_fields - F.col("filled_in_newest")).drop("filled_in_newest")
+    repeated = materialize(repeated_keys(clean(records), ["code"]).select("code"))
+    usable = usable_records(records)
+    single, several = (lookup(usable, repeated, ["code"], spread_by=tie_break, how=how) for how in ("anti", "semi"))
+    unchanged = single.select(*PRODUCT_FIELDS, F.lit(1).alias("record_count"), F.lit(0).alias("recovered_fields"))
+    return union_all([unchanged, _newest_values(several, tie_break)])
 
 
 def code_clusters(products: DataFrame) -> DataFrame:
@@ -64,9 +57,26 @@ def code_clusters(products: DataFrame) -> DataFrame:
 
 def golden_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine all export records of each product into the most complete one."""
-    return combined_records(usable_records(export_records(spark, data_dir)), "row_id")
+    return combined_records(export_records(spark, data_dir), "row_id")
 
 
 def duplicate_product_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's products that were entered under several codes."""
     return code_clusters(export_silver(spark, data_dir))
+
+
+def _newest_values(usable: DataFrame, tie_break: str) -> DataFrame:
+    """Every figure is an aggregate that Spark combines before the shuffle, so a code may have any number of records."""
+    fields = [field for field in PRODUCT_FIELDS if field != "code"]
+    filled_fields = sum_of(presence(field) for field in fields)
+    recency = F.col("recency")
+    combined = (
+        usable.withColumns({"recency": F.struct(MODIFIED, tie_break), "filled": filled_fields})
+        .groupBy("code")
+        .agg(
+            *(F.max_by(field, F.when(F.isnotnull(field), recency)).alias(field) for field in fields),
+            F.count("*").alias("record_count"),
+            F.max_by("filled", recency).alias("filled_in_newest"),
+        )
+    )
+    return combined.withColumn("recovered_fields", filled_fields - F.col("filled_in_newest")).drop("filled_in_newest")

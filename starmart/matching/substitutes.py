@@ -9,6 +9,7 @@ from starmart.fields import PROFILE_NUTRIENTS
 from starmart.functions.numbers import all_within
 from starmart.functions.rules import GRADE_LETTERS, grade_number
 from starmart.model import PRODUCT
+from starmart.operators.joins import lookup
 from starmart.operators.neighbours import GridSearch
 from starmart.sources.extracts import Extracts
 
@@ -19,13 +20,16 @@ SEARCH = GridSearch(PROFILE_NUTRIENTS, extent=100.0, factor=1.2, slack=0.5)
 def healthier_substitutes(products: DataFrame, search: GridSearch = SEARCH) -> DataFrame:
     """For every graded product whose category has a better-graded one, a near one and the ``distance`` to it."""
     graded = products.withColumn("grade", grade_number("nutriscore_grade")).dropna(subset=["category_id", "grade"])
-    eligible = graded.where(all_within(search.axes)).select("product_id", "product_code", "category_id", "grade", *search.axes)
+    eligible = graded.where(all_within(search.axes))
 
     # A product is on offer to each grade that is worse than its own.
     grade, worst = F.col("grade"), len(GRADE_LETTERS)
     offers = eligible.where(grade < worst).withColumn("grade", F.explode(F.sequence(grade + 1, F.lit(worst))))
-    found = search.nearest(eligible, offers.withColumnRenamed("product_code", "match"), ["category_id", "grade"], "product_id")
-    return found.select("product_code", F.col("match").alias("substitute_code"), "distance")
+    found = search.nearest(eligible, offers, ["category_id", "grade"], "product_id")
+
+    codes = products.select("product_id", "product_code")
+    named = lookup(found.join(codes, "product_id"), codes.toDF("match", "substitute_code"), ["match"], "product_id")
+    return named.select("product_code", "substitute_code", "distance")
 
 
 def approx_healthier_substitute(spark: SparkSession, data_dir: str) -> DataFrame:

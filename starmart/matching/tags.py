@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import keys
 from starmart.functions.text import ascii_key, first_tag
-from starmart.model import CATEGORY, COUNTRY, Dimension
+from starmart.model import CATEGORY, COUNTRY
 from starmart.operators.graph import roll_up_forest
 from starmart.operators.ranking import most_frequent
-from starmart.operators.reshape import stacked
+from starmart.operators.reshape import stacked, unless_null
 from starmart.plans.silver import export_silver
 from starmart.sources.extracts import Extracts
 from starmart.sources.scratch import materialize
@@ -20,12 +20,15 @@ _TAG_KEYS = {CATEGORY: keys.category_code, COUNTRY: keys.country_code}
 
 
 def tag_bridge(products: DataFrame) -> DataFrame:
-    """One row per product and distinct valid category or country, with the place where its list first names it."""
-    lists = {dimension.name: [_list_keys(dimension)] for dimension in _TAG_KEYS}
-    listed = products.select("code", stacked("tag_type", ["keys"], lists))
-    tags = listed.withColumn("tag_key", F.explode(F.array_distinct("keys"))).where(F.isnotnull("tag_key"))
-    position = F.array_position("keys", F.col("tag_key")).cast("int")
-    return tags.select("code", "tag_type", "tag_key", position.alias("tag_position"))
+    """One row per product and distinct valid category or country, with the place where its list first names it.
+
+    Straight after deduplication the products are partitioned by code, so merging repeated tags needs no shuffle.
+    """
+    lists = products.select("code", stacked("tag_type", ["tags"], {kind.name: [kind.source] for kind in _TAG_KEYS}))
+    tags = lists.select("code", "tag_type", F.posexplode(F.split("tags", ",")).alias("place", "tag"))
+    key = F.coalesce(*(F.when(F.col("tag_type") == kind.name, to_key("tag")) for kind, to_key in _TAG_KEYS.items()))
+    keyed = tags.withColumn("tag_key", unless_null(key))
+    return keyed.groupBy("code", "tag_type", "tag_key").agg((F.min("place") + 1).alias("tag_position"))
 
 
 def category_hierarchy(products: DataFrame) -> DataFrame:
@@ -35,7 +38,8 @@ def category_hierarchy(products: DataFrame) -> DataFrame:
     parent. Root, depth and subtree count are null where the winning parents form a cycle.
     """
     lists = products.groupBy(CATEGORY.source).count()
-    paths = lists.select("count", F.array_compact(F.array_distinct(_list_keys(CATEGORY))).alias("path"))
+    codes = F.transform(F.split(CATEGORY.source, ","), keys.category_code)
+    paths = lists.select("count", F.array_compact(F.array_distinct(codes)).alias("path"))
     steps = paths.select("*", F.posexplode_outer("path").alias("place", "node")).where(F.isnotnull("node"))
     ending = F.when(F.col("place") == F.size("path") - 1, F.col("count")).otherwise(0)
     votes = steps.groupBy("node", F.get("path", F.col("place") - 1).alias("parent")).agg(
@@ -84,8 +88,3 @@ def category_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_name_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lookup from country names to codes, for files that have only the free-text column."""
     return country_names(Extracts(spark, data_dir).export())
-
-
-def _list_keys(dimension: Dimension) -> Column:
-    """The key of every tag in a list, null where a tag is not valid."""
-    return F.transform(F.split(dimension.source, ","), _TAG_KEYS[dimension])

@@ -20,6 +20,7 @@ from starmart.functions.text import first_tag
 CODE_WIDTH = 64
 NAME_WIDTH = 500
 GRADE_WIDTH = 16
+FACT_GRADE_WIDTH = 10
 
 
 @dataclass(frozen=True)
@@ -37,13 +38,15 @@ class Field:
 class TableSpec:
     """A table whose first field is its surrogate id.
 
-    ``extract_name`` is what the table is called in a folder of Parquet extracts.
+    ``extract_name`` is what the table is called in a folder of Parquet extracts. A ``natural_key``
+    is unique; a database also gets an index on the ``searched_by`` columns.
     """
 
     name: str
     extract_name: str
     fields: tuple[Field, ...]
     natural_key: str | None = None
+    searched_by: tuple[str, ...] = ()
 
     @property
     def id_column(self) -> str:
@@ -57,6 +60,16 @@ class TableSpec:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.refers_to]
 
+    @property
+    def constraints(self) -> list[tuple[str, str]]:
+        """The kind and the column of each declared constraint."""
+        return [
+            *(("unique", column) for column in (self.id_column, self.natural_key) if column),
+            *(("not_null", field.name) for field in self.fields if field.required),
+            *(("width", field.name) for field in self.fields if field.width),
+            *(("foreign_key", field.name) for field in self.foreign_keys),
+        ]
+
     @property
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(field.name, field.kind) for field in self.fields])
@@ -134,6 +147,7 @@ PRODUCT_VERSION = TableSpec(
         Field("effective_to", T.DateType()),
         Field("is_current", T.BooleanType(), required=True),
     ),
+    searched_by=("code",),
 )
 FACT = TableSpec(
     "fact_nutrition_snapshot",
@@ -143,9 +157,10 @@ FACT = TableSpec(
         _link("product_sk", PRODUCT_VERSION, required=True),
         _link("time_sk", DIM_TIME, required=True),
         *_NUTRIENT_FIELDS,
-        *(_text(name, 10) for name in ("nutriscore_grade", "nova_group", "ecoscore_grade")),
+        *(_text(name, FACT_GRADE_WIDTH) for name in ("nutriscore_grade", "nova_group", "ecoscore_grade")),
         *_QUALITY_FIELDS,
     ),
+    searched_by=("product_sk", "time_sk"),
 )
 
 # The two shapes of a mart, each table after those it refers to.

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
@@ -16,16 +14,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each node joins the neighbour
     with the least hash, and the edges that are left between these groups form the next graph. That
-    shrinks by a constant share whatever the shape, and a hub is only ever aggregated over.
+    shrinks by a constant share whatever the shape, and a hub is only ever aggregated over. The first
+    pass goes by the nodes themselves, which finishes every star around its least node at once.
     """
     contractions = []
     edges = materialize(_simple(edges))
-    for seed in count():
-        if contractions and edges.isEmpty():
-            break
-        ends = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "other"))
-        own, other = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in ends.columns)
-        leaders = materialize(ends.groupBy("node").agg(F.min(F.least(own, other))["id"].alias("component")))
+    while not contractions or not edges.isEmpty():
+        leaders = materialize(_leaders(edges, seed=len(contractions)))
         contractions.append(leaders)
         edges = materialize(_simple(_relabel(_relabel(edges, "a", "b", leaders), "b", "a", leaders)))
 
@@ -76,6 +71,17 @@ def _simple(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, as its ``component``, the first among itself and its neighbours in the seed's order."""
+
+    def ranked(node: str) -> Column:
+        rank = F.xxhash64(F.lit(seed), node) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(node).alias("id"))
+
+    ends = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "other"))
+    return ends.groupBy("node").agg(F.min(F.least(ranked("node"), ranked("other")))["id"].alias("component"))
+
+
 def _relabel(rows: DataFrame, column: str, spread_by: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their labels, where they have one."""
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))

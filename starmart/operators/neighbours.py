@@ -21,35 +21,43 @@ class GridSearch:
 
     Points have the coordinates ``axes``, each from 0 to ``extent``. Candidates are summarized in
     nested grid cells, each by its bounding box and one of its points. All queries descend the grid
-    together, one join per level, and enter only the cells that could beat their best point so far by
+    together, level by level, and enter only the cells that could beat their best point so far by
     more than the tolerance. A cell has at most ``splits`` children per axis however many points it
-    holds, so neither a row nor a task grows with the size of a group.
+    holds, so the work for a query does not grow with the size of its group.
     """
 
     axes: Sequence[str]
     extent: float
     factor: float
     slack: float
-    splits: int = 4
+    splits: int = 5
 
-    def nearest(self, queries: DataFrame, candidates: DataFrame, group: Sequence[str], query_id: str) -> DataFrame:
-        """The queries that have a candidate in their ``group``, with one's ``match`` and its ``distance``.
+    def nearest(self, queries: DataFrame, candidates: DataFrame, group: Sequence[str], id_column: str) -> DataFrame:
+        """For each query whose ``group`` has candidates: its id, a near one's id as ``match`` and the ``distance``.
 
-        Candidates are named by their column ``match``, and ``query_id`` must be unique.
+        ``id_column`` is a number that tells apart the queries, and the candidates of a group.
         """
-        cells = materialize(self._cells(candidates, group))
-        searching = queries.withColumns({"cell": F.lit(0).cast("bigint"), "best": F.lit(None)})
-        finished = []
-        for level in range(self._levels()):
-            parents = cells.where(F.col("level") == level).drop("level")
-            visits = self._visit(lookup(searching, parents, [*group, "cell"], spread_by=query_id, how="inner"))
-            merged = visits.groupBy(queries.columns).agg(
-                F.min("best").alias("best"), F.flatten(F.collect_list("open")).alias("open")
-            )
-            state = materialize(self._pruned(merged))
-            finished.append(state.where(F.size("open") == 0).select(*queries.columns, "best.*"))
-            searching = state.select(*queries.columns, "best", F.explode("open.cell").alias("cell"))
-        return union_all(finished)
+        cells = materialize(self._cells(candidates.withColumnRenamed(id_column, "match"), group))
+        to_point, to_box = self._distances()
+        could_improve = to_box < (F.col("best_so_far") - self.slack) / self.factor
+        query = [id_column, *group, *self.axes]
+
+        def enter(searches: DataFrame, level: int) -> DataFrame:
+            children = cells.where(F.col("level") == level)
+            return lookup(searches, children, [*group, "cell"], spread_by=id_column, how="inner")
+
+        searches = queries.select(*query, F.lit(0).cast("bigint").alias("cell"), F.lit(math.inf).alias("best_so_far"))
+        offers = []
+        for level in range(self._levels() - 1):
+            best = _closest(enter(searches, level).withColumn("distance", to_point), id_column)
+            informed = searches.join(best.drop("match"), id_column)
+            informed = informed.withColumn("best_so_far", F.least("best_so_far", "distance"))
+            onward = enter(informed, level).where(could_improve)
+            step = materialize(union_all([best, onward.select(*query, F.col("child").alias("cell"), "best_so_far")]))
+            offers.append(step.where(F.isnull("cell")).select(best.columns))
+            searches = step.where(F.isnotnull("cell")).select(searches.columns)
+        offers.append(enter(searches, self._levels() - 1).select(id_column, "match", to_point.alias("distance")))
+        return _closest(union_all(offers), id_column)
 
     def _levels(self) -> int:
         """Enough levels for the diagonal of the smallest cell to be within the slack, which ends every search."""
@@ -59,38 +67,32 @@ class GridSearch:
         return self.extent * 1.01
 
     def _cells(self, candidates: DataFrame, group: Sequence[str]) -> DataFrame:
-        """One row per occupied cell above the finest level, with the summaries of its ``children``."""
-        level = F.col("level")
-        parent_side, side = (self._root_side() / F.pow(F.lit(self.splits), depth) for depth in (level, level + 1))
-        off_centre = sum_of(F.abs(F.col(axis) % side - side / 2) for axis in self.axes)
-        placed = candidates.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(self._levels() - 1))))
-        children = placed.groupBy(*group, level, self._cell(parent_side).alias("cell"), self._cell(side).alias("child")).agg(
-            F.min(F.struct(off_centre.alias("off_centre"), "match", *self.axes)).alias("point"),
-            F.struct(*(F.min(axis).alias(axis) for axis in self.axes)).alias("low"),
-            F.struct(*(F.max(axis).alias(axis) for axis in self.axes)).alias("high"),
+        """One row per occupied ``child`` of a ``cell``, with its bounding box and the point of its least ``match``."""
+        placed = candidates.withColumn("level", F.explode(F.lit(list(range(self._levels())))))
+        located = placed.withColumns({"cell": self._cell(F.col("level")), "child": self._cell(F.col("level") + 1)})
+        return located.groupBy(*group, "level", "cell", "child").agg(
+            F.min("match").alias("match"),
+            *(F.min_by(axis, "match").alias(f"point_{axis}") for axis in self.axes),
+            *(F.min(axis).alias(f"low_{axis}") for axis in self.axes),
+            *(F.max(axis).alias(f"high_{axis}") for axis in self.axes),
         )
-        summary = F.struct(F.col("child").alias("cell"), "point", "low", "high")
-        return children.groupBy(*group, level, "cell").agg(F.collect_list(summary).alias("children"))
 
-    def _cell(self, side: Column) -> Column:
+    def _cell(self, level: Column) -> Column:
+        """The number of the cell in which a point lies on a level."""
+        side = F.lit([self._root_side() / self.splits**depth for depth in range(self._levels() + 1)])[level]
         cells_per_axis = self.splits ** self._levels()
         return sum_of(F.floor(F.col(axis) / side) * cells_per_axis**place for place, axis in enumerate(self.axes))
 
-    def _visit(self, visits: DataFrame) -> DataFrame:
-        """Try the point of each child cell, and note how near each child's box comes."""
+    def _distances(self) -> tuple[Column, Column]:
+        """From a query to a child's point, and to the nearest spot of its bounding box."""
+        offsets, gaps = [], []
+        for axis in self.axes:
+            own, point, low, high = (F.col(prefix + axis) for prefix in ("", "point_", "low_", "high_"))
+            offsets.append(own - point)
+            gaps.append(F.greatest(low - own, own - high, F.lit(0.0)))
+        return euclidean_length(offsets), euclidean_length(gaps)
 
-        def offer(child: Column) -> Column:
-            distance = euclidean_length([F.col(axis) - child["point"][axis] for axis in self.axes])
-            return F.struct(distance.alias("distance"), child["point"]["match"].alias("match"))
 
-        def bound(child: Column) -> Column:
-            zero = F.lit(0.0)
-            gaps = [F.greatest(child["low"][axis] - F.col(axis), F.col(axis) - child["high"][axis], zero) for axis in self.axes]
-            return F.struct(child["cell"].alias("cell"), euclidean_length(gaps).alias("at_least"))
-
-        best = F.least("best", F.array_min(F.transform("children", offer)))
-        return self._pruned(visits.withColumns({"best": best, "open": F.transform("children", bound)}))
-
-    def _pruned(self, searches: DataFrame) -> DataFrame:
-        worth_it = (F.col("best.distance") - self.slack) / self.factor
-        return searches.withColumn("open", F.filter("open", lambda cell: cell["at_least"] < worth_it))
+def _closest(offers: DataFrame, id_column: str) -> DataFrame:
+    best = [F.min_by("match", "distance").alias("match"), F.min("distance").alias("distance")]
+    return offers.groupBy(id_column).agg(*best)

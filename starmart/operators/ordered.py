@@ -22,7 +22,9 @@ _PLACE = "_place"
 def number_rows(rows: DataFrame, order: Sequence[Column | str], id_column: str, after: int = 0) -> DataFrame:
     """Number the rows ``after + 1``, ``after + 2``, ... in ``order``, without gaps."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = materialize(in_order.withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}))
+    position = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+    sliced = materialize(in_order.withColumns(position))
+    # One row per slice, so at most as many as there are shuffle partitions.
     slices = sorted(sliced.groupBy(_SLICE).agg(F.min(_PLACE), F.count("*")).collect())
     shifts = [0] * (slices[-1][0] + 1 if slices else 1)
     for number, first_place, size in slices:

@@ -23,6 +23,14 @@ def stacked(label: str, names: Sequence[str], variants: Mapping[str, Sequence[Co
     return F.stack(F.lit(len(variants)), *cells).alias(label, *names)
 
 
+def unless_null(value: Column) -> Column:
+    """A generator that keeps a row, with ``value``, unless that is null.
+
+    A filter would do the same, but Spark copies the expression into it and a costly value is worked out twice.
+    """
+    return F.explode(F.array_except(F.array(value), F.array(F.lit(None))))
+
+
 def labels(spark: SparkSession, label: str, values: Sequence[str]) -> DataFrame:
     """One row per value. Added to the input of a grouping, they keep groups without rows in the result."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(label))
@@ -40,7 +48,9 @@ def tally(label: str, measures: Mapping[str, Mapping[str, DataFrame]]) -> DataFr
     return union_all([*marks, every_value]).groupBy(label).agg(*counts)
 
 
-def unpivoted(rows: DataFrame, keep: Sequence[Column | str], label: str, values: Mapping[str, Column | str]) -> DataFrame:
+def unpivoted(
+    rows: DataFrame, keep: Sequence[Column | str], label: str, values: Mapping[str, Column | str]
+) -> DataFrame:
     """One row for each of a row's ``values`` that is not null: its name in ``label`` and itself in ``value``."""
     variants = {name: [value] for name, value in values.items()}
     return rows.select(*keep, stacked(label, ["value"], variants)).where(F.isnotnull("value"))

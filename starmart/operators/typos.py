@@ -27,7 +27,5 @@ def single_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
     # Dropping any letter of a run leaves the same rest, so only the run's last letter is dropped.
     ends_run = F.substring(text, F.col("place"), 1) != F.substring(text, F.col("place") + 1, 1)
     shortened = rests.where(ends_run).join(whole.withColumnRenamed("text", "rest"), "rest", "semi")
-    inserted = shortened.select(
-        F.least("text", "rest").alias("a"), F.greatest("text", "rest").alias("b"), F.lit("insert_delete").alias("edit_type")
-    )
-    return union_all([replaced, inserted])
+    inserted = shortened.select(F.least("text", "rest").alias("a"), F.greatest("text", "rest").alias("b"))
+    return union_all([replaced, inserted.withColumn("edit_type", F.lit("insert_delete"))])

@@ -46,11 +46,16 @@ def type_fields(records: DataFrame) -> DataFrame:
     return records.withColumns(untyped_fields(records))
 
 
-def ingest_files(path: str, table: Table) -> DataFrame:
-    """Load export files into a Bronze table in which ``file_name`` and ``line_no`` trace each record."""
+def ingest_files(path: str, table: Table, source: int | None = None) -> DataFrame:
+    """Load export files into a Bronze table in which ``file_name`` and ``line_no`` trace each record.
+
+    ``source`` is the files' fingerprint. With it, files that the table already holds are not read again.
+    """
+    if table.reflects(source):
+        return table.read()
     with export_files.open_lines(table.spark, path) as lines:
         records = export_files.records(lines, export_files.file_headers(lines), HEADER_NAMES)
-        return table.replace(type_fields(records))
+        return table.replace(type_fields(records), cursor=source or 0)
 
 
 def restore_export_files(extracts: Extracts) -> str:

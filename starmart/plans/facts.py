@@ -37,7 +37,8 @@ def product_facts(mart: MartReader) -> DataFrame:
 
 def append_facts(mart: Mart, silver: DataFrame) -> None:
     """Add a fact for each dated, enriched product with a current version, unless that version has one for the day."""
-    current = mart.read(PRODUCT_VERSION).where("is_current").groupBy("code").agg(F.max("product_sk").alias("product_sk"))
+    current = mart.read(PRODUCT_VERSION).where("is_current")
+    current = current.groupBy("code").agg(F.max("product_sk").alias("product_sk"))
     offered = silver.where(F.isnotnull("date_value")).join(current, "code")
     grain = ["product_sk", "date_value"]
     stored = with_date(mart.read(FACT), mart).select(grain).distinct()

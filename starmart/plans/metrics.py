@@ -22,6 +22,10 @@ _DOCUMENT_SCHEMA = (
 )
 
 
+class RepeatedCodesError(RuntimeError):
+    """Silver holds a code more than once, so the product table would too."""
+
+
 def silver_summary(scored: DataFrame) -> DataFrame:
     """Row count, repeated codes, mean completeness and the count of each rule, in one pass.
 
@@ -41,11 +45,16 @@ def silver_summary(scored: DataFrame) -> DataFrame:
 
 
 def write_metrics(input_path: str, bronze: DataFrame, scored: DataFrame, location: str) -> dict:
-    """Measure a run, write the JSON document into ``location`` in place of an earlier one and return it."""
+    """Measure a run, write the JSON document into ``location`` in place of an earlier one and return it.
+
+    Repeated codes stop the run, after the document has been written.
+    """
     summary = silver_summary(scored).first().asDict(recursive=True)
     document = {"input_path": input_path, "bronze_count": bronze.count(), **summary}
     text = json.dumps(document, indent=2, ensure_ascii=False)
     (Location(scored.sparkSession, location) / METRICS_FILE).write_text(text + "\n")
+    if repeated := summary["duplicates_after_dedup"]:
+        raise RepeatedCodesError(f"{repeated} codes occur more than once in the Silver table of {input_path}")
     return document
 
 

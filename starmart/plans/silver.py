@@ -36,7 +36,7 @@ _PREVIEW_COLUMNS = ("code", NAME, "brands", "countries_tags", "nutriscore_grade"
 
 
 def clean(records: DataFrame) -> DataFrame:
-    """Strip the text fields, make blanks null and pick the display name, French first. ``nova_group`` stays as it is."""
+    """Strip all text fields but ``nova_group``, make blanks null and pick the display name, French first."""
     return records.withColumns(_cleaned_text()).withColumn(NAME, F.coalesce("product_name_fr", "product_name"))
 
 

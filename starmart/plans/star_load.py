@@ -1,6 +1,7 @@
 """The whole load of the star, from export files to the product table.
 
 Every step commits at once and can be repeated, so a load that stopped is finished by running it again.
+Bronze and Silver, the costly steps, are skipped then if the input files have not changed.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from starmart.plans.dimensions import extend_dimensions, with_natural_keys
 from starmart.plans.metrics import write_metrics
 from starmart.plans.products import load_products
 from starmart.plans.silver import SILVER_TABLE, enriched, export_silver, latest_products, preview
-from starmart.sources.extracts import Extracts
+from starmart.sources.extracts import EXPORT, Extracts
+from starmart.sources.filesystem import fingerprint
 from starmart.sources.mart import Mart
 from starmart.sources.table import output_table
 
@@ -38,16 +40,21 @@ def load_export_files(spark: SparkSession, input_path: str, location: str | None
 
 def refine_export_files(input_path: str, mart: Mart) -> DataFrame:
     """Store Bronze, Silver and the quality document beside the mart, show a preview and return Silver."""
-    bronze = ingest_files(input_path, output_table(mart.spark, mart.location, BRONZE_TABLE))
-    silver = store_silver(mart, latest_products(bronze, ["file_name", "line_no"]))
+    source = fingerprint(mart.spark, input_path)
+    bronze = ingest_files(input_path, output_table(mart.spark, mart.location, BRONZE_TABLE), source)
+    silver = store_silver(mart, latest_products(bronze, ["file_name", "line_no"]), source)
     write_metrics(input_path, bronze, silver, mart.location)
     preview(silver).show(truncate=False)
     return silver
 
 
-def store_silver(mart: Mart, products: DataFrame) -> DataFrame:
-    """Store products with keys and quality beside the mart, so that later steps read only their own columns."""
-    return output_table(mart.spark, mart.location, SILVER_TABLE).replace(enriched(products))
+def store_silver(mart: Mart, products: DataFrame, source: int | None = None) -> DataFrame:
+    """Store products with keys and quality beside the mart, so that later steps read only their own columns.
+
+    If the stored Silver was made from input with the fingerprint ``source``, that is returned instead.
+    """
+    table = output_table(mart.spark, mart.location, SILVER_TABLE)
+    return table.read() if table.reflects(source) else table.replace(enriched(products), cursor=source or 0)
 
 
 def load_star(mart: Mart, silver: DataFrame) -> None:
@@ -81,14 +88,19 @@ def mart_reset_reload(spark: SparkSession, data_dir: str, location: str | None =
 
 def mart_load_restart(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Rehearse a recovery: stop a load after two dimensions, run it again and show that no id changed."""
+
+    def silver_beside(mart: Mart) -> DataFrame:
+        source = fingerprint(spark, Extracts(spark, data_dir).path(EXPORT))
+        return store_silver(mart, export_silver(spark, data_dir), source)
+
     stopped = Mart(spark, location)
     stopped.create_missing()
     written = (BRAND, COUNTRY)
-    extend_dimensions(stopped, store_silver(stopped, export_silver(spark, data_dir)), dimensions=written)
+    extend_dimensions(stopped, silver_beside(stopped), dimensions=written)
     first_members = {dimension: stopped.read(dimension.table) for dimension in written}
 
     mart = Mart(spark, stopped.location)
-    load_star(mart, store_silver(mart, export_silver(spark, data_dir)))
+    load_star(mart, silver_beside(mart))
 
     products = with_natural_keys(mart.read(PRODUCT), mart).withColumn("ids_kept", F.lit(True))
     for dimension, members in first_members.items():

@@ -60,7 +60,7 @@ def salt_sodium_proposals(products: DataFrame) -> DataFrame:
     ]
     is_impossible = any_of((value < 0) | ~is_finite(value) for value in (salt, sodium))
     suspects = products.where(~is_impossible & ((salt.isNull() != sodium.isNull()) | RATIO_RULE.fires()))
-    return suspects.select("product_code", F.coalesce(*proposals).alias("proposal")).select("product_code", "proposal.*")
+    return suspects.withColumn("proposal", F.coalesce(*proposals)).select("product_code", "proposal.*")
 
 
 def nutrient_outliers(products: DataFrame) -> DataFrame:
@@ -69,7 +69,9 @@ def nutrient_outliers(products: DataFrame) -> DataFrame:
     possible = {name: only_within(name) for name in RECIPE_NUTRIENTS}
     amounts = unpivoted(products.dropna(subset="category_id"), ["product_code", "category_id"], "nutrient", possible)
     large = distribution(amounts, group).where(F.col("rows_total") >= MIN_CATEGORY_VALUES)
-    quartiles = large.groupBy(group).agg(nearest_rank_quantile(0.25).alias("q1"), nearest_rank_quantile(0.75).alias("q3"))
+    quartiles = large.groupBy(group).agg(
+        nearest_rank_quantile(0.25).alias("q1"), nearest_rank_quantile(0.75).alias("q3")
+    )
 
     amount, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     reach = (q3 - q1) * FENCE_WIDTH

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.fields import HEADER_NAMES
-from starmart.operators.reshape import stacked
+from starmart.operators.reshape import stacked, unless_null
 from starmart.sources.export_files import data_lines, file_headers, header_position, is_unclosed, records
 from starmart.sources.extracts import Extracts
 from starmart.sources.table import output_table
@@ -23,7 +23,8 @@ def schema_drift(lines: DataFrame) -> DataFrame:
         resolution = F.when(F.array_contains("header", names[0]), "exact").when(position.isNotNull(), "fallback")
         findings[names[0]] = [resolution.otherwise("missing"), position, "records", field]
     columns = ["resolution", "header_position", "record_count", "filled_count"]
-    return headers.join(filled, "file_name", "left").fillna(0).select("file_name", stacked("column_name", columns, findings))
+    files = headers.join(filled, "file_name", "left").fillna(0)
+    return files.select("file_name", stacked("column_name", columns, findings))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -35,9 +36,8 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("field_count") < F.col("header_count"), "too_few_fields")
         .when(F.col("field_count") > F.col("header_count"), "too_many_fields")
     )
-    # As a generator, the test is not copied into a filter that would split every line again.
-    faulty = F.explode(F.array_compact(F.array(reason))).alias("reason")
-    return counted.select("file_name", "line_no", faulty, "field_count", "header_count", "line_text")
+    faulty = counted.withColumn("reason", unless_null(reason))
+    return faulty.select("file_name", "line_no", "reason", "field_count", "header_count", "line_text")
 
 
 def file_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.fields import GRADES
 from starmart.functions.keys import BRAND_WIDTH
-from starmart.model import CODE_WIDTH, FACT, GRADE_WIDTH, KEY_COLUMNS, NAME_WIDTH, PRODUCT, PRODUCT_VERSION, TableSpec
+from starmart.model import (
+    CODE_WIDTH,
+    FACT,
+    GRADE_WIDTH,
+    KEY_COLUMNS,
+    NAME_WIDTH,
+    PRODUCT,
+    PRODUCT_VERSION,
+    VERSIONED,
+    TableSpec,
+)
 from starmart.operators import constraints
-from starmart.operators.reshape import stacked, union_all
+from starmart.operators.reshape import labels, stacked, union_all, unpivoted
 from starmart.plans.bronze import bronze_typed, export_records
 from starmart.plans.silver import NAME, clean, export_silver, with_keys
 from starmart.sources.extracts import Extracts
@@ -25,11 +35,30 @@ def broken_links(mart: MartReader, tables: Sequence[TableSpec]) -> DataFrame:
 
     def of_table(table: TableSpec) -> DataFrame:
         targets = {key.name: mart.read(key.refers_to).select(key.refers_to.id_column) for key in table.foreign_keys}
-        return constraints.missing_ids(mart.read(table), targets).select(F.lit(table.extract_name).alias("table_name"), "*")
+        return constraints.missing_ids(mart.read(table), targets).select(_table_name(table), "*")
 
     return union_all(of_table(table) for table in tables if table.foreign_keys)
 
 
+def constraint_report(mart: MartReader, tables: Sequence[TableSpec]) -> DataFrame:
+    """Every constraint that the tables declare, with its ``violating_rows``. All are 0 in a sound mart.
+
+    Parquet enforces none of what a database would refuse, so this is the gate to pass before a mart is used.
+    """
+    keys = union_all(_key_values(mart, table) for table in tables)
+    repeated = constraints.repeated_keys(keys, keys.columns).withColumn("constraint_type", F.lit("unique"))
+    findings = [repeated, *(_faulty_values(mart, table) for table in tables)]
+    if any(table.foreign_keys for table in tables):
+        findings.append(broken_links(mart, tables).withColumn("constraint_type", F.lit("foreign_key")))
+
+    declared = [f"{table.extract_name} {kind} {column}" for table in tables for kind, column in table.constraints]
+    words = F.split("constraint", " ")
+    identity = ["table_name", "constraint_type", "column_name"]
+    every_one = labels(keys.sparkSession, "constraint", declared).select(words[0], words[1], words[2]).toDF(*identity)
+    violating_rows = F.zeroifnull(F.sum("row_count")).alias("violating_rows")
+    return union_all([*findings, every_one]).groupBy(identity).agg(violating_rows)
+
+
 def interval_issues(versions: DataFrame) -> DataFrame:
     """One row per version and ``issue``: no_start, reversed, gap, overlap or wrong_flag.
 
@@ -49,8 +78,8 @@ def interval_issues(versions: DataFrame) -> DataFrame:
         "overlap": [next_start.isNotNull() & (end.isNull() | (end > next_start))],
         "wrong_flag": [F.col("is_current") != end.isNull()],
     }
-    tested = versions.join(last_of_day, "product_sk", "left").select("product_sk", stacked("issue", ["found"], issues), "code")
-    return tested.where("found").drop("found")
+    followed = versions.join(last_of_day, "product_sk", "left")
+    return followed.select("product_sk", stacked("issue", ["found"], issues), "code").where("found").drop("found")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +113,30 @@ def check_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_version_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, overlaps, reversed periods and wrong current flags in the stored product versions."""
     return interval_issues(Extracts(spark, data_dir).read(PRODUCT_VERSION))
+
+
+def check_mart_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each declared constraint of the stored tables, how many rows break it."""
+    return constraint_report(Extracts(spark, data_dir), [*VERSIONED, PRODUCT])
+
+
+def _table_name(table: TableSpec) -> Column:
+    return F.lit(table.extract_name).alias("table_name")
+
+
+def _key_values(mart: MartReader, table: TableSpec) -> DataFrame:
+    """The values of the columns that must be unique."""
+    values = {column: F.col(column).cast("string") for kind, column in table.constraints if kind == "unique"}
+    return unpivoted(mart.read(table), [_table_name(table)], "column_name", values)
+
+
+def _faulty_values(mart: MartReader, table: TableSpec) -> DataFrame:
+    """One row per value that is missing although required, or too long."""
+    faults = {}
+    for field in table.fields:
+        tests = [F.when(F.isnull(field.name), "not_null")] if field.required else []
+        tests += [F.when(F.length(field.name) > field.width, "width")] if field.width else []
+        if tests:
+            faults[field.name] = F.coalesce(*tests)
+    found = unpivoted(mart.read(table), [_table_name(table), F.lit(1).alias("row_count")], "column_name", faults)
+    return found.withColumnRenamed("value", "constraint_type")

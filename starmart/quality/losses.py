@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.fields import MODIFIED, PRODUCT_FIELDS
+from starmart.functions.keys import BRAND_WIDTH, brand_key, brand_name
 from starmart.functions.text import blank_to_null, names_where
 from starmart.model import DIMENSIONS
 from starmart.operators.joins import lookup
@@ -31,7 +32,8 @@ def quarantine_dropped_rows(export: DataFrame, quarantine: Table) -> DataFrame:
     kept = materialize(winners.select("code", F.col("row_id").alias("kept_row_id"), F.col(MODIFIED).alias("kept_time")))
 
     cleaned = clean(records)
-    rows = lookup(type_fields(cleaned.withColumn("is_empty", ~has_content(cleaned))), kept, ["code"], spread_by="row_id")
+    typed = type_fields(cleaned.withColumn("is_empty", ~has_content(cleaned)))
+    rows = lookup(typed, kept, ["code"], spread_by="row_id")
     reason = (
         F.when(F.isnull("code"), "no_code")
         .when(F.col("is_empty"), "empty")
@@ -73,8 +75,29 @@ def resolution_outcomes(products: DataFrame, mart: MartReader) -> DataFrame:
     )
 
 
+def brand_key_mismatches(products: DataFrame) -> DataFrame:
+    """The products whose own brand key is not the ``member_key`` that their brand gets in the dimension.
+
+    A member is keyed by the name after it is cut to its column, a product by its whole text. Such a
+    product finds no member, or another brand's.
+    """
+    compared = products.where(F.length("brands") > BRAND_WIDTH).select(
+        "code",
+        F.length("brands").alias("brand_length"),
+        brand_key("brands").alias("product_key"),
+        brand_key(brand_name("brands")).alias("member_key"),
+    )
+    return compared.where(~F.equal_null("product_key", "member_key"))
+
+
 def tied_conflicts(usable: DataFrame) -> DataFrame:
-    """The codes whose newest usable records share one time and disagree, with the fields in which they do."""
+    """The codes whose newest usable records share one time and disagree, with the fields in which they do.
+
+    Ties are found on code and time alone, so that only the few tied records are compared field by field.
+    """
+    revisions = usable.groupBy("code", F.col(MODIFIED).alias("newest")).count()
+    ties = materialize(latest_per_key(revisions, ["code"], ["newest"]).where(F.col("count") > 1).drop("count"))
+    tied = lookup(usable, ties, ["code"], spread_by="row_id", how="inner").where(F.equal_null(MODIFIED, "newest"))
     disputed = names_where(
         {
             field: (F.min(field) != F.max(field)) | F.count(field).between(1, F.count("*") - 1)
@@ -82,8 +105,10 @@ def tied_conflicts(usable: DataFrame) -> DataFrame:
             if field not in ("code", MODIFIED)
         }
     )
-    revisions = usable.groupBy("code", MODIFIED).agg(F.count("*").alias("tied_rows"), disputed.alias("conflicting_columns"))
-    return latest_per_key(revisions, ["code"], [MODIFIED]).where(F.col("conflicting_columns") != "")
+    compared = tied.groupBy("code", MODIFIED).agg(
+        F.count("*").alias("tied_rows"), disputed.alias("conflicting_columns")
+    )
+    return compared.where(F.col("conflicting_columns") != "")
 
 
 def dropped_row_quarantine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -102,6 +127,11 @@ def unresolved_dimension_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolution_outcomes(with_keys(export_silver(spark, data_dir)), Extracts(spark, data_dir))
 
 
+def long_brand_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export's products that lose their brand because its text is too long for the dimension."""
+    return brand_key_mismatches(export_silver(spark, data_dir))
+
+
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's products for which deduplication has to guess between equally recent records."""
     return tied_conflicts(usable_records(export_records(spark, data_dir)))

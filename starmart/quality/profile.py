@@ -49,11 +49,12 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.002)
     """
     tracked = math.ceil(16 / share)
     listed_share = 0.75 * share
+    summaries = [F.expr(f"approx_top_k_accumulate(`{name}`, {tracked})").alias(name) for name in columns]
     sketches = (
         rows.withColumns({name: blank_to_null(name) for name in columns})
         .withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("_group")
-        .agg(F.count("*").alias("_rows"), *(F.expr(f"approx_top_k_accumulate({name}, {tracked}) {name}") for name in columns))
+        .agg(F.count("*").alias("_rows"), *summaries)
     )
     per_column = sketches.select("_rows", stacked("column_name", ["sketch"], {name: [name] for name in columns}))
     leaders = per_column.groupBy("column_name").agg(

@@ -52,7 +52,8 @@ def leading_brands(mart: MartReader, limit: int = TOP) -> DataFrame:
         .agg(F.sum("count").alias("nb_products"))
     )
     totals = brands.groupBy("country_code").agg(F.sum("nb_products").alias("branded"))
-    leaders = top_per_key(brands, ["country_code"], [F.desc("nb_products"), "brand_key", "brand_id"], limit, "brand_rank")
+    largest_first = [F.desc("nb_products"), "brand_key", "brand_id"]
+    leaders = top_per_key(brands, ["country_code"], largest_first, limit, "brand_rank")
     share = (F.col("nb_products") / F.col("branded")).alias("share")
     return leaders.join(totals, "country_code").select(
         "country_code", "brand_rank", "brand_key", "brand_name", "nb_products", share

@@ -12,6 +12,10 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the next operator an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Noting the Python line behind every expression takes several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load or a micro-batch has more distinct stages than the default cache holds compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -17,12 +17,19 @@ from starmart.sources.scratch import is_single_machine
 
 BATCH_SIZE = 2000
 ISOLATION_LEVEL = "READ_COMMITTED"
+CONNECTIONS = 32
 
 # Session settings under this prefix are JDBC options: url, user, password and so on.
 CONNECTION_SETTINGS = "spark.starmart.jdbc."
 
 _IDS_PER_READER = 50_000
-_PLAIN_TYPES = {T.LongType: "BIGINT", T.IntegerType: "INT", T.DoubleType: "DOUBLE", T.DateType: "DATE"}
+_PLAIN_TYPES = {
+    T.LongType: "BIGINT",
+    T.IntegerType: "INT",
+    T.DoubleType: "DOUBLE",
+    T.DateType: "DATE",
+    T.BooleanType: "BOOLEAN",
+}
 _UNIQUE = "UNIQUE ({})"
 _DERBY_DROPPED = "08006"
 
@@ -40,7 +47,12 @@ class Dialect:
     unique_text: str = _UNIQUE
     table_options: str = ""
 
-    def create_table(self, table: TableSpec) -> str:
+    def statements(self, table: TableSpec) -> list[str]:
+        """The DDL that creates a table with its constraints and index."""
+        index = f"CREATE INDEX {table.name}_search ON {table.name} ({', '.join(table.searched_by)})"
+        return [self._create_table(table), index] if table.searched_by else [self._create_table(table)]
+
+    def _create_table(self, table: TableSpec) -> str:
         clauses = [f"{table.id_column} BIGINT NOT NULL {self.identity} PRIMARY KEY"]
         for field in table.fields[1:]:
             clauses.append(f"{self.quoted(field.name)} {self._type(field)}{' NOT NULL' if field.required else ''}")
@@ -87,7 +99,9 @@ class Database:
     ``properties`` are further JDBC options, such as the user and password. The library stores none.
     """
 
-    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 32):
+    def __init__(
+        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = CONNECTIONS
+    ):
         self.spark = spark
         self.url = url
         self._properties = dict(properties or {})
@@ -96,17 +110,22 @@ class Database:
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database | None:
         """The database that the session's settings name, if they name one."""
-        settings = spark.conf.getAll.items()
-        options = {key.removeprefix(CONNECTION_SETTINGS): v for key, v in settings if key.startswith(CONNECTION_SETTINGS)}
+        options = {
+            name.removeprefix(CONNECTION_SETTINGS): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(CONNECTION_SETTINGS)
+        }
         return cls(spark, options.pop("url"), options) if "url" in options else None
 
-    def create_missing(self, layout: Sequence[TableSpec]) -> None:
-        """Create the absent tables with their constraints."""
+    def create_missing(self, tables: Sequence[TableSpec]) -> list[TableSpec]:
+        """Create the absent tables with their constraints, and return them."""
         with closing(self._connect(self.url)) as connection, closing(connection.createStatement()) as statement:
             present = _table_names(connection)
-            for table in layout:
-                if table.name not in present:
-                    statement.executeUpdate(self._dialect().create_table(table))
+            absent = [table for table in tables if table.name not in present]
+            for table in absent:
+                for ddl in self._dialect().statements(table):
+                    statement.executeUpdate(ddl)
+        return absent
 
     def drop(self, layout: Sequence[TableSpec]) -> None:
         """Drop the tables that are present, referring tables first."""
@@ -172,7 +191,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
 def _table_names(connection) -> set[str]:
     names = set()
-    with closing(connection.getMetaData().getTables(connection.getCatalog(), connection.getSchema(), "%", None)) as found:
+    listing = connection.getMetaData().getTables(connection.getCatalog(), connection.getSchema(), "%", None)
+    with closing(listing) as found:
         while found.next():
             names.add(found.getString("TABLE_NAME").lower())
     return names

@@ -112,7 +112,7 @@ def _positioned(text: DataFrame) -> DataFrame:
     own_name = F.col("_metadata.file_name")
     if _SPLIT_FILE in text.columns:
         name = F.left(_SPLIT_FILE, F.length(_SPLIT_FILE) - len(_SPLIT_SUFFIX))
-        part = F.split_part(own_name, F.lit("-"), F.lit(2)).cast("int")
+        part = F.substring_index(F.substring_index(own_name, "-", 2), "-", -1).cast("int")
     else:
         name, part = F.replace(own_name, F.lit("+"), F.lit("%2B")), F.lit(0)
     position = F.struct(

@@ -5,22 +5,27 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from starmart import __version__
 
 
 class Location:
     """A local, HDFS or object-store path. Only metadata goes through here; rows go through Spark."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: Location | None = None):
         self._spark = spark
-        self._text = path
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if parent:
+            self._text, self._path, self._system = f"{parent}/{path}", parent._path.suffix(f"/{path}"), parent._system
+        else:
+            self._text, self._path = path, getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+            self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self._text}/{name}")
+        return Location(self._spark, name, parent=self)
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -75,3 +80,13 @@ class TemporaryFolder(Location):
     def remove(self) -> None:
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
+
+
+def fingerprint(spark: SparkSession, path: str) -> int:
+    """A number that changes with the name, size or time of any file under ``path``, and with the library's version.
+
+    The files are listed, not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    hashes = F.xxhash64("path", "length", "modificationTime")
+    return files.agg(F.xxhash64(F.bit_xor(hashes), F.lit(__version__))).first()[0]

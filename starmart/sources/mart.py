@@ -29,23 +29,26 @@ class Mart:
         self.spark = spark
         self.location = location or scratch_folder(spark, "mart")
         self.layout = layout
-        self._highest_referred: dict[TableSpec, int] = {}
+        self._tables: dict[TableSpec, Table] = {}
+        self._highest_seen: dict[TableSpec, int] = {}
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.location}/{spec.name}")
+        if spec not in self._tables:
+            self._tables[spec] = Table(self.spark, f"{self.location}/{spec.name}")
+        return self._tables[spec]
 
     def read(self, table: TableSpec) -> DataFrame:
         return self.table(table).read()
 
-    def create_missing(self) -> list[TableSpec]:
+    def create_missing(self, tables: Sequence[TableSpec] | None = None) -> list[TableSpec]:
         """Create absent tables empty and return them. Existing tables are not touched."""
-        return [spec for spec in self.layout if self.table(spec).create_if_absent(spec.schema)]
+        return [spec for spec in tables or self.layout if self.table(spec).create_if_absent(spec.schema)]
 
     def reset(self) -> None:
         """Empty the mart. Referring tables go first, so no reader sees products without their dimensions."""
         for spec in reversed(self.layout):
             self.table(spec).drop()
-        self._highest_referred.clear()
+        self._highest_seen.clear()
         self.create_missing()
 
     def start_from(self, extracts: Extracts, tables: Sequence[TableSpec] | None = None) -> Mart:
@@ -66,15 +69,12 @@ class Mart:
         Ids that other tables refer to count as taken even if their row is missing. Otherwise a
         new row could adopt rows that have nothing to do with it.
         """
-        if spec not in self._highest_referred:
+        holders = [(spec, spec.id_column)]
+        if spec not in self._highest_seen:
             # Looked up once: rows that are added later refer only to rows that exist.
-            links = [(other, key) for other in self.layout for key in other.foreign_keys if key.refers_to is spec]
-            self._highest_referred[spec] = self._highest([(other, key.name) for other, key in links])
-        return max(self._highest([(spec, spec.id_column)]), self._highest_referred[spec])
-
-    def _highest(self, columns: Sequence[tuple[TableSpec, str]]) -> int:
-        filled = [(spec, name) for spec, name in columns if self.table(spec).head().folders]
-        if not filled:
-            return 0
-        ids = union_all(self.read(spec).select(F.col(name).alias("id")) for spec, name in filled)
-        return max(ids.agg(F.max("id")).first()[0] or 0, 0)
+            for other in self.layout:
+                holders += [(other, key.name) for key in other.foreign_keys if key.refers_to is spec]
+        ids = [self.read(table).select(name).toDF("id") for table, name in holders if self.table(table).head().folders]
+        stored = union_all(ids).agg(F.max("id")).first()[0] if ids else None
+        self._highest_seen[spec] = max(stored or 0, self._highest_seen.get(spec, 0))
+        return self._highest_seen[spec]

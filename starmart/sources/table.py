@@ -32,7 +32,8 @@ class Commit:
     """One state of a table.
 
     ``schema`` is None while the table does not exist. ``folders`` gives the version that appended
-    each folder, or 0 if it replaced others. ``cursor`` is free for a writer to note how much of its input the table reflects.
+    each folder, or 0 if it replaced others. ``cursor`` is free for a writer to note which input the
+    table reflects.
     """
 
     version: int = 0
@@ -50,17 +51,26 @@ class Table:
         self.path = path
         self._partition_by = partition_by
         self._commits = Location(spark, f"{path}/_commits")
+        self._last_seen: Commit | None = None
 
     def head(self) -> Commit:
-        """The latest complete state."""
-        name = self._commits.last_name()
-        if name is None or name.startswith("."):
-            return Commit()
-        return Commit(**json.loads((self._commits / name).read_text()))
+        """The latest complete state. The commits are listed once; after that only the next one is looked for."""
+        head = self._last_seen
+        if head is None:
+            name = self._commits.last_name()
+            head = Commit() if name is None or name.startswith(".") else _read_commit(self._commits / name)
+        while (following := self._commit_file(head.version + 1)).exists():
+            head = _read_commit(following)
+        self._last_seen = head
+        return head
 
     def exists(self) -> bool:
         return self.head().schema is not None
 
+    def reflects(self, source: int | None) -> bool:
+        """Whether the table exists and its cursor names this ``source``."""
+        return self.exists() and self.head().cursor == source
+
     def read(self, commit: Commit | None = None) -> DataFrame:
         """The rows as of now or of an earlier commit; later changes do not affect the result."""
         commit = commit or self.head()
@@ -110,10 +120,14 @@ class Table:
         self._write(head, _conformed(rows.where(rows[head.partition_column].eqNullSafe(value)), head), kept=others)
 
     def compact(self, folder_limit: int = FOLDER_LIMIT) -> None:
-        """Rewrite the table, or those of its partitions, that many small appends have scattered."""
+        """Merge the folders that many small appends have left in the table, or in one of its partitions.
+
+        Merged folders are merged again only when there are as many of them, so most rewrites are small.
+        """
         head = self.head()
-        pieces = Counter(_partition_of(head, folder) for folder in head.folders)
-        scattered = [folder for folder in head.folders if pieces[_partition_of(head, folder)] > folder_limit]
+        kinds = {folder: (_partition_of(head, folder), added > 0) for folder, added in head.folders.items()}
+        pieces = Counter(kinds.values())
+        scattered = [folder for folder, kind in kinds.items() if pieces[kind] > folder_limit]
         if scattered:
             others = {folder: head.folders[folder] for folder in head.folders.keys() - scattered}
             self._write(head, self._read(head, scattered).hint("rebalance"), kept=others)
@@ -166,7 +180,11 @@ class Table:
         commit = replace(head, version=head.version + 1, **changes)
         draft = self._commits / f".{uuid.uuid4().hex}"
         draft.write_text(json.dumps(asdict(commit)))
-        draft.move_to(self._commits / f"{commit.version:012d}.json")
+        draft.move_to(self._commit_file(commit.version))
+        self._last_seen = commit
+
+    def _commit_file(self, version: int) -> Location:
+        return self._commits / f"{version:012d}.json"
 
 
 def output_table(spark: SparkSession, location: str | None, name: str, partition_by: str | None = None) -> Table:
@@ -174,6 +192,10 @@ def output_table(spark: SparkSession, location: str | None, name: str, partition
     return Table(spark, f"{location or scratch_folder(spark, 'output')}/{name}", partition_by)
 
 
+def _read_commit(file: Location) -> Commit:
+    return Commit(**json.loads(file.read_text()))
+
+
 def _partition_name(head: Commit, value) -> str:
     if head.partition_column is None:
         raise ValueError("the table has no partitions")

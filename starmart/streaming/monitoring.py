@@ -90,7 +90,7 @@ class AnomalyAlerts:
         def of_touched(edits: DataFrame) -> DataFrame:
             return lookup(edits, touched, ["code"], spread_by="edit_id", how="inner")
 
-        history = of_touched(self._ledger.table.read().drop(DAY))
+        history = of_touched(self._ledger.read().drop(DAY))
         last_settled = latest_per_key(history.where(~is_affected), ["code"], _FEED_ORDER)
         verdicts = _transitions(union_all([last_settled, history.where(is_affected)])).where(is_affected)
 

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from starmart.jobs import JOBS
 from starmart.operators.joins import HOT_KEY_SETTING
+from starmart.session import build_session
 from tests.odd_tables import OddTables, write_tables
 
 # Makes small data behave like large data: nothing is broadcast, hot keys are salted and shuffles keep
@@ -23,6 +24,9 @@ _CLUSTER_LIKE = {
     HOT_KEY_SETTING: "20",
 }
 
+# Thousands of tiny stages never repay the JVM's optimizing compiler.
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -34,15 +38,15 @@ class Dataset:
 def spark(tmp_path_factory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "UTC",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder / 'derby.log'}",
+        "spark.driver.extraJavaOptions": f"{_QUICK_COMPILER} -Dderby.stream.error.file={folder / 'derby.log'}",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = build_session("starmart tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

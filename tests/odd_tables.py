@@ -132,6 +132,9 @@ class OddTables:
     def _skewed(self, hot, others):
         return hot if self._chance(1 / 3) else self._pick(others)
 
+    def _usually(self, value, oddities):
+        return self._pick(oddities) if self._chance(0.15) else value
+
     def _sometimes(self, value, missing: float = 0.25):
         return self._pick(_BLANKS) if self._chance(missing) else value
 
@@ -145,7 +148,7 @@ class OddTables:
         return amounts | {"sodium_100g": amounts["salt_100g"] / 2.5 / factor}
 
     def _amounts(self) -> dict[str, float | None]:
-        return {name: self._pick(_ODD_AMOUNTS) if self._chance(0.15) else value for name, value in self._usual_amounts().items()}
+        return {name: self._usually(value, _ODD_AMOUNTS) for name, value in self._usual_amounts().items()}
 
     def _grades(self) -> dict[str, str | None]:
         return {name: self._sometimes(self._pick(_GRADES)) for name in _GRADE_COLUMNS}
@@ -159,7 +162,7 @@ class OddTables:
             "brands": self._skewed("Acme", _BRANDS),
             "categories_tags": self._skewed("en:dairy", _CATEGORY_LISTS),
             "countries_tags": self._skewed("en:vale", _COUNTRY_LISTS),
-            **{name: self._pick(_ODD_NUMBERS) if self._chance(0.15) else str(value) for name, value in self._usual_amounts().items()},
+            **{name: self._usually(str(value), _ODD_NUMBERS) for name, value in self._usual_amounts().items()},
         }
         return {
             "code": self._sometimes(self._pick(["", "", "", " "]) + self._skewed(HOT_CODE, codes), 0.04),
@@ -176,23 +179,26 @@ class OddTables:
         names = ["Vale", " VALE, Other", "Valé", "Côte d'Or", "Пиво", ",Vale"]
         row_ids = self._random.sample(range(-50, 5000), len(records))
         return [
-            {"row_id": row_id, **record, "countries": self._sometimes(self._pick(names)), "quantity": self._pick(_BLANKS)}
+            {"row_id": row_id, **record}
+            | {"countries": self._sometimes(self._pick(names)), "quantity": self._pick(_BLANKS)}
             for row_id, record in zip(row_ids, records)
         ]
 
     def _lines(self) -> list[dict]:
         full = [names[0] for names in HEADER_NAMES.values()]
+        misspelt = [name.replace("brands", "Brands").replace("-", "_") for name in full[:-3]]
         headers = {
             "full.tsv": [*full, "countries"],
             "001": ["extra", *reversed(full)],
             "a b+c%20é/=.gz": [name.replace("countries_tags", "countries") for name in full],
-            "_other case": [name.replace("brands", "Brands").replace("-", "_") for name in full[:-3]] + [" salt_100g", ""],
+            "_other case": [*misspelt, " salt_100g", ""],
             "": ["code", "brands"],
         }
         files = {"blank.tsv": ["", " \t "], "header only.tsv": ["code\tbrands"]}
         for name, header in headers.items():
             header_line = "\t".join(map(self._field, header))
-            body = [self._line(header) for _ in range(70)] + ["", "\t\t", '""', '"', "\f", "x\ty\r", "x\ry\tz", header_line]
+            body = [self._line(header) for _ in range(70)]
+            body += ["", "\t\t", '""', '"', "\f", "x\ty\r", "x\ry\tz", header_line]
             self._random.shuffle(body)
             files[name] = ["  "] * self._random.randrange(3) + [header_line, *body]
         lines = [
@@ -212,19 +218,23 @@ class OddTables:
         record["countries"] = record["countries_tags"] or "Vale"
         fields = [self._field(record.get(name.lower().replace("-", "_"))) for name in header]
         cut = self._random.randrange(1, len(fields))
-        return "\t".join(self._pick([fields] * 9 + [fields[:cut], [*fields, "x", ""], [*fields[:cut], '"torn ""up""\there""']]))
+        malformed = [fields[:cut], [*fields, "x", ""], [*fields[:cut], '"torn ""up""\there""']]
+        return "\t".join(self._pick([fields] * 9 + malformed))
 
     def _dimensions(self) -> dict[str, list[dict]]:
-        brands = [("Acme", "acme"), ("Acme", "acme two"), (None, "sunny"), (None, "oeuf co"), ("🥝", "kiwi"), ("～", "wave")]
+        brands = [("Acme", "acme"), ("Acme", "acme two"), (None, "sunny"), (None, "oeuf co")]
+        brands += [("🥝", "kiwi"), ("～", "wave")]
         brands += [(f"Brand {number}", f"brand {number}") for number in range(9)]
         countries = ["en:vale", "en:northvale", "en:gone", "EN:VALE"]
         categories = ["en:dairy", "en:cheese", "en:gone", "en:loop-a"]
-        days = self._random.sample(range(_DAYS), _DAYS - 40)
+        days = [_FIRST_DAY + timedelta(days=day) for day in self._random.sample(range(_DAYS), _DAYS - 40)]
         return {
-            "mart_brand": [{"brand_id": 2 * n + 1, "brand_name": name, "brand_key": key} for n, (name, key) in enumerate(brands)],
+            "mart_brand": [
+                {"brand_id": 2 * n + 1, "brand_name": name, "brand_key": key} for n, (name, key) in enumerate(brands)
+            ],
             "mart_country": [{"country_id": n + 1, "country_code": code} for n, code in enumerate(countries)],
             "mart_category": [{"category_id": n + 1, "category_code": code} for n, code in enumerate(categories)],
-            "mart_time": [{"time_id": n + 1, "date_value": _FIRST_DAY + timedelta(days=day)} for n, day in enumerate(days)],
+            "mart_time": [{"time_id": n + 1, "date_value": day} for n, day in enumerate(days)],
         }
 
     def _links(self, *names: str) -> dict[str, int | None]:
@@ -236,7 +246,8 @@ class OddTables:
         codes = [HOT_CODE, *self._random.sample(_CODES, 300), *(f"withdrawn{number}" for number in range(200)), " 7"]
         return [
             {
-                **{"product_id": 3 * number + 1, "product_code": code, "product_name": self._sometimes(self._pick(_NAMES))},
+                **{"product_id": 3 * number + 1, "product_code": code},
+                "product_name": self._sometimes(self._pick(_NAMES)),
                 **self._links("brand_id", "country_id", "category_id"),
                 "time_id": self._pick([None, *[self._random.randrange(1, _DAYS)] * 5]),
                 **self._grades(),

@@ -3,19 +3,33 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from starmart.sources.table import Table
 from starmart.statements import statement
 from tests.odd_tables import SCHEMAS
 
+FEED_START = datetime(2025, 1, 1)
+
+
+def edit(edit_id: int, minute: int = 0, **fields: str) -> dict:
+    """A usable edit, of the product with code 1 unless ``fields`` say otherwise."""
+    published_at = FEED_START + timedelta(minutes=minute)
+    return {"edit_id": edit_id, "published_at": published_at, "code": "1", "product_name": "Jam", **fields}
+
 
 def frame(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
     """Rows in the shape of one of the data folder's tables; columns that are not given are null."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), pa.schema(SCHEMAS[table])))
+    data = pa.Table.from_pylist(list(rows), pa.schema(SCHEMAS[table]))
+    return spark.createDataFrame(data, from_arrow_schema(data.schema, prefer_timestamp_ntz=True))
 
 
 def columns(spark: SparkSession, **values: Iterable) -> DataFrame:
@@ -44,7 +58,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     """Equal as multisets of rows, with doubles equal up to the order of summation."""
     found, wanted = tuples(actual), tuples(expected)
     for found_row, wanted_row in zip(found, wanted):
-        assert len(found_row) == len(wanted_row) and all(map(_same, found_row, wanted_row)), f"{found_row}\n{wanted_row}"
+        assert len(found_row) == len(wanted_row)
+        assert all(map(_same, found_row, wanted_row)), f"{found_row}\n{wanted_row}"
     assert len(found) == len(wanted)
 
 
@@ -54,6 +69,21 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stop_before_commit(table_name: str) -> Iterator[None]:
+    """Break the block off when it has written rows for the named table, but not yet committed them."""
+    commit = Table._commit
+
+    def stop_or_commit(table: Table, head, **changes) -> None:
+        if table.path.endswith(f"/{table_name}") and "folders" in changes:
+            raise InterruptedError(table_name)
+        commit(table, head, **changes)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_commit", stop_or_commit)
+        yield
+
+
 def _same(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-11, abs_tol=1e-13) or (math.isnan(found) and math.isnan(wanted))

@@ -47,8 +47,8 @@ def test_percentiles_are_real_values_of_nearly_the_right_rank(result, data_dir):
 def test_heavy_keys_are_all_listed_and_light_ones_are_not(result, data_dir):
     ((rows,),) = tuples(run_sql(data_dir, "SELECT count(*) FROM product_export"))
     cells = f"(UNPIVOT product_export ON {', '.join(JOIN_KEY_FIELDS)})"
-    counts = run_sql(data_dir, f"SELECT name, trim(value, ' ') AS key, count(*) FROM {cells} WHERE key <> '' GROUP BY ALL")
-    exact = {row[:2]: row[2] for row in tuples(counts)}
+    counts = f"SELECT name, trim(value, ' ') AS key, count(*) FROM {cells} WHERE key <> '' GROUP BY ALL"
+    exact = {row[:2]: row[2] for row in tuples(run_sql(data_dir, counts))}
     listed = {row[:2]: row[2] for row in tuples(result)}
     assert {key for key, count in exact.items() if count >= 0.002 * rows} <= listed.keys()
     for key, estimate in listed.items():

@@ -108,14 +108,15 @@ def test_category_ignores_case_and_falls_back_on_the_most_common(spark, tmp_path
 @pytest.mark.parametrize("job", ["learn_nutrient_clusters"])
 def test_segments_are_compact_and_distances_are_to_their_means(result, data, data_dir):
     possible = " AND ".join(f"{name} BETWEEN 0 AND 100" for name in PROFILE_NUTRIENTS)
-    stored = run_sql(data_dir, f"SELECT product_code, {', '.join(PROFILE_NUTRIENTS)} FROM mart_product WHERE {possible}")
+    stored = run_sql(data_dir, f"SELECT * FROM mart_product WHERE {possible}")
     assert sorted(result["product_code"].to_pylist()) == sorted(stored["product_code"].to_pylist())
     rows = result.to_pandas().merge(stored.to_pandas())
     points = rows[list(PROFILE_NUTRIENTS)]
     own_centres = points.groupby(rows.cluster_id).transform("mean")
     assert np.allclose(rows.distance, np.linalg.norm(points - own_centres, axis=1))
     if data == "sample":
-        to_centres = np.linalg.norm(points.to_numpy()[:, None] - points.groupby(rows.cluster_id).mean().to_numpy(), axis=2)
+        centres = points.groupby(rows.cluster_id).mean().to_numpy()
+        to_centres = np.linalg.norm(points.to_numpy()[:, None] - centres, axis=2)
         assert set(rows.cluster_id) == set(range(8))
         assert (to_centres.argmin(axis=1) == rows.cluster_id).mean() >= 0.98
         assert (rows.distance**2).sum() <= 0.17 * ((points - points.mean()) ** 2).to_numpy().sum()
@@ -145,7 +146,8 @@ def test_planted_entry_errors_rank_first_although_they_pass_the_fixed_rules(spar
         fat, sugars, proteins = (amount * noise.uniform(0.8, 1.2) for amount in usual)
         described = {"product_name": f"{noise.choice(['Classic', 'Farm', 'Mini'])} {kind}", "category_id": category}
         amounts = {"fat_100g": fat, "saturated_fat_100g": fat / 2, "sugars_100g": sugars, "proteins_100g": proteins}
-        rows.append(product(number, **described, **amounts, salt_100g=0.5, energy_100g=37 * fat + 17 * (sugars + proteins)))
+        energy = 37 * fat + 17 * (sugars + proteins)
+        rows.append(product(number, **described, **amounts, salt_100g=0.5, energy_100g=energy))
     # Errors made up for the test: kcal for kJ, a slipped decimal point and a ham filed under sweets.
     rows[0]["energy_100g"] /= 4.184
     rows[1]["salt_100g"] *= 10
