@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs import JOBS
 from starmart.model import STAR, VERSIONED
+from starmart.plans import facts
+from starmart.plans.products import upsert_products
 from starmart.plans.publish import QUARANTINE_TABLE, publish_star
 from starmart.plans.star_load import load_export_files, refine_export_files
 from starmart.plans.versioned_load import load_versions
@@ -19,7 +21,7 @@ from starmart.quality.integrity import constraint_report
 from starmart.reports import catalogue, history, nutrition
 from starmart.session import build_session
 from starmart.sources.database import CONNECTIONS, DIALECTS, Database
-from starmart.sources.mart import Mart
+from starmart.sources.mart import Mart, register_views
 from starmart.sources.table import Table, output_table
 from starmart.streaming import feed
 from starmart.streaming.ledger import BronzeEdits
@@ -60,12 +62,14 @@ _ARGUMENTS = {
     "table": {"help": "a table's folder"},
     "inbox": {"help": "the folder in which Parquet files of edits arrive"},
     "data_dir": {"help": "a folder of Parquet extracts"},
+    "query": {"help": "a Spark SQL query on dim_product, dim_brand and the mart's other tables"},
     "job": {"choices": JOBS, "metavar": "job"},
     "report": {"choices": _REPORTS},
     "consumer": {"choices": _CONSUMERS},
     "dialect": {"choices": DIALECTS},
     "load_date": {"type": date.fromisoformat, "help": "the day on which new versions start, as YYYY-MM-DD"},
     "--day": {"type": date.fromisoformat, "help": "the day to look back to, as YYYY-MM-DD"},
+    "--year": {"type": int, "help": "redo this year only"},
     "--limit": {"type": int, "help": "the length of a top list"},
     "--layout": {"choices": _LAYOUTS, "default": "star", "help": "the shape of the mart"},
     "--reset": {"action": "store_true", "help": "drop the mart's tables first"},
@@ -91,9 +95,13 @@ def _parser() -> ArgumentParser:
         "load": (_load, ["export", "folder", "--reset"]),
         "load-versioned": (_load_versioned, ["export", "folder", "load_date"]),
         "publish": (_publish, ["export", "folder", "url", "--reset", *database]),
+        "upsert": (_upsert, ["inbox", "folder"]),
+        "repair-facts": (_repair_facts, ["folder", *delivery]),
+        "score-facts": (_score_facts, ["folder", "--year"]),
         "create": (_create, ["mart", "--layout", *database]),
         "check": (_check, ["mart", "--layout", *database]),
         "report": (_report, ["report", "mart", "--day", "--limit", *database, *delivery]),
+        "sql": (_sql, ["mart", "query", "--layout", *database, *delivery]),
         "stream": (_stream, ["consumer", "inbox", "folder", "--layout", "--interval", "--files-per-batch"]),
         "run": (_run, ["job", "data_dir", "--location", *delivery]),
         "jobs": (_jobs, []),
@@ -128,6 +136,28 @@ def _publish(options: Namespace) -> None:
     publish_star(silver, _database(options.url, options), quarantine, options.reset)
 
 
+def _upsert(options: Namespace) -> None:
+    """Apply edit files to a star's product table, keeping product ids."""
+    upsert_products(Mart(_spark(), options.folder), feed.arrived_edits(_spark(), options.inbox))
+
+
+def _repair_facts(options: Namespace) -> None:
+    """Tie a versioned mart's facts to the versions valid on their days, drop copies and show what was misplaced."""
+    mart = Mart(_spark(), options.folder, VERSIONED)
+    misplaced = facts.repair_versions(mart)
+    facts.drop_copied_facts(mart)
+    _deliver(misplaced, options)
+
+
+def _score_facts(options: Namespace) -> None:
+    """Store a versioned mart's facts by year, with completeness and anomaly flag worked out anew."""
+    mart, scored = Mart(_spark(), options.folder, VERSIONED), facts.scored_fact_table(_spark(), options.folder)
+    if options.year is None:
+        scored.replace(facts.scored_facts(mart))
+    else:
+        facts.redo_year(mart, scored, options.year)
+
+
 def _create(options: Namespace) -> None:
     """Create the tables that a mart lacks, and leave the others as they are."""
     mart = _mart(options)
@@ -151,6 +181,12 @@ def _report(options: Namespace) -> None:
     _deliver(report(_mart(options), **_given(options, report, "day", "limit")), options)
 
 
+def _sql(options: Namespace) -> None:
+    """Run a SQL query of your own on a mart."""
+    register_views(_mart(options), _LAYOUTS[options.layout])
+    _deliver(_spark().sql(options.query), options)
+
+
 def _stream(options: Namespace) -> None:
     """Process the edit files that have arrived, or with --interval keep processing them."""
     consumer = _CONSUMERS[options.consumer](Mart(_spark(), options.folder, _LAYOUTS[options.layout]))

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 # A cast alone would also accept Java's literals, reading '3d' as 3 and '0x1p3' as 8.
 _INTEGER = r"^\s*+[+-]?\d++\s*+\z"
-_DECIMAL = r"^\s*+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:[+-]?inf(?:inity)?|nan))\s*+\z"
+_NOTATIONS = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:[+-]?inf(?:inity)?|nan)"
 
-# Nearly all amounts look like this, which is much quicker to test.
-_DIGITS_AND_POINT = r"^[0123456789.]+\z"
+# Nearly all amounts are bare digits with a point, which is tried first because it is much quicker to test.
+_DECIMAL = rf"^(?:[0123456789.]++|\s*+(?:{_NOTATIONS})\s*+)\z"
 
 
 def parse_long(text: Column) -> Column:
@@ -24,7 +24,7 @@ def parse_long(text: Column) -> Column:
 
 def parse_double(text: Column) -> Column:
     """A plain, decimal-point or exponent number, NaN or infinity; '12,5' and '3 g' are null."""
-    return F.when(text.rlike(_DIGITS_AND_POINT) | text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def only_within(name: str, high: float = 100.0) -> Column:

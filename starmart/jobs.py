@@ -55,6 +55,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         facts.fact_snapshot_load,
         facts.fact_quality_backfill,
         facts.fact_version_repair,
+        facts.fact_deduplicate,
         versioned_load.mart_create_if_absent,
         versioned_load.versioned_mart_load,
         integrity.check_not_null,

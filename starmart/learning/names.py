@@ -38,9 +38,10 @@ def fit_name_rules(examples: DataFrame, label: str) -> DataFrame:
 
 def apply_name_rules(products: DataFrame, rules: DataFrame, output: str) -> DataFrame:
     """Add to each named product the verdict of its most reliable rule; null if there are no rules at all."""
-    matches = lookup(_with_phrases(products), rules, ["phrase"], spread_by="product_id")
-    best = first_per_key(matches, ["product_id"], [F.desc_nulls_last("reliability"), "verdict"])
-    return best.select(*products.columns, F.col("verdict").alias(output))
+    phrases = _with_phrases(products).select("product_id", "phrase")
+    matches = lookup(phrases, rules, ["phrase"], spread_by="product_id", how="inner")
+    best = first_per_key(matches, ["product_id"], [F.desc("reliability"), "verdict"])
+    return products.join(best.select("product_id", F.col("verdict").alias(output)), "product_id", "left")
 
 
 def _with_phrases(products: DataFrame) -> DataFrame:

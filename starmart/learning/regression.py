@@ -49,9 +49,9 @@ def _with_amounts(products: DataFrame, nutrients: Sequence[str]) -> DataFrame:
 
 
 def _terms(nutrients: Sequence[str]) -> list[str]:
-    """For each nutrient: whether it is unknown, and how far it has climbed towards each knot."""
+    """For each nutrient: whether it is unknown, and its amount up to each knot."""
     terms = []
     for name in nutrients:
         terms.append(f"double(_{name} IS NULL)")
-        terms += [f"least(coalesce(_{name}, 0D) / {knot * PLAUSIBLE_MAXIMUM[name]}D, 1D)" for knot in KNOTS]
+        terms += [f"least(coalesce(_{name}, 0D), {knot * PLAUSIBLE_MAXIMUM[name]}D)" for knot in KNOTS]
     return terms

@@ -62,8 +62,8 @@ def surprise_ranking(mart: MartReader) -> DataFrame:
         "product_name",
         "category_code",
         sum_of(parts.values()).alias("anomaly_score"),
-        _greatest(parts)["name"].alias("main_reason"),
-        F.greatest("for_name", "for_category")["name"].alias("oddest_nutrient"),
+        _name_if_any(_greatest(parts)).alias("main_reason"),
+        _name_if_any(F.greatest("for_name", "for_category")).alias("oddest_nutrient"),
         "breaks_fixed_rule",
     )
     return number_rows(materialize(scored), [F.desc("anomaly_score"), "product_code"], "anomaly_rank")
@@ -150,6 +150,10 @@ def _oddest_nutrient() -> Column:
 
 
 def _greatest(surprises: dict[str, Column]) -> Column:
-    """The greatest ``surprise`` with its ``name``; null if there is none above 0."""
-    named = {name: F.struct(value.alias("surprise"), F.lit(name).alias("name")) for name, value in surprises.items()}
-    return F.greatest(*(F.when(surprises[name] > 0, entry) for name, entry in named.items()))
+    """The greatest ``surprise`` with its ``name``."""
+    named = [F.struct(size.alias("surprise"), F.lit(name).alias("name")) for name, size in surprises.items()]
+    return F.greatest(*named)
+
+
+def _name_if_any(greatest: Column) -> Column:
+    return F.when(greatest["surprise"] > 0, greatest["name"])

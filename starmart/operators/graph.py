@@ -12,10 +12,9 @@ from starmart.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has an edge ``a``-``b`` to another node with a ``component``, one of its nodes.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each node joins the neighbour
-    with the least hash, and the edges that are left between these groups form the next graph. That
-    shrinks by a constant share whatever the shape, and a hub is only ever aggregated over. The first
-    pass goes by the nodes themselves, which finishes every star around its least node at once.
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each node joins the one with the
+    least hash within two steps, and the edges that are left between these groups form the next graph.
+    That shrinks by a constant share whatever the shape, and a star of any size is gone in one pass.
     """
     contractions = []
     edges = materialize(_simple(edges))
@@ -72,14 +71,15 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, as its ``component``, the first among itself and its neighbours in the seed's order."""
+    """For each ``node``, as its ``component``, the node within two steps that comes first in the seed's order."""
 
     def ranked(node: str) -> Column:
-        rank = F.xxhash64(F.lit(seed), node) if seed else F.lit(0)
-        return F.struct(rank.alias("rank"), F.col(node).alias("id"))
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("id"))
 
     ends = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "other"))
-    return ends.groupBy("node").agg(F.min(F.least(ranked("node"), ranked("other")))["id"].alias("component"))
+    one_step = ends.groupBy("other").agg(F.min(F.least(ranked("node"), ranked("other"))).alias("first"))
+    two_steps = lookup(ends, one_step, ["other"], spread_by="node", how="inner")
+    return two_steps.groupBy("node").agg(F.min("first")["id"].alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, spread_by: str, labels: DataFrame) -> DataFrame:

@@ -14,18 +14,22 @@ def single_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
     Every text is listed once without each of its characters. Two texts differ by a replacement if
     they leave the same rest at the same place, and by an insertion if one's rest is the other. The
     texts that share a rest and a place are at most as many as the alphabet has letters, and each
-    match is a result.
+    match is a result. Rests are shuffled as hashes, and only the matches are compared as text.
     """
-    text = F.col("text")
+    text, place = F.col("text"), F.col("place")
     whole = texts.select(F.col(column).alias("text"))
     places = whole.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(text))))
-    rests = places.withColumn("rest", F.overlay(text, F.lit(""), "place", 1))
+    rest = F.overlay(text, F.lit(""), place, 1)
 
-    replaced = rests.withColumnRenamed("text", "a").join(rests.withColumnRenamed("text", "b"), ["rest", "place"])
-    replaced = replaced.where(F.col("a") < F.col("b")).select("a", "b", F.lit("replace").alias("edit_type"))
+    gaps = places.select(text, F.xxhash64(rest, place).alias("hash"))
+    # Spark would size the gaps by their texts, of which there are far fewer, and might broadcast them.
+    replaced = gaps.join(gaps.withColumnRenamed("text", "other").hint("merge"), "hash").where(text < F.col("other"))
 
     # Dropping any letter of a run leaves the same rest, so only the run's last letter is dropped.
-    ends_run = F.substring(text, F.col("place"), 1) != F.substring(text, F.col("place") + 1, 1)
-    shortened = rests.where(ends_run).join(whole.withColumnRenamed("text", "rest"), "rest", "semi")
-    inserted = shortened.select(F.least("text", "rest").alias("a"), F.greatest("text", "rest").alias("b"))
-    return union_all([replaced, inserted.withColumn("edit_type", F.lit("insert_delete"))])
+    run_ends = places.where(F.substring(text, place, 1) != F.substring(text, place + 1, 1))
+    shorter = whole.select(text.alias("other"), F.xxhash64(text).alias("hash"))
+    inserted = run_ends.select(text, F.xxhash64(rest).alias("hash")).join(shorter, "hash")
+
+    matches = union_all([replaced, inserted]).where(F.levenshtein("text", "other", 1) == 1)
+    edit_type = F.when(F.length("text") == F.length("other"), "replace").otherwise("insert_delete")
+    return matches.select(F.least("text", "other"), F.greatest("text", "other"), edit_type).toDF("a", "b", "edit_type")

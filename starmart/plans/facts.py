@@ -98,6 +98,22 @@ def repair_versions(mart: Mart) -> DataFrame:
     return misplaced
 
 
+def drop_copied_facts(mart: Mart) -> DataFrame:
+    """Of facts that differ only in their id, keep the last, and return the others with its ``kept_fact_id``.
+
+    Facts of one version and day that disagree all stay, because dropping one would lose information.
+    """
+    facts = mart.read(FACT)
+    described = facts.select("fact_id", F.struct(FACT.columns[1:]).alias("content"))
+    groups = described.groupBy("content").agg(F.max("fact_id").alias("kept_fact_id"), F.count("*").alias("copies"))
+    copied = lookup(described, groups.where(F.col("copies") > 1), ["content"], spread_by="fact_id", how="inner")
+    surplus = copied.where(F.col("fact_id") != F.col("kept_fact_id"))
+    dropped = materialize(surplus.select("fact_id", "content.product_sk", "content.time_sk", "kept_fact_id"))
+    if not dropped.isEmpty():
+        mart.table(FACT).replace(facts.join(dropped, "fact_id", "anti"))
+    return dropped
+
+
 def fact_snapshot_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Append the export's nutrition values to a copy of the fact table and return the new facts."""
     mart = Mart(spark, location, _FACT_LAYOUT).start_from(Extracts(spark, data_dir))
@@ -118,5 +134,10 @@ def fact_version_repair(spark: SparkSession, data_dir: str, location: str | None
     return repair_versions(Mart(spark, location, _FACT_LAYOUT).start_from(Extracts(spark, data_dir)))
 
 
+def fact_deduplicate(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Rid a copy of the fact table of facts that were loaded twice and so count double, and list them."""
+    return drop_copied_facts(Mart(spark, location, [FACT]).start_from(Extracts(spark, data_dir)))
+
+
 def _day_number(bound: str, if_open: int) -> Column:
     return F.coalesce(F.unix_date(bound).cast("bigint"), F.lit(if_open))

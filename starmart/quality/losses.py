@@ -93,11 +93,9 @@ def brand_key_mismatches(products: DataFrame) -> DataFrame:
 def tied_conflicts(usable: DataFrame) -> DataFrame:
     """The codes whose newest usable records share one time and disagree, with the fields in which they do.
 
-    Ties are found on code and time alone, so that only the few tied records are compared field by field.
+    A field is disputed if its least and greatest value differ or only some records fill it. Spark
+    combines those figures before the shuffle, so any number of records may tie.
     """
-    revisions = usable.groupBy("code", F.col(MODIFIED).alias("newest")).count()
-    ties = materialize(latest_per_key(revisions, ["code"], ["newest"]).where(F.col("count") > 1).drop("count"))
-    tied = lookup(usable, ties, ["code"], spread_by="row_id", how="inner").where(F.equal_null(MODIFIED, "newest"))
     disputed = names_where(
         {
             field: (F.min(field) != F.max(field)) | F.count(field).between(1, F.count("*") - 1)
@@ -105,10 +103,10 @@ def tied_conflicts(usable: DataFrame) -> DataFrame:
             if field not in ("code", MODIFIED)
         }
     )
-    compared = tied.groupBy("code", MODIFIED).agg(
+    revisions = usable.groupBy("code", MODIFIED).agg(
         F.count("*").alias("tied_rows"), disputed.alias("conflicting_columns")
     )
-    return compared.where(F.col("conflicting_columns") != "")
+    return latest_per_key(revisions, ["code"], [MODIFIED]).where(F.col("conflicting_columns") != "")
 
 
 def dropped_row_quarantine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

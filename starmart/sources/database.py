@@ -32,11 +32,16 @@ _PLAIN_TYPES = {
 }
 _UNIQUE = "UNIQUE ({})"
 _DERBY_DROPPED = "08006"
+_DERBY_BULK_SETTINGS = {
+    "derby.storage.pageSize": "32768",
+    "derby.storage.indexStats.auto": "false",
+    "derby.language.sequence.preallocator": "10000",
+}
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """Where the DDL of databases differs. A text type's ``{}`` takes the width times ``units_per_character``."""
+    """Where databases differ. A text type's ``{}`` takes the width times ``units_per_character``."""
 
     identity: str
     quoted: Callable[[str], str]
@@ -46,6 +51,7 @@ class Dialect:
     units_per_character: int = 1
     unique_text: str = _UNIQUE
     table_options: str = ""
+    connection_defaults: Mapping[str, str] | None = None
 
     def statements(self, table: TableSpec) -> list[str]:
         """The DDL that creates a table with its constraints and index."""
@@ -79,6 +85,7 @@ DIALECTS = {
         quoted=lambda name: f"`{name}`",
         long_text="LONGTEXT",
         table_options="CHARSET utf8mb4 COLLATE utf8mb4_0900_bin",
+        connection_defaults={"characterEncoding": "UTF-8", "rewriteBatchedStatements": "true"},
     ),
     # Derby counts UTF-16 units, takes the null texts that Spark sends only into CLOB columns, and
     # ignores trailing spaces when it compares keys.
@@ -104,7 +111,9 @@ class Database:
     ):
         self.spark = spark
         self.url = url
-        self._properties = dict(properties or {})
+        self._product = url.split(":")[1]
+        defaults = DIALECTS[self._product].connection_defaults if self._product in DIALECTS else None
+        self._properties = {**(defaults or {}), **(properties or {})}
         self._connections = connections
 
     @classmethod
@@ -156,10 +165,9 @@ class Database:
         renamed.write.options(**options).jdbc(self.url, table.name, mode="append", properties=self._properties)
 
     def _dialect(self) -> Dialect:
-        product = self.url.split(":")[1]
-        if product not in DIALECTS:
-            raise ValueError(f"cannot create tables in {product}; create them first or use one of {sorted(DIALECTS)}")
-        return DIALECTS[product]
+        if self._product not in DIALECTS:
+            raise ValueError(f"cannot create tables in {self._product}; create them first or use {sorted(DIALECTS)}")
+        return DIALECTS[self._product]
 
     def _connect(self, url: str):
         jvm = self.spark._jvm
@@ -178,7 +186,9 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
         raise ValueError(f"executors cannot see an embedded database; set {CONNECTION_SETTINGS}url")
     url = f"jdbc:derby:memory:starmart{uuid.uuid4().hex}"
     database = Database(spark, url, {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}, connections=4)
-    database._connect(f"{url};create=true").close()
+    with closing(database._connect(f"{url};create=true")) as connection:
+        for name, value in _DERBY_BULK_SETTINGS.items():
+            connection.createStatement().execute(f"CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('{name}', '{value}')")
     try:
         yield database
     finally:

@@ -7,8 +7,9 @@ A frame of *lines* has the columns ``file_name``, ``line_no`` and ``line_text``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,7 +63,7 @@ def split_fields(line: Column) -> Column:
 def field_value(field: Column) -> Column:
     """A field without its quotes; null if it is empty."""
     inner = F.replace(F.regexp_extract(field, f'^"({_QUOTED_TEXT})', 1), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
+    return F.when(field.startswith('"'), F.nullif(inner, F.lit(""))).when(field != "", field)
 
 
 def is_unclosed(field: Column) -> Column:
@@ -80,7 +81,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return materialize(first.select("file_name", F.col("first.line_no").alias("header_line"), names.alias("header")))
 
 
-def header_position(names: Sequence[str]) -> Column:
+@cache
+def header_position(names: tuple[str, ...]) -> Column:
     """The place, from 1, of the first of ``names`` that ``header`` has exactly; null if it has none."""
     return F.coalesce(*(F.nullifzero(F.array_position("header", name)) for name in names)).cast("int")
 
@@ -92,7 +94,7 @@ def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return below.withColumn("fields", split_fields(F.col("line_text")))
 
 
-def records(lines: DataFrame, headers: DataFrame, header_names: Mapping[str, Sequence[str]]) -> DataFrame:
+def records(lines: DataFrame, headers: DataFrame, header_names: Mapping[str, tuple[str, ...]]) -> DataFrame:
     """One row of text columns per data line; no line is refused.
 
     ``header_names`` gives, for each wanted column, the header names that can supply it. A column
@@ -100,12 +102,11 @@ def records(lines: DataFrame, headers: DataFrame, header_names: Mapping[str, Seq
     """
     places = F.array(*(header_position(names) for names in header_names.values()))
     split = data_lines(lines, headers.select("file_name", "header_line", places.alias("places")))
-    picked = split.selectExpr(
-        "file_name",
-        "line_no",
-        *(f"get(fields, places[{index}] - 1) AS `{name}`" for index, name in enumerate(header_names)),
-    )
-    return picked.withColumns({name: field_value(picked[name]) for name in header_names})
+    picked = [F.expr(f"try_element_at(fields, places[{index}])") for index in range(len(header_names))]
+    # One loop over the values keeps the generated code small enough for the JVM to compile.
+    valued = split.withColumn("values", F.transform(F.array(*picked), field_value))
+    named = [f"values[{index}] AS `{name}`" for index, name in enumerate(header_names)]
+    return valued.selectExpr("file_name", "line_no", *named)
 
 
 def _positioned(text: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ class Mart:
         self.spark = spark
         self.location = location or scratch_folder(spark, "mart")
         self.layout = layout
+        self._is_trial = location is None
         self._tables: dict[TableSpec, Table] = {}
         self._highest_seen: dict[TableSpec, int] = {}
 
@@ -52,15 +53,20 @@ class Mart:
         self.create_missing()
 
     def start_from(self, extracts: Extracts, tables: Sequence[TableSpec] | None = None) -> Mart:
-        """Fill the tables that do not exist yet with copies of their extracts."""
+        """Fill the tables that do not exist yet with copies of their extracts.
+
+        A mart in scratch space cannot outlive the extracts, so it shares their files instead.
+        """
         for spec in tables or self.layout:
             table = self.table(spec)
             if table.exists():
                 continue
             if spec is DIM_TIME:
                 table.replace(extracts.read(spec).withColumns(calendar_parts(spec.natural_key)))
-            else:
+            elif self._is_trial:
                 table.clone_from(extracts.path(spec.extract_name), spec.schema)
+            else:
+                table.replace(extracts.read(spec))
         return self
 
     def highest_id(self, spec: TableSpec) -> int:
@@ -78,3 +84,9 @@ class Mart:
         stored = union_all(ids).agg(F.max("id")).first()[0] if ids else None
         self._highest_seen[spec] = max(stored or 0, self._highest_seen.get(spec, 0))
         return self._highest_seen[spec]
+
+
+def register_views(mart: MartReader, tables: Sequence[TableSpec]) -> None:
+    """Make the tables, as they are now, available to ``spark.sql`` under their declared names."""
+    for table in tables:
+        mart.read(table).createOrReplaceTempView(table.name)

@@ -33,6 +33,11 @@ def edit_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = N
     return reader.parquet(inbox)
 
 
+def arrived_edits(spark: SparkSession, inbox: str) -> DataFrame:
+    """All edits that are under ``inbox`` now, as one batch."""
+    return spark.read.schema(EDIT_SCHEMA).parquet(inbox, recursiveFileLookup=True)
+
+
 def start(edits: DataFrame, consumer: EditConsumer, progress: str, interval: str | None = None) -> StreamingQuery:
     """Feed a stream to a consumer, resuming from the checkpoint in ``progress``.
 

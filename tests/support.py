@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 
 import duckdb
@@ -63,10 +64,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(found) == len(wanted)
 
 
-def executed_plan(result: DataFrame) -> str:
-    """The physical plan after a run, with the adaptive decisions made."""
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString()
+def planned(result: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as output:
+        result.explain(mode)
+    return output.getvalue()
 
 
 @contextmanager

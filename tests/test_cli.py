@@ -41,11 +41,15 @@ def test_a_star_is_loaded_reported_on_streamed_into_and_checked(spark, run, expo
     sweetest = run("report", "top-sugars", folder, "--limit", 1)
     assert "Plum jam" in sweetest and "Mint soup" not in sweetest
 
-    regraded = edit(1, code="1", countries_tags="en:vale", nutriscore_grade="a")
+    regraded = edit(1, code="1", brands="Sun", countries_tags="en:vale", nutriscore_grade="a")
     frame(spark, "product_edits", [regraded]).write.parquet(str(tmp_path / "inbox"))
     run("stream", "grades", tmp_path / "inbox", folder)
     assert tuples(Table(spark, f"{folder}/grade_by_country").read()) == [("en:vale", "a", 2)]
 
+    run("upsert", tmp_path / "inbox", folder)
+    query = "SELECT count(*) * 111 FROM dim_product JOIN dim_country USING (country_id) WHERE nutriscore_grade = 'a'"
+    assert "222" in run("sql", folder, query)
+
     assert run("check", folder) == "all constraints hold\n"
     brands = Mart(spark, str(folder)).table(DIM_BRAND)
     brands.replace(brands.read().limit(0))
@@ -54,13 +58,17 @@ def test_a_star_is_loaded_reported_on_streamed_into_and_checked(spark, run, expo
     assert len(run("unused", brands.path).splitlines()) == 1
 
 
-def test_a_versioned_mart_is_created_loaded_and_looked_back_on(run, export, tmp_path):
+def test_a_versioned_mart_is_created_loaded_looked_back_on_and_maintained(spark, run, export, tmp_path):
     folder = tmp_path / "mart"
     assert "fact_nutrition_snapshot" in run("create", folder, "--layout", "versioned")
     run("load-versioned", export, folder, "2024-05-01")
     assert run("create", folder, "--layout", "versioned") == "created: nothing\n"
     assert "Plum jam" in run("report", "as-of", folder, "--day", "2024-05-01")
     assert "Plum jam" not in run("report", "as-of", folder, "--day", "2024-04-30")
+    assert "2021-01-01" in run("repair-facts", folder)
+    run("score-facts", folder)
+    run("score-facts", folder, "--year", 2021)
+    assert Table(spark, f"{folder}/fact_nutrition_scored").read().count() == 2
 
 
 def test_a_star_is_published_and_reported_on_from_the_database(spark, run, export, tmp_path):

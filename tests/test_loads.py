@@ -61,6 +61,12 @@ def test_a_stopped_load_resumes_and_a_later_export_keeps_the_ids(spark, tmp_path
     assert json.loads((tmp_path / "mart" / METRICS_FILE).read_text())["bronze_count"] == 2
 
 
+def test_a_kept_mart_does_not_follow_the_extracts_that_it_started_from(spark, tmp_path):
+    mart = stored_mart(spark, tmp_path, [DIM_BRAND], mart_brand=[{"brand_id": 1, "brand_key": "sun"}])
+    write_tables(tmp_path, {})
+    assert tuples(mart.read(DIM_BRAND)) == [(1, None, "sun")]
+
+
 def test_repeated_codes_are_recorded_and_stop_the_run(spark, tmp_path):
     records = frame(spark, "product_export", [{"row_id": number, "code": "1", "brands": "Sun"} for number in (1, 2)])
     with pytest.raises(RepeatedCodesError):

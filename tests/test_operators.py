@@ -20,7 +20,7 @@ from starmart.operators.neighbours import GridSearch
 from starmart.operators.ordered import number_rows, running_totals, with_previous
 from starmart.operators.quantiles import distribution, interpolated_quantile, nearest_rank_quantile
 from starmart.operators.typos import single_edit_pairs
-from tests.support import assert_same_rows, columns, executed_plan, tuples
+from tests.support import assert_same_rows, columns, planned, tuples
 
 
 @pytest.fixture
@@ -51,8 +51,8 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(cluster, skewed):
 def test_a_lookup_broadcasts_only_a_table_that_is_known_to_be_small(spark):
     rows = spark.range(10).selectExpr("id", "id AS key")
     small, large = (spark.range(size).toDF("key") for size in (100, 10**12))
-    assert "BroadcastHashJoin" in executed_plan(lookup(rows, small, ["key"], "id"))
-    assert "Broadcast" not in lookup(rows, large, ["key"], "id")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in planned(lookup(rows, small, ["key"], "id"))
+    assert "Broadcast" not in planned(lookup(rows, large, ["key"], "id"))
 
 
 def test_rows_are_numbered_without_gaps_however_they_are_split(skewed):
