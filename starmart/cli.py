@@ -55,7 +55,7 @@ _CONSUMERS = {
     "sessions": lambda mart: EditSessions(mart.spark, mart.location),
 }
 _ARGUMENTS = {
-    "export": {"help": "a tab-separated file, or a folder of them"},
+    "export": {"help": "a tab-separated file, or a folder or pattern of them"},
     "folder": {"help": "the mart's folder"},
     "mart": {"help": "the mart's folder or JDBC URL"},
     "url": {"help": f"the JDBC URL; the password is taken from ${PASSWORD_VARIABLE}"},

@@ -13,7 +13,7 @@ from starmart.model import BRAND, CATEGORY, COUNTRY, DIMENSION_TABLES, DIMENSION
 from starmart.operators.concurrent import for_each
 from starmart.operators.joins import lookup
 from starmart.operators.ordered import number_rows
-from starmart.operators.reshape import union_all
+from starmart.operators.reshape import union_all, unless_null
 from starmart.plans.silver import export_silver, with_keys
 from starmart.sources.extracts import Extracts
 from starmart.sources.mart import Mart, MartReader
@@ -29,7 +29,7 @@ def keyed_members(products: DataFrame, dimension: Dimension) -> DataFrame:
         members = products.groupBy(key).agg(F.min(keys.brand_name("brands")).alias("brand_name"))
     else:
         members = products.select(key).distinct()
-    members = members.where(F.isnotnull(key))
+    members = members.withColumn(key, unless_null(F.col(key)))
     return members.withColumns(calendar_parts(key)) if dimension is TIME else members
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.fields import HEADER_NAMES
 from starmart.operators.reshape import stacked, unless_null
-from starmart.sources.export_files import data_lines, file_headers, header_position, is_unclosed, records
+from starmart.sources.export_files import data_lines, file_headers, header_position, is_unclosed, records, split_fields
 from starmart.sources.extracts import Extracts
 from starmart.sources.table import output_table
 
@@ -30,7 +30,8 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that end inside a quoted field or have another number of fields than their header."""
     headers = file_headers(lines).select("file_name", "header_line", F.size("header").alias("header_count"))
-    counted = data_lines(lines, headers).withColumn("field_count", F.size("fields"))
+    split = data_lines(lines, headers).withColumn("fields", split_fields(F.col("line_text")))
+    counted = split.withColumn("field_count", F.size("fields"))
     reason = (
         F.when(is_unclosed(F.element_at("fields", -1)), "unclosed_quote")
         .when(F.col("field_count") < F.col("header_count"), "too_few_fields")

@@ -37,7 +37,9 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 
 @contextmanager
 def open_lines(spark: SparkSession, path: str) -> Iterator[DataFrame]:
-    """The lines of a file or of a folder of files, plain or compressed, ending in LF or CRLF.
+    """The lines of a file, a folder or a pattern of files, plain or compressed, ending in LF or CRLF.
+
+    ``file_name`` is a file's whole path, or for a restored file the name that it was archived under.
 
     ``line_no`` is not a count here but a position that sorts like one, which a task can tell without
     reading the lines before its own. Positions depend on how the files are split, and by default
@@ -54,10 +56,13 @@ def open_lines(spark: SparkSession, path: str) -> Iterator[DataFrame]:
             spark.conf.unset(_SPLIT_COUNT_SETTING)
 
 
-def split_fields(line: Column) -> Column:
-    """A line's fields, quotes still on. Tabs in a quoted field are text; an unclosed one ends the line."""
+def split_fields(line: Column, needed: Column | None = None) -> Column:
+    """A line's fields, quotes still on. Tabs in a quoted field are text; an unclosed one ends the line.
+
+    Whatever follows the first ``needed`` fields may be left in one piece.
+    """
     quote_aware = F.regexp_extract_all(F.concat(F.lit("\t"), line), F.lit(_FIELD_AFTER_TAB))
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, "\t"))
+    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, "\t", -1 if needed is None else needed + 1))
 
 
 def field_value(field: Column) -> Column:
@@ -88,10 +93,9 @@ def header_position(names: tuple[str, ...]) -> Column:
 
 
 def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The lines below each header, split into ``fields``, each with the columns of its file's ``headers`` row."""
+    """The lines below each header, each with the columns of its file's ``headers`` row."""
     headed = lookup(_not_blank(lines), headers, ["file_name"], spread_by="line_no", how="inner")
-    below = headed.where(F.col("line_no") > F.col("header_line"))
-    return below.withColumn("fields", split_fields(F.col("line_text")))
+    return headed.where(F.col("line_no") > F.col("header_line"))
 
 
 def records(lines: DataFrame, headers: DataFrame, header_names: Mapping[str, tuple[str, ...]]) -> DataFrame:
@@ -101,21 +105,26 @@ def records(lines: DataFrame, headers: DataFrame, header_names: Mapping[str, tup
     that a file or a short line lacks is null, and surplus fields are ignored.
     """
     places = F.array(*(header_position(names) for names in header_names.values()))
-    split = data_lines(lines, headers.select("file_name", "header_line", places.alias("places")))
-    picked = [F.expr(f"try_element_at(fields, places[{index}])") for index in range(len(header_names))]
-    # One loop over the values keeps the generated code small enough for the JVM to compile.
-    valued = split.withColumn("values", F.transform(F.array(*picked), field_value))
-    named = [f"values[{index}] AS `{name}`" for index, name in enumerate(header_names)]
+    placed = data_lines(lines, headers.select("file_name", "header_line", places.alias("places")))
+    line = F.col("line_text")
+    picks = ", ".join(f"try_element_at(fields, places[{index}])" for index in range(len(header_names)))
+    # Unquoting in one loop keeps the generated code small enough for the JVM to compile.
+    unquoted = F.when(line.contains('"'), F.transform("picked", field_value)).otherwise(F.col("picked"))
+    valued = (
+        placed.withColumn("fields", split_fields(line, F.array_max("places")))
+        .withColumn("picked", F.expr(f"array({picks})"))
+        .withColumn("values", unquoted)
+    )
+    named = [f"nullif(values[{index}], '') AS `{name}`" for index, name in enumerate(header_names)]
     return valued.selectExpr("file_name", "line_no", *named)
 
 
 def _positioned(text: DataFrame) -> DataFrame:
-    own_name = F.col("_metadata.file_name")
     if _SPLIT_FILE in text.columns:
         name = F.left(_SPLIT_FILE, F.length(_SPLIT_FILE) - len(_SPLIT_SUFFIX))
-        part = F.substring_index(F.substring_index(own_name, "-", 2), "-", -1).cast("int")
+        part = F.substring_index(F.substring_index("_metadata.file_name", "-", 2), "-", -1).cast("int")
     else:
-        name, part = F.replace(own_name, F.lit("+"), F.lit("%2B")), F.lit(0)
+        name, part = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")), F.lit(0)
     position = F.struct(
         part.alias("part"),
         F.col("_metadata.file_block_start").alias("block"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.fields import MODIFIED
@@ -125,8 +125,11 @@ class EditSessions:
             F.max("published_at").alias("session_end"),
             F.count("*").alias("edits"),
         )
+        # A stored session only ever grows, so files of sessions that ended long before the batch can be skipped.
+        is_in_reach = F.col("session_end") >= fresh.select(F.min("published_at") - _session_gap()).scalar()
         touched = fresh.select("code").distinct()
-        stored = self._sessions.read(lambda sessions: sessions.join(touched, "code", "semi")).where(F.col("edits") > 0)
+        nearby = self._sessions.read(lambda sessions: sessions.where(is_in_reach).join(touched, "code", "semi"))
+        stored = nearby.where(F.col("edits") > 0)
         changes = _merged_sessions(union_all([stored, slots]).withColumn("is_new", F.isnull("revision")))
         self._sessions.upsert(changes.withColumn("revision", F.lit(version).cast("bigint")), cursor=version)
 
@@ -154,11 +157,15 @@ def _transitions(edits: DataFrame) -> DataFrame:
     return followed.withColumns({"transition": transition, "previous_edit_id": F.col("previous.edit_id")})
 
 
+def _session_gap() -> Column:
+    return F.make_dt_interval(secs=F.lit(SESSION_GAP_SECONDS))
+
+
 def _merged_sessions(pieces: DataFrame) -> DataFrame:
     """The sessions that a new piece is part of, and with 0 edits the stored ones that they swallow."""
     in_order = Window.partitionBy("code").orderBy("session_start", "is_new")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = reached.isNull() | (F.col("session_start") > reached + F.make_dt_interval(secs=F.lit(SESSION_GAP_SECONDS)))
+    opens = reached.isNull() | (F.col("session_start") > reached + _session_gap())
     numbered = pieces.withColumn("opens", opens).withColumn("session", F.count_if("opens").over(in_order))
 
     session = Window.partitionBy("code", "session")

@@ -41,6 +41,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",

@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -20,6 +21,16 @@ from tests.odd_tables import SCHEMAS
 
 FEED_START = datetime(2025, 1, 1)
 
+# The one column, if any, that a job's statement leaves open.
+OPEN_COLUMNS = {
+    "quality_metrics": "input_path",
+    "product_upsert": "product_id",
+    "mart_full_load": "product_id",
+    "scd2_merge": "product_sk",
+    "fact_snapshot_load": "fact_id",
+    "stream_dimension_members": "member_id",
+}
+
 
 def edit(edit_id: int, minute: int = 0, **fields: str) -> dict:
     """A usable edit, of the product with code 1 unless ``fields`` say otherwise."""
@@ -64,6 +75,20 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(found) == len(wanted)
 
 
+def assert_matches_statement(result: pa.Table, data_dir: str, job: str) -> None:
+    """The columns and rows are as stated. A column that the statement leaves open is filled and distinct."""
+    if job in OPEN_COLUMNS:
+        open_column = OPEN_COLUMNS[job]
+        scope = [name for name in ("dimension",) if name in result.column_names]
+        assert pc.count(result[open_column]).as_py() == result.num_rows
+        assert result.group_by([*scope, open_column]).aggregate([]).num_rows == result.num_rows
+        result = result.drop_columns(open_column)
+    expected = stated_result(data_dir, job)
+    assert result.column_names == expected.column_names
+    assert result.schema.types == expected.schema.types
+    assert_same_rows(result, expected)
+
+
 def planned(result: DataFrame, mode: str = "simple") -> str:
     """What ``explain`` prints."""
     with redirect_stdout(io.StringIO()) as output:

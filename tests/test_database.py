@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -80,6 +82,14 @@ def test_the_versioned_tables_are_created_once_and_dropped_in_order(database):
     assert database.create_missing(STAR) == list(STAR)
 
 
+def test_an_older_table_with_small_ids_and_a_hyphenated_column_is_used_as_it_is(spark, database):
+    older = 'product_id INT GENERATED ALWAYS AS IDENTITY, product_code VARCHAR(64), "saturated-fat_100g" DOUBLE'
+    with closing(database._connect(database.url)) as connection:
+        connection.createStatement().executeUpdate(f"CREATE TABLE {PRODUCT.name} ({older})")
+    database.append(PRODUCT, columns(spark, product_code=["1"], saturated_fat_100g=[2.5]))
+    assert tuples(database.read(PRODUCT).select("product_id", "product_code", "saturated_fat_100g")) == [(1, "1", 2.5)]
+
+
 def test_the_connection_can_come_from_session_settings(spark, database):
     session = spark.newSession()
     assert Database.from_settings(session) is None

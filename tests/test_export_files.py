@@ -11,8 +11,8 @@ from tests.support import assert_same_rows, columns, tuples
 
 
 def ingest(spark, folder, files: dict[str, bytes], only: str = ""):
-    (folder / "export").mkdir()
     for name, content in files.items():
+        (folder / "export" / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / "export" / name).write_bytes(content)
     return ingest_files(str(folder / "export" / only), Table(spark, str(folder / "bronze")))
 
@@ -25,12 +25,18 @@ def test_each_file_is_read_by_its_own_header_in_any_packaging(spark, tmp_path):
     }
     bronze = ingest(spark, tmp_path, files).select("code", "file_name", "countries_tags", "saturated_fat_100g")
     assert tuples(bronze) == [
-        ("1", "plain.tsv", None, 2.5),
-        ("2", "windows 1+1.csv", "Côte", None),
-        ("3", "packed.tsv.gz", None, None),
+        ("1", f"file:{tmp_path}/export/plain.tsv", None, 2.5),
+        ("2", f"file:{tmp_path}/export/windows 1+1.csv", "Côte", None),
+        ("3", f"file:{tmp_path}/export/packed.tsv.gz", None, None),
     ]
 
 
+def test_files_of_one_name_in_different_folders_keep_their_own_headers(spark, tmp_path):
+    files = {"monday/all.tsv": b"code\tbrands\n1\tSun\n", "tuesday/all.tsv": b"brands\tcode\nMoon\t2\n"}
+    bronze = ingest(spark, tmp_path, files, only="*/all.tsv")
+    assert tuples(bronze.select("code", "brands")) == [("1", "Sun"), ("2", "Moon")]
+
+
 def test_fields_are_split_as_by_the_csv_source(spark, tmp_path):
     lines = [
         "code\tproduct_name\tbrands",
