@@ -202,8 +202,7 @@ def _run(options: Namespace) -> None:
 
 def _jobs(_: Namespace) -> None:
     """List the jobs that 'run' offers."""
-    for name, job in JOBS.items():
-        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()))
 
 
 def _ddl(options: Namespace) -> None:

@@ -70,17 +70,28 @@ def propose_energy(products: DataFrame) -> DataFrame:
 
 
 def learn_missing_grade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the nutrition grade from the nutrients, to propose one for stored products that have none."""
+    """Learn the nutrition grade from the nutrients, to propose one for stored products that have none.
+
+    Covers the products with possible amounts of sugars, salt and saturated fat, on which the grade
+    mostly depends.
+    """
     return propose_grades(Extracts(spark, data_dir).read(PRODUCT))
 
 
 def learn_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the category from the product name, to propose one for stored products that have none."""
+    """Learn the category from the product name, to propose one for stored products that have none.
+
+    A name without any known word gets the most common category.
+    """
     return propose_categories(Extracts(spark, data_dir))
 
 
 def learn_missing_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn energy from the other nutrients and the category, to fill in missing or impossible values."""
+    """Learn energy from the other nutrients and the category, to fill in missing or impossible values.
+
+    Covers the products with possible amounts of fat, sugars and proteins. Predictions stay within the
+    plausible range.
+    """
     return propose_energy(Extracts(spark, data_dir).read(PRODUCT))
 
 

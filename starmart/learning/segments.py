@@ -39,7 +39,11 @@ def segment_products(products: DataFrame, segments: int = SEGMENTS) -> DataFrame
 
 
 def learn_nutrient_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segment the stored products into eight groups of similar nutrient profile, whatever their tags say."""
+    """Segment the stored products into eight groups of similar nutrient profile, whatever their tags say.
+
+    Gives peers to the many products without a category. The profile is fat, sugars, proteins and salt
+    in grams.
+    """
     return segment_products(Extracts(spark, data_dir).read(PRODUCT))
 
 

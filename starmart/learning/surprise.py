@@ -70,7 +70,11 @@ def surprise_ranking(mart: MartReader) -> DataFrame:
 
 
 def learn_anomaly_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the stored products by how unusual their name, category and nutrients are together."""
+    """Rank the stored products by how unusual their name, category and nutrients are together.
+
+    A work list for moderators. Rows where ``breaks_fixed_rule`` is false are those that nothing else
+    would find.
+    """
     return surprise_ranking(Extracts(spark, data_dir))
 
 

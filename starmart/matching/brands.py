@@ -55,15 +55,24 @@ def alias_clusters(members: DataFrame) -> DataFrame:
 
 
 def brand_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's brand keys that merge several spellings, with a suggested display name."""
+    """The export's brand keys that merge several spellings, with a suggested display name.
+
+    Lets an editor confirm that the spellings are one brand, and pick a better name than the smallest.
+    """
     return merged_spellings(export_silver(spark, data_dir))
 
 
 def brand_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of the export's brand members whose keys differ by a single typing error."""
+    """The pairs of the export's brand members whose keys differ by a single typing error.
+
+    Keys absorb case and accents but not typos. An error is one character inserted, deleted or replaced.
+    """
     return typo_links(brand_sizes(export_silver(spark, data_dir))).toDF("brand_key_a", "brand_key_b", "edit_type")
 
 
 def brand_alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every brand member of the export with the main brand of its cluster of misspellings."""
+    """Every brand member of the export with the main brand of its cluster of misspellings.
+
+    Grouping by ``main_key`` gives reports in which a brand's misspellings count for it.
+    """
     return alias_clusters(brand_sizes(export_silver(spark, data_dir)))

@@ -63,10 +63,16 @@ def code_clusters(products: DataFrame) -> DataFrame:
 
 
 def golden_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine all export records of each product into the most complete one."""
+    """Combine all export records of each product into the most complete one.
+
+    Silver takes the latest record whole, and so loses what an editor left out of it.
+    """
     return combined_records(usable_records(export_records(spark, data_dir)), "row_id")
 
 
 def duplicate_product_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's products that were entered under several codes."""
+    """The export's products that were entered under several codes.
+
+    Deduplication by code cannot see them, so they count several times in every report.
+    """
     return code_clusters(export_silver(spark, data_dir))

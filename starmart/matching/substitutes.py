@@ -33,5 +33,8 @@ def healthier_substitutes(products: DataFrame, search: GridSearch = SEARCH) -> D
 
 
 def approx_healthier_substitute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a similar but better-graded product for each stored product that has one."""
+    """Suggest a similar but better-graded product for each stored product that has one.
+
+    Similar means near in fat, sugars, proteins and salt, within the same category.
+    """
     return healthier_substitutes(Extracts(spark, data_dir).read(PRODUCT))

@@ -76,15 +76,25 @@ def country_names(export: DataFrame) -> DataFrame:
 
 
 def product_tag_bridge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store the bridge table that links each product of the export to all its categories and countries."""
+    """Store the bridge table that links each product of the export to all its categories and countries.
+
+    The star knows only the first tag of each list. Those are the rows with ``tag_position`` 1.
+    """
     return output_table(spark, location, "bridge_product_tag").replace(tag_bridge(export_silver(spark, data_dir)))
 
 
 def category_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category hierarchy that the export's tag lists imply, with product counts rolled up it."""
+    """The category hierarchy that the export's tag lists imply, with product counts rolled up it.
+
+    The export comes without a taxonomy, so the order of tags is the only evidence of one.
+    """
     return category_hierarchy(export_silver(spark, data_dir))
 
 
 def country_name_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A lookup from country names to codes, for files that have only the free-text column."""
+    """A lookup from country names to codes, for files that have only the free-text column.
+
+    Learnt from the rows that have both. ``agreeing_rows`` over ``total_rows`` tells how far to trust an
+    entry.
+    """
     return country_names(Extracts(spark, data_dir).export())

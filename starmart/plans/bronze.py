@@ -71,11 +71,19 @@ def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every export row with its product fields, the time and the nutrients as numbers."""
+    """Every export row with its product fields, the time and the nutrients as numbers.
+
+    Everything later starts from this shape. Text stays as it came, unreadable numbers become null and
+    no row is dropped, so a bad value never stops a load.
+    """
     return type_fields(export_records(spark, data_dir))
 
 
 def bronze_ingest_files(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Read the archived export files, each by its own header, into one stored Bronze table."""
+    """Read the archived export files, each by its own header, into one stored Bronze table.
+
+    Suppliers add, drop and reorder columns between files. Each data line gives one typed row with its
+    ``file_name``, however malformed it is; ``malformed_line_quarantine`` lists the doubtful ones.
+    """
     folder = restore_export_files(Extracts(spark, data_dir))
     return ingest_files(folder, output_table(spark, location, BRONZE_TABLE)).drop("line_no")

@@ -53,6 +53,7 @@ def append_members(mart: Mart, dimension: Dimension, candidates: DataFrame) -> N
     numbered = number_rows(unseen, [key], dimension.id_column, after=mart.highest_id(dimension.table))
     if not numbered.isEmpty():
         table.append(numbered)
+        table.compact()
 
 
 def extend_dimensions(
@@ -95,27 +96,44 @@ def member_list(mart: MartReader) -> DataFrame:
 
 
 def dim_brand_build(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store the brand dimension: one member per key, shown under the smallest of its spellings."""
+    """Store the brand dimension: one member per key, shown under the smallest of its spellings.
+
+    Spellings that differ only in case, accents or punctuation become one member, so reports do not
+    split a brand.
+    """
     return _build(spark, data_dir, location, BRAND)
 
 
 def dim_country_build(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store the country dimension, from each product's first country tag."""
+    """Store the country dimension, from each product's first country tag.
+
+    Only keys like 'en:north-vale' become members, which keeps free text out of the country reports.
+    """
     return _build(spark, data_dir, location, COUNTRY)
 
 
 def dim_category_build(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store the category dimension, from each product's first category tag."""
+    """Store the category dimension, from each product's first category tag.
+
+    Keys of up to three characters are taken for noise and give no member.
+    """
     return _build(spark, data_dir, location, CATEGORY)
 
 
 def dim_time_build(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store the time dimension: the UTC days on which products were last changed."""
+    """Store the time dimension: the UTC days on which products were last changed.
+
+    Each day comes with its year, month, day and ISO week for grouping. Days without a change are not
+    filled in.
+    """
     return _build(spark, data_dir, location, TIME)
 
 
 def dim_append_new(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Add the export's new members to copies of the stored dimensions, and list all with their old and new id."""
+    """Add the export's new members to copies of the stored dimensions, and list all with their old and new id.
+
+    Stored products refer to the old ids, so those never change. ``stored_id`` is null for a new member.
+    """
     extracts = Extracts(spark, data_dir)
     mart = Mart(spark, location, DIMENSION_TABLES).start_from(extracts)
     sources = ["brands", *(dimension.key_column for dimension in (COUNTRY, CATEGORY, TIME))]

@@ -115,7 +115,11 @@ def drop_copied_facts(mart: Mart) -> DataFrame:
 
 
 def fact_snapshot_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Append the export's nutrition values to a copy of the fact table and return the new facts."""
+    """Append the export's nutrition values to a copy of the fact table and return the new facts.
+
+    A fact needs a current version and a day, so products without either are left out. Missing days are
+    added to the time dimension, and a second run appends nothing.
+    """
     mart = Mart(spark, location, _FACT_LAYOUT).start_from(Extracts(spark, data_dir))
     last_stored = mart.highest_id(FACT)
     append_facts(mart, enriched(export_silver(spark, data_dir)))
@@ -124,13 +128,21 @@ def fact_snapshot_load(spark: SparkSession, data_dir: str, location: str | None
 
 
 def fact_quality_backfill(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store all facts with completeness score and anomaly flag, by year so that one year can be redone."""
+    """Store all facts with completeness score and anomaly flag, by year so that one year can be redone.
+
+    Older facts were loaded without these two columns. Name, brand, category and country are judged by
+    the fact's product version, and facts without a date are kept under a null year.
+    """
     stored = scored_fact_table(spark, location).replace(scored_facts(Extracts(spark, data_dir)))
     return stored.select("fact_id", YEAR, *QUALITY_COLUMNS)
 
 
 def fact_version_repair(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Repair a copy of the fact table, and list the facts that were tied to the wrong product version."""
+    """Repair a copy of the fact table, and list the facts that were tied to the wrong product version.
+
+    A fact is loaded against the current version, which is wrong for one that arrives late. A fact for
+    whose day no version was valid is listed but left as it is.
+    """
     return repair_versions(Mart(spark, location, _FACT_LAYOUT).start_from(Extracts(spark, data_dir)))
 
 

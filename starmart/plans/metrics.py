@@ -65,7 +65,11 @@ def read_metrics(spark: SparkSession, location: str) -> DataFrame:
 
 
 def quality_metrics(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Write the export's quality document and return what it says."""
+    """Write the export's quality document and return what it says.
+
+    It is the record by which runs are compared: rows before and after cleaning, repeated codes, mean
+    completeness and the products that break each rule.
+    """
     location = location or scratch_folder(spark, "metrics")
     records = export_records(spark, data_dir)
     scored = with_quality(latest_products(records, ["row_id"]))

@@ -90,13 +90,20 @@ def export_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_products(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store the latest clean record of each product in the export."""
+    """Store the latest clean record of each product in the export.
+
+    The mart allows a code only once. All columns come from the one winning record, which ``row_id``
+    names; among equally recent records the later row wins.
+    """
     products = export_silver(spark, data_dir).select("code", "row_id", *ATTRIBUTES)
     return output_table(spark, location, SILVER_TABLE).replace(products)
 
 
 def silver_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's presence flags, completeness score and nutrition anomaly flag."""
+    """Each product's presence flags, completeness score and nutrition anomaly flag.
+
+    Doubtful products are marked instead of dropped, so that analysts can decide what to trust.
+    """
     return with_quality(export_silver(spark, data_dir)).select("code", *PRESENCE, rules.RATIO, *QUALITY_COLUMNS)
 
 
@@ -106,12 +113,20 @@ def silver_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's natural keys for brand, first country, first category and day of last change."""
+    """Each product's natural keys for brand, first country, first category and day of last change.
+
+    These decide under which members a product is filed. A missing or invalid key is null, and a later
+    tag never stands in for the first.
+    """
     return with_keys(export_silver(spark, data_dir)).select("code", *KEY_COLUMNS)
 
 
 def ascii_key_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every brand spelling in the export, with the ASCII key by which it is matched."""
+    """Every brand spelling in the export, with the ASCII key by which it is matched.
+
+    Spellings are listed untrimmed and keys uncut, so that one can see why two brands do or do not
+    merge.
+    """
     spellings = export_records(spark, data_dir).select("brands").where(F.isnotnull("brands")).distinct()
     return spellings.withColumn("ascii_key", ascii_key("brands"))
 

@@ -52,7 +52,10 @@ def monthly_batches(edits: DataFrame) -> Iterator[DataFrame]:
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store the export's Silver, merge the edit feed into it month by month and return the final table."""
+    """Store the export's Silver, merge the edit feed into it month by month and return the final table.
+
+    Each month is one commit, so a merge that stops leaves the month before it readable.
+    """
     silver = MergedSilver(output_table(spark, location, "silver_merged"))
     silver.load_export(export_silver(spark, data_dir))
     for batch in monthly_batches(Extracts(spark, data_dir).edits()):

@@ -65,7 +65,11 @@ def load_star(mart: Mart, silver: DataFrame) -> None:
 
 
 def mart_full_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Load the archived export files into a mart, and return its products with natural keys in place of ids."""
+    """Load the archived export files into a mart, and return its products with natural keys in place of ids.
+
+    This is ``load_export_files`` from end to end. Anomalous products and overlong values are loaded
+    like any others.
+    """
     mart = load_export_files(spark, restore_export_files(Extracts(spark, data_dir)), location)
     return with_natural_keys(mart.read(PRODUCT), mart).select(
         "product_code", "product_id", "product_name", *KEY_COLUMNS, *GRADES, *NUTRIENTS, *QUALITY_COLUMNS
@@ -73,7 +77,11 @@ def mart_full_load(spark: SparkSession, data_dir: str, location: str | None = No
 
 
 def mart_reset_reload(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Empty a copy of the stored star, reload it from the export and count each table before and after."""
+    """Empty a copy of the stored star, reload it from the export and count each table before and after.
+
+    The way to get rid of withdrawn members and damaged rows. After a sound reload ``rows_after`` equals
+    ``distinct_keys`` for every table.
+    """
     mart = Mart(spark, location).start_from(Extracts(spark, data_dir))
     before = {spec.name: mart.read(spec) for spec in STAR}
     silver = store_silver(mart, export_silver(spark, data_dir))
@@ -87,7 +95,11 @@ def mart_reset_reload(spark: SparkSession, data_dir: str, location: str | None =
 
 
 def mart_load_restart(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Rehearse a recovery: stop a load after two dimensions, run it again and show that no id changed."""
+    """Rehearse a recovery: stop a load after two dimensions, run it again and show that no id changed.
+
+    The second run knows only the input and the mart's folder. ``ids_kept`` is true for each product
+    whose brand and country ids are those of the first run.
+    """
 
     def silver_beside(mart: Mart) -> DataFrame:
         source = fingerprint(spark, Extracts(spark, data_dir).path(EXPORT))

@@ -40,7 +40,11 @@ def load_versions(mart: Mart, silver: DataFrame, load_date: date) -> None:
 
 
 def mart_create_if_absent(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Complete a mart that holds the stored dimensions and versions, and tell which tables had to be created."""
+    """Complete a mart that holds the stored dimensions and versions, and tell which tables had to be created.
+
+    Safe to run before every load: a missing table is created empty with its declared columns, and an
+    existing one is only counted.
+    """
     stored = [spec for spec in VERSIONED if spec is not FACT]
     mart = Mart(spark, location, VERSIONED).start_from(Extracts(spark, data_dir), stored)
     created = F.col("table_name").isin([spec.name for spec in mart.create_missing()])
@@ -51,7 +55,11 @@ def mart_create_if_absent(spark: SparkSession, data_dir: str, location: str | No
 def versioned_mart_load(
     spark: SparkSession, data_dir: str, location: str | None = None, load_date: date = DEFAULT_LOAD_DATE
 ) -> DataFrame:
-    """Load the export into a copy of the stored versioned mart, and count what that added and closed."""
+    """Load the export into a copy of the stored versioned mart, and count what that added and closed.
+
+    This is ``load_versioned_mart`` from end to end. No stored row is removed, so the counts are what an
+    operator checks after the nightly run.
+    """
     extracts = Extracts(spark, data_dir)
     start = Mart(spark, location, VERSIONED).start_from(extracts)
     before = {spec.extract_name: start.read(spec) for spec in VERSIONED}

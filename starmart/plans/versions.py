@@ -77,7 +77,11 @@ def version_history(edits: DataFrame) -> DataFrame:
 def scd2_merge(
     spark: SparkSession, data_dir: str, location: str | None = None, load_date: date = DEFAULT_LOAD_DATE
 ) -> DataFrame:
-    """Merge the export into a copy of the stored versions and return them all; ``stored_sk`` is null for new ones."""
+    """Merge the export into a copy of the stored versions and return them all; ``stored_sk`` is null for new ones.
+
+    A change of name, brand, category or country closes the current version on ``load_date`` and opens
+    another, so that reports on the past still show the past.
+    """
     layout = [*(dimension.table for dimension in _TRACKED_DIMENSIONS), PRODUCT_VERSION]
     mart = Mart(spark, location, layout).start_from(Extracts(spark, data_dir))
     last_stored = mart.highest_id(PRODUCT_VERSION)
@@ -87,7 +91,11 @@ def scd2_merge(
 
 
 def scd2_history_rebuild(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Rebuild and store all version histories from the edit feed, with late edits in their right place."""
+    """Rebuild and store all version histories from the edit feed, with late edits in their right place.
+
+    Repairs what merging in order of arrival gets wrong. A code's versions are numbered from 1 and
+    follow each other without gap or overlap.
+    """
     return output_table(spark, location, "product_history").replace(version_history(Extracts(spark, data_dir).edits()))
 
 

@@ -81,15 +81,26 @@ def nutrient_outliers(products: DataFrame) -> DataFrame:
 
 
 def anomaly_register(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store each nutrition anomaly of the export with its product, source row, rule and offending value."""
+    """Store each nutrition anomaly of the export with its product, source row, rule and offending value.
+
+    The mart keeps only one flag per product; this is the list from which anomalies are corrected.
+    """
     return output_table(spark, location, "anomalies").replace(rule_violations(export_silver(spark, data_dir), "row_id"))
 
 
 def salt_sodium_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain the stored salt and sodium values that are missing or disagree, and propose corrections."""
+    """Explain the stored salt and sodium values that are missing or disagree, and propose corrections.
+
+    Salt is 2.5 times sodium, so either gives the other. Nothing is changed, and an unexplained case
+    gets no proposal.
+    """
     return salt_sodium_proposals(Extracts(spark, data_dir).read(PRODUCT))
 
 
 def category_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored sugars, salt and fat values that pass the fixed rules but are far from those of their category."""
+    """Stored sugars, salt and fat values that pass the fixed rules but are far from those of their category.
+
+    Twenty grams of salt suit a stock cube but not a yoghurt. Categories with too few values are not
+    judged.
+    """
     return nutrient_outliers(Extracts(spark, data_dir).read(PRODUCT))

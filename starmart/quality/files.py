@@ -42,11 +42,18 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 
 def file_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which product fields each archived export file has, takes from a fallback column or lacks."""
+    """Which product fields each archived export file has, takes from a fallback column or lacks.
+
+    A renamed column loads as nulls without any error, and this is where that shows.
+    """
     return schema_drift(Extracts(spark, data_dir).export_lines())
 
 
 def malformed_line_quarantine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store the torn, short and overlong lines of the archived export files for inspection."""
+    """Store the torn, short and overlong lines of the archived export files for inspection.
+
+    Bronze loads them all the same, possibly with values in the wrong columns. Each is kept unchanged
+    with its ``reason``.
+    """
     faulty = malformed_lines(Extracts(spark, data_dir).export_lines())
     return output_table(spark, location, "malformed_lines").replace(faulty)

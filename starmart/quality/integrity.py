@@ -83,13 +83,20 @@ def interval_issues(versions: DataFrame) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each mandatory key column of the mart, the export rows that yield no value for it."""
+    """For each mandatory key column of the mart, the export rows that yield no value for it.
+
+    Every row counts, before filters and deduplication. ``first_row_id`` points at an example.
+    """
     keyed = with_keys(clean(bronze_typed(spark, data_dir))).withColumnRenamed("code", PRODUCT.natural_key)
     return constraints.null_counts(keyed, [PRODUCT.natural_key, *KEY_COLUMNS], "row_id")
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated codes in the export, codes with several current versions, and facts that share version and day."""
+    """Repeated codes in the export, codes with several current versions, and facts that share version and day.
+
+    Each would make joins multiply rows. ``check_name`` tells which key is meant; the other key columns
+    are null.
+    """
     extracts = Extracts(spark, data_dir)
     checks = {
         "export_code": constraints.repeated_keys(clean(export_records(spark, data_dir)), ["code"]),
@@ -101,17 +108,27 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids in the stored products, versions and facts that refer to no row."""
+    """The ids in the stored products, versions and facts that refer to no row.
+
+    Such rows vanish silently from every report that joins the dimension. A null id is allowed and not
+    listed.
+    """
     return broken_links(Extracts(spark, data_dir), [PRODUCT, PRODUCT_VERSION, FACT])
 
 
 def check_widths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values of the export's products that are too long for their declared columns."""
+    """The values of the export's products that are too long for their declared columns.
+
+    A database would refuse their whole batch. Lengths are in characters, not bytes.
+    """
     return constraints.overlong_values(export_silver(spark, data_dir), SILVER_WIDTHS, "code")
 
 
 def check_version_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaps, overlaps, reversed periods and wrong current flags in the stored product versions."""
+    """Gaps, overlaps, reversed periods and wrong current flags in the stored product versions.
+
+    Any of them makes it ambiguous what a product looked like on a day. A sound history gives no rows.
+    """
     return interval_issues(Extracts(spark, data_dir).read(PRODUCT_VERSION))
 
 

@@ -110,18 +110,29 @@ def tied_conflicts(usable: DataFrame) -> DataFrame:
 
 
 def dropped_row_quarantine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Account for every export row that does not reach Silver, and check that none goes missing."""
+    """Account for every export row that does not reach Silver, and check that none goes missing.
+
+    ``reason`` is no_code, empty, older, or tied for a row that was as recent as the one that was kept.
+    """
     quarantine = output_table(spark, location, "dropped_rows")
     return quarantine_dropped_rows(Extracts(spark, data_dir).export(), quarantine).drop("raw")
 
 
 def cast_failure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which texts in the export's numeric fields are lost when it is typed, and how often."""
+    """Which texts in the export's numeric fields are lost when it is typed, and how often.
+
+    Frequent texts such as decimal commas show which notations are worth fixing at the source. Blanks
+    are not failures.
+    """
     return cast_failures(export_records(spark, data_dir))
 
 
 def unresolved_dimension_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of the export's products get an id from each stored dimension, and why the others do not."""
+    """How many of the export's products get an id from each stored dimension, and why the others do not.
+
+    Tells gaps in the source (missing) from unusable keys (rejected) and from dimensions that are behind
+    (not_stored).
+    """
     return resolution_outcomes(with_keys(export_silver(spark, data_dir)), Extracts(spark, data_dir))
 
 
@@ -131,5 +142,9 @@ def long_brand_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's products for which deduplication has to guess between equally recent records."""
+    """The export's products for which deduplication has to guess between equally recent records.
+
+    Silver settles such a tie by row order, which is repeatable but arbitrary. Plain copies are no
+    conflict.
+    """
     return tied_conflicts(usable_records(export_records(spark, data_dir)))

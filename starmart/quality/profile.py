@@ -66,11 +66,19 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.002)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every text column of the raw export."""
+    """Profile every text column of the raw export.
+
+    The first look at a new export. Values are compared as exact text without their outer spaces, and
+    all counts are exact.
+    """
     export = Extracts(spark, data_dir).export().drop("row_id")
     return text_profile(export, export.columns)
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The codes, brands and tag lists that dominate the raw export, such as placeholder barcodes."""
+    """The codes, brands and tag lists that dominate the raw export, such as placeholder barcodes.
+
+    Cheap enough to run before every load. ``approx_rows`` is off by less than 0.1% of the export's
+    rows.
+    """
     return heavy_values(export_records(spark, data_dir), JOIN_KEY_FIELDS)

@@ -45,17 +45,27 @@ def weekly_trend(silver: DataFrame) -> DataFrame:
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's completeness and anomalies per brand, country and category."""
+    """The export's completeness and anomalies per brand, country and category.
+
+    Shows where contributors are most needed. Every product counts once in each of the three dimensions.
+    """
     return member_scorecard(enriched(export_silver(spark, data_dir)))
 
 
 def completeness_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of name, brand, category, country and nutrients the export's products lack together, and how often."""
+    """Which of name, brand, category, country and nutrients the export's products lack together, and how often.
+
+    A mean score hides whether gaps are scattered or come from one kind of sparse entry.
+    """
     return missing_field_patterns(enriched(export_silver(spark, data_dir)))
 
 
 def quality_trend_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's product updates and their quality week by week."""
+    """The export's product updates and their quality week by week.
+
+    A bad bulk import stands out as a week. The moving rate spans four calendar weeks, empty ones
+    included.
+    """
     return weekly_trend(enriched(export_silver(spark, data_dir)))
 
 

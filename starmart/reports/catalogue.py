@@ -78,25 +78,40 @@ def brand_variety(mart: MartReader) -> DataFrame:
 
 
 def report_top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten brands with the most products in the stored mart."""
+    """The ten brands with the most products in the stored mart.
+
+    Members with the same display name add up, and products without a known brand do not count.
+    """
     return top_brands(Extracts(spark, data_dir))
 
 
 def report_grade_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each country's products spread over the nutrition grades."""
+    """How each country's products spread over the nutrition grades.
+
+    Ungraded products are a group of their own, and products without a known country do not count.
+    """
     return grade_by_country(Extracts(spark, data_dir))
 
 
 def report_top_sugars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten products with the most sugars per 100 g."""
+    """The ten products with the most sugars per 100 g.
+
+    Amounts above 100 g are shown too, so the list doubles as a check for entry errors.
+    """
     return top_sugars(Extracts(spark, data_dir))
 
 
 def top_brands_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten leading brands of each country."""
+    """The ten leading brands of each country.
+
+    Shows how concentrated a market is. Ranks are never shared; ties go to the smaller brand key.
+    """
     return leading_brands(Extracts(spark, data_dir))
 
 
 def approx_brands_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many distinct brands each country has, per year and over all years."""
+    """About how many distinct brands each country has, per year and over all years.
+
+    A measure of variety that needs no shuffle of the brands. Product counts are exact.
+    """
     return brand_variety(Extracts(spark, data_dir))

@@ -81,15 +81,25 @@ def recipe_changes(mart: MartReader) -> DataFrame:
 
 
 def catalog_as_of(spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY) -> DataFrame:
-    """The catalogue as it was on a past day."""
+    """The catalogue as it was on a past day.
+
+    For reproducing an old report. Only the periods of the versions count, not their current flags.
+    """
     return catalogue_on(Extracts(spark, data_dir), day)
 
 
 def catalog_size_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many products and brands each country listed at the start of every month."""
+    """How many products and brands each country listed at the start of every month.
+
+    The catalogue's growth curve. Counts are exact, and overlapping versions of a product count once per
+    country.
+    """
     return monthly_catalogue_size(Extracts(spark, data_dir))
 
 
 def reformulation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recipe changes that the stored snapshots show."""
+    """The recipe changes that the stored snapshots show.
+
+    Shows where makers cut or raise sugars, salt and fat. A product is followed across all its versions.
+    """
     return recipe_changes(Extracts(spark, data_dir))

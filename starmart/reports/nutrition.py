@@ -112,20 +112,33 @@ def yearly_percentiles(mart: MartReader) -> DataFrame:
 
 
 def nutrition_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard summary of the stored star by country, category and grade."""
+    """The dashboard summary of the stored star by country, category and grade.
+
+    Distinct brands cannot be added up afterwards, so every subtotal is worked out here.
+    """
     return dashboard_cube(Extracts(spark, data_dir))
 
 
 def category_nutrient_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's typical values for every nutrient."""
+    """Each category's typical values for every nutrient.
+
+    A yardstick for new entries. Implausible amounts are left out so that they cannot distort it.
+    """
     return category_statistics(Extracts(spark, data_dir))
 
 
 def sugar_peer_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product's place by sugars among the products of its category and of its brand."""
+    """Every product's place by sugars among the products of its category and of its brand.
+
+    Rank 1 is the sweetest, and equal amounts share a rank. Products without a possible amount are left
+    out.
+    """
     return sugar_ranks(Extracts(spark, data_dir))
 
 
 def approx_nutrient_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each nutrient's distribution per year, to watch for drift and to revisit the anomaly bounds."""
+    """Each nutrient's distribution per year, to watch for drift and to revisit the anomaly bounds.
+
+    Impossible values are included on purpose. Every estimate is a value that occurs.
+    """
     return yearly_percentiles(Extracts(spark, data_dir))

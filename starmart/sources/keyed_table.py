@@ -15,7 +15,7 @@ class KeyedTable:
 
     An upsert writes only its own rows and a read picks the winners, so a batch costs what it
     weighs and not what the table weighs. Repeating or reordering batches changes nothing. After
-    ``compact_after`` upserts the winners are written out and the losers are left behind.
+    ``compact_after`` upserts their winners are merged into one folder and the losers are left behind.
     """
 
     def __init__(self, table: Table, keys: Sequence[str], order: Sequence[str], compact_after: int = FOLDER_LIMIT):
@@ -26,8 +26,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, cursor: int | None = None) -> None:
         """Merge in rows that hold each key at most once."""
-        if len(self.table.head().folders) > self._compact_after:
-            self.table.replace(self.read())
+        self.table.compact(self._compact_after, self._winners)
         self.table.append(rows, cursor)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -40,4 +39,7 @@ class KeyedTable:
         rows = self.table.read(head)
         if narrow:
             rows = narrow(rows)
-        return rows if len(head.folders) <= 1 else latest_per_key(rows, self._keys, self._order)
+        return rows if len(head.folders) <= 1 else self._winners(rows)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self._keys, self._order)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,10 +119,11 @@ class Table:
         others = {folder: added for folder, added in head.folders.items() if _partition_of(head, folder) != name}
         self._write(head, _conformed(rows.where(rows[head.partition_column].eqNullSafe(value)), head), kept=others)
 
-    def compact(self, folder_limit: int = FOLDER_LIMIT) -> None:
+    def compact(self, folder_limit: int = FOLDER_LIMIT, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Merge the folders that many small appends have left in the table, or in one of its partitions.
 
         Merged folders are merged again only when there are as many of them, so most rewrites are small.
+        ``merge`` may leave out those of the rewritten rows that others among them supersede.
         """
         head = self.head()
         kinds = {folder: (_partition_of(head, folder), added > 0) for folder, added in head.folders.items()}
@@ -130,7 +131,8 @@ class Table:
         scattered = [folder for folder, kind in kinds.items() if pieces[kind] > folder_limit]
         if scattered:
             others = {folder: head.folders[folder] for folder in head.folders.keys() - scattered}
-            self._write(head, self._read(head, scattered).hint("rebalance"), kept=others)
+            rows = self._read(head, scattered)
+            self._write(head, merge(rows) if merge else rows.hint("rebalance"), kept=others)
 
     def drop(self) -> None:
         """Make the table absent, if it is not already."""

@@ -72,5 +72,9 @@ class BronzeEdits:
 
 
 def stream_edit_ingest(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Land the edit feed in a typed Bronze table exactly once, across repeated deliveries and restarts."""
+    """Land the edit feed in a typed Bronze table exactly once, across repeated deliveries and restarts.
+
+    It is the record from which everything else can be rebuilt, so edits without code or content are
+    kept too.
+    """
     return replay(Extracts(spark, data_dir), BronzeEdits(spark, location or scratch_folder(spark, "stream")))

@@ -135,17 +135,26 @@ class EditSessions:
 
 
 def stream_quality_metrics(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Keep the feed's quality metrics per day of publication, including how many edits come late."""
+    """Keep the feed's quality metrics per day of publication, including how many edits come late.
+
+    An edit is late if it was published more than a day after it was made. Only usable edits are scored.
+    """
     return replay(Extracts(spark, data_dir), DailyQuality(spark, location or scratch_folder(spark, "stream")))
 
 
 def stream_anomaly_transitions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Raise an alert when an edit makes a product anomalous, and clear it when a later edit repairs it."""
+    """Raise an alert when an edit makes a product anomalous, and clear it when a later edit repairs it.
+
+    Moderators hear of a change of state once, not of every edit to a product that is already flagged.
+    """
     return replay(Extracts(spark, data_dir), AnomalyAlerts(spark, location or scratch_folder(spark, "stream")))
 
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Group each product's edits into bursts of activity, to spot import bots and edit wars."""
+    """Group each product's edits into bursts of activity, to spot import bots and edit wars.
+
+    A pause of more than 30 minutes ends a session. Sessions that may still grow are included.
+    """
     return replay(Extracts(spark, data_dir), EditSessions(spark, location or scratch_folder(spark, "stream")))
 
 

@@ -92,19 +92,29 @@ class GradeReport:
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Keep a stored table of each product's latest record up to date from the edit stream."""
+    """Keep a stored table of each product's latest record up to date from the edit stream.
+
+    Gives current products between exports. The edit's own time decides, not the time of its arrival.
+    """
     return replay(Extracts(spark, data_dir), LatestRecords(spark, location or scratch_folder(spark, "stream")))
 
 
 def stream_dimension_members(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Grow copies of the stored dimensions from the edit stream, and return the members that were added."""
+    """Grow copies of the stored dimensions from the edit stream, and return the members that were added.
+
+    Loads that follow can then resolve every edit at once. An id never changes after it is given.
+    """
     extracts = Extracts(spark, data_dir)
     members = replay(extracts, DimensionMembers(Mart(spark, location, DIMENSION_TABLES).start_from(extracts)))
     return members.join(member_list(extracts), ["dimension", "natural_key"], "anti")
 
 
 def stream_grade_by_country(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Keep the grade-by-country report current as edits add products and move them between countries and grades."""
+    """Keep the grade-by-country report current as edits add products and move them between countries and grades.
+
+    A product's latest usable edit always overrides its stored row, and the product counts in one cell
+    at most.
+    """
     extracts = Extracts(spark, data_dir)
     return replay(extracts, GradeReport(spark, location or scratch_folder(spark, "stream"), extracts))
 
