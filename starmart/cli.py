@@ -167,10 +167,11 @@ def _create(options: Namespace) -> None:
 
 def _check(options: Namespace) -> None:
     """Test a mart against its declared constraints, and fail if any is broken."""
-    report = constraint_report(_mart(options), _LAYOUTS[options.layout])
-    broken = sorted(report.where("violating_rows > 0").collect())
+    tables = _LAYOUTS[options.layout]
+    broken = sorted(constraint_report(_mart(options), tables).where("violating_rows > 0").collect())
     if broken:
-        lines = [f"{table}.{column}: {rows} rows break {kind}" for table, kind, column, rows in broken]
+        names = {table.extract_name: table.name for table in tables}
+        lines = [f"{names[table]}.{column}: {rows} rows break {kind}" for table, kind, column, rows in broken]
         raise SystemExit("\n".join(lines))
     print("all constraints hold")
 

@@ -32,7 +32,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str,
     hot_hashes, pieces = _hot_keys(rows, on)
     if not hot_hashes:
         return rows.join(table, on, how)
-    is_hot = F.xxhash64(*on).isin(hot_hashes)
+    # A hash depends on the type, which need not be the same on both sides.
+    is_hot = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on)).isin(hot_hashes)
     salt = F.when(is_hot, F.pmod(F.xxhash64(spread_by), F.lit(pieces)).cast("int")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0)))
     salted = rows.withColumn("_salt", salt).join(table.withColumn("_salt", every_salt), [*on, "_salt"], how)

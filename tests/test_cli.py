@@ -53,7 +53,7 @@ def test_a_star_is_loaded_reported_on_streamed_into_and_checked(spark, run, expo
     assert run("check", folder) == "all constraints hold\n"
     brands = Mart(spark, str(folder)).table(DIM_BRAND)
     brands.replace(brands.read().limit(0))
-    with pytest.raises(SystemExit, match="brand_id: 2 rows break foreign_key"):
+    with pytest.raises(SystemExit, match="dim_product.brand_id: 2 rows break foreign_key"):
         run("check", folder)
     assert len(run("unused", brands.path).splitlines()) == 1
 

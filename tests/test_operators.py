@@ -42,6 +42,11 @@ def test_a_salted_lookup_equals_a_plain_join(cluster, skewed, how):
     assert_same_rows(lookup(rows, table, ["key"], "id", how), rows.join(table, "key", how))
 
 
+def test_a_salted_lookup_matches_keys_of_another_width(cluster, skewed):
+    table = cluster.range(40).select(F.col("id").cast("int").alias("key"))
+    assert lookup(skewed, table, ["key"], "id", "inner").count() == skewed.count()
+
+
 def test_a_lookup_spreads_a_hot_key_over_tasks(cluster, skewed):
     joined = lookup(skewed, columns(cluster, key=range(40)), ["key"], "id").withColumn("task", F.spark_partition_id())
     tasks = [task for key, task in tuples(joined.select("key", "task")) if key == 0]
