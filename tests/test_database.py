@@ -69,8 +69,9 @@ def test_misfits_are_set_aside_and_an_insert_that_broke_off_is_finished(spark, d
 )
 def test_the_database_enforces_the_declared_constraints(spark, database, table, values, refusal):
     database.create_missing(STAR)
+    # Over one connection, because Derby may refuse concurrent first inserts with a lock error instead.
     with pytest.raises(Py4JJavaError, match=refusal):
-        database.append(table, columns(spark, **values))
+        database.append(table, columns(spark, **values).coalesce(1))
 
 
 def test_the_versioned_tables_are_created_once_and_dropped_in_order(database):
