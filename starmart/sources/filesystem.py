@@ -27,6 +27,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, name, parent=self)
 
+    def uri(self) -> str:
+        """The absolute, escaped form with its file system, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -50,9 +54,12 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode("utf-8"))
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._system.create(self._path, True)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
 

@@ -19,11 +19,16 @@ _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that all executors see. It lasts for the enclosing ``scratch_scope``, or the application."""
-    folder = TemporaryFolder(spark, _shared_folder(spark), f"starmart-{purpose}")
+    folder = application_folder(spark, purpose)
     _made_in_scope.get([]).append(folder)
     return str(folder)
 
 
+def application_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """Make a new folder that all executors see and that lasts until the application ends."""
+    return TemporaryFolder(spark, _shared_folder(spark), f"starmart-{purpose}")
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free the scratch folders made inside the block when it ends, as a job that runs for weeks must."""
@@ -53,11 +58,9 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_single_machine(spark):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
