@@ -2,24 +2,100 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.backoff import score_against_others
+from starmart.llm.decontamination import find_contamination
+from starmart.llm.language import identify_languages, train_language_model
+from starmart.llm.mixing import in_turn, plan_mix
+from starmart.llm.pii import find_personal_data, train_span_classifier
+from starmart.llm.pii_candidates import CERTAIN, KINDS
+from starmart.llm.pii_examples import planted_examples
+from starmart.llm.simhash import near_duplicate_classes
 from starmart.llm.substrings import remove_repeated_passages
+from starmart.llm.token_files import read_documents, write_token_files
+from starmart.sources.scratch import scratch_folder
+
+END_ID = 2
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document with every benchmark item of whose five-word shingles it has 80% or more."""
+    return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def token_export(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Write all documents as token files, and list what the files hold for each."""
+    return export_and_verify(read_table(spark, data_dir, "documents"), location)
+
+
+def export_and_verify(docs: DataFrame, location: str | None = None) -> DataFrame:
+    """Write token files, read them back, and give each document's place, length and checksum.
+
+    Without a ``location`` the files go to the checkpoint folder and last until the application ends.
+    """
+    location = location or scratch_folder(docs.sparkSession, "tokens")
+    write_token_files(docs, location, END_ID)
+    stored = read_documents(docs.sparkSession, location)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan a mix as large as the corpus, in which the sources weigh 5, 2 and 1 in turn and repeat three times at most."""
+    return plan_mix(read_table(spark, data_dir, "documents"), in_turn(SOURCE_WEIGHTS))
+
+
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by a trigram model of all the others."""
     return score_against_others(read_table(spark, data_dir, "documents"))
 
 
+def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash fingerprint and the smallest id among its near duplicates."""
+    classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove passages of 20 words or more that have occurred before; give a digest of each document's other words."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's personal data, with counts and a digest of the spans that have a strict format."""
+    docs = read_table(spark, data_dir, "documents")
+    found = find_personal_data(docs, train_span_classifier(planted_examples(docs)))
+    certain = F.filter("spans", lambda span: span["certain"])
+    return found.select(
+        "doc_id",
+        *(F.size(_of_kind(certain, strict.kind)).cast("long").alias(f"n_{strict.kind}") for strict in CERTAIN),
+        F.sha2(_listed(certain), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+        F.sha2("redacted", 256).alias("redacted_sha256"),
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from two thirds of the documents and predict that of every one."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def _of_kind(spans: Column, kind: str) -> Column:
+    return F.filter(spans, lambda span: span["kind"] == kind)
+
+
+def _listed(spans: Column) -> Column:
+    """``kind:start:end`` of each span, by kind and then start, joined by commas."""
+    by_kind = F.concat(*(_of_kind(spans, kind) for kind in KINDS))
+    return F.array_join(F.transform(by_kind, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
