@@ -19,6 +19,6 @@ def for_each(spark: SparkSession, items: Sequence[Item], job: Callable[[Item], R
 
     Returns the results in order. A failure is raised after all jobs have ended.
     """
-    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.sources.scratch import materialize
+
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_SETTING = "spark.starmart.hotKeyRows"
 _HOT_KEY_ROWS = 500_000
@@ -15,29 +16,43 @@ _HOT_KEY_ROWS = 500_000
 # A hot key shows about this many rows in the sample that looks for it.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
-# No key beyond the hottest thousand holds over 0.1% of the rows. Those are joined unsalted.
-_SALTED_KEYS = 1000
+# No key with less than one part in so many of all rows counts as hot, which bounds the table of hot keys.
+_MOST_HOT_KEYS = 1_000_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key. ``how`` is left, inner, semi or anti.
 
     The table is broadcast if its size is within the session's broadcast threshold. Otherwise both
     sides are shuffled, and the rows of each hot key, null included, are salted by ``spread_by``, a
     column that varies within a key. The result is that of a plain join either way.
+
+    Hot keys are found in a pass over the keys. If ``rows`` is costly to compute, name as ``keys_from``
+    the stored rows that it has its keys from.
     """
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
-    hot_hashes, pieces = _hot_keys(rows, on)
-    if not hot_hashes:
+    keys = (rows if keys_from is None else keys_from).select(on)
+    if fits_broadcast(keys) or (hot := hot_keys(keys)).isEmpty():
         return rows.join(table, on, how)
-    # A hash depends on the type, which need not be the same on both sides.
-    is_hot = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on)).isin(hot_hashes)
-    salt = F.when(is_hot, F.pmod(F.xxhash64(spread_by), F.lit(pieces)).cast("int")).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", salt).join(table.withColumn("_salt", every_salt), [*on, "_salt"], how)
-    return salted.drop("_salt")
+
+    def with_pieces(side: DataFrame) -> DataFrame:
+        # A hash depends on the type, which need not be the same on both sides.
+        key_hash = F.xxhash64(*(F.col(name).try_cast(keys.schema[name].dataType) for name in on))
+        return side.join(F.broadcast(hot), key_hash == F.col("_hash"), "left").drop("_hash")
+
+    pieces = F.coalesce("_pieces", F.lit(1))
+    salted = with_pieces(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), pieces))
+    repeated = with_pieces(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.drop("_pieces").join(repeated.drop("_pieces"), [*on, "_salt"], how).drop("_salt")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -46,14 +61,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> tuple[list[int], int]:
-    """The hashes of the hot keys, and into how many pieces the hottest must be cut."""
-    if fits_broadcast(rows):
-        return [], 1
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))
+def hot_keys(keys: DataFrame) -> DataFrame:
+    """The ``_hash`` of each hot key, and into how many ``_pieces`` its own rows must be cut."""
+    hot_rows = int(keys.sparkSession.conf.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    counts = rows.select(*on).sample(fraction=fraction, seed=1).groupBy(F.xxhash64(*on).alias("hash")).count()
-    hottest = counts.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count")).take(_SALTED_KEYS)
-    if not hottest:
-        return [], 1
-    return [key["hash"] for key in hottest], math.ceil(hottest[0]["count"] / (hot_rows * fraction))
+    counts = keys.sample(fraction=fraction, seed=1).groupBy(F.xxhash64(*keys.columns).alias("_hash")).count()
+    piece_rows = F.greatest(F.lit(hot_rows * fraction), counts.agg(F.sum("count")).scalar() / _MOST_HOT_KEYS)
+    pieces = counts.select("_hash", F.ceil(F.col("count") / piece_rows).alias("_pieces"))
+    return materialize(pieces.where(F.col("_pieces") > 1), "hot-keys")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.operators.concurrent import for_each
 from starmart.operators.graph import connected_components, roll_up_forest
 from starmart.operators.intervals import UNBOUNDED_END, UNBOUNDED_START, covering_interval, distinct_coverage
-from starmart.operators.joins import lookup
+from starmart.operators.joins import hot_keys, lookup
 from starmart.operators.neighbours import GridSearch
 from starmart.operators.ordered import number_rows, running_totals, with_previous
 from starmart.operators.quantiles import distribution, interpolated_quantile, nearest_rank_quantile
@@ -53,6 +53,11 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(cluster, skewed):
     assert max(map(tasks.count, set(tasks))) < 0.6 * len(tasks)
 
 
+def test_every_hot_key_is_cut_into_as_many_pieces_as_it_needs(cluster):
+    keys = columns(cluster, key=[*range(1001)] * 21 + [0] * 79 + [-1] * 20)
+    assert tuples(hot_keys(keys).groupBy("_pieces").count()) == [(2, 1000), (5, 1)]
+
+
 def test_a_lookup_broadcasts_only_a_table_that_is_known_to_be_small(spark):
     rows = spark.range(10).selectExpr("id", "id AS key")
     small, large = (spark.range(size).toDF("key") for size in (100, 10**12))
