@@ -1,8 +1,8 @@
-"""Column expressions over arrays that Spark SQL lacks."""
+"""Column expressions over arrays and maps that Spark SQL lacks."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def literal_map(entries: Mapping) -> Column:
+    return F.create_map(*(F.lit(part) for entry in entries.items() for part in entry))
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each element combined with all before it, such as running sums. ``combine`` must be associative.
 
@@ -25,6 +29,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def double(array: Column, power: Column) -> Column:
         reach = F.pow(F.lit(2), power).cast("int")
-        return F.transform(array, lambda value, at: F.when(at >= reach, combine(array[at - reach], value)).otherwise(value))
+        return F.transform(
+            array, lambda value, at: F.when(at >= reach, combine(array[at - reach], value)).otherwise(value)
+        )
 
     return let(values, lambda array: F.aggregate(passes(array), array, double))

@@ -39,7 +39,7 @@ class Forest:
 
 
 def least_members(contents: DataFrame, key: str, links: DataFrame) -> DataFrame:
-    """For rows of a distinct ``key`` and its least ``doc_id``: the least id that it is linked to, as ``component_id``."""
+    """For rows of a distinct ``key`` and its least ``doc_id``: the least linked id, as ``component_id``."""
     components = connected_components(links).withColumnRenamed("node", key)
     members = materialize(contents.join(components, key, "left"))
     linked = members.where(F.isnotnull("component"))

@@ -43,7 +43,7 @@ def find_contamination(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The pairs of a document and a ``benchmark`` row (``item_id``, ``text``) with a containment of ``threshold`` or more.
+    """Each document with the ``benchmark`` rows (``item_id``, ``text``) whose containment reaches ``threshold``.
 
     Returns ``doc_id``, ``item_id``, ``shared_shingles``, ``item_shingles`` and ``containment``, once for each
     pair of rows, so repeated rows repeat. Case and punctuation are ignored. A text that is null or has fewer
@@ -57,7 +57,8 @@ def find_contamination(
     n_blocks = math.ceil(text_bytes(items) / block_bytes)
     blocks = [items]
     if n_blocks > 1:
-        dealt = materialize(items.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks))))
+        block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks))
+        dealt = materialize(items.withColumn("block", block))
         blocks = [dealt.where(F.col("block") == number) for number in range(n_blocks)]
     indexes = (_ItemIndex(block.toArrow(), threshold, shingle_words, miss_rate) for block in blocks)
     matches = reduce(DataFrame.union, (_search(texts, index) for index in indexes))
@@ -76,7 +77,8 @@ def signature_bits(document_size: int, item_size: int, threshold: float, miss_ra
     for bits in range(1, 64):
         # A shared shingle makes its band agree unless one of the others falls into the same bin below it.
         load = (document_size + item_size) / 2**bits
-        if (load / 2) ** shared <= miss_rate if load < 1 else (1 + math.expm1(-load) / load) ** shared <= miss_rate:
+        hidden = load / 2 if load < 1 else 1 + math.expm1(-load) / load
+        if hidden**shared <= miss_rate:
             return bits
     return 64
 
@@ -104,7 +106,7 @@ class _ShingleSets:
         self.bounds = offsets(self.sizes)
 
     def partitions(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each range of sizes from ``least`` to below twice that: ``least``, and per shingle its text, hash and lead.
+        """For sizes from ``least`` to below twice that: ``least``, and per shingle its text, hash and lead.
 
         The *lead* is the XOR with the text's next smaller hash. A hash is the least of its bin just if the
         bits of the bin number differ there, so one array holds the MinHash signatures of all lengths.

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.arrays import literal_map
 from starmart.llm.corpus import ship_library
 from starmart.llm.words import text_chunks, utf8_bytes
 
@@ -35,6 +36,7 @@ _SCORED_AT_ONCE = 1 << 17
 # A sampled document gives one excerpt of each of these lengths in characters, so short texts are learned too.
 _EXCERPT_LENGTHS = (6, 10, 16, 24, 40, 64, 100, 160)
 _MAX_LANGUAGES = 512
+_LOTS = 1 << 52
 _EPOCHS = 3
 _STEP = 1.0
 _STEP_EXCERPTS = 256
@@ -61,7 +63,8 @@ class LanguageModel:
         # Two columns of zeros stand in for a best and a second language where there are none.
         shares = np.pad(odds / odds.sum(axis=1, keepdims=True), [(0, 0), (0, 2)])
         second, best = np.sort(shares, axis=1)[:, -2:].T
-        names = pa.array([*self.languages, UNDETERMINED]).take(np.where(known, shares.argmax(axis=1), len(self.languages)))
+        choices = np.where(known, shares.argmax(axis=1), len(self.languages))
+        names = pa.array([*self.languages, UNDETERMINED]).take(choices)
         columns = [names, np.where(known, best, 0.0), known & (best - second < min_lead)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "ambiguous"])
 
@@ -81,7 +84,7 @@ def train_language_model(
     spark = docs.sparkSession
     ship_library(spark)
     label, text = F.col(label_column).cast("string"), F.col(text_column)
-    lot = F.pmod(F.xxhash64(id_column, text), F.lit(1 << 52))
+    lot = F.pmod(F.xxhash64(id_column, text), F.lit(_LOTS))
     labelled = docs.where(label.isNotNull() & text.rlike(r"\p{L}"))
     labelled = labelled.select(label.alias("lang"), text.alias("text"), lot.alias("lot"))
     counts = labelled.groupBy("lang").agg(F.approx_count_distinct("lot"), F.min("lot")).take(_MAX_LANGUAGES + 1)
@@ -93,8 +96,8 @@ def train_language_model(
         return LanguageModel(languages, code, np.ones(code.shape), np.zeros((1 << _FEATURE_BITS, 0), np.float32))
 
     quota = sample_documents / len(languages)
-    last_lots = [F.lit(part) for name, n, least in counts for part in (name, max(int(min(quota / n, 1) * 2**52), least))]
-    sampled = labelled.where(F.col("lot") <= F.create_map(*last_lots)[F.col("lang")])
+    last_lots = {name: max(int(min(quota / count, 1) * _LOTS), least) for name, count, least in counts}
+    sampled = labelled.where(F.col("lot") <= literal_map(last_lots)[F.col("lang")])
     excerpts = sampled.mapInArrow(_excerpts, "lang string, text string").distinct()
     examples = excerpts.withColumn("lot", F.xxhash64("lang", "text")).toArrow().sort_by("lot").combine_chunks()
     classes = pc.index_in(examples["lang"], value_set=pa.array(languages)).to_numpy()
@@ -183,7 +186,7 @@ def _letters(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _features(quads: np.ndarray) -> np.ndarray:
-    """One row per n-gram length: the hash of the n-gram that ends at each byte. Mere spaces are 0, which has no weight."""
+    """Per n-gram length, the hash of the n-gram that ends at each byte. Mere spaces are 0, which has no weight."""
     quads, rows = quads.astype(np.uint32) ^ np.uint32(0x20202020), []
     for length in _NGRAM_BYTES:
         ngrams = quads & np.uint32((1 << 8 * length) - 1)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.arrays import literal_map
 from starmart.llm.corpus import ship_library, word_count
 from starmart.operators.joins import lookup
 from starmart.operators.ordered import number_rows, running_totals
@@ -31,8 +32,8 @@ def by_name(weights: Mapping[str | None, float], default: float = 0.0) -> Weight
     """These weights for the named sources, and ``default`` for all others."""
 
     def weigh(source: Column, rank: Column) -> Column:
-        entries = [part for name, weight in weights.items() if name is not None for part in (name, float(weight))]
-        named = F.try_element_at(F.create_map(*map(F.lit, entries)).cast("map<string, double>"), source)
+        entries = literal_map({name: float(weight) for name, weight in weights.items() if name is not None})
+        named = F.try_element_at(entries.cast("map<string, double>"), source)
         return F.coalesce(F.when(source.isNull(), weights.get(None)).otherwise(named), F.lit(default))
 
     return weigh
@@ -69,7 +70,8 @@ def plan_mix(
         raise ValueError("budget_share must not be negative, and max_passes must be at least 1")
     ship_library(docs.sparkSession)
     sized = materialize(docs.select(*_identity(id_column, source_column, size)))
-    sized = sized.withColumn("name", F.struct(F.isnull("source"), F.coalesce("source", F.lit(""))))
+    # A name can be joined on, which a null source cannot, and it sorts that source last.
+    sized = sized.withColumn("name", F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1")))
     by_size = materialize(sized.groupBy("name", "source", "size").agg(F.count("*").alias("documents")))
     sources = _targets(by_size, weights, budget_share, max_passes)
 
@@ -86,9 +88,9 @@ def plan_mix(
     lots = {"lot": F.xxhash64("doc_id", F.lit(seed)), "place": F.lit(1)}
     placed = running_totals(ranked.withColumns(lots), ["rank", "size"], ["lot", "doc_id"], ["place"])
     copies = F.col("passes") + (F.col("place_running") <= F.col("chosen")).cast("long")
-    return lookup(placed, quotas, ["rank", "size"], spread_by="doc_id").select(
-        "doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), "source", copies.alias("copies")
-    )
+    decided = lookup(placed, quotas, ["rank", "size"], spread_by="doc_id", keys_from=ranked)
+    decided = decided.withColumns({"copies": copies, "taken": copies * F.col("size")})
+    return decided.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def mix_sources(
@@ -104,7 +106,8 @@ def mix_sources(
     Rows that agree in id, source and size cannot be told apart. Each gets their mean number of copies, rounded.
     """
     planned = plan_mix(docs, weights, size=size, id_column=id_column, source_column=source_column, **plan)
-    copies = planned.groupBy(F.struct("doc_id", "source", "size").alias("key")).agg(F.round(F.avg("copies")).alias("copies"))
+    key = F.struct("doc_id", "source", "size").alias("key")
+    copies = planned.groupBy(key).agg(F.round(F.avg("copies")).alias("copies"))
     rows = docs.select(F.struct(*_identity(id_column, source_column, size)).alias("key"), F.struct("*").alias("row"))
     taken = rows.join(copies.where(F.col("copies") > 0), "key")
     return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
@@ -161,7 +164,7 @@ def _identity(id_column: str, source_column: str, size: Column | None) -> list[C
 
 
 def _targets(by_size: DataFrame, weights: Weights, budget_share: float, max_passes: int) -> DataFrame:
-    """Each source's ``name``, ``rank``, ``source_size`` and ``target``: its weight times a common level, or its limit."""
+    """Each source with its ``rank``, ``source_size`` and ``target``: its weight times one level, or its limit."""
     totals = by_size.groupBy("name", "source").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"))
     sources = number_rows(totals, ["name"], "rank", after=-1)
     weight = F.greatest(weights(F.col("source"), F.col("rank")).cast("double"), F.lit(0.0))

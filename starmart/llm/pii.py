@@ -59,7 +59,7 @@ def train_span_classifier(
             (F.pmod(F.xxhash64(text), F.lit(4)) == 0).alias("held_out"),
         )
     )
-    training = labelled.where(~F.col("held_out")).select(array_to_vector(F.col("span.features")).alias("features"), "label")
+    training = labelled.where(~F.col("held_out")).withColumn("features", array_to_vector(F.col("span.features")))
     if training.isEmpty():
         return SpanClassifier("0D", {})
     model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.4, minInstancesPerNode=3, seed=1).fit(training)
@@ -109,14 +109,14 @@ def _calibrated_thresholds(held_out: DataFrame, miss_cost: float) -> dict[str, f
     gains = held_out.groupBy("kind", "margin").agg(F.sum(F.col("label") * (miss_cost + 1) - 1).alias("gain"))
     downwards = Window.partitionBy("kind").orderBy(F.desc("margin"))
     next_lower = F.coalesce(F.lead("margin").over(downwards), F.least("margin", F.lit(0.0)))
-    cuts = gains.select("kind", F.struct(F.sum("gain").over(downwards), (F.col("margin") + next_lower) / 2).alias("cut"))
+    cuts = gains.withColumn("cut", F.struct(F.sum("gain").over(downwards), (F.col("margin") + next_lower) / 2))
     return {kind: cut for kind, (gain, cut) in cuts.groupBy("kind").agg(F.max("cut")).collect() if gain > 0}
 
 
 def _ranked(span: Column, surplus: Column) -> Column:
     """The span with its fields in the order by which spans are sorted: first, then longest, then surest."""
-    fields = {"start": span["start"], "shortness": -span["end"], "doubt": -surplus, "kind": span["kind"], "end": span["end"]}
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    order = [span["start"].alias("start"), (-span["end"]).alias("shortness"), (-surplus).alias("doubt")]
+    return F.struct(*order, span["kind"].alias("kind"), span["end"].alias("end"))
 
 
 def _reaches(spans: Column) -> Column:

@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import let, running
+from starmart.llm.arrays import let, literal_map, running
 
-KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "birth_date", "secret")
+KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "birthdate", "secret")
 
 _CONTEXT_CHARS = 32
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -25,9 +25,9 @@ _CUES = {
     "ip": r"\bip|addr|host|client|login",
     "card": "card|visa|amex|credit|debit|carte|karte|tarjeta",
     "phone": r"phone|\btel|\btél|call|mobil|móvil|\bcell|\bfax",
-    "national_id": r"\bssn|social|\btax|passport|insurance",
+    "ssn": r"\bssn|social|\btax|passport|insurance",
     "iban": "iban|account|bank|konto|compte|cuenta",
-    "birth_date": r"\bborn|birth|\bdob\b|geboren|naissance|nacimiento",
+    "birthdate": r"\bborn|birth|\bdob\b|geboren|naissance|nacimiento",
     "secret": r"token|secret|passw|key\b|bearer|auth|credential",
 }
 _IMPERSONAL_CUES = (
@@ -98,7 +98,9 @@ CERTAIN = (
         lambda value: value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"),
     ),
     Generator("card", "[0-9]", r"[0-9](?:[\x20-]?[0-9])++", _is_card),
-    Generator("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(8, 15)),
+    Generator(
+        "phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(8, 15)
+    ),
 )
 
 _AT, _DOT = r"(?: ?@ ?| ?[\[(]at[\])] ?| at )", r"(?:\.| ?[\[(]dot[\])] ?| dot )"
@@ -112,10 +114,12 @@ POSSIBLE = (
     ),
     Generator("ip", ":", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
     Generator("card", "[0-9]", r"(?<![\w+])[0-9](?:[ .-]?[0-9]){12,18}(?!\w)"),
-    Generator("phone", "[0-9]{2}", r"(?<![\w.])(?:\+[0-9]{1,3} ?)?\(?[0-9]{2,5}\)?(?:[ ./-]?[0-9]{2,4}){2,4}(?!\w|\.[0-9])"),
-    Generator("national_id", "[0-9]{4}", r"(?<![\w.-])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])"),
+    Generator(
+        "phone", "[0-9]{2}", r"(?<![\w.])(?:\+[0-9]{1,3} ?)?\(?[0-9]{2,5}\)?(?:[ ./-]?[0-9]{2,4}){2,4}(?!\w|\.[0-9])"
+    ),
+    Generator("ssn", "[0-9]{4}", r"(?<![\w.-])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])"),
     Generator("iban", "[0-9]{2}", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"),
-    Generator("birth_date", "[0-9][./-][0-9]", r"(?<![\w.])[0-9]{1,4}[./-][0-9]{1,2}[./-][0-9]{2,4}(?!\w|\.[0-9])"),
+    Generator("birthdate", "[0-9][./-][0-9]", r"(?<![\w.])[0-9]{1,4}[./-][0-9]{1,2}[./-][0-9]{2,4}(?!\w|\.[0-9])"),
     Generator("secret", "[0-9]", r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{12,}+"),
 )
 
@@ -132,7 +136,6 @@ def propose(text: Column, generators: tuple[Generator, ...]) -> Column:
 def features(span: Column) -> Column:
     """An array of numbers about a span's kind, its format and the text around it."""
     value, before, after = span["value"], F.lower(span["before"]), span["after"]
-    cues = F.create_map(*(F.lit(part) for entry in _CUES.items() for part in entry))
     measures = [
         *(span["kind"] == kind for kind in KINDS),
         F.length(value),
@@ -141,7 +144,7 @@ def features(span: Column) -> Column:
         F.left(_digits(value), F.lit(1)).try_cast("int"),
         F.when(F.length(value) < 40, luhn_remainder(_digits(value)) == 0),
         *(value.rlike(form) for form in (r"^[(+]", "@", r"(?i)[\[(]at|[\[( ]dot[\]) ]", "::")),
-        F.regexp_like(before, cues[span["kind"]]),
+        F.regexp_like(before, literal_map(_CUES)[span["kind"]]),
         before.rlike(_IMPERSONAL_CUES),
         before.rlike("""[=:] ?["']?$"""),
         before.rlike(r"[/#$€£] ?$"),

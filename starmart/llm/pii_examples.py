@@ -11,6 +11,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.arrays import literal_map
 from starmart.llm.corpus import ids_and_texts
 from starmart.llm.pii_candidates import luhn_remainder
 
@@ -45,13 +46,13 @@ _PERSONAL = {
         ["##########", "###-####", "### ### ###", "###.###.####", "0###/#######"],
         ["phone ", "Tel.: ", "call me on ", "mobile "],
     ),
-    "national_id": (["###-##-####"], ["#########", "### ## ####"], ["SSN ", "social security no. ", "tax id: "]),
+    "ssn": (["###-##-####"], ["#########", "### ## ####"], ["SSN ", "social security no. ", "tax id: "]),
     "iban": (
         ["DE## #### #### #### #### ##", "GB##^^^^##############", "FR## #### #### #### #### #### ###"],
         ["^^##############"],
         ["IBAN ", "account: ", "Konto "],
     ),
-    "birth_date": ([], ["19##-0#-1#", "1#/0#/19##", "2#.0#.200#", "#/1#/##"], ["born ", "date of birth: ", "DOB "]),
+    "birthdate": ([], ["19##-0#-1#", "1#/0#/19##", "2#.0#.200#", "#/1#/##"], ["born ", "date of birth: ", "DOB "]),
     "secret": (
         ["~~_~~~~_#" + "*" * 23, "~~~_#" + "*" * 35],
         ["%" * 32, "%" * 40, "%" * 64, "#" + "*" * 13, "#" + "*" * 31, "^^^^#^^^##^^^^^#^^^^", "#^##^^#^" * 5],
@@ -62,22 +63,37 @@ _HARMLESS = [
     *("##:##:##", "#:##:##", "1#########", "# ### ### ###", "#.##.##", "##.#.####", "19##-20##", "## ## ## ##"),
     *("978-#-###-#####-#", "~~~~~~-~~~~~-20##", "~~~~~_~~~~~~~_v#", "^^##^^^^^^^^", "~~~~~~~~~~~~#"),
 ]
-_IMPERSONAL_LEADS = ["order no. ", "invoice ", "serial: ", "commit ", "sha256=", "ref ", "tracking #", "published ", "item/"]
+_IMPERSONAL_LEADS = [
+    "order no. ",
+    "invoice ",
+    "serial: ",
+    "commit ",
+    "sha256=",
+    "ref ",
+    "tracking #",
+    "published ",
+    "item/",
+]
 
 _SIDE_CHARS = 60
 
 
 def planted_examples(
-    docs: DataFrame, sample_documents: int = 500, count: int = 8000, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    sample_documents: int = 500,
+    count: int = 8000,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """``count`` rows of a ``text`` and its personal ``spans``, set in prose from ``sample_documents`` documents."""
     texts = ids_and_texts(docs, id_column, text_column)
     lot = F.xxhash64("doc_id", F.octet_length("text"))
-    stretch = F.substring("text", (F.pmod(lot, F.greatest(F.length("text") - 2 * _SIDE_CHARS, F.lit(1))) + 1), 2 * _SIDE_CHARS)
-    sample = texts.orderBy(lot, "text").limit(sample_documents)
+    start = F.pmod(lot, F.greatest(F.length("text") - 2 * _SIDE_CHARS, F.lit(1))) + 1
     # Only words are kept of a stretch, or real personal data in it would be labelled harmless.
-    prose = sample.agg(F.sort_array(F.collect_list(F.regexp_replace(stretch, r"[^\pL,\n]+", " "))).alias("stretches"))
-    rows = prose.select(F.array_append("stretches", "").alias("stretches"), F.explode(F.sequence(F.lit(1), F.lit(count))))
+    stretch = F.regexp_replace(F.substring("text", start, 2 * _SIDE_CHARS), r"[^\pL,\n]+", " ")
+    stretches = F.array_append(F.sort_array(F.collect_list(stretch)), "").alias("stretches")
+    prose = texts.orderBy(lot, "text").limit(sample_documents).agg(stretches)
+    rows = prose.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(count))))
 
     cases = [("", form, lead) for form in _HARMLESS for lead in ("", "", "", *_IMPERSONAL_LEADS[:2])]
     for kind, (evident, announced, leads) in _PERSONAL.items():
@@ -85,11 +101,13 @@ def planted_examples(
         cases += [(kind, form, lead) for form in announced for lead in 2 * leads]
         cases += [("", form, lead) for form in announced for lead in (*[""] * 6, *_IMPERSONAL_LEADS)]
     listed = F.split(F.lit("\n".join("\t".join(case) for case in cases)), "\n")
-    rows = rows.select("col", _pick(F.col("stretches"), "prose").alias("prose"), F.split(_pick(listed, "case"), "\t").alias("case"))
+    rows = rows.withColumns({"prose": _pick(F.col("stretches"), "prose"), "case": F.split(_pick(listed, "case"), "\t")})
     kind, form, lead = (F.col("case")[field] for field in range(3))
-    left, right = F.substring("prose", 1, _SIDE_CHARS), F.substring("prose", _SIDE_CHARS + 1, _SIDE_CHARS)
     rows = rows.select(
-        kind.alias("kind"), F.concat(left, F.lit(" "), lead).alias("left"), _filled(form).alias("value"), right.alias("right")
+        kind.alias("kind"),
+        F.concat(F.substring("prose", 1, _SIDE_CHARS), F.lit(" "), lead).alias("left"),
+        _filled(form).alias("value"),
+        F.substring("prose", _SIDE_CHARS + 1, _SIDE_CHARS).alias("right"),
     )
     span = F.struct("kind", F.length("left").alias("start"), (F.length("left") + F.length("value")).alias("end"))
     spans = F.when(F.col("kind") != "", F.array(span)).otherwise(F.array())
@@ -98,12 +116,15 @@ def planted_examples(
 
 def _pick(choices: Column, salt: Column | str) -> Column:
     """One of the choices, by the number of the example."""
-    return choices[F.pmod(F.xxhash64("col", F.lit(salt)), F.size(choices)).cast("int")]
+    return choices[F.pmod(F.xxhash64("number", F.lit(salt)), F.size(choices)).cast("int")]
 
 
 def _filled(form: Column) -> Column:
-    alphabets = F.create_map(*(part for sign, chars in _ALPHABETS.items() for part in (F.lit(sign), F.split(F.lit(chars), ""))))
-    chars = F.transform(F.split(form, ""), lambda char, at: F.coalesce(_pick(F.try_element_at(alphabets, char), at), char))
-    value = F.array_join(chars, "")
+    alphabets = literal_map({sign: F.split(F.lit(chars), "") for sign, chars in _ALPHABETS.items()})
+
+    def drawn(char: Column, place: Column) -> Column:
+        return F.coalesce(_pick(F.try_element_at(alphabets, char), place), char)
+
+    value = F.array_join(F.transform(F.split(form, ""), drawn), "")
     remainder = luhn_remainder(F.concat(F.regexp_replace(value, "[^0-9]", ""), F.lit("0")))
     return F.replace(value, F.lit("="), ((10 - remainder) % 10).cast("string"))

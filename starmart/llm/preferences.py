@@ -105,7 +105,9 @@ def format_preferences(
 
     chosen, rejected = F.col("chosen"), F.col("rejected")
     both = pairs.select(
-        F.col(id_column).alias("pair_id"), cleaned(chosen_column).alias("chosen"), cleaned(rejected_column).alias("rejected")
+        F.col(id_column).alias("pair_id"), cleaned(chosen_column).alias("chosen"), cleaned(
+            rejected_column
+        ).alias("rejected")
     )
     agreements = F.array_append(F.zip_with(chosen, rejected, lambda left, right: left.eqNullSafe(right)), False)
     shared = F.array(F.array_position(agreements, False).cast("int") - 1)

@@ -47,7 +47,7 @@ def export_and_verify(docs: DataFrame, location: str | None = None) -> DataFrame
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan a mix as large as the corpus, in which the sources weigh 5, 2 and 1 in turn and repeat three times at most."""
+    """Plan a mix as large as the corpus. The sources weigh 5, 2 and 1 in turn and are taken three times at most."""
     return plan_mix(read_table(spark, data_dir, "documents"), in_turn(SOURCE_WEIGHTS))
 
 
@@ -98,4 +98,5 @@ def _of_kind(spans: Column, kind: str) -> Column:
 def _listed(spans: Column) -> Column:
     """``kind:start:end`` of each span, by kind and then start, joined by commas."""
     by_kind = F.concat(*(_of_kind(spans, kind) for kind in KINDS))
-    return F.array_join(F.transform(by_kind, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(by_kind, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")

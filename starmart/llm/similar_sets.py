@@ -39,7 +39,9 @@ def set_classes(sets: DataFrame, threshold: float) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     sets = materialize(sets.withColumn("set_id", F.md5(F.col("members").cast("string"))))
-    distinct = materialize(sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("members").alias("members")))
+    distinct = materialize(
+        sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("members").alias("members"))
+    )
     entries = _contested(_bucket_entries(distinct, threshold).withColumn("class", F.col("set_id")))
     links, pivots = distinct.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0), 1
     while not entries.isEmpty():
@@ -63,7 +65,9 @@ def _bucket_entries(distinct: DataFrame, threshold: float) -> DataFrame:
     """
     members = distinct.select("set_id", F.explode("members").alias("member"))
     counted = lookup(members, materialize(members.groupBy("member").count()), ["member"], spread_by="set_id")
-    by_rarity = counted.groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("count", "member"))).alias("members"))
+    by_rarity = counted.groupBy("set_id").agg(
+        F.sort_array(F.collect_list(F.struct("count", "member"))).alias("members")
+    )
     length = F.size("members")
     rarest = F.slice("members", 1, (length - F.ceil(length * threshold - 1e-9) + 1).cast("int"))
     partition = F.floor(F.log(length) / math.log(1.001 / threshold))
@@ -86,7 +90,8 @@ def _verified(placed: DataFrame, distinct: DataFrame, pivots: int, threshold: fl
     leading = placed.where(F.col("place") <= pivots).toDF("bucket", "pivot_id", "b", "pivot_place")
     met = lookup(placed.withColumnRenamed("class", "a"), leading, ["bucket"], spread_by="set_id", how="inner")
     met = met.where((F.col("place") > F.col("pivot_place")) & (F.col("a") != F.col("b")))
-    pairs, sets = materialize(met.select("set_id", "pivot_id", "a", "b").distinct()), distinct.select("set_id", "members")
+    pairs = materialize(met.select("set_id", "pivot_id", "a", "b").distinct())
+    sets = distinct.select("set_id", "members")
     pairs = lookup(pairs, sets, ["set_id"], spread_by="pivot_id")
     pairs = lookup(pairs, sets.toDF("pivot_id", "pivot_members"), ["pivot_id"], spread_by="set_id")
     return pairs.where(likeness("members", "pivot_members", threshold) > 0).select("a", "b").distinct()

@@ -35,7 +35,7 @@ COMMON_WORDS = tuple(
 
 @dataclass(frozen=True)
 class Spots:
-    """A signature is one of the ``anchors`` and the next ``chain_length`` other words, every ``distance``-th of them."""
+    """A signature is one of the ``anchors`` and ``chain_length`` content words after it, ``distance`` apart."""
 
     anchors: tuple[str, ...] = COMMON_WORDS
     chain_length: int = 2
@@ -106,7 +106,9 @@ def compare_texts(
 
 
 def similar_document_classes(
-    docs: DataFrame, threshold: float = 0.8, spots: Spots = Spots(), id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, threshold: float = 0.8, spots: Spots = Spots(
+        
+    ), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Per input row ``doc_id`` and ``component_id``, the smallest id that likenesses of ``threshold`` or more lead to.
 

@@ -86,7 +86,7 @@ def remove_repeated_passages(
     blocks = by_anchor.blocks(texts)
     anchor_counts = by_anchor.totals(blocks.applyInArrow(count_anchors, PARCELS))
     first_ids = by_window.totals(blocks.cogroup(anchor_counts.groupBy("asker")).applyInArrow(extend_anchors, PARCELS))
-    replies = anchor_counts.withColumn("of_anchors", F.lit(True)).union(first_ids.withColumn("of_anchors", F.lit(False)))
+    replies = anchor_counts.withColumn("of_anchors", F.lit(True)).union(first_ids.select("*", F.lit(False)))
     return blocks.cogroup(replies.groupBy("asker")).applyInArrow(cut_repeats, _RESULT)
 
 
@@ -120,12 +120,13 @@ def _without(block: pa.Table, words: Words, removed: np.ndarray) -> pa.Table:
         kept[start:end] = False
     sizes = np.diff(words.bounds) - 1 - np.bincount(owners, cut_to - cut_from, len(block)).astype(np.int64)
     bounds = [words.place[firsts].astype(np.int64), words.place[lasts].astype(np.int64) + 1]
+    runs = pa.StructArray.from_arrays(bounds, ["start", "end"])
     return pa.table(
         {
             "doc_id": block["doc_id"],
             "text": strings(words.data[kept], offsets(sizes)).cast(pa.string()),
             "n_words": words.counts,
             "n_removed": np.bincount(words.owner[removed], minlength=len(block)),
-            "removed": lists(pa.StructArray.from_arrays(bounds, ["start", "end"]), np.bincount(owners, None, len(block))),
+            "removed": lists(runs, np.bincount(owners, minlength=len(block))),
         }
     )

@@ -100,7 +100,8 @@ def write_token_files(
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
             encoder, number = encoder_for(vocabulary.value), first["shard"][:1]
-            parts = (batch[part] for batch in chain([first], batches) for part in text_chunks(batch["text"], _BATCH_BYTES))
+            batches = chain([first], batches)
+            parts = (batch[part] for batch in batches for part in text_chunks(batch["text"], _BATCH_BYTES))
             sequences = _sequences(((part["doc_id"], encoder.encode(part["text"])) for part in parts), layout)
             name = f"tokens-{number[0].as_py():06d}-{uuid.uuid4().hex}.arrows"
             yield pa.record_batch({"shard": number, "file": [name], **_write_stream(f"{uri}/{name}", sequences)})
@@ -220,4 +221,6 @@ def _documents(sequences: Iterable[pa.RecordBatch], start: int) -> Iterator[pa.R
 def _document_rows(doc_ids: pa.Array, start: int, bounds: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
     buffers = [None, pa.py_buffer((bounds * ids.itemsize).astype(np.int32)), pa.py_buffer(ids)]
     packed = pa.Array.from_buffers(pa.binary(), len(doc_ids), buffers)
-    return pa.record_batch({"doc_id": doc_ids, "start": start + bounds[:-1], "n_tokens": np.diff(bounds), "ids": packed})
+    return pa.record_batch(
+        {"doc_id": doc_ids, "start": start + bounds[:-1], "n_tokens": np.diff(bounds), "ids": packed}
+    )

@@ -40,7 +40,9 @@ def prose(draw: random.Random, length: int, vocabulary: int = 500) -> str:
     return " ".join(f"w{draw.randrange(vocabulary)}" for _ in range(length))
 
 
-def documents(spark: SparkSession, texts: Iterable[str | None], ids: Iterable[int | None] | None = None, **more) -> DataFrame:
+def documents(
+    spark: SparkSession, texts: Iterable[str | None], ids: Iterable[int | None] | None = None, **more
+) -> DataFrame:
     """Documents numbered from 0, with further text columns and with a column for each clashing name."""
     texts = pa.array(list(texts), pa.string())
     columns = {"doc_id": pa.array(range(len(texts)) if ids is None else ids, pa.int64()), "text": texts}

@@ -70,7 +70,10 @@ def test_repeated_passages_survive_lost_shuffle_output(cluster, texts):
 
 
 def test_simhash_classes(spark, texts):
-    wanted = [(doc_id, f"{simhash(texts[doc_id]):016x}", least) for doc_id, least in classes_of(dict(enumerate(texts))).items()]
+    wanted = [
+        (doc_id, f"{simhash(texts[doc_id]):016x}", least)
+        for doc_id, least in classes_of(dict(enumerate(texts))).items()
+    ]
     assert tuples(queries.simhash_classes(spark, sample_folder())) == wanted
 
 
@@ -117,4 +120,6 @@ def test_the_pipeline_runs_on_odd_and_empty_tables(spark, tmp_path, texts):
     spark.sql("SELECT 1L AS item_id, repeat('again ', 6) AS text").write.parquet(str(tmp_path / "benchmark.parquet"))
     written = tuples(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "tokens")))
     assert written == token_rows(list(enumerate(texts))[3:8])
-    assert sum(mask.true_count for _, mask in TokenSequences(str(tmp_path / "tokens"))) == sum(row[2] for row in written)
+    assert sum(
+        mask.true_count for _, mask in TokenSequences(str(tmp_path / "tokens"))
+    ) == sum(row[2] for row in written)

@@ -48,7 +48,8 @@ def test_held_out_texts_of_any_length_get_their_language(spark, model, draw):
 def test_a_text_is_judged_alone_and_as_a_whole(model, draw):
     text = f"{speak(draw, 'aa', 2000)} {speak(draw, 'dd', 40_000)}"
     alone, among = model.predict(pa.array([text]), 0.1), model.predict(pa.array(["eau", text, "sch"]), 0.1)
-    assert alone[0]["lang_pred"].as_py() == "dd" and alone[0]["score"].as_py() == pytest.approx(among[1]["score"].as_py())
+    assert alone[0]["lang_pred"].as_py() == "dd"
+    assert alone[0]["score"].as_py() == pytest.approx(among[1]["score"].as_py())
 
 
 def test_one_wrong_classifier_is_outvoted(model, draw):
@@ -67,7 +68,9 @@ def test_a_text_that_slides_from_one_language_into_another_is_ambiguous_in_betwe
 
 
 def test_texts_without_a_letter_are_undetermined_and_dropped(spark, model, draw):
-    docs = documents(spark, [*ODD_TEXTS[:3], "12 🥝 ?", *[speak(draw, "cc", 20)] * 2, speak(draw, "dd", 20)], [0, 1, 2, 3, 4, 4, None])
+    docs = documents(
+        spark, [*ODD_TEXTS[:3], "12 🥝 ?", *[speak(draw, "cc", 20)] * 2, speak(draw, "dd", 20)], [0, 1, 2, 3, 4, 4, None]
+    )
     undetermined = identify_languages(docs, model).where("lang_pred = 'und'")
     assert tuples(undetermined) == [(number, "und", 0.0, False) for number in range(4)]
     kept = keep_identified(docs, model)

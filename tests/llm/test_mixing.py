@@ -20,7 +20,9 @@ def targets(sizes: Counter) -> dict:
     weights, full = {name: (5, 2, 1)[rank % 3] for rank, name in enumerate(names)}, {}
     while True:
         rest = {name: weight for name, weight in weights.items() if name not in full}
-        shares = {name: (sizes.total() - sum(full.values())) * weight / sum(rest.values()) for name, weight in rest.items()}
+        shares = {
+            name: (sizes.total() - sum(full.values())) * weight / sum(rest.values()) for name, weight in rest.items()
+        }
         if not (over := {name: 3 * sizes[name] for name in rest if shares[name] > 3 * sizes[name]}):
             return full | shares
         full |= over
@@ -40,12 +42,16 @@ def test_targets_are_reshared_and_met_whatever_the_partitions(cluster, draw):
     wanted = targets(sizes)
     assert {row.source: row.target for row in plan} == pytest.approx(wanted) and wanted["A"] == 3 * sizes["A"]
     assert dict(taken) == pytest.approx(wanted, abs=0.5)
-    assert all(row.taken == row.size * row.copies and row.copies <= 3 and row.source_size == sizes[row.source] for row in plan)
+    assert all(
+        row.taken == row.size * row.copies and row.copies <= 3 and row.source_size == sizes[row.source] for row in plan
+    )
     assert plan_mix(docs.repartition(5, "text"), in_turn([5, 2, 1])).orderBy("doc_id").collect() == plan
 
 
 def test_rows_are_repeated_and_dropped_with_all_their_columns(spark):
-    docs = documents(spark, ["a b"] * 6, ids=[1, 1, None, 3, 4, 5], source=["books", "books", None, "web", "web", "spam"])
+    docs = documents(
+        spark, ["a b"] * 6, ids=[1, 1, None, 3, 4, 5], source=["books", "books", None, "web", "web", "spam"]
+    )
     mixed = mix_sources(docs, by_name({"books": 4, None: 1, "web": 1}), size=F.length("text"), seed=3)
     assert mixed.columns == docs.columns
     assert tuples(mixed.groupBy("source").count()) == [(None, 1), ("books", 4), ("web", 1)]
@@ -57,7 +63,9 @@ def test_an_empty_table_gives_an_empty_plan(spark):
 
 def test_a_budget_that_no_source_can_fill_takes_every_document_as_often_as_allowed(spark):
     docs = documents(spark, ODD_TEXTS[3:], source=["a", "b"] * 3)
-    assert {row.copies for row in plan_mix(docs, by_name({}, default=1.0), budget_share=9, max_passes=2).collect()} == {2}
+    assert {
+        row.copies for row in plan_mix(docs, by_name({}, default=1.0), budget_share=9, max_passes=2).collect()
+    } == {2}
 
 
 def test_the_knapsack_comes_as_near_as_any_subset(draw):

@@ -58,7 +58,9 @@ def test_strict_spans_are_the_plain_matches_and_all_spans_are_redacted(spark, cl
     for row, text in zip(found_in(spark, classifier, texts), texts, strict=True):
         assert sorted(span[:3] for span in row.spans if span.certain) == sorted(strict_spans(text))
         hidden = {place for span in row.spans for place in range(span.start, span.end)}
-        assert re.sub(r"\[[A-Z_]+]", "", row.redacted) == "".join(c for at, c in enumerate(text or "") if at not in hidden)
+        assert re.sub(r"\[[A-Z_]+]", "", row.redacted) == "".join(
+            c for at, c in enumerate(text or "") if at not in hidden
+        )
 
 
 def test_context_decides_between_look_alikes(spark, classifier):
@@ -68,7 +70,7 @@ def test_context_decides_between_look_alikes(spark, classifier):
         f"fixed in commit {digest} today": None,
         "my phone 2025550143 is new": "my phone [PHONE] is new",
         "see invoice 2025550143 for that": None,
-        "the child was born 1984-03-12 in town": "the child was born [BIRTH_DATE] in town",
+        "the child was born 1984-03-12 in town": "the child was born [BIRTHDATE] in town",
         "first published 1984-03-12 in town": None,
         "ask kim [at] example [dot] com now": "ask [EMAIL] now",
         "or rené.12@mail.example.com instead": "or [EMAIL] instead",
@@ -76,14 +78,20 @@ def test_context_decides_between_look_alikes(spark, classifier):
         "both 4111111111111111 5500000000000004 work": "both [CARD] [CARD] work",
         "Licensed under the Apache License, Version 2.0.": None,
     }
-    assert [row.redacted for row in found_in(spark, classifier, list(cases))] == [after or text for text, after in cases.items()]
+    assert [
+        row.redacted for row in found_in(spark, classifier, list(cases))
+    ] == [after or text for text, after in cases.items()]
 
 
 def test_precision_and_recall_on_examples_that_were_not_trained_on(spark, classifier):
-    unseen = planted_examples(documents(spark, ["Quite other prose, in which nothing personal is said at all. " * 3]), count=9500)
+    unseen = planted_examples(
+        documents(spark, ["Quite other prose, in which nothing personal is said at all. " * 3]), count=9500
+    )
     unseen = materialize(unseen.withColumn("doc_id", F.monotonically_increasing_id())).where("doc_id >= 8000")
     found = find_personal_data(unseen, classifier).select("doc_id", F.size("spans") > 0)
-    outcomes = list(zip(dict(tuples(unseen.select("doc_id", F.size("spans") > 0))).values(), dict(tuples(found)).values()))
+    outcomes = list(
+        zip(dict(tuples(unseen.select("doc_id", F.size("spans") > 0))).values(), dict(tuples(found)).values())
+    )
     hits = outcomes.count((True, True))
     assert hits > 500 and outcomes.count((True, False)) < 0.05 * hits and outcomes.count((False, True)) < 0.1 * hits
 
@@ -98,7 +106,9 @@ def test_without_examples_only_strict_formats_are_found_and_rows_stay_as_they_ar
     untrained = train_span_classifier(planted_examples(documents(spark, [])).limit(0))
     docs = documents(spark, ["SSN 078-05-1120 x@y.zz"] * 3, ids=[1, 1, None])
     found = find_personal_data(docs, untrained)
-    assert tuples(found.select("doc_id", "redacted")) == [(doc_id, "SSN 078-05-1120 [EMAIL]") for doc_id in (None, 1, 1)]
+    assert tuples(found.select("doc_id", "redacted")) == [
+        (doc_id, "SSN 078-05-1120 [EMAIL]") for doc_id in (None, 1, 1)
+    ]
     assert find_personal_data(documents(spark, []), untrained).isEmpty()
 
 

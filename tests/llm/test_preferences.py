@@ -49,8 +49,16 @@ def test_nulls_and_another_template(spark):
 
 
 def test_turn_rows_are_ordered_and_repeats_count_once(spark):
-    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), *[(1, 0, None, None)] * 2, (None, 0, "user", "x")]
-    turns = spark.createDataFrame([(*row, "clash") for row in rows], "conv_id long, turn long, role string, text string, turns string")
+    rows = [
+        (1, None, "user", "last"),
+        (1, 2, "user", "b"),
+        (1, 2, "user", "a"),
+        *[(1, 0, None, None)] * 2,
+        (None, 0, "user", "x"),
+    ]
+    turns = spark.createDataFrame(
+        [(*row, "clash") for row in rows], "conv_id long, turn long, role string, text string, turns string"
+    )
     gathered = {row.conv_id: row.turns for row in gather_conversations(turns).collect()}
     assert gathered == {1: [(None, None), ("user", "a"), ("user", "b"), ("user", "last")], None: [("user", "x")]}
     assert gather_conversations(turns.limit(0)).isEmpty()

@@ -44,7 +44,9 @@ def test_classes_are_those_of_all_pairs_also_in_a_crowded_subtrie(cluster, draw,
 
 def test_one_document_of_each_class_stays_with_all_its_columns(spark, draw):
     long, other = prose(draw, 3000), prose(draw, 50)
-    docs = documents(spark, [f"{long} more", long.upper(), other, other, None, "", "alone"], ids=[4, 3, 7, 7, 9, 8, None])
+    docs = documents(
+        spark, [f"{long} more", long.upper(), other, other, None, "", "alone"], ids=[4, 3, 7, 7, 9, 8, None]
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert tuples(kept.select("doc_id", "fingerprint")) == [(number, "fingerprint") for number in (3, 7, 7, 8)]

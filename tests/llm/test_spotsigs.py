@@ -31,7 +31,11 @@ def sentence(draw: random.Random, length: int) -> list[str]:
 def test_likeness_is_the_jaccard_index_of_the_chains(spark, draw, spots, threshold):
     originals = [sentence(draw, draw.randrange(150)) for _ in range(40)]
     texts = [*ODD_TEXTS, "of the", *map(" ".join, originals)]
-    others = [*ODD_TEXTS[::-1], "Of, THE!", *(" ".join(words[draw.randrange(60) :] + sentence(draw, 5)) for words in originals)]
+    others = [
+        *ODD_TEXTS[::-1],
+        "Of, THE!",
+        *(" ".join(words[draw.randrange(60) :] + sentence(draw, 5)) for words in originals),
+    ]
     rows = compare_texts(documents(spark, texts, other=others), ["other"], threshold, spots).orderBy("doc_id").collect()
     for row, text, other in zip(rows, texts, others, strict=True):
         wanted = jaccard(chains(text, spots), chains(other, spots))

@@ -21,7 +21,9 @@ def removed_places(texts: list, window: int) -> list[set[int]]:
 
 
 def assert_as_brute_force(session, texts: list, window: int) -> None:
-    rows = remove_repeated_passages(documents(session, texts, range(-5, len(texts) - 5)), window).orderBy("doc_id").collect()
+    rows = remove_repeated_passages(
+        documents(session, texts, range(-5, len(texts) - 5)), window
+    ).orderBy("doc_id").collect()
     for row, text, removed in zip(rows, texts, removed_places(texts, window), strict=True):
         words = words_of(text)
         assert {place for start, end in row.removed for place in range(start, end)} == removed
@@ -35,7 +37,10 @@ def test_passages_are_found_at_every_alignment_and_only_from_twenty_words_on(sha
     for length in (19, 20, 21, 55):
         for first in range(13):
             passage = prose(draw, length)
-            texts += [f"{prose(draw, lead)} {passage}\n{prose(draw, draw.randrange(3))}" for lead in (first, draw.randrange(26))]
+            texts += [
+                f"{prose(draw, lead)} {passage}\n{prose(draw, draw.randrange(3))}"
+                for lead in (first, draw.randrange(26))
+            ]
     draw.shuffle(texts)
     assert_as_brute_force(sharded, texts, 20)
 
@@ -43,7 +48,9 @@ def test_passages_are_found_at_every_alignment_and_only_from_twenty_words_on(sha
 @pytest.mark.parametrize("window", [1, 5, 11, 50])
 def test_other_windows_among_overlapping_quotations(spark, draw, window):
     source = words_of(prose(draw, 300))
-    texts = [" ".join(source[start : start + draw.randrange(90)]) + " " + prose(draw, 30, 2) for start in range(0, 300, 7)]
+    texts = [
+        " ".join(source[start : start + draw.randrange(90)]) + " " + prose(draw, 30, 2) for start in range(0, 300, 7)
+    ]
     draw.shuffle(texts)
     assert_as_brute_force(spark, texts, window)
 

@@ -19,7 +19,27 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 PLAIN = Tokenizer.from_file(default_tokenizer())
 ENCODER = Encoder(Tokenizer.from_file(default_tokenizer()))
-FRAGMENTS = [" ", " ", "\n", "\t", " ", " ", "\x85", "\x1f", "'s", "'", "é", "à", "я", "北", "🥝", "12", "#", "the", "<|endoftext|>"]
+FRAGMENTS = [
+    " ",
+    " ",
+    "\n",
+    "\t",
+    " ",
+    " ",
+    "\x85",
+    "\x1f",
+    "'s",
+    "'",
+    "é",
+    "à",
+    "я",
+    "北",
+    "🥝",
+    "12",
+    "#",
+    "the",
+    "<|endoftext|>",
+]
 
 
 def ids_of(text: str | None, plain: Tokenizer = PLAIN) -> list[int]:
