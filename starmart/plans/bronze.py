@@ -53,9 +53,8 @@ def ingest_files(path: str, table: Table, source: int | None = None) -> DataFram
     """
     if table.reflects(source):
         return table.read()
-    with export_files.open_lines(table.spark, path) as lines:
-        records = export_files.records(lines, export_files.file_headers(lines), HEADER_NAMES)
-        return table.replace(type_fields(records), cursor=source or 0)
+    records = export_files.read_records(table.spark, path, HEADER_NAMES)
+    return table.replace(type_fields(records), cursor=source or 0)
 
 
 def restore_export_files(extracts: Extracts) -> str:

@@ -7,53 +7,77 @@ A frame of *lines* has the columns ``file_name``, ``line_no`` and ``line_text``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import re
+from collections import defaultdict
+from collections.abc import Mapping
 from functools import cache
+from itertools import islice
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
+from starmart.operators.reshape import union_all
 from starmart.sources.scratch import materialize
 
+HeaderNames = Mapping[str, tuple[str, ...]]
+
+_BYTE_ORDER_MARK = "\ufeff"
+
 # What stands between a field's quotes: anything but a quote, or two quotes in a row.
 _QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
 _FIELD_AFTER_TAB = f'\t((?:"{_QUOTED_TEXT})?+[^\t]*+)'
 
-# A file too large for one writer is a folder ``file=<name>.parts`` of consecutive numbered parts.
-_SPLIT_FILE = "file"
-_SPLIT_SUFFIX = ".parts"
+# A restored file is a folder of numbered parts. Nested folders spell its name in so many hexadecimal
+# digits each, so that no name is too long or too odd for a file system.
+_NAME_FOLDER = "archived_name_"
+_NAME_DIGITS = 200
+
+
+class _Layout(NamedTuple):
+    """Where a file has the wanted fields, and its header. The later parts of a restored file have none."""
 
-_SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
+    places: tuple[int | None, ...]
+    header_block: int = -1
+    header_line: int = 0
+
+    def added_to(self, lines: DataFrame) -> DataFrame:
+        places = ", ".join(str(place or "NULL") for place in self.places)
+        header_at = f"named_struct('block', {self.header_block}L, 'line', {self.header_line}L) AS header_at"
+        return lines.selectExpr("*", f"CAST(array({places}) AS array<int>) AS places", header_at)
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Restore archived lines as UTF-8 files in a new folder, a large file in several parts."""
-    named = lines.withColumn(_SPLIT_FILE, F.concat(F.url_encode("file_name"), F.lit(_SPLIT_SUFFIX)))
-    ordered = named.repartitionByRange(_SPLIT_FILE, "line_no").sortWithinPartitions(_SPLIT_FILE, "line_no")
-    ordered.select(_SPLIT_FILE, "line_text").write.partitionBy(_SPLIT_FILE).text(folder, lineSep="\r\n")
+    longest = lines.agg(F.max(F.octet_length("file_name"))).first()[0] or 1
+    starts = range(1, 2 * longest, _NAME_DIGITS)
+    pieces = (F.concat(F.lit("x"), F.substring(F.hex("file_name"), start, _NAME_DIGITS)) for start in starts)
+    levels = {f"{_NAME_FOLDER}{level}": piece for level, piece in enumerate(pieces)}
+    ranges = lines.repartitionByRange("file_name", "line_no")
+    ordered = ranges.withColumns(levels).sortWithinPartitions(*levels, "line_no")
+    ordered.select(*levels, "line_text").write.partitionBy(*levels).text(folder, lineSep="\r\n")
 
 
-@contextmanager
-def open_lines(spark: SparkSession, path: str) -> Iterator[DataFrame]:
-    """The lines of a file, a folder or a pattern of files, plain or compressed, ending in LF or CRLF.
+def read_records(spark: SparkSession, path: str, header_names: HeaderNames) -> DataFrame:
+    """The ``records`` of a file, a pattern of files or all files under a folder, in one scan and without a shuffle.
 
-    ``file_name`` is a file's whole path, or for a restored file the name that it was archived under.
+    Files may be compressed, and lines may end in LF or CRLF. ``file_name`` is a file's whole path, or for a
+    restored file the name that it was archived under. ``line_no`` is not a count here but a position that
+    sorts like one: the line's number within its block of the file.
 
-    ``line_no`` is not a count here but a position that sorts like one, which a task can tell without
-    reading the lines before its own. Positions depend on how the files are split, and by default
-    that follows the number of live executors. It is held fixed inside the ``with`` block, so
-    write the results there.
+    Only the first line of each block is read beforehand, to learn the headers. The result belongs to a
+    session of its own, so store it before joining it to other rows.
     """
-    was_unset = spark.conf.get(_SPLIT_COUNT_SETTING, None) is None
-    if was_unset:
-        spark.conf.set(_SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
-    try:
-        yield _positioned(spark.read.schema("value string").text(path, lineSep="\n"))
-    finally:
-        if was_unset:
-            spark.conf.unset(_SPLIT_COUNT_SETTING)
+    session = _block_per_task_session(spark)
+    everything = _text(session, [path])
+    files = _files_by_layout(everything, header_names) or {_Layout((None,) * len(header_names)): []}
+    scans = [
+        layout.added_to(_text(session, paths) if len(files) > 1 else everything) for layout, paths in files.items()
+    ]
+    lines = _positioned(union_all(scans)).where("(line_no.block, line_no.line) > header_at")
+    return _picked(_not_blank(lines), header_names)
 
 
 def split_fields(line: Column, needed: Column | None = None) -> Column:
@@ -81,9 +105,10 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
     The result is stored, so that joins see how small it is and need not shuffle the lines.
     """
-    first = _not_blank(lines).groupBy("file_name").agg(F.min(F.struct("line_no", "line_text")).alias("first"))
-    names = F.transform(split_fields(F.col("first.line_text")), field_value)
-    return materialize(first.select("file_name", F.col("first.line_no").alias("header_line"), names.alias("header")))
+    key = ["file_name", "line_no"]
+    firsts = materialize(_possible_headers(lines).groupBy("file_name").agg(F.min("line_no").alias("line_no")))
+    headers = _possible_headers(lines.join(firsts, key, "semi")).dropDuplicates(key)
+    return materialize(headers.select("file_name", F.col("line_no").alias("header_line"), "header"))
 
 
 @cache
@@ -98,14 +123,18 @@ def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return headed.where(F.col("line_no") > F.col("header_line"))
 
 
-def records(lines: DataFrame, headers: DataFrame, header_names: Mapping[str, tuple[str, ...]]) -> DataFrame:
+def records(lines: DataFrame, headers: DataFrame, header_names: HeaderNames) -> DataFrame:
     """One row of text columns per data line; no line is refused.
 
     ``header_names`` gives, for each wanted column, the header names that can supply it. A column
     that a file or a short line lacks is null, and surplus fields are ignored.
     """
     places = F.array(*(header_position(names) for names in header_names.values()))
-    placed = data_lines(lines, headers.select("file_name", "header_line", places.alias("places")))
+    return _picked(data_lines(lines, headers.select("file_name", "header_line", places.alias("places"))), header_names)
+
+
+def _picked(placed: DataFrame, header_names: HeaderNames) -> DataFrame:
+    """The fields at each line's ``places``."""
     line = F.col("line_text")
     picks = ", ".join(f"try_element_at(fields, places[{index}])" for index in range(len(header_names)))
     # Unquoting in one loop keeps the generated code small enough for the JVM to compile.
@@ -119,20 +148,62 @@ def records(lines: DataFrame, headers: DataFrame, header_names: Mapping[str, tup
     return valued.selectExpr("file_name", "line_no", *named)
 
 
+def _block_per_task_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which no task reads more than one block of one file.
+
+    A line's number within its task is then its number within the block, in every scan and every retry.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session
+
+
+def _text(session: SparkSession, paths: list[str]) -> DataFrame:
+    text = session.read.schema("value string").text(paths, lineSep="\n", recursiveFileLookup=True)
+    return text.select("value", "_metadata.file_path", "_metadata.file_block_start")
+
+
+def _files_by_layout(text: DataFrame, header_names: HeaderNames) -> dict[_Layout, list[str]]:
+    """The files that have a line, each as a pattern that matches only itself."""
+    candidates = _possible_headers(_positioned(text)).select("file_name", "line_no", "file_path", "header")
+    # Only an RDD can end each task after its first row. One row per block is no more than Spark's own list of them.
+    firsts = candidates.rdd.mapPartitions(lambda rows: islice(rows, 1)).collect()
+    headers: dict[str, Row] = {}
+    files = defaultdict(set)
+    for first in sorted(firsts, key=lambda row: row.line_no):
+        _, (_, block, line), header_file, header = headers.setdefault(first.file_name, first)
+        found = ((header.index(name) + 1 for name in names if name in header) for names in header_names.values())
+        places = tuple(next(choices, None) for choices in found)
+        layout = _Layout(places, block, line) if first.file_path == header_file else _Layout(places)
+        files[layout].add(re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(first.file_path)))
+    return {layout: sorted(paths) for layout, paths in files.items()}
+
+
 def _positioned(text: DataFrame) -> DataFrame:
-    if _SPLIT_FILE in text.columns:
-        name = F.left(_SPLIT_FILE, F.length(_SPLIT_FILE) - len(_SPLIT_SUFFIX))
-        part = F.substring_index(F.substring_index("_metadata.file_name", "-", 2), "-", -1).cast("int")
-    else:
-        name, part = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")), F.lit(0)
+    path, line = F.col("file_path"), F.col("value")
+    is_restored, spelling = path.contains(f"/{_NAME_FOLDER}0=x"), F.substring_index(path, f"/{_NAME_FOLDER}0=x", -1)
+    archived_name = F.unhex(F.regexp_replace(spelling, "/[^=]*+(?:=x)?", "")).cast("string")
+    part = F.substring_index(F.substring_index(spelling, "-", 2), "-", -1).cast("int")
     position = F.struct(
-        part.alias("part"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
+        F.when(is_restored, part).otherwise(0).alias("part"),
+        F.col("file_block_start").alias("block"),
+        (F.monotonically_increasing_id() % (1 << 33)).alias("line"),
     )
-    line = F.col("value")
+    name = F.when(is_restored, archived_name).otherwise(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))))
     without_end = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return text.select(F.url_decode(name).alias("file_name"), position.alias("line_no"), without_end.alias("line_text"))
+    return text.withColumns({"file_name": name, "line_no": position, "line_text": without_end})
+
+
+def _possible_headers(lines: DataFrame) -> DataFrame:
+    """The lines that hold more than blanks and a byte-order mark, each with the ``header`` that it would be."""
+    line = F.col("line_text")
+    unmarked = F.when(line.startswith(_BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
+    return _not_blank(lines.withColumn("line_text", unmarked)).withColumn(
+        "header", F.transform(split_fields(line), field_value)
+    )
 
 
 def _not_blank(lines: DataFrame) -> DataFrame:

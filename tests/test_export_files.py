@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import gzip
 
-from starmart.plans.bronze import ingest_files, project_fields
+import pytest
+
+from starmart.fields import HEADER_NAMES
+from starmart.plans.bronze import bronze_ingest_files, ingest_files, project_fields
 from starmart.plans.silver import latest_products
+from starmart.quality.files import file_schema_drift
+from starmart.sources.export_files import read_records
 from starmart.sources.table import Table
-from tests.support import assert_same_rows, columns, tuples
+from tests.odd_tables import write_tables
+from tests.support import assert_same_rows, columns, planned, tuples
 
 
 def ingest(spark, folder, files: dict[str, bytes], only: str = ""):
@@ -31,9 +37,10 @@ def test_each_file_is_read_by_its_own_header_in_any_packaging(spark, tmp_path):
     ]
 
 
-def test_files_of_one_name_in_different_folders_keep_their_own_headers(spark, tmp_path):
-    files = {"monday/all.tsv": b"code\tbrands\n1\tSun\n", "tuesday/all.tsv": b"brands\tcode\nMoon\t2\n"}
-    bronze = ingest(spark, tmp_path, files, only="*/all.tsv")
+@pytest.mark.parametrize("only", ["*/all.tsv", ""])
+def test_files_of_one_name_in_different_folders_keep_their_own_headers(spark, tmp_path, only):
+    files = {"monday/all.tsv": b"code\tbrands\n1\tSun\n", "day={2}[b] 100%/all.tsv": b"brands\tcode\nMoon\t2\n"}
+    bronze = ingest(spark, tmp_path, files, only)
     assert tuples(bronze.select("code", "brands")) == [("1", "Sun"), ("2", "Moon")]
 
 
@@ -53,16 +60,40 @@ def test_fields_are_split_as_by_the_csv_source(spark, tmp_path):
     assert_same_rows(bronze.select(wanted.columns), wanted)
 
 
-def test_a_file_split_between_tasks_keeps_its_header_and_its_line_order(spark, tmp_path):
+@pytest.mark.parametrize("block_bytes", [700, 2000, 10**6])
+def test_a_file_split_between_tasks_keeps_its_header_and_its_line_order(spark, tmp_path, block_bytes):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    lines = ["brands\tcode", *(f"line {number}\t{number % 3}" for number in range(3000))]
-    bronze = ingest(session, tmp_path, {"large.tsv": "\n".join(lines).encode()})
-    assert bronze.count() == 3000 and bronze.select("line_no.block").distinct().count() > 10
+    session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    session.conf.set("spark.sql.files.maxPartitionNum", 3)
+    lines = [*[" "] * 500, "brands\tcode", *(f"line {number}\t{number % 3}" for number in range(3000))]
+    content = "\n".join(lines).encode()
+    bronze = ingest(session, tmp_path, {"large.tsv": content})
+    assert bronze.count() == 3000 and bronze.select("line_no.block").distinct().count() >= len(content) // block_bytes
     winners = latest_products(bronze, ["file_name", "line_no"]).select("code", "brands")
     assert tuples(winners) == [("0", "line 2997"), ("1", "line 2998"), ("2", "line 2999")]
 
 
+def test_nested_files_are_read_without_a_shuffle_and_without_changing_the_session(cluster, tmp_path):
+    files = {"a.tsv": b"code\n1\ncode\n", "feb/b.tsv": b"brands\tcode\nSun\t2\n", "feb/late/c.tsv": b"code\n3\n"}
+    settings = cluster.conf.getAll
+    assert tuples(ingest(cluster, tmp_path, files).select("code")) == [("1",), ("2",), ("3",), ("code",)]
+    plan = planned(read_records(cluster, str(tmp_path / "export"), HEADER_NAMES))
+    assert plan.count("FileScan") == 2 and not any(step in plan for step in ("Sort", "Exchange", "Join"))
+    assert cluster.conf.getAll == settings
+
+
+def test_both_readers_agree_on_a_long_name_and_a_byte_order_mark(spark, tmp_path):
+    name = "выгрузка_продуктов_январь/поставщик-" * 5 + ".tsv"
+    lines = [
+        {"file_name": name, "line_no": number, "line_text": text} for number, text in enumerate(["\ufeffcode", "1"])
+    ]
+    data_dir = write_tables(tmp_path, {"export_lines": lines})
+    assert tuples(bronze_ingest_files(spark, data_dir).select("file_name", "code")) == [(name, "1")]
+    assert tuples(
+        file_schema_drift(spark, data_dir).where("column_name = 'code'")
+    ) == [(name, "code", "exact", 1, 1, 1)]
+
+
 def test_a_table_is_projected_by_exact_name_then_fallback_then_null(spark):
     wide = columns(spark, **{"code": ["1"], "Brands": ["x"], "countries": ["Vale"], "saturated-fat_100g": ["2"]})
     filled = {name: value for name, value in project_fields(wide).first().asDict().items() if value}
