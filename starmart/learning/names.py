@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import first_per_key, most_frequent
+from starmart.operators.reshape import union_all
 from starmart.sources.scratch import materialize
 
 # Counted against every rule as if it had failed this often, so that a phrase seen once is not trusted.
 _DOUBT = 3
 
-# Every name has the empty phrase. Its rule, the most common category, is the last resort.
+# The rule of the empty phrase, the most common category, is every name's last resort.
 _ANY_NAME = ""
 
 
@@ -28,7 +29,7 @@ def words(name: Column | str) -> Column:
 
 def fit_name_rules(examples: DataFrame, label: str) -> DataFrame:
     """Learn from ``product_name`` and ``label`` each ``phrase`` with its ``verdict`` and ``reliability``."""
-    votes = _with_phrases(examples).groupBy("phrase", label).count()
+    votes = _with_phrases(examples, _ANY_NAME).groupBy("phrase", label).count()
     rules = votes.groupBy("phrase").agg(
         most_frequent(label, "count").alias("verdict"),
         (F.max("count") / (F.sum("count") + _DOUBT)).alias("reliability")
@@ -40,13 +41,15 @@ def apply_name_rules(products: DataFrame, rules: DataFrame, output: str) -> Data
     """Add to each named product the verdict of its most reliable rule; null if there are no rules at all."""
     phrases = _with_phrases(products).select("product_id", "phrase")
     matches = lookup(phrases, rules, ["phrase"], spread_by="product_id", how="inner")
-    best = first_per_key(matches, ["product_id"], [F.desc("reliability"), "verdict"])
+    last_resort = rules.where(F.col("phrase") == _ANY_NAME).select(F.struct("verdict", "reliability")).scalar()
+    fallbacks = products.select("product_id", last_resort.alias("rule")).select("product_id", "rule.*")
+    best = first_per_key(union_all([matches, fallbacks]), ["product_id"], [F.desc("reliability"), "verdict"])
     return products.join(best.select("product_id", F.col("verdict").alias(output)), "product_id", "left")
 
 
-def _with_phrases(products: DataFrame) -> DataFrame:
+def _with_phrases(products: DataFrame, *always: str) -> DataFrame:
     single = F.col("_words")
     pairs = F.transform(single, lambda word, place: F.concat(word, F.lit(" "), F.get(single, place + 1)))
-    phrases = F.array_distinct(F.concat(F.array(F.lit(_ANY_NAME)), single, F.array_compact(pairs)))
+    phrases = F.array_distinct(F.concat(F.array(*map(F.lit, always)), single, F.array_compact(pairs)))
     worded = products.withColumn("_words", words("product_name"))
     return worded.select(*products.columns, F.explode(phrases).alias("phrase"))

@@ -48,14 +48,12 @@ def learn_nutrient_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _centres(points: DataFrame, segments: int) -> list[list[float]]:
-    """Cluster the weighted means of one-gram cells, so that the iterations do not read every product."""
-    cells = points.groupBy(*map(F.floor, PROFILE_NUTRIENTS)).agg(
-        F.array(*map(F.avg, PROFILE_NUTRIENTS)).alias("mean"), F.count("*").alias("weight")
-    )
-    stored = materialize(cells.select("mean", "weight"))
+    """Cluster the distinct profiles, each weighted by the number of its products."""
+    profiles = points.groupBy(*PROFILE_NUTRIENTS).agg(F.count("*").alias("weight"))
+    stored = materialize(profiles.select(F.array(*PROFILE_NUTRIENTS).alias("profile"), "weight"))
     if stored.isEmpty():
         return [[0.0] * len(PROFILE_NUTRIENTS)]
-    examples = stored.withColumn("features", array_to_vector(stored["mean"]))
+    examples = stored.withColumn("features", array_to_vector(stored["profile"]))
     settings = {"k": segments, "weightCol": "weight", "tol": _SETTLED_GRAMS, "maxIter": 100, "solver": "row"}
     models = for_each(points.sparkSession, _SEEDS, lambda seed: KMeans(seed=seed, **settings).fit(examples))
     best = min(models, key=lambda model: model.summary.trainingCost)

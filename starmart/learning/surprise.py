@@ -120,8 +120,11 @@ def _judged_by_kind(products: DataFrame) -> DataFrame:
     worded = products.withColumn("kind", F.explode(every_word))
     profiles = _profiles(worded, "kind")
     looseness = profiles.select("kind", sum_of(F.log(f"spread.{name}") for name in NUTRIENTS).alias("looseness"))
-    rated = lookup(worded, looseness, ["kind"], spread_by="product_id", how="inner")
-    tightest = first_per_key(rated, ["product_id"], ["looseness", "kind"])
+    is_any = F.col("kind") == _ANY_PRODUCT
+    rated = lookup(worded.where(~is_any), looseness, ["kind"], spread_by="product_id", how="inner")
+    # Every product can fall back on the profile of all products, which takes no join.
+    fallback = {"kind": F.lit(_ANY_PRODUCT), "looseness": looseness.where(is_any).select("looseness").scalar()}
+    tightest = first_per_key(rated.unionByName(products.withColumns(fallback)), ["product_id"], ["looseness", "kind"])
     return lookup(tightest, profiles, ["kind"], spread_by="product_id", how="inner").select(
         *products.columns, "kind", _oddest_nutrient().alias("for_name"), _surprise(_ENERGY_GAP).alias("energy_surprise")
     )

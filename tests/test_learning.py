@@ -159,3 +159,9 @@ def test_planted_entry_errors_rank_first_although_they_pass_the_fixed_rules(spar
     assert first.keys() == {"0", "1", "2"} and not any(row["breaks_fixed_rule"] for row in first.values())
     assert (first["0"]["oddest_nutrient"], first["1"]["oddest_nutrient"]) == ("energy_100g", "salt_100g")
     assert "category" in first["2"]["main_reason"]
+
+
+def test_profiles_within_one_gram_still_fall_into_eight_segments(spark):
+    amounts = [(fat / 40, sugars / 40, 0.5, 0.5) for fat in range(40) for sugars in range(40)]
+    products = [{"product_code": str(profile), **dict(zip(PROFILE_NUTRIENTS, profile))} for profile in amounts]
+    assert segment_products(frame(spark, "mart_product", products)).select("cluster_id").distinct().count() == 8
