@@ -85,7 +85,9 @@ DIALECTS = {
         quoted=lambda name: f"`{name}`",
         long_text="LONGTEXT",
         table_options="CHARSET utf8mb4 COLLATE utf8mb4_0900_bin",
-        connection_defaults={"characterEncoding": "UTF-8", "rewriteBatchedStatements": "true"},
+        connection_defaults={
+            "characterEncoding": "UTF-8", "rewriteBatchedStatements": "true", "useCursorFetch": "true"
+        },
     ),
     # Derby counts UTF-16 units, takes the null texts that Spark sends only into CLOB columns, and
     # ignores trailing spaces when it compares keys.
@@ -158,10 +160,15 @@ class Database:
         return rows.toDF(*map(_declared_name, rows.columns)).to(table.schema)
 
     def append(self, table: TableSpec, rows: DataFrame) -> None:
-        """Insert rows in batches, one transaction per task. The database fills in the id."""
+        """Insert rows in batches, spread evenly over the connections, each in one transaction and in key order.
+
+        The database fills in the id.
+        """
         stored = self.spark.read.jdbc(self.url, table.name, properties=self._properties).columns
         options = {"batchsize": BATCH_SIZE, "isolationLevel": ISOLATION_LEVEL, "numPartitions": self._connections}
-        renamed = rows.withColumnsRenamed({_declared_name(name): name for name in stored})
+        spread = rows.repartition(self._connections)
+        spread = spread.sortWithinPartitions(table.natural_key) if table.natural_key in rows.columns else spread
+        renamed = spread.withColumnsRenamed({_declared_name(name): name for name in stored})
         renamed.write.options(**options).jdbc(self.url, table.name, mode="append", properties=self._properties)
 
     def _dialect(self) -> Dialect:

@@ -6,9 +6,10 @@ from contextlib import closing
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 
 from starmart.model import DIM_BRAND, DIM_COUNTRY, FACT, PRODUCT, STAR, VERSIONED
-from starmart.plans.publish import publish_star
+from starmart.plans.publish import StaleProductsWarning, publish_star
 from starmart.plans.silver import enriched, latest_products
 from starmart.reports.catalogue import top_brands
 from starmart.sources.database import CONNECTION_SETTINGS, Database, embedded_database
@@ -55,6 +56,10 @@ def test_misfits_are_set_aside_and_an_insert_that_broke_off_is_finished(spark, d
     assert tuples(database.read(DIM_BRAND).select("brand_key")) == [("moon",), ("sun",)]
     assert tuples(top_brands(database)) == [("SUN", 2)]
 
+    regraded = products.where("code = '2'").fillna({"nutriscore_grade": "a"})
+    with pytest.warns(StaleProductsWarning, match="1 products, such as '2'"):
+        publish_star(regraded.union(products.where("code = '1'")), database, quarantine)
+
     publish_star(products.where("code = '2'"), database, quarantine, reset=True)
     assert [database.read(table).count() for table in (DIM_BRAND, PRODUCT)] == [1, 1]
 
@@ -71,7 +76,18 @@ def test_the_database_enforces_the_declared_constraints(spark, database, table,
     database.create_missing(STAR)
     # Over one connection, because Derby may refuse concurrent first inserts with a lock error instead.
     with pytest.raises(Py4JJavaError, match=refusal):
-        database.append(table, columns(spark, **values).coalesce(1))
+        Database(spark, database.url, connections=1).append(table, columns(spark, **values))
+
+
+def test_a_narrow_input_is_inserted_by_32_writers_in_committed_batches_of_2000(spark, database, monkeypatch):
+    database.create_missing(STAR)
+    seen = {}
+    monkeypatch.setattr(DataFrameWriter, "options", lambda writer, **options: seen.update(options) or writer)
+    monkeypatch.setattr(
+        DataFrameWriter, "jdbc", lambda writer, *_, **__: seen.update(tasks=writer._df.rdd.getNumPartitions())
+    )
+    Database(spark, database.url).append(PRODUCT, columns(spark, product_code=map(str, range(100))).coalesce(1))
+    assert seen == {"batchsize": 2000, "isolationLevel": "READ_COMMITTED", "numPartitions": 32, "tasks": 32}
 
 
 def test_the_versioned_tables_are_created_once_and_dropped_in_order(database):
