@@ -17,6 +17,7 @@ from starmart.plans.products import upsert_products
 from starmart.plans.publish import QUARANTINE_TABLE, publish_star
 from starmart.plans.star_load import load_export_files, refine_export_files
 from starmart.plans.versioned_load import load_versions
+from starmart.plans.versions import refuse_back_dating
 from starmart.quality.integrity import constraint_report
 from starmart.reports import catalogue, history, nutrition
 from starmart.session import build_session
@@ -55,7 +56,7 @@ _CONSUMERS = {
     "sessions": lambda mart: EditSessions(mart.spark, mart.location),
 }
 _ARGUMENTS = {
-    "export": {"help": "a tab-separated file, or a folder or pattern of them"},
+    "export": {"help": "a tab-separated file, a pattern of them, or a folder with all its subfolders"},
     "folder": {"help": "the mart's folder"},
     "mart": {"help": "the mart's folder or JDBC URL"},
     "url": {"help": f"the JDBC URL; the password is taken from ${PASSWORD_VARIABLE}"},
@@ -126,6 +127,7 @@ def _load(options: Namespace) -> None:
 def _load_versioned(options: Namespace) -> None:
     """Load export files into a versioned mart: new members, product versions and facts."""
     mart = Mart(_spark(), options.folder, VERSIONED)
+    refuse_back_dating(mart, options.load_date)
     load_versions(mart, refine_export_files(options.export, mart), options.load_date)
 
 

@@ -13,8 +13,10 @@ from starmart.plans import (
     dimensions,
     facts,
     metrics,
+    migration,
     products,
     publish,
+    release,
     silver,
     silver_merge,
     star_load,
@@ -49,15 +51,19 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         star_load.mart_full_load,
         star_load.mart_reset_reload,
         star_load.mart_load_restart,
+        star_load.mart_refresh_stable_ids,
+        release.mart_plain_export,
         publish.mart_database_publish,
         versions.scd2_merge,
         versions.scd2_history_rebuild,
+        versions.version_history_repair,
         facts.fact_snapshot_load,
         facts.fact_quality_backfill,
         facts.fact_version_repair,
         facts.fact_deduplicate,
         versioned_load.mart_create_if_absent,
         versioned_load.versioned_mart_load,
+        migration.mart_layout_migration,
         integrity.check_not_null,
         integrity.check_unique,
         integrity.check_foreign_keys,
@@ -90,6 +96,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         nutrition.approx_nutrient_quantiles,
         history.catalog_as_of,
         history.catalog_size_by_month,
+        history.category_nutrition_trend,
         history.reformulation_changes,
         brands.brand_key_collisions,
         brands.brand_near_duplicates,

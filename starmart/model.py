@@ -39,14 +39,17 @@ class TableSpec:
     """A table whose first field is its surrogate id.
 
     ``extract_name`` is what the table is called in a folder of Parquet extracts. A ``natural_key``
-    is unique; a database also gets an index on the ``searched_by`` columns.
+    is unique, and a ``current_key`` among the rows that are current. A database also gets an index on
+    the ``searched_by`` columns. ``partition_by`` cuts a Parquet table into the parts that a load replaces.
     """
 
     name: str
     extract_name: str
     fields: tuple[Field, ...]
     natural_key: str | None = None
+    current_key: str | None = None
     searched_by: tuple[str, ...] = ()
+    partition_by: str | None = None
 
     @property
     def id_column(self) -> str:
@@ -65,6 +68,7 @@ class TableSpec:
         """The kind and the column of each declared constraint."""
         return [
             *(("unique", column) for column in (self.id_column, self.natural_key) if column),
+            *(("one_current", column) for column in (self.current_key,) if column),
             *(("not_null", field.name) for field in self.fields if field.required),
             *(("width", field.name) for field in self.fields if field.width),
             *(("foreign_key", field.name) for field in self.foreign_keys),
@@ -132,6 +136,7 @@ PRODUCT = TableSpec(
         *_QUALITY_FIELDS,
     ),
     natural_key="product_code",
+    partition_by="pmod(xxhash64(product_code), {buckets})",
 )
 PRODUCT_VERSION = TableSpec(
     "dim_product",
@@ -147,7 +152,10 @@ PRODUCT_VERSION = TableSpec(
         Field("effective_to", T.DateType()),
         Field("is_current", T.BooleanType(), required=True),
     ),
+    current_key="code",
     searched_by=("code",),
+    # Closed versions lie apart, where they are only ever appended to.
+    partition_by="if(is_current, pmod(xxhash64(code), {buckets}), -1)",
 )
 FACT = TableSpec(
     "fact_nutrition_snapshot",
@@ -161,6 +169,7 @@ FACT = TableSpec(
         *_QUALITY_FIELDS,
     ),
     searched_by=("product_sk", "time_sk"),
+    partition_by="time_sk div {days}",
 )
 
 # The two shapes of a mart, each table after those it refers to.

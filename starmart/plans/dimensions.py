@@ -67,20 +67,25 @@ def extend_dimensions(
 
 
 def with_ids(products: DataFrame, mart: MartReader, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
-    """Add the id that each natural key has in the mart, or null. No product is lost or multiplied."""
+    """Add the id that each natural key has in the mart, or null. No product is lost or multiplied.
+
+    A large dimension reads the products' keys once more, so pass stored products.
+    """
+    resolved = products
     for dimension in dimensions:
         key, member_id = dimension.key_column, dimension.id_column
         ids = mart.read(dimension.table).groupBy(key).agg(F.min(member_id).alias(member_id))
-        products = lookup(products, ids, [key], spread_by="code")
-    return products
+        resolved = lookup(resolved, ids, [key], spread_by="code", keys_from=products)
+    return resolved
 
 
 def with_natural_keys(products: DataFrame, mart: MartReader, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
     """Add to rows of the product table the natural key that each id leads to, or null."""
+    resolved = products
     for dimension in dimensions:
         members = mart.read(dimension.table).select(dimension.id_column, dimension.key_column)
-        products = lookup(products, members, [dimension.id_column], spread_by="product_id")
-    return products
+        resolved = lookup(resolved, members, [dimension.id_column], spread_by="product_id", keys_from=products)
+    return resolved
 
 
 def member_list(mart: MartReader) -> DataFrame:

@@ -36,27 +36,39 @@ def product_facts(mart: MartReader) -> DataFrame:
 
 
 def append_facts(mart: Mart, silver: DataFrame) -> None:
-    """Add a fact for each dated, enriched product with a current version, unless that version has one for the day."""
+    """Add a fact for each dated, enriched product with a current version, unless that version has one for the day.
+
+    Of the stored facts, only the partitions of the offered days are read.
+    """
     current = mart.read(PRODUCT_VERSION).where("is_current")
     current = current.groupBy("code").agg(F.max("product_sk").alias("product_sk"))
-    offered = silver.where(F.isnotnull("date_value")).join(current, "code")
-    grain = ["product_sk", "date_value"]
-    stored = with_date(mart.read(FACT), mart).select(grain).distinct()
-    fresh = materialize(offered.join(stored, grain, "anti").select("code", *grain, *_MEASURES))
+    grain, table = ["product_sk", "date_value"], mart.table(FACT)
+    offered = materialize(
+        silver.where(F.isnotnull("date_value")).join(current, "code").select("code", *grain, *_MEASURES)
+    )
+    days = mart.read(DIM_TIME).join(offered.select("date_value").distinct(), "date_value", "semi")
+    nearby = table.read_partitions(table.partitions_of(days.withColumnRenamed("time_id", "time_sk")))
+    fresh = materialize(offered.join(with_date(nearby, mart).select(grain).distinct(), grain, "anti"))
     if fresh.isEmpty():
         return
     append_members(mart, TIME, keyed_members(fresh, TIME))
-    dated = with_ids(fresh, mart, [TIME]).withColumnRenamed("time_id", "time_sk")
-    mart.table(FACT).append(dated.withColumn("fact_id", fresh_id(mart.highest_id(FACT))))
+    dated = table.clustered(with_ids(fresh, mart, [TIME]).withColumnRenamed("time_id", "time_sk"))
+    table.append(dated.withColumn("fact_id", fresh_id(mart.highest_id(FACT))))
+    table.compact()
 
 
-def scored_facts(mart: MartReader) -> DataFrame:
-    """All facts with their year, and with completeness and anomaly flag worked out from what is stored."""
+def with_scores(facts: DataFrame, mart: MartReader) -> DataFrame:
+    """Work out the facts' completeness and anomaly flag from their values and their stored versions."""
     flags = {f"has_{name}": rules.presence(name) for name in TRACKED}
     described = mart.read(PRODUCT_VERSION).withColumns(flags).select("product_sk", *flags)
-    facts = lookup(with_date(mart.read(FACT), mart, "left"), described, ["product_sk"], spread_by="fact_id")
     score = rules.completeness([*map(F.zeroifnull, flags), rules.presence(*rules.KEY_NUTRIENTS)])
-    scored = facts.withColumns({"completeness_score": score, "quality_issues_json": rules.issues_json()})
+    flagged = lookup(facts, described, ["product_sk"], spread_by="fact_id")
+    return flagged.withColumns({"completeness_score": score, "quality_issues_json": rules.issues_json()})
+
+
+def scored_facts(mart: MartReader) -> DataFrame:
+    """All facts with their year, and with completeness and anomaly flag worked out from what is stored."""
+    scored = with_scores(with_date(mart.read(FACT), mart, "left"), mart)
     return scored.select(*FACT.columns, F.year("date_value").alias(YEAR))
 
 
@@ -67,7 +79,18 @@ def scored_fact_table(spark: SparkSession, location: str | None) -> Table:
 
 def redo_year(mart: MartReader, scored: Table, year: int | None) -> None:
     """Score one year's facts again, or with None the undated ones. Other years keep their files."""
-    scored.replace_partition(year, scored_facts(mart))
+    scored.replace_partitions([year], scored_facts(mart).where(F.col(YEAR).eqNullSafe(year)))
+
+
+def valid_versions(points: DataFrame, mart: MartReader) -> DataFrame:
+    """For each distinct ``code`` and ``point``, a day counted from 1970, the version valid then as ``valid_sk``."""
+    periods = mart.read(PRODUCT_VERSION).select(
+        "code",
+        F.col("product_sk").alias("valid_sk"),
+        _day_number("effective_from", UNBOUNDED_START).alias("start"),
+        _day_number("effective_to", UNBOUNDED_END).alias("end"),
+    )
+    return covering_interval(points, periods, "code", "valid_sk")
 
 
 def misplaced_facts(mart: MartReader) -> DataFrame:
@@ -76,41 +99,45 @@ def misplaced_facts(mart: MartReader) -> DataFrame:
     Among overlapping versions the one that started last is valid, and then the one with the greatest id.
     """
     facts = materialize(
-        product_facts(mart).select("fact_id", "code", "date_value", F.col("product_sk").alias("stored_sk"))
+        product_facts(mart).select("fact_id", "code", "time_sk", "date_value", F.col("product_sk").alias("stored_sk"))
     ).withColumn("point", F.unix_date("date_value"))
-    periods = mart.read(PRODUCT_VERSION).select(
-        "code",
-        F.col("product_sk").alias("valid_sk"),
-        _day_number("effective_from", UNBOUNDED_START).alias("start"),
-        _day_number("effective_to", UNBOUNDED_END).alias("end"),
-    )
-    valid = covering_interval(facts.select("code", "point").distinct(), periods, "code", "valid_sk")
+    valid = valid_versions(facts.select("code", "point").distinct(), mart)
     compared = lookup(facts, valid, ["code", "point"], spread_by="fact_id")
     wrong = compared.where(~F.equal_null("stored_sk", "valid_sk"))
-    return wrong.select("fact_id", "code", "date_value", "stored_sk", "valid_sk")
+    return wrong.select("fact_id", "code", "time_sk", "date_value", "stored_sk", "valid_sk")
 
 
 def repair_versions(mart: Mart) -> DataFrame:
-    """Tie misplaced facts to their valid version, where there is one, and return all that were misplaced."""
-    misplaced = materialize(misplaced_facts(mart))
-    facts = mart.read(FACT).join(misplaced.select("fact_id", "valid_sk"), "fact_id", "left")
-    mart.table(FACT).replace(facts.withColumn("product_sk", F.coalesce("valid_sk", "product_sk")).select(FACT.columns))
-    return misplaced
+    """Tie misplaced facts to their valid version, where there is one, and return all that were misplaced.
+
+    Only the partitions in which a fact moves are rewritten.
+    """
+    misplaced, table = materialize(misplaced_facts(mart)), mart.table(FACT)
+    moved = misplaced.where(F.isnotnull("valid_sk"))
+    if touched := table.partitions_of(moved):
+        facts = table.read_partitions(touched).join(moved.select("fact_id", "valid_sk"), "fact_id", "left")
+        repaired = facts.withColumn("product_sk", F.coalesce("valid_sk", "product_sk"))
+        table.replace_partitions(touched, table.clustered(repaired))
+    return misplaced.drop("time_sk")
 
 
 def drop_copied_facts(mart: Mart) -> DataFrame:
     """Of facts that differ only in their id, keep the last, and return the others with its ``kept_fact_id``.
 
-    Facts of one version and day that disagree all stay, because dropping one would lose information.
+    Facts of one version and day that disagree all stay, because dropping one would lose information. Only
+    such facts are compared in full, and only the partitions that lose one are rewritten.
     """
-    facts = mart.read(FACT)
-    described = facts.select("fact_id", F.struct(FACT.columns[1:]).alias("content"))
+    table, grain = mart.table(FACT), F.struct("product_sk", "time_sk").alias("grain")
+    facts = table.read().select("fact_id", grain, F.struct(FACT.columns[1:]).alias("content"))
+    repeated = materialize(facts.groupBy("grain").count().where(F.col("count") > 1))
+    described = materialize(lookup(facts, repeated, ["grain"], spread_by="fact_id", how="semi").drop("grain"))
     groups = described.groupBy("content").agg(F.max("fact_id").alias("kept_fact_id"), F.count("*").alias("copies"))
     copied = lookup(described, groups.where(F.col("copies") > 1), ["content"], spread_by="fact_id", how="inner")
     surplus = copied.where(F.col("fact_id") != F.col("kept_fact_id"))
     dropped = materialize(surplus.select("fact_id", "content.product_sk", "content.time_sk", "kept_fact_id"))
-    if not dropped.isEmpty():
-        mart.table(FACT).replace(facts.join(dropped, "fact_id", "anti"))
+    if touched := table.partitions_of(dropped):
+        kept = table.read_partitions(touched).join(dropped, "fact_id", "anti")
+        table.replace_partitions(touched, table.clustered(kept))
     return dropped
 
 

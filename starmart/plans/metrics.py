@@ -52,7 +52,7 @@ def write_metrics(input_path: str, bronze: DataFrame, scored: DataFrame, locatio
     summary = silver_summary(scored).first().asDict(recursive=True)
     document = {"input_path": input_path, "bronze_count": bronze.count(), **summary}
     text = json.dumps(document, indent=2, ensure_ascii=False)
-    (Location(scored.sparkSession, location) / METRICS_FILE).write_text(text + "\n")
+    (Location(scored.sparkSession, location) / METRICS_FILE).replace_text(text + "\n")
     if repeated := summary["duplicates_after_dedup"]:
         raise RepeatedCodesError(f"{repeated} codes occur more than once in the Silver table of {input_path}")
     return document

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from starmart.fields import MODIFIED
 from starmart.plans.silver import ATTRIBUTES, export_silver, latest_products
 from starmart.sources.extracts import Extracts
+from starmart.sources.filesystem import Location
 from starmart.sources.keyed_table import KeyedTable
-from starmart.sources.table import Table, output_table
+from starmart.sources.scratch import scratch_folder
+from starmart.sources.table import Table, hash_buckets, output_table
 
 
 class MergedSilver:
-    """Silver as an export and the edits merged into it.
+    """Silver as an export and the edits merged into it, in a table that is partitioned by code.
 
     The latest record of a code wins. On a tie an edit beats the export and a later edit an earlier
     one, so neither the order of batches nor a repeated batch changes the outcome.
@@ -43,12 +45,14 @@ class MergedSilver:
 
 
 def monthly_batches(edits: DataFrame) -> Iterator[DataFrame]:
-    """The edits of each calendar month of publication, as range filters that reach the scan."""
-    published = F.col("published_at")
-    months = edits.select(F.trunc(published.cast("date"), "month")).distinct()
-    for (month,) in sorted(months.collect()):
-        start, end = (day.cast("timestamp_ntz") for day in (F.lit(month), F.add_months(F.lit(month), 1)))
-        yield edits.where((published >= start) & (published < end))
+    """The edits of each calendar month of publication. The feed is read once and staged in a folder per month."""
+    spark = edits.sparkSession
+    staged = Location(spark, scratch_folder(spark, "months")) / "edits"
+    month = F.trunc(F.col("published_at").cast("date"), "month")
+    edits.withColumn("month", month).write.parquet(str(staged), partitionBy="month")
+    for name in staged.names():
+        if name.startswith("month="):
+            yield spark.read.schema(edits.schema).parquet(str(staged / name))
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -56,7 +60,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str, location: str |
 
     Each month is one commit, so a merge that stops leaves the month before it readable.
     """
-    silver = MergedSilver(output_table(spark, location, "silver_merged"))
+    silver = MergedSilver(output_table(spark, location, "silver_merged", hash_buckets(spark, "code")))
     silver.load_export(export_silver(spark, data_dir))
     for batch in monthly_batches(Extracts(spark, data_dir).edits()):
         silver.merge_edits(batch)

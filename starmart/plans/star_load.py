@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from starmart.fields import GRADES, NUTRIENTS
 from starmart.model import BRAND, COUNTRY, DIMENSION_TABLES, KEY_COLUMNS, PRODUCT, QUALITY_COLUMNS, STAR
 from starmart.operators.joins import lookup
-from starmart.operators.reshape import stacked, tally
+from starmart.operators.reshape import stacked, tally, union_all
 from starmart.plans.bronze import BRONZE_TABLE, ingest_files, restore_export_files
 from starmart.plans.dimensions import extend_dimensions, with_natural_keys
 from starmart.plans.metrics import write_metrics
 from starmart.plans.products import load_products
 from starmart.plans.silver import SILVER_TABLE, enriched, export_silver, latest_products, preview
+from starmart.plans.silver_merge import silver_incremental_merge
 from starmart.sources.extracts import EXPORT, Extracts
 from starmart.sources.filesystem import fingerprint
 from starmart.sources.mart import Mart
@@ -25,7 +26,7 @@ from starmart.sources.table import output_table
 
 
 def load_export_files(spark: SparkSession, input_path: str, location: str | None, reset: bool = False) -> Mart:
-    """Load a file or folder of tab-separated exports into the mart at ``location``.
+    """Load a tab-separated export file, or all under a folder, into the mart at ``location``.
 
     Leaves Bronze, Silver, the quality document, the dimensions and the product table there, and
     shows a preview. Without ``reset``, members and products that are stored already keep their ids.
@@ -39,9 +40,15 @@ def load_export_files(spark: SparkSession, input_path: str, location: str | None
 
 
 def refine_export_files(input_path: str, mart: Mart) -> DataFrame:
-    """Store Bronze, Silver and the quality document beside the mart, show a preview and return Silver."""
+    """Store Bronze, Silver and the quality document beside the mart, show a preview and return Silver.
+
+    An input without a single record is taken for a mistake if the mart or its Silver table has rows.
+    """
+    stored = [*map(mart.table, mart.existing()), output_table(mart.spark, mart.location, SILVER_TABLE)]
     source = fingerprint(mart.spark, input_path)
     bronze = ingest_files(input_path, output_table(mart.spark, mart.location, BRONZE_TABLE), source)
+    if any(table.exists() and bronze.isEmpty() and not table.read().isEmpty() for table in stored):
+        raise FileNotFoundError(f"{input_path} holds no records; loading it would empty {mart.location}")
     silver = store_silver(mart, latest_products(bronze, ["file_name", "line_no"]), source)
     write_metrics(input_path, bronze, silver, mart.location)
     preview(silver).show(truncate=False)
@@ -123,6 +130,28 @@ def mart_load_restart(spark: SparkSession, data_dir: str, location: str | None =
     return products.select("product_code", *KEY_COLUMNS, "ids_kept")
 
 
+def mart_refresh_stable_ids(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Refresh a copy of the stored star three times, and list each id with the runs that added and removed it.
+
+    The runs load the export, then only those of its products that the star began with, then the export with
+    the edit feed merged in. A product that leaves and returns gets a new id, for none is handed out twice.
+    """
+    extracts = Extracts(spark, data_dir)
+    start, exported = Mart(spark, location).start_from(extracts), export_silver(spark, data_dir)
+    familiar = exported.join(extracts.read(PRODUCT).select(F.col("product_code").alias("code")), "code", "semi")
+    states = [start.read(PRODUCT)]
+    for products in (exported, familiar, silver_incremental_merge(spark, data_dir)):
+        mart = Mart(spark, start.location)
+        load_star(mart, store_silver(mart, products))
+        states.append(mart.read(PRODUCT))
+
+    runs = union_all(state.withColumn("run", F.lit(run)) for run, state in enumerate(states))
+    lives = runs.groupBy("product_code", "product_id").agg(F.min("run").alias("added_in"), F.max("run").alias("last"))
+    removed_in = F.nullif(F.col("last") + 1, F.lit(len(states))).alias("removed_in")
+    stored_id = F.when(F.col("added_in") == 0, F.col("product_id")).alias("stored_id")
+    return lives.select("product_code", "added_in", removed_in, stored_id, "product_id")
+
+
 def _linked_products(mart: Mart) -> DataFrame:
     """For each dimension table, the number of products whose id finds a member."""
     products = with_natural_keys(mart.read(PRODUCT), mart)

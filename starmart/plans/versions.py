@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.fields import MODIFIED
 from starmart.model import BRAND, CATEGORY, COUNTRY, PRODUCT_VERSION
+from starmart.operators.constraints import repeated_keys
 from starmart.operators.ids import fresh_id
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import latest_per_key
@@ -40,26 +41,75 @@ def covers(day: Column) -> Column:
 
 
 def merge_versions(mart: Mart, products: DataFrame, load_date: date) -> None:
-    """Give each of the keyed products exactly one current version that matches it.
+    """Give each of the stored, keyed products exactly one current version that matches it.
 
     A matching current version stays; any other current version of the code is closed. Closed and
-    new rows appear in one commit, and a merge that changes nothing writes nothing.
+    new rows appear in one commit. Only the current versions in the buckets of changed codes are
+    rewritten, and closed versions are neither read nor rewritten.
     """
-    versions = mart.read(PRODUCT_VERSION)
+    table = mart.table(PRODUCT_VERSION)
+    versions = table.read_partitions(table.partitions_of(products.withColumn("is_current", F.lit(True))))
     resolved = with_ids(products, mart, _TRACKED_DIMENSIONS)
     incoming = resolved.select("code", *(F.col(source).alias(name) for name, source in TRACKED.items()))
     changes = materialize(_changes(versions, incoming, mart.highest_id(PRODUCT_VERSION)))
-    if changes.isEmpty():
+    touched = table.partitions_of(changes.withColumn("is_current", F.lit(True)))
+    if not touched:
         return
 
     survivors = changes.select("code", F.col("product_sk").alias("surviving_sk"))
-    current = lookup(versions.where("is_current"), survivors, ["code"], spread_by="product_sk")
+    current = lookup(table.read_partitions(touched), survivors, ["code"], spread_by="product_sk")
     closes = F.coalesce(F.col("product_sk") != F.col("surviving_sk"), F.lit(False))
     end = F.when(closes, load_date).otherwise(F.col("effective_to"))
     revised = current.withColumns({"effective_to": end, "is_current": ~closes})
     opened = changes.where("is_new").withColumns({"effective_from": F.lit(load_date), "is_current": F.lit(True)})
-    merged = union_all([versions.where(~F.col("is_current")), revised, opened])
-    mart.table(PRODUCT_VERSION).replace(merged.select(PRODUCT_VERSION.columns))
+    table.replace_partitions(touched, table.clustered(union_all([revised, opened]).select(PRODUCT_VERSION.columns)))
+    table.compact()
+
+
+def refuse_back_dating(mart: Mart, load_date: date) -> None:
+    """Stop a load that would close a current version before it began."""
+    table = mart.table(PRODUCT_VERSION)
+    latest = table.read().where("is_current").agg(F.max("effective_from")).first()[0] if table.exists() else None
+    if latest and load_date < latest:
+        raise ValueError(f"{mart.location} has versions from {latest} on and cannot be loaded as of {load_date}")
+
+
+def with_next_start(versions: DataFrame) -> DataFrame:
+    """Add to each dated version ``next_start``, the start of its code's next one by start and then id.
+
+    That is the same day for all but the last version of a day. The window therefore runs over a code's
+    days, however many versions it has.
+    """
+    start = F.col("effective_from")
+    days = versions.where(start.isNotNull()).groupBy("code", start).agg(F.max("product_sk").alias("product_sk"))
+    next_day = F.lead(start).over(Window.partitionBy("code").orderBy(start))
+    last_of_day = days.select("product_sk", F.struct(next_day.alias("start")).alias("next_day"))
+    next_start = F.when(F.isnull("next_day"), start).otherwise(F.col("next_day.start"))
+    return versions.join(last_of_day, "product_sk", "left").withColumn("next_start", next_start).drop("next_day")
+
+
+def repair_history(mart: Mart) -> DataFrame:
+    """End each dated version where the next begins, and make only a code's last open version current.
+
+    Returns all versions as repaired, with whether each ``changed``. The partitions with a change are
+    replaced in one commit, after a check that no code has two current versions.
+    """
+    table, start, end = mart.table(PRODUCT_VERSION), F.col("effective_from"), F.col("effective_to")
+    state, place = F.struct("effective_to", "is_current"), F.struct("effective_from", "product_sk")
+    new_end = F.coalesce("next_start", F.when(end < start, start), end)
+    ended = materialize(with_next_start(table.read()).withColumns({"stored": state, "effective_to": new_end}))
+    last_open = ended.where(end.isNull()).groupBy("code").agg(F.max(place)["product_sk"].alias("current_sk"))
+    flagged = ended.join(last_open.drop("code"), F.col("product_sk") == F.col("current_sk"), "left")
+    flagged = flagged.withColumn("is_current", F.isnotnull("current_sk"))
+    repaired = materialize(flagged.withColumn("changed", ~F.equal_null(state, "stored")))
+    if not repeated_keys(repaired.where("is_current"), ["code"]).isEmpty():
+        raise ValueError(f"versions in {table.path} share an id, so no single one can be made current")
+
+    changes = repaired.where("changed")
+    if touched := table.partitions_of(changes.select("code", "stored.is_current")):
+        kept = table.read_partitions(touched).join(changes, "product_sk", "anti")
+        table.replace_partitions(touched, table.clustered(kept.unionByName(changes.select(kept.columns))))
+    return repaired.select(*PRODUCT_VERSION.columns, "changed")
 
 
 def version_history(edits: DataFrame) -> DataFrame:
@@ -85,7 +135,8 @@ def scd2_merge(
     layout = [*(dimension.table for dimension in _TRACKED_DIMENSIONS), PRODUCT_VERSION]
     mart = Mart(spark, location, layout).start_from(Extracts(spark, data_dir))
     last_stored = mart.highest_id(PRODUCT_VERSION)
-    merge_versions(mart, with_keys(export_silver(spark, data_dir)), load_date)
+    described = ["code", NAME, *(dimension.key_column for dimension in _TRACKED_DIMENSIONS)]
+    merge_versions(mart, materialize(with_keys(export_silver(spark, data_dir)).select(described)), load_date)
     stored_sk = F.when(F.col("product_sk") <= last_stored, F.col("product_sk")).alias("stored_sk")
     return mart.read(PRODUCT_VERSION).select("code", stored_sk, "product_sk", *PRODUCT_VERSION.columns[2:])
 
@@ -99,16 +150,22 @@ def scd2_history_rebuild(spark: SparkSession, data_dir: str, location: str | Non
     return output_table(spark, location, "product_history").replace(version_history(Extracts(spark, data_dir).edits()))
 
 
-def _changes(versions: DataFrame, incoming: DataFrame, last_id: int) -> DataFrame:
+def version_history_repair(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Repair a copy of the stored versions, so that they neither overlap nor leave gaps, and list them all.
+
+    Afterwards every day of a product has one version at most, and every code one current version at most.
+    A version without a start cannot be placed and keeps its end.
+    """
+    repaired = repair_history(Mart(spark, location, [PRODUCT_VERSION]).start_from(Extracts(spark, data_dir)))
+    return repaired.drop(*TRACKED)
+
+
+def _changes(current_versions: DataFrame, incoming: DataFrame, last_id: int) -> DataFrame:
     """For each code that needs work, the version that is to be current, and whether it ``is_new``."""
-    current = (
-        versions.where("is_current")
-        .groupBy("code")
-        .agg(
-            F.max("product_sk").alias("stored_sk"),
-            F.max_by(F.struct(*TRACKED), "product_sk").alias("stored"),
-            F.count("*").alias("current_rows"),
-        )
+    current = current_versions.groupBy("code").agg(
+        F.max("product_sk").alias("stored_sk"),
+        F.max_by(F.struct(*TRACKED), "product_sk").alias("stored"),
+        F.count("*").alias("current_rows"),
     )
     compared = incoming.join(current, "code", "left").withColumn("is_new", ~F.equal_null(F.struct(*TRACKED), "stored"))
     product_sk = F.when(F.col("is_new"), fresh_id(last_id)).otherwise(F.col("stored_sk"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.fields import GRADES
@@ -24,6 +25,7 @@ from starmart.operators import constraints
 from starmart.operators.reshape import labels, stacked, union_all, unpivoted
 from starmart.plans.bronze import bronze_typed, export_records
 from starmart.plans.silver import NAME, clean, export_silver, with_keys
+from starmart.plans.versions import with_next_start
 from starmart.sources.extracts import Extracts
 from starmart.sources.mart import MartReader
 
@@ -46,8 +48,7 @@ def constraint_report(mart: MartReader, tables: Sequence[TableSpec]) -> DataFram
     Parquet enforces none of what a database would refuse, so this is the gate to pass before a mart is used.
     """
     keys = union_all(_key_values(mart, table) for table in tables)
-    repeated = constraints.repeated_keys(keys, keys.columns).withColumn("constraint_type", F.lit("unique"))
-    findings = [repeated, *(_faulty_values(mart, table) for table in tables)]
+    findings = [constraints.repeated_keys(keys, keys.columns), *(_faulty_values(mart, table) for table in tables)]
     if any(table.foreign_keys for table in tables):
         findings.append(broken_links(mart, tables).withColumn("constraint_type", F.lit("foreign_key")))
 
@@ -60,17 +61,8 @@ def constraint_report(mart: MartReader, tables: Sequence[TableSpec]) -> DataFram
 
 
 def interval_issues(versions: DataFrame) -> DataFrame:
-    """One row per version and ``issue``: no_start, reversed, gap, overlap or wrong_flag.
-
-    Only the start of the next version matters, and that is the same day for all but the last version
-    of a day. The window therefore runs over a code's days, however many versions it has.
-    """
-    start, end = F.col("effective_from"), F.col("effective_to")
-    days = versions.where(start.isNotNull()).groupBy("code", start).agg(F.max("product_sk").alias("product_sk"))
-    next_day = F.lead(start).over(Window.partitionBy("code").orderBy(start))
-    last_of_day = days.select("product_sk", F.struct(next_day.alias("start")).alias("next_day"))
-
-    next_start = F.when(F.isnull("next_day"), start).otherwise(F.col("next_day.start"))
+    """One row per version and ``issue``: no_start, reversed, gap, overlap or wrong_flag."""
+    start, end, next_start = F.col("effective_from"), F.col("effective_to"), F.col("next_start")
     issues = {
         "no_start": [start.isNull()],
         "reversed": [end < start],
@@ -78,7 +70,7 @@ def interval_issues(versions: DataFrame) -> DataFrame:
         "overlap": [next_start.isNotNull() & (end.isNull() | (end > next_start))],
         "wrong_flag": [F.col("is_current") != end.isNull()],
     }
-    followed = versions.join(last_of_day, "product_sk", "left")
+    followed = with_next_start(versions)
     return followed.select("product_sk", stacked("issue", ["found"], issues), "code").where("found").drop("found")
 
 
@@ -142,9 +134,15 @@ def _table_name(table: TableSpec) -> Column:
 
 
 def _key_values(mart: MartReader, table: TableSpec) -> DataFrame:
-    """The values of the columns that must be unique."""
-    values = {column: F.col(column).cast("string") for kind, column in table.constraints if kind == "unique"}
-    return unpivoted(mart.read(table), [_table_name(table)], "column_name", values)
+    """The values that must be unique, among all rows or among the current ones."""
+    counted = {"unique": F.lit(True), "one_current": F.col("is_current")}
+    cells = [
+        [F.lit(kind), F.lit(column), F.when(counted[kind], F.col(column).cast("string"))]
+        for kind, column in table.constraints
+        if kind in counted
+    ]
+    values = F.stack(F.lit(len(cells)), *chain(*cells)).alias("constraint_type", "column_name", "value")
+    return mart.read(table).select(_table_name(table), values)
 
 
 def _faulty_values(mart: MartReader, table: TableSpec) -> DataFrame:

@@ -28,6 +28,7 @@ WITH declared (table_name, required, widths, unique_columns, links) AS (VALUES
     UNION ALL SELECT table_name, 'not_null', unnest(required), NULL FROM declared
     UNION ALL SELECT table_name, 'unique', unnest(unique_columns), NULL FROM declared
     UNION ALL SELECT table_name, 'foreign_key', unnest(links), NULL FROM declared
+    UNION ALL SELECT 'product_versions', 'one_current', 'code', NULL
 ), violations AS (
     SELECT table_name, constraint_type, column_name, row_count
     FROM constraints JOIN cells USING (table_name, column_name)
@@ -36,6 +37,9 @@ WITH declared (table_name, required, widths, unique_columns, links) AS (VALUES
                                WHEN 'unique' THEN cell IS NOT NULL AND row_count > 1 END
     UNION ALL
     SELECT table_name, 'foreign_key', column_name, row_count FROM ${check_foreign_keys}
+    UNION ALL
+    SELECT 'product_versions', 'one_current', 'code', count(*)
+    FROM product_versions WHERE is_current AND code IS NOT NULL GROUP BY code HAVING count(*) > 1
 )
 SELECT table_name, constraint_type, column_name, coalesce(sum(row_count), 0)::BIGINT AS violating_rows
 FROM constraints LEFT JOIN violations USING (table_name, constraint_type, column_name)

@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from starmart.fields import RECIPE_NUTRIENTS
 from starmart.functions.dates import month_number_from
 from starmart.functions.numbers import only_within
-from starmart.model import DIM_COUNTRY, DIM_TIME, PRODUCT_VERSION
+from starmart.model import DIM_CATEGORY, DIM_COUNTRY, DIM_TIME, PRODUCT_VERSION
 from starmart.operators.intervals import distinct_coverage
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import latest_per_key
-from starmart.operators.reshape import stacked, unpivoted
-from starmart.plans.facts import product_facts
+from starmart.operators.reshape import stacked, union_all, unpivoted
+from starmart.plans.facts import product_facts, valid_versions
 from starmart.plans.versions import TRACKED, covers
 from starmart.sources.extracts import Extracts
 from starmart.sources.mart import MartReader
+from starmart.sources.scratch import materialize
 
 DEFAULT_DAY = date(2022, 1, 1)
 
@@ -26,6 +27,9 @@ DEFAULT_DAY = date(2022, 1, 1)
 RECIPE_CHANGE = 0.1
 _TOLERANCE = 1e-6
 
+# The nutrients whose monthly means are followed, and the greatest amount of each that counts.
+_TREND_LIMITS = {"sugars": 100.0, "salt": 25.0, "fat": 100.0}
+
 
 def catalogue_on(mart: MartReader, day: date = DEFAULT_DAY) -> DataFrame:
     """Each product's version that was valid on the day, with the latest fact of any of its versions up to then."""
@@ -57,6 +61,41 @@ def monthly_catalogue_size(mart: MartReader) -> DataFrame:
     )
 
 
+def monthly_category_nutrition(mart: MartReader) -> DataFrame:
+    """Per category and first of a month, its products and the means of their latest facts, as in ``catalogue_on``.
+
+    A product is looked at only in the months in which a version begins or ends or a fact is new. The stretches
+    between those are added up per category before they are spread over their months.
+    """
+    months = mart.read(DIM_TIME).where(F.dayofmonth("date_value") == 1).select(F.col("date_value").alias("month_start"))
+    first, last = (F.lit(day).cast("date") for day in months.agg(F.min("month_start"), F.max("month_start")).first())
+    amounts = F.struct(*(only_within(f"{name}_100g", limit).alias(name) for name, limit in _TREND_LIMITS.items()))
+    facts = product_facts(mart).select("code", "date_value", "fact_id", amounts.alias("amounts"))
+    versions = mart.read(PRODUCT_VERSION)
+    bounds = versions.select("code", F.explode(F.array("effective_from", "effective_to")).alias("date_value"))
+    since = F.greatest(F.date_add(F.last_day(F.date_sub("date_value", 1)), 1), first)
+    events = union_all([facts, bounds]).withColumn("since", since).where(F.col("since") <= last)
+    events = events.withColumn("is_fact", F.isnotnull("fact_id"))
+    monthly = latest_per_key(events, ["code", "since"], ["is_fact", "date_value", "fact_id"])
+
+    in_order = Window.partitionBy("code").orderBy("since")
+    until = F.coalesce(F.add_months(F.lead("since").over(in_order), -1), last).alias("until")
+    known = F.last("amounts", ignorenulls=True).over(in_order).alias("amounts")
+    stretches = monthly.select("code", "since", until, known, F.unix_date("since").alias("point"))
+    stretches = materialize(stretches.where(F.isnotnull("amounts")))
+    listed = materialize(stretches.join(valid_versions(stretches.select("code", "point"), mart), ["code", "point"]))
+    filing = versions.selectExpr("product_sk AS valid_sk", "primary_category_sk AS category_id")
+    sums = listed.join(filing, "valid_sk").groupBy("category_id", "since", "until").agg(
+        F.count("*").alias("products"),
+        *(F.sum(f"amounts.{name}").alias(f"{name}_sum") for name in _TREND_LIMITS),
+        *(F.count(f"amounts.{name}").alias(f"{name}_count") for name in _TREND_LIMITS),
+    )
+    spread = sums.withColumn("month_start", F.explode(F.sequence("since", "until", F.expr("INTERVAL 1 MONTH"))))
+    named = spread.join(months, "month_start", "semi").join(mart.read(DIM_CATEGORY), "category_id")
+    means = (F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(f"avg_{name}") for name in _TREND_LIMITS)
+    return named.groupBy("month_start", "category_code").agg(F.sum("products").alias("products"), *means)
+
+
 def recipe_changes(mart: MartReader) -> DataFrame:
     """The snapshots in which a product's sugars, salt or fat moved by over a tenth from its last possible value.
 
@@ -97,6 +136,15 @@ def catalog_size_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_catalogue_size(Extracts(spark, data_dir))
 
 
+def category_nutrition_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's mean sugars, salt and fat at the start of every month.
+
+    Shows whether a category gets healthier. Every listed product counts with its last known values, not
+    only those that were measured in that month.
+    """
+    return monthly_category_nutrition(Extracts(spark, data_dir))
+
+
 def reformulation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recipe changes that the stored snapshots show.
 

@@ -63,6 +63,16 @@ class Location:
         finally:
             stream.close()
 
+    def replace_text(self, text: str) -> None:
+        """Write the text aside and rename it into place, so that nobody reads half of it."""
+        jvm, draft = self._spark._jvm, Location(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
+        draft.write_text(text)
+        rename = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = getattr(jvm, "org.apache.hadoop.fs.FileContext")
+        context.getFileContext(self._system.getUri(), self._system.getConf()).rename(draft._path, self._path, options)
+
     def move_to(self, target: Location) -> None:
         """Rename to a name that is not taken yet."""
         if target.exists() or not self._system.rename(self._path, target._path):
@@ -92,7 +102,7 @@ class TemporaryFolder(Location):
 def fingerprint(spark: SparkSession, path: str) -> int:
     """A number that changes with the name, size or time of any file under ``path``, and with the library's version.
 
-    The files are listed, not read.
+    The files are listed, not read, and subfolders count as they do when exports are read.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     hashes = F.xxhash64("path", "length", "modificationTime")

@@ -2,44 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from starmart.operators.ranking import latest_per_key
-from starmart.sources.table import FOLDER_LIMIT, Table
+from starmart.sources.scratch import materialize
+from starmart.sources.table import Table
 
 
 class KeyedTable:
-    """Holds, for each key, the row that is greatest in ``order``.
+    """Holds, for each key, the row that is greatest in ``order``. All rows of a key must share a partition.
 
-    An upsert writes only its own rows and a read picks the winners, so a batch costs what it
-    weighs and not what the table weighs. Repeating or reordering batches changes nothing. After
-    ``compact_after`` upserts their winners are merged into one folder and the losers are left behind.
+    An upsert merges its rows into the partitions that they fall into and leaves the others alone, so the
+    stored files always hold each key once. Repeating or reordering batches changes nothing.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str], order: Sequence[str], compact_after: int = FOLDER_LIMIT):
+    def __init__(self, table: Table, keys: Sequence[str], order: Sequence[str]):
         self.table = table
         self._keys = keys
         self._order = order
-        self._compact_after = compact_after
 
     def upsert(self, rows: DataFrame, cursor: int | None = None) -> None:
-        """Merge in rows that hold each key at most once."""
-        self.table.compact(self._compact_after, self._winners)
-        self.table.append(rows, cursor)
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """One row per key.
-
-        ``narrow`` filters the stored rows before they are shuffled. For any key, it must keep the
-        winning row if it keeps any.
-        """
-        head = self.table.head()
-        rows = self.table.read(head)
-        if narrow:
-            rows = narrow(rows)
-        return rows if len(head.folders) <= 1 else self._winners(rows)
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self._keys, self._order)
+        self.table.create_if_absent(rows.schema)
+        rows = materialize(rows)
+        touched = self.table.partitions_of(rows)
+        stored = self.table.read_partitions(touched)
+        winners = latest_per_key(stored.union(rows.select(stored.columns)), self._keys, self._order)
+        self.table.replace_partitions(touched, self.table.clustered(winners), cursor)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just those partitions into which these rows fall."""
+        return self.table.read_partitions(self.table.partitions_of(rows))

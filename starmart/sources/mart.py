@@ -7,13 +7,22 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.functions.dates import calendar_parts
 from starmart.model import DIM_TIME, STAR, TableSpec
+from starmart.operators.concurrent import for_each
 from starmart.operators.reshape import union_all
-from starmart.sources.extracts import Extracts
 from starmart.sources.scratch import scratch_folder
-from starmart.sources.table import Table
+from starmart.sources.table import Table, bucket_count
+
+# How many consecutive days, by their ids, share a partition of a new fact table.
+PARTITION_DAYS_SETTING = "spark.starmart.partitionDays"
+_PARTITION_DAYS = 128
+
+
+class LayoutError(ValueError):
+    """A folder holds a mart of another layout than the one that it is opened with."""
 
 
 class MartReader(Protocol):
@@ -29,61 +38,59 @@ class Mart:
         self.spark = spark
         self.location = location or scratch_folder(spark, "mart")
         self.layout = layout
-        self._is_trial = location is None
         self._tables: dict[TableSpec, Table] = {}
-        self._highest_seen: dict[TableSpec, int] = {}
 
     def table(self, spec: TableSpec) -> Table:
+        """The stored table. Both layouts have a ``dim_product``, and the stored columns tell which one it is."""
         if spec not in self._tables:
-            self._tables[spec] = Table(self.spark, f"{self.location}/{spec.name}")
+            days = int(self.spark.conf.get(PARTITION_DAYS_SETTING, str(_PARTITION_DAYS)))
+            partition_by = spec.partition_by and spec.partition_by.format(buckets=bucket_count(self.spark), days=days)
+            table = Table(self.spark, f"{self.location}/{spec.name}", partition_by, spec.id_column)
+            if (schema := table.head().schema) and spec.id_column not in StructType.fromJson(schema).names:
+                raise LayoutError(f"{table.path} has no {spec.id_column}, so it belongs to a mart of another layout")
+            self._tables[spec] = table
         return self._tables[spec]
 
     def read(self, table: TableSpec) -> DataFrame:
         return self.table(table).read()
 
+    def existing(self) -> list[TableSpec]:
+        """The layout's tables that are stored. Asking before any change keeps a mart of another layout intact."""
+        return [spec for spec in self.layout if self.table(spec).exists()]
+
     def create_missing(self, tables: Sequence[TableSpec] | None = None) -> list[TableSpec]:
         """Create absent tables empty and return them. Existing tables are not touched."""
-        return [spec for spec in tables or self.layout if self.table(spec).create_if_absent(spec.schema)]
+        absent = [spec for spec in tables or self.layout if not self.table(spec).exists()]
+        return [spec for spec in absent if self.table(spec).create_if_absent(spec.schema)]
 
     def reset(self) -> None:
         """Empty the mart. Referring tables go first, so no reader sees products without their dimensions."""
-        for spec in reversed(self.layout):
+        for spec in reversed(self.existing()):
             self.table(spec).drop()
-        self._highest_seen.clear()
         self.create_missing()
 
-    def start_from(self, extracts: Extracts, tables: Sequence[TableSpec] | None = None) -> Mart:
-        """Fill the tables that do not exist yet with copies of their extracts.
+    def start_from(self, source: MartReader, tables: Sequence[TableSpec] | None = None) -> Mart:
+        """Fill the tables that do not exist yet with copies from the source.
 
-        A mart in scratch space cannot outlive the extracts, so it shares their files instead.
+        Ids that the source's other tables refer to count as taken even if their row is missing. Otherwise
+        a new row could adopt rows that have nothing to do with it.
         """
-        for spec in tables or self.layout:
-            table = self.table(spec)
-            if table.exists():
-                continue
-            if spec is DIM_TIME:
-                table.replace(extracts.read(spec).withColumns(calendar_parts(spec.natural_key)))
-            elif self._is_trial:
-                table.clone_from(extracts.path(spec.extract_name), spec.schema)
-            else:
-                table.replace(extracts.read(spec))
+        tables, existing = tables or self.layout, self.existing()
+
+        def copy(spec: TableSpec) -> None:
+            holders = [(other, key.name) for other in tables for key in other.foreign_keys if key.refers_to is spec]
+            holders.append((spec, spec.id_column))
+            ids = union_all(source.read(other).select(name).toDF("id") for other, name in holders)
+            rows, table = source.read(spec), self.table(spec)
+            rows = rows.withColumns(calendar_parts(spec.natural_key)) if spec is DIM_TIME else rows
+            table.replace(table.clustered(rows), highest_id=ids.agg(F.max("id")).first()[0] or 0)
+
+        for_each(self.spark, [spec for spec in tables if spec not in existing], copy)
         return self
 
     def highest_id(self, spec: TableSpec) -> int:
-        """The id after which new rows of a table are numbered.
-
-        Ids that other tables refer to count as taken even if their row is missing. Otherwise a
-        new row could adopt rows that have nothing to do with it.
-        """
-        holders = [(spec, spec.id_column)]
-        if spec not in self._highest_seen:
-            # Looked up once: rows that are added later refer only to rows that exist.
-            for other in self.layout:
-                holders += [(other, key.name) for key in other.foreign_keys if key.refers_to is spec]
-        ids = [self.read(table).select(name).toDF("id") for table, name in holders if self.table(table).head().folders]
-        stored = union_all(ids).agg(F.max("id")).first()[0] if ids else None
-        self._highest_seen[spec] = max(stored or 0, self._highest_seen.get(spec, 0))
-        return self._highest_seen[spec]
+        """The id after which new rows are numbered. It never falls, so no id is handed out twice."""
+        return self.table(spec).head().highest_id
 
 
 def register_views(mart: MartReader, tables: Sequence[TableSpec]) -> None:

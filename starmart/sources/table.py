@@ -3,7 +3,8 @@
 Spark writes each change into a new folder. A small JSON commit then names the folders that make
 up the table. Nothing is overwritten or deleted, so a job that stops halfway leaves the last
 complete state readable, and a job may replace a table with rows computed from that same table.
-A table takes one writer at a time.
+The folders are hidden from plain Parquet readers, which would mix the states. A table takes one
+writer at a time.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.sources.filesystem import Location
@@ -23,42 +25,50 @@ from starmart.sources.scratch import scratch_folder
 # A table or partition that is spread over more folders than this is worth rewriting.
 FOLDER_LIMIT = 24
 
+# Into how many hash buckets a new keyed table is cut; by default one per core of the cluster.
+BUCKETS_SETTING = "spark.starmart.buckets"
+
+_STATES = "_states"
+_PART = "part"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_WRITE_PREFIX = "write="
 
 
 @dataclass(frozen=True)
 class Commit:
     """One state of a table.
 
-    ``schema`` is None while the table does not exist. ``folders`` gives the version that appended
-    each folder, or 0 if it replaced others. ``cursor`` is free for a writer to note which input the
-    table reflects.
+    ``schema`` is None while the table does not exist. ``folders`` gives the version that added each
+    folder, or 0 if it holds only rows that were there before or replaced all of them. ``cursor`` is free
+    for a writer to note which input the table reflects. ``highest_id`` is the greatest id that the
+    table has ever held.
     """
 
     version: int = 0
     schema: dict | None = None
     folders: dict[str, int] = field(default_factory=dict)
-    partition_column: str | None = None
+    partition_by: str | None = None
     cursor: int = 0
+    highest_id: int = 0
 
 
 class Table:
-    """The table at ``path``. Writes make one folder per value of ``partition_by``, a date or integer column."""
+    """The table at ``path``.
+
+    ``partition_by`` is an integer SQL expression; writes make one folder for each of its values. A table
+    keeps the expression that it was created with. ``id_column`` is the column that ``highest_id`` follows.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, id_column: str | None = None):
         self.spark = spark
         self.path = path
         self._partition_by = partition_by
+        self._id_column = id_column
         self._commits = Location(spark, f"{path}/_commits")
         self._last_seen: Commit | None = None
 
     def head(self) -> Commit:
         """The latest complete state. The commits are listed once; after that only the next one is looked for."""
-        head = self._last_seen
-        if head is None:
-            name = self._commits.last_name()
-            head = Commit() if name is None or name.startswith(".") else _read_commit(self._commits / name)
+        head = self._last_seen or self._listed_head()
         while (following := self._commit_file(head.version + 1)).exists():
             head = _read_commit(following)
         self._last_seen = head
@@ -71,19 +81,28 @@ class Table:
         """Whether the table exists and its cursor names this ``source``."""
         return self.exists() and self.head().cursor == source
 
-    def read(self, commit: Commit | None = None) -> DataFrame:
-        """The rows as of now or of an earlier commit; later changes do not affect the result."""
-        commit = commit or self.head()
-        return self._read(commit, commit.folders)
+    def read(self) -> DataFrame:
+        """The rows as of now; later changes do not affect the result."""
+        head = self.head()
+        return self._read(head, head.folders)
+
+    def partitions_of(self, rows: DataFrame) -> list[int | None]:
+        """The partitions in which such rows lie. There are no more of them than a commit lists."""
+        return [value for (value,) in rows.selectExpr(self._partitioning(self.head())).distinct().collect()]
 
-    def read_partitions(self, values: Iterable) -> DataFrame:
+    def read_partitions(self, values: Iterable[int | None]) -> DataFrame:
         """The rows of some partitions, without listing the others."""
-        head = self.head()
-        wanted = {_partition_name(head, value) for value in values}
-        return self._read(head, [folder for folder in head.folders if _partition_of(head, folder) in wanted])
+        head, wanted = self.head(), set(values)
+        return self._read(head, [folder for folder in head.folders if _partition_of(folder) in wanted])
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """The rows dealt out by partition, a large one to several tasks, so that writing them makes few files."""
+        if partition_by := self._partitioning(self.head()):
+            return rows.withColumn(_PART, F.expr(partition_by)).hint("rebalance", _PART).drop(_PART)
+        return rows
 
-    def appended_since(self, version: int) -> tuple[DataFrame, int]:
-        """The rows appended after ``version``, and the version that they lead up to."""
+    def added_since(self, version: int) -> tuple[DataFrame, int]:
+        """The rows of the folders that were added after ``version``, and the version that they lead up to."""
         head = self.head()
         return self._read(head, [folder for folder, added in head.folders.items() if added > version]), head.version
 
@@ -92,90 +111,103 @@ class Table:
         head = self.head()
         if head.schema is None:
             columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._commit(head, schema=columns.jsonValue(), partition_column=self._partition_by)
+            self._commit(head, schema=columns.jsonValue(), partition_by=self._partition_by)
         return head.schema is None
 
-    def clone_from(self, parquet_path: str, schema: StructType) -> None:
-        """Become a copy of existing Parquet data by sharing its files, which are never changed from here.
-
-        Declared columns that the files lack read as null.
-        """
-        self._commit(self.head(), schema=schema.jsonValue(), folders={parquet_path: 0}, partition_column=None)
-
-    def replace(self, rows: DataFrame, cursor: int | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        self._write(self.head(), rows, kept={}, cursor=cursor)
+    def replace(self, rows: DataFrame, cursor: int | None = None, highest_id: int | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored. Give ``highest_id`` if it is known already."""
+        self._write(self.head(), rows, kept={}, cursor=cursor, highest_id=highest_id)
         return self.read()
 
     def append(self, rows: DataFrame, cursor: int | None = None) -> None:
         """Add rows that have the table's columns."""
-        head = self.head()
-        self._write(head, _conformed(rows, head), kept=head.folders, cursor=cursor, is_append=True)
+        self.replace_partitions([], rows, cursor)
 
-    def replace_partition(self, value, rows: DataFrame) -> None:
-        """Replace one partition with those of ``rows`` that belong in it."""
-        head = self.head()
-        name = _partition_name(head, value)
-        others = {folder: added for folder, added in head.folders.items() if _partition_of(head, folder) != name}
-        self._write(head, _conformed(rows.where(rows[head.partition_column].eqNullSafe(value)), head), kept=others)
+    def replace_partitions(self, values: Iterable[int | None], rows: DataFrame, cursor: int | None = None) -> None:
+        """Empty some partitions and add ``rows``, in one commit. All other partitions keep their files."""
+        head, emptied = self.head(), set(values)
+        others = {folder: added for folder, added in head.folders.items() if _partition_of(folder) not in emptied}
+        self._write(head, _conformed(rows, head), kept=others, cursor=cursor, is_addition=True)
 
-    def compact(self, folder_limit: int = FOLDER_LIMIT, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def compact(self, folder_limit: int = FOLDER_LIMIT) -> None:
         """Merge the folders that many small appends have left in the table, or in one of its partitions.
 
         Merged folders are merged again only when there are as many of them, so most rewrites are small.
-        ``merge`` may leave out those of the rewritten rows that others among them supersede.
         """
         head = self.head()
-        kinds = {folder: (_partition_of(head, folder), added > 0) for folder, added in head.folders.items()}
+        kinds = {folder: (_partition_of(folder), added > 0) for folder, added in head.folders.items()}
         pieces = Counter(kinds.values())
         scattered = [folder for folder, kind in kinds.items() if pieces[kind] > folder_limit]
         if scattered:
             others = {folder: head.folders[folder] for folder in head.folders.keys() - scattered}
             rows = self._read(head, scattered)
-            self._write(head, merge(rows) if merge else rows.hint("rebalance"), kept=others)
+            merged = self.clustered(rows) if head.partition_by else rows.hint("rebalance")
+            self._write(head, merged, kept=others, highest_id=head.highest_id)
 
     def drop(self) -> None:
-        """Make the table absent, if it is not already."""
+        """Make the table absent, if it is not already. Its ids start afresh."""
         head = self.head()
         if head.schema is not None:
             self._commit(Commit(head.version))
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier or failed writes, for a retention job to clear once nobody reads or writes them."""
-        used = {folder.split("/")[0] for folder in self.head().folders}
-        names = Location(self.spark, self.path).names()
-        return [f"{self.path}/{name}" for name in names if name.startswith(_WRITE_PREFIX) and name not in used]
+        states, used, unused = Location(self.spark, self.path) / _STATES, self.head().folders, []
+        partly_used = {folder.partition("/")[0] for folder in used} - used.keys()
+        for write in states.names():
+            parts = self._partition_folders(write) if write in partly_used else [write]
+            unused += [f"{states}/{part}" for part in parts if part not in used]
+        return unused
+
+    def _listed_head(self) -> Commit:
+        name = self._commits.last_name()
+        if name and not name.startswith("."):
+            return _read_commit(self._commits / name)
+        if any(not entry.startswith(("_", ".")) for entry in Location(self.spark, self.path).names()):
+            raise FileExistsError(f"{self.path} holds files that are no table of this library")
+        return Commit()
+
+    def _partitioning(self, head: Commit) -> str | None:
+        return self._partition_by if head.schema is None else head.partition_by
+
+    def _partition_folders(self, write: str) -> list[str]:
+        names = Location(self.spark, f"{self.path}/{_STATES}/{write}").names()
+        return [f"{write}/{name}" for name in names if name.startswith(f"{_PART}=")]
 
     def _read(self, head: Commit, folders: Iterable[str]) -> DataFrame:
         if head.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
         schema = StructType.fromJson(head.schema)
-        paths = [f"{self.path}/{folder}" if folder.startswith(_WRITE_PREFIX) else folder for folder in folders]
-        if not paths:
-            nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(schema)
-        if head.partition_column is None:
-            return reader.parquet(*paths)
-        return reader.option("basePath", self.path).parquet(*paths).select(schema.names)
+        if paths := [f"{self.path}/{_STATES}/{folder}" for folder in folders]:
+            return self.spark.read.schema(schema).parquet(*paths)
+        nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema]
+        return self.spark.range(0).selectExpr(*nulls).limit(0)
 
     def _write(
-        self, head: Commit, rows: DataFrame, kept: dict[str, int], cursor: int | None = None, is_append: bool = False
+        self,
+        head: Commit,
+        rows: DataFrame,
+        kept: dict[str, int],
+        cursor: int | None = None,
+        highest_id: int | None = None,
+        is_addition: bool = False,
     ) -> None:
-        name = f"{_WRITE_PREFIX}{head.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        target = f"{self.path}/{name}"
-        column = head.partition_column or self._partition_by
-        rows.write.parquet(target, partitionBy=column)
-        written = [name]
-        if column:
-            parts = Location(self.spark, target).names()
-            written = [f"{name}/{part}" for part in parts if part.startswith(f"{column}=")]
+        name, partition_by = f"{head.version + 1:06d}-{uuid.uuid4().hex[:12]}", self._partitioning(head)
+        target = f"{self.path}/{_STATES}/{name}"
+        if partition_by:
+            rows.withColumn(_PART, F.expr(partition_by)).write.parquet(target, partitionBy=_PART)
+        else:
+            rows.write.parquet(target)
+        written = self._partition_folders(name) if partition_by else [name]
+        if self._id_column and highest_id is None:
+            highest_id = self.spark.read.schema(rows.schema).parquet(target).agg(F.max(self._id_column)).first()[0]
         self._commit(
             head,
             schema=rows.schema.jsonValue(),
-            folders=kept | dict.fromkeys(written, head.version + 1 if is_append else 0),
-            partition_column=column,
+            folders=kept | dict.fromkeys(written, head.version + 1 if is_addition else 0),
+            partition_by=partition_by,
             cursor=head.cursor if cursor is None else cursor,
+            highest_id=max(head.highest_id, highest_id or 0),
         )
 
     def _commit(self, head: Commit, **changes) -> None:
@@ -194,18 +226,22 @@ def output_table(spark: SparkSession, location: str | None, name: str, partition
     return Table(spark, f"{location or scratch_folder(spark, 'output')}/{name}", partition_by)
 
 
-def _read_commit(file: Location) -> Commit:
-    return Commit(**json.loads(file.read_text()))
+def bucket_count(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKETS_SETTING, None) or spark.sparkContext.defaultParallelism)
 
 
-def _partition_name(head: Commit, value) -> str:
-    if head.partition_column is None:
-        raise ValueError("the table has no partitions")
-    return f"{head.partition_column}={_NULL_PARTITION if value is None else value}"
+def hash_buckets(spark: SparkSession, column: str) -> str:
+    """The ``partition_by`` that keeps the rows of one key together."""
+    return f"pmod(xxhash64({column}), {bucket_count(spark)})"
+
+
+def _read_commit(file: Location) -> Commit:
+    return Commit(**json.loads(file.read_text()))
 
 
-def _partition_of(head: Commit, folder: str) -> str | None:
-    return folder.rpartition("/")[2] if head.partition_column else None
+def _partition_of(folder: str) -> int | None:
+    value = folder.partition(f"/{_PART}=")[2]
+    return None if value in ("", _NULL_PARTITION) else int(value)
 
 
 def _conformed(rows: DataFrame, head: Commit) -> DataFrame:

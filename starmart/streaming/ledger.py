@@ -16,35 +16,28 @@ from starmart.sources.table import Table
 from starmart.streaming.feed import replay
 
 DAY = "published_date"
-_WEEK = "published_week"
+WEEK = "floor(unix_date(CAST(published_at AS date)) / 7)"
 
 
 class EditLedger:
-    """An append-only table that holds each ``edit_id`` once, in one folder per week of publication.
+    """An append-only table that holds each ``edit_id`` once, by default in one folder per week of publication.
 
-    Copies of an edit share their day, so a batch is checked against its own days only, however
+    Copies of an edit share their day, so a batch is checked against its own weeks only, however
     long the ledger has grown and however late a copy comes.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, partition_by=_WEEK)
+    def __init__(self, spark: SparkSession, path: str, partition_by: str = WEEK):
+        self.table = Table(spark, path, partition_by)
 
     def land(self, edits: DataFrame) -> None:
         """Append those rows, each with ``edit_id`` and ``published_at``, that the ledger does not hold yet."""
-        day = F.col("published_at").cast("date")
-        dated = edits.withColumns({DAY: day, _WEEK: F.trunc(day, "week")})
+        dated = edits.withColumn(DAY, F.col("published_at").cast("date"))
         self.table.create_if_absent(dated.schema)
         fresh = first_per_key(dated, ["edit_id"], ["published_at"])
         if self.table.head().folders:
-            # One row per day: the calendar bounds this, not the size of the batch.
-            week_of = dict(dated.select(DAY, _WEEK).distinct().collect())
-            known = self.table.read_partitions(week_of.values()).where(F.col(DAY).isin(*week_of))
+            known = self.table.read_partitions(self.table.partitions_of(dated))
             fresh = fresh.join(known.select("edit_id"), "edit_id", "anti")
-        self.table.append(fresh)
-
-    def read(self) -> DataFrame:
-        """All edits that have landed."""
-        return self.table.read().drop(_WEEK)
+        self.table.append(self.table.clustered(fresh))
 
     def feed(self, target: Table, absorb: Callable[[DataFrame, int], None]) -> None:
         """Call ``absorb`` with the rows that ``target`` does not reflect yet and with the ledger's version.
@@ -52,8 +45,8 @@ class EditLedger:
         ``absorb`` must commit that version as the target's cursor along with its rows. A stop at any
         point then neither loses nor repeats an edit. A ledger feeds one target.
         """
-        fresh, version = self.table.appended_since(target.head().cursor)
-        absorb(fresh.drop(_WEEK), version)
+        fresh, version = self.table.added_since(target.head().cursor)
+        absorb(fresh, version)
         self.table.compact()
 
 
@@ -68,7 +61,7 @@ class BronzeEdits:
         self._ledger.table.compact()
 
     def result(self) -> DataFrame:
-        return self._ledger.read().select("edit_id", DAY, *PRODUCT_FIELDS)
+        return self._ledger.table.read().select("edit_id", DAY, *PRODUCT_FIELDS)
 
 
 def stream_edit_ingest(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

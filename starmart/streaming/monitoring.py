@@ -18,10 +18,10 @@ from starmart.plans.bronze import type_fields
 from starmart.plans.silver import PRESENCE, clean, has_content, usable_records, with_quality
 from starmart.sources.extracts import Extracts
 from starmart.sources.keyed_table import KeyedTable
-from starmart.sources.scratch import scratch_folder
-from starmart.sources.table import Table
+from starmart.sources.scratch import materialize, scratch_folder
+from starmart.sources.table import Table, bucket_count, hash_buckets
 from starmart.streaming.feed import replay
-from starmart.streaming.ledger import DAY, EditLedger
+from starmart.streaming.ledger import DAY, WEEK, EditLedger
 
 LATE_AFTER_SECONDS = SECONDS_PER_DAY
 SESSION_GAP_SECONDS = 30 * 60
@@ -68,12 +68,19 @@ class AnomalyAlerts:
     """An alert for each edit that makes its product anomalous or repairs it, in order of publication.
 
     A late edit changes what its successors mean. Each batch therefore follows its products again
-    from their earliest new edit on, and corrects or withdraws the alerts that no longer hold.
+    from the week of their earliest new edit on, and corrects or withdraws the alerts that no longer
+    hold. It starts from the product's last edit before that week, which is kept for the purpose, so
+    it reads only the buckets of its own products, and of edits and alerts only those weeks.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._ledger = EditLedger(spark, f"{location}/judged_edits")
-        self._alerts = KeyedTable(Table(spark, f"{location}/anomaly_alerts"), ["edit_id"], ["revision"])
+        by_code = hash_buckets(spark, "code")
+        by_week_and_code = f"{WEEK} * {bucket_count(spark)} + {by_code}"
+        self._ledger = EditLedger(spark, f"{location}/judged_edits", by_week_and_code)
+        self._week_ends = KeyedTable(Table(spark, f"{location}/week_ends", by_code), ["code", "week"], _FEED_ORDER)
+        self._alerts = KeyedTable(
+            Table(spark, f"{location}/anomaly_alerts", by_week_and_code), ["edit_id"], ["revision"]
+        )
         self._alerts.table.create_if_absent(f"{_ALERT_SCHEMA}, revision bigint")
 
     def process(self, edits: DataFrame) -> None:
@@ -84,18 +91,22 @@ class AnomalyAlerts:
         return self._alerts.read().where(F.isnotnull("transition")).drop("revision")
 
     def _revise(self, fresh: DataFrame, version: int) -> None:
-        touched = fresh.groupBy("code").agg(F.min("published_at").alias("since"))
-        is_affected = F.col("published_at") >= F.col("since")
+        weekly = fresh.drop(DAY).withColumn("week", F.expr(WEEK))
+        self._week_ends.upsert(weekly)
+        touched = materialize(weekly.groupBy("code").agg(F.min("week").alias("since")))
+        is_affected = F.expr(WEEK) >= F.col("since")
 
         def of_touched(edits: DataFrame) -> DataFrame:
             return lookup(edits, touched, ["code"], spread_by="edit_id", how="inner")
 
-        history = of_touched(self._ledger.read().drop(DAY))
-        last_settled = latest_per_key(history.where(~is_affected), ["code"], _FEED_ORDER)
-        verdicts = _transitions(union_all([last_settled, history.where(is_affected)])).where(is_affected)
+        week_ends = materialize(of_touched(self._week_ends.beside(touched)))
+        affected_weeks, ledger = week_ends.where(is_affected), self._ledger.table
+        history = of_touched(ledger.read_partitions(ledger.partitions_of(affected_weeks))).where(is_affected)
+        last_settled = latest_per_key(week_ends.where(~is_affected), ["code"], _FEED_ORDER)
+        verdicts = _transitions(union_all([last_settled, history])).where(is_affected)
 
         alert = F.struct("transition", "previous_edit_id")
-        issued = self._alerts.read(lambda alerts: of_touched(alerts).where(is_affected))
+        issued = self._alerts.beside(affected_weeks)
         compared = verdicts.join(issued.select("edit_id", alert.alias("issued")), "edit_id", "left")
         matters = F.isnotnull("transition") | F.isnotnull("issued.transition")
         revised = compared.where(matters & ~F.equal_null(alert, "issued"))
@@ -107,7 +118,8 @@ class EditSessions:
 
     def __init__(self, spark: SparkSession, location: str):
         self._ledger = EditLedger(spark, f"{location}/coded_edits")
-        self._sessions = KeyedTable(Table(spark, f"{location}/edit_sessions"), ["code", "session_start"], ["revision"])
+        table = Table(spark, f"{location}/edit_sessions", hash_buckets(spark, "code"))
+        self._sessions = KeyedTable(table, ["code", "session_start"], ["revision"])
         self._sessions.table.create_if_absent(f"{_SESSION_SCHEMA}, revision bigint")
 
     def process(self, edits: DataFrame) -> None:
@@ -125,10 +137,10 @@ class EditSessions:
             F.max("published_at").alias("session_end"),
             F.count("*").alias("edits"),
         )
-        # A stored session only ever grows, so files of sessions that ended long before the batch can be skipped.
+        # A stored session only ever grows, so those that ended long before the batch can be skipped.
         is_in_reach = F.col("session_end") >= fresh.select(F.min("published_at") - _session_gap()).scalar()
         touched = fresh.select("code").distinct()
-        nearby = self._sessions.read(lambda sessions: sessions.where(is_in_reach).join(touched, "code", "semi"))
+        nearby = self._sessions.beside(touched).where(is_in_reach).join(touched, "code", "semi")
         stored = nearby.where(F.col("edits") > 0)
         changes = _merged_sessions(union_all([stored, slots]).withColumn("is_new", F.isnull("revision")))
         self._sessions.upsert(changes.withColumn("revision", F.lit(version).cast("bigint")), cursor=version)

@@ -14,7 +14,7 @@ from starmart.sources.extracts import Extracts
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.mart import Mart, MartReader
 from starmart.sources.scratch import materialize, scratch_folder
-from starmart.sources.table import Table
+from starmart.sources.table import Table, hash_buckets
 from starmart.streaming.feed import replay
 
 _RECENCY = (MODIFIED, "edit_id")
@@ -25,7 +25,8 @@ class LatestRecords:
     """Each product's latest cleaned and scored record. An older edit that arrives later never wins."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._products = KeyedTable(Table(spark, f"{location}/silver_edits"), ["code"], _RECENCY)
+        table = Table(spark, f"{location}/silver_edits", hash_buckets(spark, "code"))
+        self._products = KeyedTable(table, ["code"], _RECENCY)
 
     def process(self, edits: DataFrame) -> None:
         scored = with_quality(latest_products(edits, ["edit_id"]))
@@ -54,24 +55,27 @@ class GradeReport:
     """Products per country and grade: those of a mart as it was at the first start, overridden by edits.
 
     An edit that becomes its product's latest is stored as a *move*, with the cell that the product
-    leaves. The report only adds up the moves that it has not seen, and is never recounted.
+    leaves. The report only adds up the moves that it has not seen, and is never recounted. Baseline
+    and moves lie in buckets by code, of which a batch reads only its own.
     """
 
     def __init__(self, spark: SparkSession, location: str, mart: MartReader):
-        self._baseline = Table(spark, f"{location}/grade_baseline")
-        self._moves = KeyedTable(Table(spark, f"{location}/grade_moves"), ["code"], _RECENCY)
+        by_code = hash_buckets(spark, "code")
+        self._baseline = Table(spark, f"{location}/grade_baseline", by_code)
+        self._moves = KeyedTable(Table(spark, f"{location}/grade_moves", by_code), ["code"], _RECENCY)
         self._report = Table(spark, f"{location}/grade_by_country")
         if not self._report.exists():
             products = with_natural_keys(mart.read(PRODUCT), mart, [COUNTRY])
-            baseline = self._baseline.replace(products.select(F.col("product_code").alias("code"), *_CELL))
-            self._report.replace(_totals([(baseline, 1)]))
+            cells = products.select(F.col("product_code").alias("code"), *_CELL)
+            self._report.replace(_totals([(self._baseline.replace(self._baseline.clustered(cells)), 1)]))
 
     def process(self, edits: DataFrame) -> None:
         self._catch_up()
-        latest = materialize(with_keys(latest_products(edits, ["edit_id"])).select("code", *_RECENCY, *_CELL))
+        revision = F.lit(self._moves.table.head().version + 1).cast("bigint").alias("revision")
+        latest = materialize(with_keys(latest_products(edits, ["edit_id"])).select("code", *_RECENCY, *_CELL, revision))
         no_move = F.lit(None).cast("struct<country_code: string, nutriscore_grade: string>")
         self._moves.table.create_if_absent(latest.withColumn("left_cell", no_move).schema)
-        standing = self._moves.read(lambda moves: moves.join(latest, "code", "semi")).select(
+        standing = self._moves.beside(latest).select(
             "code", F.struct(*_RECENCY).alias("recency"), F.struct(*_CELL).alias("left_cell")
         )
         is_newer = F.isnull("recency") | (F.struct(*_RECENCY) > F.col("recency"))
@@ -85,8 +89,11 @@ class GradeReport:
         cursor = self._report.head().cursor
         if cursor == self._moves.table.head().version:
             return
-        moves, version = self._moves.table.appended_since(cursor)
-        overridden = self._baseline.read().join(moves.where(F.isnull("left_cell")), "code", "semi")
+        rewritten, version = self._moves.table.added_since(cursor)
+        moves = rewritten.where(F.col("revision") > cursor)
+        first_moves = moves.where(F.isnull("left_cell"))
+        baseline = self._baseline.read_partitions(self._baseline.partitions_of(first_moves))
+        overridden = baseline.join(first_moves, "code", "semi")
         changes = [(moves, 1), (moves.select("left_cell.*"), -1), (overridden, -1)]
         self._report.replace(_totals([(self._report.read(), F.col("total")), *changes]), cursor=version)
 

@@ -13,6 +13,7 @@ from starmart.jobs import JOBS
 from starmart.operators.joins import HOT_KEY_SETTING
 from starmart.session import build_session
 from tests.odd_tables import OddTables, write_tables
+from tests.tiny_tables import TINY_TABLES
 
 # Makes small data behave like large data: nothing is broadcast, hot keys are salted and shuffles keep
 # several partitions. The time zone is far from UTC and has daylight saving.
@@ -66,6 +67,7 @@ def datasets(spark, cluster, tmp_path_factory) -> dict[str, Dataset]:
     return {
         "sample": Dataset(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")),
         "odd": Dataset(cluster, write_tables(tmp_path_factory.mktemp("odd"), OddTables().build())),
+        "tiny": Dataset(spark, write_tables(tmp_path_factory.mktemp("tiny"), TINY_TABLES)),
         "empty": Dataset(spark, write_tables(tmp_path_factory.mktemp("empty"), {})),
     }
 

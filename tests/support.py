@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
@@ -26,6 +27,7 @@ OPEN_COLUMNS = {
     "quality_metrics": "input_path",
     "product_upsert": "product_id",
     "mart_full_load": "product_id",
+    "mart_refresh_stable_ids": "product_id",
     "scd2_merge": "product_sk",
     "fact_snapshot_load": "fact_id",
     "stream_dimension_members": "member_id",
@@ -111,6 +113,20 @@ def stop_before_commit(table_name: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def folders_read() -> Iterator[dict[str, set[str]]]:
+    """Note, by table name, the folders of stored tables that the block opens."""
+    opened, read = defaultdict(set), Table._read
+
+    def note_and_read(table: Table, head, folders: Iterable[str]) -> DataFrame:
+        opened[table.path.rpartition("/")[2]].update(folders)
+        return read(table, head, folders)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_read", note_and_read)
+        yield opened
+
+
 def _same(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-11, abs_tol=1e-13) or (math.isnan(found) and math.isnan(wanted))

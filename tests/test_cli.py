@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.cli import main
 from starmart.jobs import JOBS
-from starmart.model import DIM_BRAND
+from starmart.model import DIM_BRAND, PRODUCT_VERSION
 from starmart.sources.database import embedded_database
 from starmart.sources.mart import Mart
 from starmart.sources.table import Table
@@ -70,6 +71,14 @@ def test_a_versioned_mart_is_created_loaded_looked_back_on_and_maintained(spark,
     run("score-facts", folder, "--year", 2021)
     assert Table(spark, f"{folder}/fact_nutrition_scored").read().count() == 2
 
+    with pytest.raises(ValueError, match="cannot be loaded as of 2024-04-30"):
+        run("load-versioned", export, folder, "2024-04-30")
+    assert run("check", folder, "--layout", "versioned") == "all constraints hold\n"
+    versions = Mart(spark, str(folder)).table(PRODUCT_VERSION)
+    versions.append(versions.read().where("code = '1'").withColumn("product_sk", F.lit(-1).cast("bigint")))
+    with pytest.raises(SystemExit, match="dim_product.code: 2 rows break one_current"):
+        run("check", folder, "--layout", "versioned")
+
 
 def test_a_star_is_published_and_reported_on_from_the_database(spark, run, export, tmp_path):
     with embedded_database(spark) as database:

@@ -9,19 +9,31 @@ import pytest
 
 from starmart.model import DIM_BRAND, FACT, PRODUCT, PRODUCT_VERSION, STAR, VERSIONED
 from starmart.plans.bronze import BRONZE_TABLE
-from starmart.plans.facts import YEAR, fact_quality_backfill, redo_year, repair_versions, scored_fact_table
+from starmart.plans.facts import (
+    YEAR,
+    drop_copied_facts,
+    fact_quality_backfill,
+    redo_year,
+    repair_versions,
+    scored_fact_table,
+)
 from starmart.plans.metrics import METRICS_FILE, RepeatedCodesError, write_metrics
+from starmart.plans.migration import migrate_star
 from starmart.plans.products import upsert_products
+from starmart.plans.release import release_mart
 from starmart.plans.silver import SILVER_TABLE, usable_records, with_quality
 from starmart.plans.star_load import load_export_files
 from starmart.plans.versioned_load import load_versioned_mart
-from starmart.quality.integrity import constraint_report
+from starmart.plans.versions import repair_history
+from starmart.quality.integrity import constraint_report, interval_issues
 from starmart.quality.losses import quarantine_dropped_rows
 from starmart.sources.extracts import Extracts
-from starmart.sources.mart import Mart
+from starmart.sources.filesystem import Location
+from starmart.sources.mart import LayoutError, Mart
 from starmart.sources.table import Table
 from tests.odd_tables import write_tables
-from tests.support import edit, frame, stop_before_commit, tuples
+from tests.support import edit, folders_read, frame, stop_before_commit, tuples
+from tests.tiny_tables import TINY_TABLES
 
 NEW_YEAR = "1609459200"
 
@@ -34,6 +46,16 @@ def contents(mart: Mart) -> dict[str, list[tuple]]:
     return {table.name: tuples(mart.read(table)) for table in mart.layout}
 
 
+def folders(mart: Mart, table) -> set[str]:
+    return set(mart.table(table).head().folders)
+
+
+def load_codes(spark, folder, *codes: int, name: str = "export.tsv") -> Mart:
+    (folder / "export" / name).parent.mkdir(parents=True, exist_ok=True)
+    (folder / "export" / name).write_text("".join(f"{code}\tbrands\n" for code in ["code", *codes]))
+    return load_export_files(spark, str(folder / "export"), str(folder / "mart"))
+
+
 def test_a_stopped_load_resumes_and_a_later_export_keeps_the_ids(spark, tmp_path):
     export, location = tmp_path / "export.tsv", str(tmp_path / "mart")
     export.write_text("code\tbrands\tsugars_100g\n1\tMoon\t5\n2\tSun\t120\n2\t\t\n")
@@ -61,8 +83,62 @@ def test_a_stopped_load_resumes_and_a_later_export_keeps_the_ids(spark, tmp_path
     assert json.loads((tmp_path / "mart" / METRICS_FILE).read_text())["bronze_count"] == 2
 
 
-def test_a_kept_mart_does_not_follow_the_extracts_that_it_started_from(spark, tmp_path):
-    mart = stored_mart(spark, tmp_path, [DIM_BRAND], mart_brand=[{"brand_id": 1, "brand_key": "sun"}])
+def test_the_id_of_a_withdrawn_product_is_not_handed_out_again(spark, tmp_path):
+    stored_mart(
+        spark, tmp_path, STAR, mart_product=[{"product_id": code, "product_code": str(code)} for code in (1, 2)]
+    )
+    load_codes(spark, tmp_path, 1)
+    ids = dict(tuples(load_codes(spark, tmp_path, 1, 9).read(PRODUCT).select("product_code", "product_id")))
+    assert ids["1"] == 1 and ids["9"] > 2
+
+
+def test_a_nested_export_is_loaded_and_a_folder_without_files_cannot_empty_the_mart(spark, tmp_path):
+    mart = load_codes(spark, tmp_path, 1, 2, name="feb/b.tsv")
+    (tmp_path / "wrong").mkdir()
+    with pytest.raises(FileNotFoundError):
+        load_export_files(spark, str(tmp_path / "wrong"), mart.location, reset=True)
+    assert mart.read(PRODUCT).count() == 2
+    assert load_export_files(spark, str(tmp_path / "export" / "feb"), mart.location).read(PRODUCT).count() == 2
+
+
+def test_a_star_load_does_not_touch_a_versioned_mart(spark, tmp_path):
+    mart = Mart(spark, str(tmp_path / "mart"), VERSIONED)
+    mart.create_missing()
+    with pytest.raises(LayoutError):
+        load_export_files(spark, str(tmp_path), mart.location, reset=True)
+    with pytest.raises(LayoutError):
+        Mart(spark, mart.location).reset()
+    assert [mart.table(table).head().version for table in VERSIONED] == [1] * len(VERSIONED)
+
+
+def test_a_reset_drops_the_products_before_the_dimensions(spark, tmp_path, monkeypatch):
+    mart, dropped = Mart(spark, str(tmp_path)), []
+    mart.create_missing()
+    monkeypatch.setattr(Table, "drop", lambda table: dropped.append(table.path.rpartition("/")[2]))
+    mart.reset()
+    assert dropped == ["dim_product", "dim_time", "dim_category", "dim_country", "dim_brand"]
+
+
+def test_a_stop_while_the_metrics_are_written_leaves_the_last_document(spark, tmp_path, monkeypatch):
+    records = frame(spark, "product_export", [{"row_id": 1, "code": "1", "brands": "Sun"}])
+    first, write = write_metrics(
+        "first", records, with_quality(usable_records(records)), str(tmp_path)
+    ), Location.write_bytes
+
+    def write_half(file: Location, content: bytes) -> None:
+        write(file, content[:20])
+        raise InterruptedError
+
+    monkeypatch.setattr(Location, "write_bytes", write_half)
+    with pytest.raises(InterruptedError):
+        write_metrics("second", records, with_quality(usable_records(records)), str(tmp_path))
+    assert json.loads((tmp_path / METRICS_FILE).read_text()) == first
+
+
+@pytest.mark.parametrize("is_kept", [True, False])
+def test_a_mart_does_not_follow_the_extracts_that_it_started_from(spark, tmp_path, is_kept):
+    extracts = Extracts(spark, write_tables(tmp_path, {"mart_brand": [{"brand_id": 1, "brand_key": "sun"}]}))
+    mart = Mart(spark, str(tmp_path / "mart") if is_kept else None, [DIM_BRAND]).start_from(extracts)
     write_tables(tmp_path, {})
     assert tuples(mart.read(DIM_BRAND)) == [(1, None, "sun")]
 
@@ -100,6 +176,42 @@ def test_a_versioned_load_that_stops_at_each_step_ends_complete_and_then_changes
     assert contents(load_versioned_mart(export, mart.location, date(2025, 2, 1))) == loaded
 
 
+def test_a_load_of_one_product_leaves_closed_versions_and_other_days_alone(spark, tmp_path):
+    versions = [
+        {"product_sk": number, "code": str(number // 2), "is_current": number % 2 == 1} for number in range(200)
+    ]
+    days = [{"time_id": 1, "date_value": date(2018, 1, 1)}, {"time_id": 1000, "date_value": date(2021, 1, 1)}]
+    facts = [{"fact_id": day["time_id"], "product_sk": 1, "time_sk": day["time_id"]} for day in days]
+    mart = stored_mart(spark, tmp_path, VERSIONED, product_versions=versions, mart_time=days, nutrition_snapshots=facts)
+    version_folders, fact_folders = folders(mart, PRODUCT_VERSION), folders(mart, FACT)
+    export = frame(spark, "product_export", [{"row_id": 1, "code": "0", "brands": "Sun", "last_modified_t": NEW_YEAR}])
+    with folders_read() as opened:
+        load_versioned_mart(export, mart.location, date(2025, 1, 1))
+
+    (rewritten,) = version_folders - folders(mart, PRODUCT_VERSION)
+    assert not rewritten.endswith("=-1") and mart.read(PRODUCT_VERSION).count() == 201
+    assert len(opened[FACT.name]) == 1 and len(fact_folders) == 2 and fact_folders < folders(mart, FACT)
+
+
+def test_an_upsert_of_one_product_rewrites_one_bucket(spark, tmp_path):
+    stored = [{"product_id": number, "product_code": str(number)} for number in range(100)]
+    mart = stored_mart(spark, tmp_path, STAR, mart_product=stored)
+    before = folders(mart, PRODUCT)
+    upsert_products(mart, frame(spark, "product_edits", [edit(1)]))
+    assert len(before - folders(mart, PRODUCT)) == 1 and mart.read(PRODUCT).count() == 100
+
+
+def test_copied_facts_leave_the_table_and_only_their_partition_is_rewritten(spark, tmp_path):
+    contents_by_id = {1: (1, 5.0), 2: (1, 5.0), 3: (1, 6.0), 4: (1000, 5.0)}
+    facts = [
+        {"fact_id": key, "product_sk": 1, "time_sk": day, "fat_100g": fat} for key, (day, fat) in contents_by_id.items()
+    ]
+    mart = stored_mart(spark, tmp_path, [FACT], nutrition_snapshots=facts)
+    before = folders(mart, FACT)
+    assert tuples(drop_copied_facts(mart).select("fact_id", "kept_fact_id")) == [(1, 2)]
+    assert tuples(mart.read(FACT).select("fact_id")) == [(2,), (3,), (4,)] and len(before & folders(mart, FACT)) == 1
+
+
 def test_an_upsert_is_all_or_nothing_and_can_be_repeated(spark, tmp_path):
     # The stored product's brand 1 has no row. A new brand must not take that id and adopt it.
     stored = [{"product_id": 7, "product_code": "1"}, {"product_id": 8, "product_code": "2", "brand_id": 1}]
@@ -135,6 +247,8 @@ def test_a_repair_moves_only_the_facts_that_have_a_valid_version(spark, tmp_path
     mart = stored_mart(spark, tmp_path, VERSIONED, **dated_facts)
     assert tuples(repair_versions(mart).select("fact_id", "valid_sk")) == [(2019, None), (2021, 2)]
     assert tuples(mart.read(FACT).select("fact_id", "product_sk")) == [(2019, 1), (2020, 1), (2021, 2)]
+    repaired = mart.table(FACT).head()
+    assert repair_versions(mart).count() == 1 and mart.table(FACT).head() == repaired
 
 
 def test_redoing_a_year_replaces_that_year_only(spark, tmp_path, dated_facts):
@@ -147,6 +261,36 @@ def test_redoing_a_year_replaces_that_year_only(spark, tmp_path, dated_facts):
     assert tuples(scored.read().select(YEAR, "completeness_score")) == [(2019, 0.0), (2020, 0.2), (2021, 0.0)]
 
 
+def test_a_repaired_history_is_stored_and_a_second_repair_writes_nothing(spark, tmp_path):
+    mart = stored_mart(spark, tmp_path, [PRODUCT_VERSION], **TINY_TABLES)
+    assert tuples(repair_history(mart).drop("changed")) == tuples(mart.read(PRODUCT_VERSION))
+    assert tuples(interval_issues(mart.read(PRODUCT_VERSION))) == [(3, "no_start", "1"), (3, "wrong_flag", "1")]
+    repaired = folders(mart, PRODUCT_VERSION)
+    assert repair_history(mart).where("changed").isEmpty() and folders(mart, PRODUCT_VERSION) == repaired
+
+
+def test_a_migration_that_stopped_is_finished_by_running_it_again(spark, tmp_path):
+    star, mart = Extracts(spark, write_tables(tmp_path, TINY_TABLES)), Mart(spark, str(tmp_path / "mart"), VERSIONED)
+    with stop_before_commit(FACT.name):
+        migrate_star(star, mart)
+    migrate_star(star, mart)
+    assert [mart.read(table).count() for table in VERSIONED] == [2, 2, 1, 3, 3, 2]
+
+
+def test_a_release_that_stopped_never_mixes_with_the_one_before(spark, tmp_path):
+    mart, folder = stored_mart(spark, tmp_path, [DIM_BRAND], **TINY_TABLES), str(tmp_path / "release")
+    release_mart(mart, folder)
+    mart.table(DIM_BRAND).replace(mart.read(DIM_BRAND).limit(1))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Location, "move_to")
+        release_mart(mart, folder)
+    assert spark.read.parquet(f"{folder}/dim_brand").count() == 3
+    release_mart(mart, folder)
+    assert spark.read.parquet(f"{folder}/dim_brand").count() == 1
+    with pytest.raises(FileExistsError):
+        release_mart(mart, mart.location)
+
+
 def test_a_quarantined_row_keeps_its_raw_fields(spark, tmp_path):
     empty = {"row_id": 1, "code": " 1", "salt_100g": "3 g", "quantity": "1 l"}
     export = frame(spark, "product_export", [empty, {"row_id": 2, "code": "1", "brands": "Sun"}])

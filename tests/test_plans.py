@@ -13,6 +13,7 @@ from starmart.plans.bronze import type_fields
 from starmart.plans.metrics import silver_summary
 from starmart.plans.products import product_rows
 from starmart.plans.silver import enriched, export_silver
+from starmart.plans.silver_merge import monthly_batches
 from starmart.sources.export_files import file_headers, records
 from starmart.sources.extracts import Extracts
 from tests.support import planned
@@ -80,6 +81,26 @@ def test_lines_are_split_once_and_not_shuffled(bronze):
     assert "lambdafunction" not in splitting_step and shuffles(plan) == 0
 
 
+@pytest.mark.parametrize("name", ["gold_product", "scd2_merge"])
+def test_the_export_is_scanned_once_also_without_broadcasts(cluster, datasets, name):
+    history = cluster._jsparkSession.sharedState().statusStore()
+    cluster.sparkContext.setJobDescription(f"scans of {name}")
+    session = cluster.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    JOBS[name](session, datasets["sample"].path).count()
+    cluster.sparkContext.setJobDescription(None)
+    cluster.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = cluster._jvm.scala.jdk.javaapi.CollectionConverters.asJava(history.executionsList())
+    plans = [one.physicalPlanDescription() for one in executions if one.description() == f"scans of {name}"]
+    assert sum(plan.count("product_export.parquet") for plan in plans) == 1
+
+
+def test_each_month_of_the_feed_reads_only_its_own_edits(extracts):
+    batches = list(monthly_batches(extracts.edits()))
+    assert len(batches) == 2 and not any("Filter " in planned(batch) for batch in batches)
+    assert sum(batch.count() for batch in batches) == extracts.edits().count()
+
+
 def test_the_widest_steps_are_small_enough_to_be_compiled(extracts, bronze, silver):
     for rows in (bronze, silver, product_rows(silver, extracts)):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", planned(rows, "codegen"))

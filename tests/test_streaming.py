@@ -7,14 +7,25 @@ from datetime import timedelta
 import pytest
 
 from starmart.model import DIMENSION_TABLES
+from starmart.operators.concurrent import for_each
 from starmart.sources.extracts import Extracts
 from starmart.sources.mart import Mart
+from starmart.sources.table import Table
 from starmart.streaming import feed
 from starmart.streaming.ledger import BronzeEdits
 from starmart.streaming.monitoring import AnomalyAlerts, DailyQuality, EditSessions
 from starmart.streaming.upkeep import DimensionMembers, GradeReport, LatestRecords
 from tests.odd_tables import OddTables, write_tables
-from tests.support import FEED_START, assert_same_rows, edit, frame, stated_result, stop_before_commit, tuples
+from tests.support import (
+    FEED_START,
+    assert_same_rows,
+    edit,
+    folders_read,
+    frame,
+    stated_result,
+    stop_before_commit,
+    tuples,
+)
 
 # For each job: its consumer, and the table that the consumer commits last.
 CONSUMERS = {
@@ -60,6 +71,33 @@ def test_a_stop_and_overlapping_batches_out_of_order_change_nothing(spark, tmp_p
     assert_same_rows(resumed.result(), stated_result(extracts.data_dir, name))
 
 
+def test_the_consumers_stay_right_over_many_batches_with_compaction(spark, tmp_path, monkeypatch):
+    compact, tables = Table.compact, OddTables(seed=3).build()
+    monkeypatch.setattr(Table, "compact", lambda table: compact(table, folder_limit=2))
+    extracts = Extracts(spark, write_tables(tmp_path, tables))
+
+    def consume(name: str) -> None:
+        kind = CONSUMERS[name][0]
+        consumer = kind(spark, str(tmp_path / name), *([extracts] if kind is GradeReport else []))
+        for batch in range(8):
+            consumer.process(frame(spark, "product_edits", tables["product_edits"][batch::8]))
+        assert_same_rows(consumer.result(), stated_result(extracts.data_dir, name))
+
+    for_each(spark, list(CONSUMERS), consume)
+
+
+@pytest.mark.parametrize("kind", [LatestRecords, GradeReport, AnomalyAlerts, EditSessions])
+def test_a_batch_of_one_code_reads_one_partition_of_each_table(spark, tmp_path, kind):
+    products = [{"product_id": number, "product_code": str(number)} for number in range(40)]
+    extracts = Extracts(spark, write_tables(tmp_path, {"mart_product": products}))
+    consumer = kind(spark, str(tmp_path / "state"), *([extracts] if kind is GradeReport else []))
+    weeks_of_edits = [edit(number, minute=400 * number, code=str(number % 20)) for number in range(100)]
+    consumer.process(frame(spark, "product_edits", weeks_of_edits))
+    with folders_read() as opened:
+        consumer.process(frame(spark, "product_edits", [edit(100, minute=400 * 99, code="19", sugars_100g="150")]))
+    assert max(len({folder.partition("/")[2] for folder in folders}) for folders in opened.values()) == 1
+
+
 def test_a_replay_delivers_every_edit_once_in_arrival_order(spark, tmp_path):
     data_dir = write_tables(tmp_path, {"product_edits": [edit(number) for number in (5, 6, 1, 2, 3, 4)]})
     assert feed.replay(Extracts(spark, data_dir), Recorder()) == [[5, 6], [1, 2], [3, 4]]

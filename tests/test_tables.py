@@ -13,7 +13,7 @@ from starmart.sources import scratch
 from starmart.sources.filesystem import fingerprint
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.table import Table
-from tests.support import columns, tuples
+from tests.support import columns, planned, tuples
 
 
 @pytest.fixture
@@ -62,15 +62,18 @@ def test_rows_of_another_type_are_refused(spark, table):
         table.append(columns(spark, n=["one"]))
 
 
-def test_a_clone_never_changes_its_source(spark, table, tmp_path):
-    source = tmp_path / "source"
-    spark.range(2).write.parquet(str(source))
-    files = {file: file.read_bytes() for file in source.iterdir()}
-    table.clone_from(str(source), spark.range(0).schema)
-    table.append(spark.range(2, 3))
-    assert tuples(table.read()) == [(0,), (1,), (2,)]
-    table.drop()
-    assert {file: file.read_bytes() for file in source.iterdir()} == files
+def test_a_plain_read_fails_instead_of_mixing_the_states(spark, table):
+    for number in (1, 2):
+        table.replace(columns(spark, n=[number]))
+    with pytest.raises(PySparkException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(table.path)
+
+
+def test_a_folder_of_plain_parquet_is_not_taken_for_an_absent_table(spark, table):
+    spark.range(52).write.parquet(table.path)
+    with pytest.raises(FileExistsError):
+        table.create_if_absent("id bigint")
+    assert spark.read.parquet(table.path).count() == 52
 
 
 @pytest.mark.parametrize("year", [2020, None])
@@ -78,7 +81,8 @@ def test_replacing_a_partition_keeps_the_others(spark, tmp_path, year):
     table = Table(spark, str(tmp_path), partition_by="year")
     years = [None, 2020, 2021]
     table.replace(columns(spark, year=years, state=["old"] * 3))
-    table.replace_partition(year, columns(spark, year=years, state=["new"] * 3))
+    table.replace_partitions([year], table.read_partitions([year]).withColumn("state", F.lit("new")))
+    assert len(table.unused_folders()) == 1
     assert tuples(table.read()) == [(each, "new" if each == year else "old") for each in years]
 
 
@@ -89,15 +93,17 @@ def test_compaction_keeps_the_rows_and_is_not_mistaken_for_an_append(spark, tabl
     table.compact(folder_limit=2)
     table.append(columns(spark, n=[3]))
     assert len(table.head().folders) == 2 and table.read().count() == 4
-    assert tuples(table.appended_since(seen)[0]) == [(3,)]
+    assert tuples(table.added_since(seen)[0]) == [(3,)]
 
 
-def test_upserts_keep_the_greatest_row_in_any_order_and_across_compaction(spark, table):
-    keyed = KeyedTable(table, ["key"], ["revision"], compact_after=2)
-    for revision in (2, 5, 1, 5, 3):
-        keyed.upsert(columns(spark, key=["shared", f"own {revision}"], revision=[revision] * 2))
-    assert len(table.head().folders) == 3
-    assert tuples(keyed.read()) == [("own 1", 1), ("own 2", 2), ("own 3", 3), ("own 5", 5), ("shared", 5)]
+def test_upserts_store_each_key_once_and_rewrite_only_their_partitions(spark, tmp_path):
+    keyed = KeyedTable(Table(spark, str(tmp_path), "key % 2"), ["key"], ["revision"])
+    keyed.upsert(columns(spark, key=[1, 1], revision=[7, 8]))
+    odd_files = set(keyed.read().inputFiles())
+    for revision, greatest in [(2, 2), (5, 5), (1, 5), (5, 5)]:
+        keyed.upsert(columns(spark, key=[0], revision=[revision]))
+        assert tuples(spark.read.parquet(*keyed.read().inputFiles())) == [(0, greatest), (1, 8)]
+    assert odd_files < set(keyed.read().inputFiles()) and "Window" not in planned(keyed.read())
 
 
 def test_a_fingerprint_follows_the_files(spark, tmp_path):
