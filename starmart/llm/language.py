@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import literal_map
 from starmart.llm.corpus import ship_library
-from starmart.llm.words import text_chunks, utf8_bytes
+from starmart.llm.words import chunks, offsets, places, text_chunks, utf8_bytes
 
 UNDETERMINED = "und"
 
@@ -29,7 +29,10 @@ _NGRAM_BYTES = (1, 2, 3, 4)
 _FEATURE_BITS = 18
 # Upper-case ASCII letters are folded, and all other ASCII characters read as a space.
 _LETTERS = bytes(value if value > 127 or chr(value).isalpha() else 32 for value in range(256)).lower()
-# Margins are means over a text that counts as this many bytes longer, so that a short one cannot be sure.
+# A text is judged in stretches of bounded margin, so that a striking passage cannot outvote the larger part.
+_STRETCH_BYTES = 128
+_SURE_MARGIN = 3.0
+# A margin is the mean weight in a stretch that counts as this many bytes longer, so a short one cannot be sure.
 _DOUBT_BYTES = 16
 _SCORED_AT_ONCE = 1 << 17
 
@@ -195,14 +198,17 @@ def _features(quads: np.ndarray) -> np.ndarray:
 
 
 def _margins(texts: pa.Array | pa.ChunkedArray, weights: np.ndarray) -> np.ndarray:
-    """For each text and bit, the mean weight of the text's n-grams."""
+    """For each text and bit, the mean margin of the text's stretches."""
     quads, bounds = _letters(texts)
-    sums = np.zeros((len(texts), weights.shape[1]))
-    for start in range(0, len(quads), _SCORED_AT_ONCE):
-        per_byte = sum(weights.take(row, axis=0) for row in _features(quads[start : start + _SCORED_AT_ONCE]))
-        first, end = np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, start + len(per_byte))
-        sums[first:end] += np.add.reduceat(per_byte.T.astype(float), np.maximum(bounds[first:end] - start, 0), axis=1).T
-    return sums / (np.diff(bounds) + _DOUBT_BYTES)[:, None]
+    counts = -(-np.diff(bounds) // _STRETCH_BYTES)
+    cuts = np.append(np.repeat(bounds[:-1], counts) + places(counts) * _STRETCH_BYTES, len(quads))
+    sums, lengths = np.zeros((len(cuts) - 1, weights.shape[1])), np.diff(cuts)[:, None]
+    for part in chunks(np.diff(cuts), _SCORED_AT_ONCE):
+        start, end = cuts[part.start], cuts[part.stop]
+        per_byte = sum(weights.take(row, axis=0) for row in _features(quads[start:end]))
+        sums[part] = np.add.reduceat(per_byte, cuts[part] - start)
+    votes = _SURE_MARGIN * np.tanh(sums / (lengths + _DOUBT_BYTES) / _SURE_MARGIN) * lengths
+    return np.add.reduceat(votes, offsets(counts)[:-1]) / np.diff(bounds)[:, None]
 
 
 def _fit_bit(texts: pa.ChunkedArray, signs: np.ndarray) -> np.ndarray:
