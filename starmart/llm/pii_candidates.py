@@ -19,6 +19,9 @@ KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "birthdate", "secret")
 _CONTEXT_CHARS = 32
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
+# How the access keys of widely used services begin.
+_KEY_PREFIX = "^(?:AKIA|AIza|gh[pousr]_|[sr]k[_-]|xox[abp]-)"
+
 # Words that announce a value of a kind, and words that announce one that is about no person.
 _CUES = {
     "email": "mail|contact|write|reach|courriel|correo",
@@ -143,7 +146,7 @@ def features(span: Column) -> Column:
         F.regexp_count(value, F.lit("[0-9][A-Za-z]")),
         F.left(_digits(value), F.lit(1)).try_cast("int"),
         F.when(F.length(value) < 40, luhn_remainder(_digits(value)) == 0),
-        *(value.rlike(form) for form in (r"^[(+]", "@", r"(?i)[\[(]at|[\[( ]dot[\]) ]", "::")),
+        *(value.rlike(form) for form in (r"^[(+]", "@", r"(?i)[\[(]at|[\[( ]dot[\]) ]", "::", _KEY_PREFIX)),
         F.regexp_like(before, literal_map(_CUES)[span["kind"]]),
         before.rlike(_IMPERSONAL_CUES),
         before.rlike("""[=:] ?["']?$"""),

@@ -54,7 +54,7 @@ _PERSONAL = {
     ),
     "birthdate": ([], ["19##-0#-1#", "1#/0#/19##", "2#.0#.200#", "#/1#/##"], ["born ", "date of birth: ", "DOB "]),
     "secret": (
-        ["~~_~~~~_#" + "*" * 23, "~~~_#" + "*" * 35],
+        ["sk_~~~~_#" + "*" * 23, "ghp_#" + "*" * 35, "AKIA" + "^^^#" * 4, "AKIA#" + "^" * 15, "AIza#" + "*" * 34],
         ["%" * 32, "%" * 40, "%" * 64, "#" + "*" * 13, "#" + "*" * 31, "^^^^#^^^##^^^^^#^^^^", "#^##^^#^" * 5],
         ['token = "', "password: ", "API key ", "Bearer ", "secret="],
     ),

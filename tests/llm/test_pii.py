@@ -68,6 +68,7 @@ def test_context_decides_between_look_alikes(spark, classifier):
     cases = {
         f'set token = "{digest}" first': 'set token = "[SECRET]" first',
         f"fixed in commit {digest} today": None,
+        f"use AKIA{'MADEUP42' * 2} here": "use [SECRET] here",
         "my phone 2025550143 is new": "my phone [PHONE] is new",
         "see invoice 2025550143 for that": None,
         "the child was born 1984-03-12 in town": "the child was born [BIRTHDATE] in town",
