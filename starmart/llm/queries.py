@@ -13,6 +13,7 @@ from starmart.llm.pii import find_personal_data, train_span_classifier
 from starmart.llm.pii_candidates import CERTAIN, KINDS
 from starmart.llm.pii_examples import planted_examples
 from starmart.llm.simhash import near_duplicate_classes
+from starmart.llm.spotsigs import similar_document_classes
 from starmart.llm.substrings import remove_repeated_passages
 from starmart.llm.token_files import read_documents, write_token_files
 from starmart.sources.scratch import scratch_folder
@@ -83,6 +84,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the smallest id that spot signatures with a Jaccard index of 0.8 or more link it to."""
+    return similar_document_classes(read_table(spark, data_dir, "documents"))
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from two thirds of the documents and predict that of every one."""
     docs = read_table(spark, data_dir, "documents")
