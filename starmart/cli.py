@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.jobs import JOBS
 from starmart.model import STAR, VERSIONED
 from starmart.plans import facts
+from starmart.plans.migration import migrate_star
 from starmart.plans.products import upsert_products
 from starmart.plans.publish import QUARANTINE_TABLE, publish_star
+from starmart.plans.release import release_mart
 from starmart.plans.star_load import load_export_files, refine_export_files
 from starmart.plans.versioned_load import load_versions
-from starmart.plans.versions import refuse_back_dating
+from starmart.plans.versions import refuse_back_dating, repair_history
 from starmart.quality.integrity import constraint_report
 from starmart.reports import catalogue, history, nutrition
 from starmart.session import build_session
@@ -58,6 +60,7 @@ _CONSUMERS = {
 _ARGUMENTS = {
     "export": {"help": "a tab-separated file, a pattern of them, or a folder with all its subfolders"},
     "folder": {"help": "the mart's folder"},
+    "target": {"help": "the folder to write to"},
     "mart": {"help": "the mart's folder or JDBC URL"},
     "url": {"help": f"the JDBC URL; the password is taken from ${PASSWORD_VARIABLE}"},
     "table": {"help": "a table's folder"},
@@ -96,7 +99,10 @@ def _parser() -> ArgumentParser:
         "load": (_load, ["export", "folder", "--reset"]),
         "load-versioned": (_load_versioned, ["export", "folder", "load_date"]),
         "publish": (_publish, ["export", "folder", "url", "--reset", *database]),
+        "release": (_release, ["folder", "target", "--layout"]),
+        "migrate": (_migrate, ["folder", "target"]),
         "upsert": (_upsert, ["inbox", "folder"]),
+        "repair-versions": (_repair_versions, ["folder", *delivery]),
         "repair-facts": (_repair_facts, ["folder", *delivery]),
         "score-facts": (_score_facts, ["folder", "--year"]),
         "create": (_create, ["mart", "--layout", *database]),
@@ -138,11 +144,26 @@ def _publish(options: Namespace) -> None:
     publish_star(silver, _database(options.url, options), quarantine, options.reset)
 
 
+def _release(options: Namespace) -> None:
+    """Write a mart's tables as plain Parquet folders, in place of an earlier release."""
+    release_mart(Mart(_spark(), options.folder, _LAYOUTS[options.layout]), options.target)
+
+
+def _migrate(options: Namespace) -> None:
+    """Fill a new versioned mart from a star, which stays as it is."""
+    migrate_star(Mart(_spark(), options.folder), Mart(_spark(), options.target, VERSIONED))
+
+
 def _upsert(options: Namespace) -> None:
     """Apply edit files to a star's product table, keeping product ids."""
     upsert_products(Mart(_spark(), options.folder), feed.arrived_edits(_spark(), options.inbox))
 
 
+def _repair_versions(options: Namespace) -> None:
+    """Close the gaps and overlaps in a versioned mart's product history, and show the versions that changed."""
+    _deliver(repair_history(Mart(_spark(), options.folder, VERSIONED)).where("changed"), options)
+
+
 def _repair_facts(options: Namespace) -> None:
     """Tie a versioned mart's facts to the versions valid on their days, drop copies and show what was misplaced."""
     mart = Mart(_spark(), options.folder, VERSIONED)

@@ -51,6 +51,11 @@ def test_a_star_is_loaded_reported_on_streamed_into_and_checked(spark, run, expo
     query = "SELECT count(*) * 111 FROM dim_product JOIN dim_country USING (country_id) WHERE nutriscore_grade = 'a'"
     assert "222" in run("sql", folder, query)
 
+    run("release", folder, tmp_path / "plain")
+    assert spark.read.parquet(str(tmp_path / "plain" / "dim_product")).count() == 2
+    run("migrate", folder, tmp_path / "history")
+    assert "Mint soup" not in run("repair-versions", tmp_path / "history")
+
     assert run("check", folder) == "all constraints hold\n"
     brands = Mart(spark, str(folder)).table(DIM_BRAND)
     brands.replace(brands.read().limit(0))
