@@ -1,3 +1,3 @@
 """Build, check and query a star-schema mart of food products on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
