@@ -114,7 +114,7 @@ def _exploded(texts: DataFrame, order: int, sharding: Sharding) -> DataFrame:
 
 def _ngram_keys(words: Words, order: int, sharding: Sharding) -> np.ndarray:
     """The keys of all single words, then of all pairs, and so on. None is 0."""
-    keys = np.concatenate([words.shingles(length)[words.begins(length)] for length in range(1, order + 1)])
+    keys = np.concatenate([words.shingles(length) for length in range(1, order + 1)])
     keys >>= 64 - sharding.key_bits
     return np.maximum(keys, 1, out=keys)
 

@@ -102,7 +102,7 @@ class _ShingleSets:
     def __init__(self, texts: pa.Array | pa.ChunkedArray, shingle_words: int):
         words = Words.folded(texts)
         counts = np.maximum(words.counts - shingle_words + 1, 0)
-        self.hashes, self.sizes = sets_per_text(words.shingles(shingle_words)[words.begins(shingle_words)], counts)
+        self.hashes, self.sizes = sets_per_text(words.shingles(shingle_words), counts)
         self.bounds = offsets(self.sizes)
 
     def partitions(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:

@@ -1,10 +1,10 @@
 """Grouping and joining one hash per word of a corpus, without paying for one Spark row per hash.
 
-Documents are dealt into *blocks* by their id, and hashes into as many *shards* by their leading bits.
-A block first combines its equal keys. It then sends each shard one *parcel*, a row that holds that
-shard's keys and their values as compressed columns, and gets one row of answers back. So a key that
-occurs a billion times costs a shard no more than one entry per sender, and every group has about the
-size of a block.
+Documents are dealt into *blocks* by a hash of id and text, and keys into as many *shards* by their
+leading bits. A block first combines its equal keys. It then sends each shard one *parcel*, a row that
+holds that shard's keys and their values as compressed columns, and gets one row of answers back. So a
+key that occurs a billion times costs a shard no more than one entry per sender, and every group has
+about the size of a block.
 
 With very many shards a parcel would hold next to nothing. Parcels then travel in several hops, each of
 which settles some more leading bits and combines equal keys again, like a tree aggregation.
@@ -59,8 +59,9 @@ class Sharding:
         return cls(bits, int(spark.conf.get(HOP_BITS_SETTING, str(_HOP_BITS))))
 
     def blocks(self, texts: DataFrame) -> GroupedData:
-        """The documents by block. A block depends on ids alone, so a task that is run again sees the same one."""
-        return texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(1 << self.bits))).groupBy("block")
+        """The documents by block. A block depends on the rows alone, so a task that is run again sees the same one."""
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << self.bits))
+        return texts.withColumn("block", block).groupBy("block")
 
     def parcels(self, sender: int, keys: np.ndarray, values: np.ndarray, hop: int = 0) -> pa.Table:
         """Cut distinct, sorted keys and their values into one row of ``PARCELS`` for each receiver."""

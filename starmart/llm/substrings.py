@@ -56,14 +56,14 @@ def remove_repeated_passages(
 
     def anchors(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         starts = np.flatnonzero(in_cover[words.place % period] & words.begins(anchor_words))
-        return starts, *distinct(words.shingles(anchor_words)[None, starts])
+        return starts, *distinct(words.shingles(anchor_words, starts)[None])
 
     def extensions(words: Words, anchor_counts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         starts, _, slots = anchors(words)
         shared = starts[answers(anchor_counts)[slots] > 1]
         reached = _covered(len(words), shared - np.minimum(words.place[shared], period - 1), shared + 1)
         starts = np.flatnonzero(reached & words.begins(window))
-        return starts, *distinct(np.stack([words.shingles(window, factor)[starts] for factor in MULTIPLIERS]))
+        return starts, *distinct(np.stack([words.shingles(window, starts, factor) for factor in MULTIPLIERS]))
 
     def count_anchors(number: tuple, block: pa.Table) -> pa.Table:
         _, keys, slots = anchors(Words(block["text"]))

@@ -145,7 +145,7 @@ class TokenSequences:
 
     def __init__(self, path: str):
         self._uri = path if ":/" in path else Path(path).resolve().as_uri()
-        system, manifest = fs.FileSystem.from_uri(f"{self._uri}/manifest")
+        system, manifest = _resolved(f"{self._uri}/manifest")
         shards = pq.read_table(manifest, filesystem=system).sort_by("shard")
         self._files, self._firsts = shards["file"].to_pylist(), offsets(shards["n_sequences"].to_numpy())
         self._opened: dict[int, pa.Table] = {}
@@ -167,8 +167,13 @@ def _manifest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_MANIFEST).parquet(f"{path}/manifest")
 
 
+def _resolved(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for one of Hadoop's, which names S3 differently."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def _open(uri: str) -> pa.NativeFile:
-    system, path = fs.FileSystem.from_uri(uri)
+    system, path = _resolved(uri)
     return pa.memory_map(path) if isinstance(system, fs.LocalFileSystem) else system.open_input_stream(path)
 
 
@@ -190,7 +195,7 @@ def _sequences(encoded: Iterable[tuple[pa.Array, pa.ListArray]], layout: _Layout
 
 def _write_stream(uri: str, sequences: Iterator[pa.RecordBatch]) -> dict[str, list[int]]:
     """Write one shard and count what it holds."""
-    system, path = fs.FileSystem.from_uri(uri)
+    system, path = _resolved(uri)
     first, documents, tokens, rows = next(sequences), 0, 0, 0
     with system.open_output_stream(path) as sink, pa.ipc.new_stream(sink, first.schema) as writer:
         for batch in chain([first], sequences):

@@ -67,12 +67,13 @@ class Words:
         """For each word, whether its text has ``length`` words from there on."""
         return self.place <= np.repeat(self.counts - length, self.counts)
 
-    def shingles(self, length: int, multiplier: int = MULTIPLIERS[0]) -> np.ndarray:
-        """For each word, a hash of the ``length`` words from there on. It means nothing unless ``begins(length)``."""
-        combined = self.hashes.copy()
+    def shingles(self, length: int, starts: np.ndarray | None = None, multiplier: int = MULTIPLIERS[0]) -> np.ndarray:
+        """A hash of the ``length`` words from each of the ``starts`` on, by default wherever a text has so many."""
+        starts = np.flatnonzero(self.begins(length)) if starts is None else starts
+        combined = self.hashes.take(starts)
         for step in range(1, length):
             combined *= np.uint64(multiplier)
-            combined[:-step] += self.hashes[step:]
+            combined += self.hashes[step:].take(starts)
         return mix(combined)
 
 
