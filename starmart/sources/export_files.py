@@ -11,11 +11,10 @@ import re
 from collections import defaultdict
 from collections.abc import Mapping
 from functools import cache
-from itertools import islice
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
@@ -168,12 +167,9 @@ def _text(session: SparkSession, paths: list[str]) -> DataFrame:
 
 def _files_by_layout(text: DataFrame, header_names: HeaderNames) -> dict[_Layout, list[str]]:
     """The files that have a line, each as a pattern that matches only itself."""
-    candidates = _possible_headers(_positioned(text)).select("file_name", "line_no", "file_path", "header")
-    # Only an RDD can end each task after its first row. One row per block is no more than Spark's own list of them.
-    firsts = candidates.rdd.mapPartitions(lambda rows: islice(rows, 1)).collect()
     headers: dict[str, Row] = {}
     files = defaultdict(set)
-    for first in sorted(firsts, key=lambda row: row.line_no):
+    for first in sorted(_first_lines_of_blocks(text), key=lambda row: row.line_no):
         _, (_, block, line), header_file, header = headers.setdefault(first.file_name, first)
         found = ((header.index(name) + 1 for name in names if name in header) for names in header_names.values())
         places = tuple(next(choices, None) for choices in found)
@@ -182,6 +178,14 @@ def _files_by_layout(text: DataFrame, header_names: HeaderNames) -> dict[_Layout
     return {layout: sorted(paths) for layout, paths in files.items()}
 
 
+def _first_lines_of_blocks(text: DataFrame) -> list[Row]:
+    """Each block's first line that could be a header. That is no more rows than Spark's own list of the blocks has."""
+    # Under a limit every task stops after its first row. The rows are observed before all but one are dropped.
+    seen, line = Observation(), F.struct("file_name", "line_no", "file_path", "header")
+    firsts = _possible_headers(_positioned(text)).observe(seen, F.collect_list(line).alias("lines")).limit(1)
+    return seen.get["lines"] if firsts.count() else []
+
+
 def _positioned(text: DataFrame) -> DataFrame:
     path, line = F.col("file_path"), F.col("value")
     is_restored, spelling = path.contains(f"/{_NAME_FOLDER}0=x"), F.substring_index(path, f"/{_NAME_FOLDER}0=x", -1)
@@ -201,9 +205,8 @@ def _possible_headers(lines: DataFrame) -> DataFrame:
     """The lines that hold more than blanks and a byte-order mark, each with the ``header`` that it would be."""
     line = F.col("line_text")
     unmarked = F.when(line.startswith(_BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
-    return _not_blank(lines.withColumn("line_text", unmarked)).withColumn(
-        "header", F.transform(split_fields(line), field_value)
-    )
+    names = F.transform(split_fields(line), field_value)
+    return _not_blank(lines.withColumn("line_text", unmarked)).withColumn("header", names)
 
 
 def _not_blank(lines: DataFrame) -> DataFrame:

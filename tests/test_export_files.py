@@ -82,6 +82,15 @@ def test_nested_files_are_read_without_a_shuffle_and_without_changing_the_sessio
     assert cluster.conf.getAll == settings
 
 
+def test_headers_are_found_without_reading_on(spark, tmp_path):
+    # These archives are deliberately cut off, so that reading to their end would fail.
+    lines = "".join(f"{number}\n" for number in ["code", *range(200_000)])
+    for number in range(20):
+        (tmp_path / f"{number}.tsv.gz").write_bytes(gzip.compress(lines.encode(), compresslevel=1)[:-1000])
+    records = read_records(spark, str(tmp_path), HEADER_NAMES)
+    assert len(records.inputFiles()) == 20 and records.first()["code"] == "0"
+
+
 def test_both_readers_agree_on_a_long_name_and_a_byte_order_mark(spark, tmp_path):
     name = "выгрузка_продуктов_январь/поставщик-" * 5 + ".tsv"
     lines = [
