@@ -68,7 +68,8 @@ class Sharding:
         open_bits = max(self.bits - (hop + 1) * self.hop_bits, 0)
         prefixes, keys, values = self._cut(keys, values, self.bits - open_bits)
         receivers = prefixes << open_bits | sender & (1 << open_bits) - 1
-        return pa.table({"sender": np.full_like(receivers, sender), "receiver": receivers, "keys": keys, "values": values})
+        senders = np.full_like(receivers, sender)
+        return pa.table({"sender": senders, "receiver": receivers, "keys": keys, "values": values})
 
     def table(self, parcels: DataFrame, at_least: int) -> DataFrame:
         """One row per ``shard`` with those of its keys whose combined value is ``at_least`` so large."""
@@ -186,10 +187,16 @@ def _reply(received: pa.Table, values: np.ndarray, sizes: list[int]) -> pa.Table
 
 
 def _pack(columns: Iterable[np.ndarray]) -> pa.Array:
-    """Compress 64-bit numbers with their bytes split into planes, so that leading zeros cost nothing."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    planes = (column.ravel().view(np.uint8).reshape(-1, 8).T for column in columns)
-    return pa.array([compress(np.ascontiguousarray(plane)) for plane in planes], pa.binary())
+    """Compress 64-bit numbers byte plane by byte plane, so that leading zeros cost nothing."""
+    compressor, packed = zstandard.ZstdCompressor(level=1), []
+    for column in columns:
+        stream = compressor.compressobj(column.nbytes)
+        blocks = []
+        # In a block of its own a plane is coded by its own byte frequencies.
+        for plane in column.ravel().view(np.uint8).reshape(-1, 8).T:
+            blocks += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+        packed.append(b"".join(blocks) + stream.flush())
+    return pa.array(packed, pa.binary())
 
 
 def _unpack(packed: pa.ChunkedArray) -> Iterable[np.ndarray]:
