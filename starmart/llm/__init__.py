@@ -4,6 +4,8 @@ They share these rules:
 
 - Documents are rows with an integer id, ``doc_id`` unless named otherwise, and a ``text``.
 - An operator reads only the columns that it is told to, so no other column can clash with its own.
-- A null text is an empty text. A word is a run of characters other than ASCII white space.
+- A text is processed whole, however long, and an empty table gives an empty result.
+- A null text is an empty text, and bytes that are no UTF-8 read as U+FFFD.
+- A word is a run of characters other than ASCII white space.
 - Intermediate results go to the shared checkpoint folder, so a lost executor costs only its tasks.
 """

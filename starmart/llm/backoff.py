@@ -55,7 +55,7 @@ def score_documents(
 
     Returns one row per input row, repeated or not: ``doc_id``, ``n_words``, ``log10_score`` (the sum over
     its words), ``perplexity``, and ``words_by_order``, how many words matched an n-gram of 0, 1, ... words.
-    A null or empty text has score 0 and a null perplexity.
+    A null or empty text has score 0 and a null perplexity. No rows give no rows, and counts of no rows know no word.
     """
     texts = ids_and_texts(docs, id_column, text_column)
     if (bits := Sharding.of(texts).bits) > counts.sharding.bits:

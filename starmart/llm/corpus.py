@@ -27,7 +27,7 @@ def ids_and_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFram
 
 
 def text_or_empty(text: Column | str) -> Column:
-    return F.coalesce(text, F.lit(""))
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
 def word_count(text: Column | str) -> Column:

@@ -49,6 +49,7 @@ def find_contamination(
     pair of rows, so repeated rows repeat. Case and punctuation are ignored. A text that is null or has fewer
     than ``shingle_words`` words has no shingle and matches nothing. No pair is reported wrongly; one right at
     the threshold is missed with probability ``miss_rate`` at most. A block has about ``block_bytes`` of items.
+    Null ids pass through, and if either table is empty so is the result.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1 and shingle_words >= 1):
         raise ValueError("threshold and miss_rate must lie between 0 and 1, and shingle_words must be positive")

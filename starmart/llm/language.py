@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import literal_map
-from starmart.llm.corpus import ship_library
+from starmart.llm.corpus import ship_library, text_or_empty
 from starmart.llm.words import chunks, offsets, places, text_chunks, utf8_bytes
 
 UNDETERMINED = "und"
@@ -86,7 +86,7 @@ def train_language_model(
     """
     spark = docs.sparkSession
     ship_library(spark)
-    label, text = F.col(label_column).cast("string"), F.col(text_column)
+    label, text = F.col(label_column).cast("string"), text_or_empty(text_column)
     lot = F.pmod(F.xxhash64(id_column, text), F.lit(_LOTS))
     labelled = docs.where(label.isNotNull() & text.rlike(r"\p{L}"))
     labelled = labelled.select(label.alias("lang"), text.alias("text"), lot.alias("lot"))
@@ -129,7 +129,7 @@ def identify_languages(
 
     The prediction depends on the whole text and on nothing else. It is ambiguous if it leads the second best
     score by less than ``min_lead``; a tie goes to the first language by name. A text that is null or has no
-    letter is ``und`` with score 0.
+    letter is ``und`` with score 0. Repeated rows and null ids pass through, and no rows give no rows.
     """
     predicted = _prediction(docs, model, min_lead, text_column).alias("predicted")
     return docs.select(F.col(id_column).cast("long").alias("doc_id"), predicted).select("doc_id", "predicted.*")
@@ -166,7 +166,7 @@ def _prediction(docs: DataFrame, model: LanguageModel, min_lead: float, text_col
         return pa.concat_arrays([shared.value.predict(texts[part], min_lead) for part in text_chunks(texts)])
 
     # Marked so that the optimizer does not copy the call into each place that uses one of its fields.
-    return F.arrow_udf(predict, _PREDICTION).asNondeterministic()(text_column)
+    return F.arrow_udf(predict, _PREDICTION).asNondeterministic()(text_or_empty(text_column))
 
 
 def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -64,7 +64,7 @@ def plan_mix(
     Returns per input row ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (size times copies),
     ``source`` and ``copies``. Null is a source like any other, and a null or negative size or weight is 0.
     Documents of size 0 are only taken in whole passes. Repeated rows count as documents of their own. The
-    result depends on the rows and the seed alone, not on their order or partitions.
+    result depends on the rows and the seed alone, not on their order or partitions. No rows give no rows.
     """
     if budget_share < 0 or max_passes < 1:
         raise ValueError("budget_share must not be negative, and max_passes must be at least 1")

@@ -77,7 +77,7 @@ def find_personal_data(
     A span has a ``kind``, ``start`` and ``end`` (code points, exclusive) and says whether it is ``certain``,
     that is, of a strict format. Those always stay. A selected span is added unless it lies wholly within
     another; of two equal ones the surer stays. Overlapping spans are redacted as one, by the first one's kind,
-    such as ``[EMAIL]``. A null text is empty.
+    such as ``[EMAIL]``. A null text is empty. Repeated rows and null ids pass through, and no rows give no rows.
     """
     text, texts = F.col("text"), ids_and_texts(docs, id_column, text_column)
     described = F.transform(propose(text, POSSIBLE), lambda span: span.withField("features", features(span)))

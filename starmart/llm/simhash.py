@@ -57,7 +57,11 @@ def near_duplicate_classes(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, as ``fingerprint_classes`` finds it."""
+    """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, as ``fingerprint_classes`` finds it.
+
+    Null and blank texts form one class. Repeated rows repeat, a class of only null ids has a null
+    ``component_id``, and no rows give no rows.
+    """
     return fingerprint_classes(materialize(fingerprints(docs, shingle_words, id_column, text_column)), max_distance)
 
 

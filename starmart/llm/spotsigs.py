@@ -94,6 +94,7 @@ def compare_texts(
 
     Returns the ``keep`` columns and the text's ``fingerprint``, and for each of the ``other_columns`` its
     ``<name>_fingerprint`` and ``near_<name>``, the likeness of the two, which is 0 below the ``threshold``.
+    Null and wordless texts have the empty fingerprint and are like each other only. Every row gives one row.
     """
     texts = [text_column, *other_columns]
     names = [f"set_{number}" for number in range(len(texts))]

@@ -42,7 +42,7 @@ def remove_repeated_passages(
     row: ``doc_id``, the remaining ``text``, ``n_words``, ``n_removed``, and the ``removed`` runs as word
     positions with exclusive ends. A removed word takes the white space after it along; all else stays as
     written. A null text becomes empty, and one shorter than the window is left alone. Rows that share an id
-    are not earlier than each other, and a null id comes last.
+    are not earlier than each other, a null id comes last, and no rows give no rows.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

@@ -9,6 +9,7 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starmart.llm import queries
@@ -116,7 +117,9 @@ def test_every_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, ite
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS + ODD_TEXTS], ids=["empty", "odd"])
 def test_the_pipeline_runs_on_odd_and_empty_tables(spark, tmp_path, texts):
     docs = documents(spark, texts, lang=["en", None] * (len(texts) // 2), source=[None] * len(texts))
-    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    # Deliberately corrupted: a text of one byte that is no UTF-8, under a null id.
+    corrupted = docs.limit(1).withColumns({"doc_id": F.lit(None), "text": F.unhex(F.lit("ff")).cast("string")})
+    docs.union(corrupted).write.parquet(str(tmp_path / "documents.parquet"))
     spark.sql("SELECT 1L AS item_id, repeat('again ', 6) AS text").write.parquet(str(tmp_path / "benchmark.parquet"))
     written = tuples(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "tokens")))
     assert written == token_rows(list(enumerate(texts))[3:8])
