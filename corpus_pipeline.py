@@ -3,6 +3,9 @@
 Each stage takes a session, the documents that the stage before has kept, and the data folder. Its result is
 written as Parquet and read again, so a lost executor never costs more than part of one stage.
 
+Every stage takes whole texts and accepts nulls, repeated rows and an empty table, with the result that its
+operator states. All but the last hand on every column, whatever its name.
+
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
