@@ -85,14 +85,15 @@ def planted_examples(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """``count`` rows of a ``text`` and its personal ``spans``, set in prose from ``sample_documents`` documents."""
+    """``count`` rows of a ``text`` and its personal ``spans``, in prose from up to ``sample_documents`` documents."""
     texts = ids_and_texts(docs, id_column, text_column)
-    lot = F.xxhash64("doc_id", F.octet_length("text"))
-    start = F.pmod(lot, F.greatest(F.length("text") - 2 * _SIDE_CHARS, F.lit(1))) + 1
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(texts.count(), 1)))
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - 2 * _SIDE_CHARS, F.lit(1))) + 1
     # Only words are kept of a stretch, or real personal data in it would be labelled harmless.
     stretch = F.regexp_replace(F.substring("text", start, 2 * _SIDE_CHARS), r"[^\pL,\n]+", " ")
-    stretches = F.array_append(F.sort_array(F.collect_list(stretch)), "").alias("stretches")
-    prose = texts.orderBy(lot, "text").limit(sample_documents).agg(stretches)
+    sample = texts.where(lot < sample_documents).select(stretch.alias("stretch")).orderBy("stretch")
+    stretches = F.array_append(F.sort_array(F.collect_list("stretch")), "").alias("stretches")
+    prose = sample.limit(sample_documents).agg(stretches)
     rows = prose.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(count))))
 
     cases = [("", form, lead) for form in _HARMLESS for lead in ("", "", "", *_IMPERSONAL_LEADS[:2])]
