@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starmart.llm.corpus import ids_and_texts
-from starmart.llm.sharding import PARCELS, Sharding, answers, distinct
+from starmart.llm.sharding import PARCELS, Sharding, answers, distinct, words_of
 from starmart.llm.words import Words, lists
 
 # Hash bits that tell the n-grams of one shard apart. One in some hundred million is taken for another.
@@ -82,7 +82,7 @@ def _score(texts: DataFrame, counts: NgramCounts, alpha: float, leave_out_own: b
     order, sharding = counts.order, counts.sharding
 
     def sum_per_document(block: pa.Table, joined: pa.Table) -> pa.Table:
-        words = Words(block["text"])
+        words = words_of(block)
         found = _counts_at_words(words, answers(joined), order, sharding, leave_out_own)
         scores, matched = _word_scores(words, found, alpha)
         sums = np.bincount(words.owner, scores, len(block)).astype(float)
@@ -105,7 +105,7 @@ def _exploded(texts: DataFrame, order: int, sharding: Sharding) -> DataFrame:
     """Each block's distinct n-grams with their counts. Key 0 is the empty n-gram, which occurs at every word."""
 
     def explode(number: tuple, block: pa.Table) -> pa.Table:
-        words = Words(block["text"])
+        words = words_of(block)
         keys, counts = np.unique(_ngram_keys(words, order, sharding), return_counts=True)
         return sharding.parcels(number[0].as_py(), np.insert(keys, 0, 0)[None], np.insert(counts, 0, len(words)))
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starmart.llm.corpus import ship_library, text_bytes
-from starmart.llm.words import offsets
+from starmart.llm.words import Words, offsets
 
 # The most text, on average, that one block holds.
 BLOCK_BYTES_SETTING = "spark.starmart.llm.blockBytes"
@@ -59,9 +59,12 @@ class Sharding:
         return cls(bits, int(spark.conf.get(HOP_BITS_SETTING, str(_HOP_BITS))))
 
     def blocks(self, texts: DataFrame) -> GroupedData:
-        """The documents by block. A block depends on the rows alone, so a task that is run again sees the same one."""
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << self.bits))
-        return texts.withColumn("block", block).groupBy("block")
+        """The documents by block, each text compressed for ``words_of``.
+
+        A block depends on the rows alone, so a task that is run again sees the same one.
+        """
+        numbered = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << self.bits)))
+        return numbered.mapInArrow(_compressed, "doc_id long, text binary, block long").groupBy("block")
 
     def parcels(self, sender: int, keys: np.ndarray, values: np.ndarray, hop: int = 0) -> pa.Table:
         """Cut distinct, sorted keys and their values into one row of ``PARCELS`` for each receiver."""
@@ -157,6 +160,11 @@ class Sharding:
         return keys, combined(self.combine, slots, values), slots, sizes
 
 
+def words_of(block: pa.Table) -> Words:
+    decompress = zstandard.ZstdDecompressor().decompress
+    return Words(pa.array([decompress(text.as_buffer()) for text in block["text"]], pa.large_string()))
+
+
 def answers(replies: pa.Table) -> np.ndarray:
     """What a block got back, in the order of the keys that it sent."""
     return _joined(replies.sort_by("answerer")["answers"])
@@ -186,6 +194,13 @@ def _reply(received: pa.Table, values: np.ndarray, sizes: list[int]) -> pa.Table
     return pa.table({"asker": received["sender"], "answerer": received["receiver"], "answers": packed})
 
 
+def _compressed(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+    """Spark's default shuffle codec has no entropy coding and leaves text about half as large again."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        yield batch.set_column(1, "text", pa.array([compress(text.as_buffer()) for text in batch["text"]], pa.binary()))
+
+
 def _pack(columns: Iterable[np.ndarray]) -> pa.Array:
     """Compress 64-bit numbers byte plane by byte plane, so that leading zeros cost nothing."""
     compressor, packed = zstandard.ZstdCompressor(level=1), []

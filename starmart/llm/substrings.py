@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.corpus import ids_and_texts
-from starmart.llm.sharding import PARCELS, Sharding, answers, combined, distinct
+from starmart.llm.sharding import PARCELS, Sharding, answers, combined, distinct, words_of
 from starmart.llm.words import MULTIPLIERS, Words, lists, offsets, strings
 
 # Periods that have a perfect difference cover, with the number of its residues.
@@ -66,16 +66,16 @@ def remove_repeated_passages(
         return starts, *distinct(np.stack([words.shingles(window, starts, factor) for factor in MULTIPLIERS]))
 
     def count_anchors(number: tuple, block: pa.Table) -> pa.Table:
-        _, keys, slots = anchors(Words(block["text"]))
+        _, keys, slots = anchors(words_of(block))
         return by_anchor.parcels(number[0].as_py(), keys, np.bincount(slots))
 
     def extend_anchors(number: tuple, block: pa.Table, anchor_counts: pa.Table) -> pa.Table:
-        words = Words(block["text"])
+        words = words_of(block)
         starts, keys, slots = extensions(words, anchor_counts)
         return by_window.parcels(number[0].as_py(), keys, combined(np.minimum, slots, _ids(block)[words.owner[starts]]))
 
     def cut_repeats(block: pa.Table, replies: pa.Table) -> pa.Table:
-        words, of_anchors = Words(block["text"]), replies["of_anchors"].to_numpy()
+        words, of_anchors = words_of(block), replies["of_anchors"].to_numpy()
         starts, _, slots = extensions(words, replies.filter(of_anchors))
         owners = words.owner[starts].astype(np.int64)
         in_earlier_document = answers(replies.filter(~of_anchors))[slots] < _ids(block)[owners]
