@@ -51,8 +51,8 @@ def append_members(mart: Mart, dimension: Dimension, candidates: DataFrame) -> N
     table = mart.table(dimension.table)
     unseen = candidates.join(table.read().select(key), key, "anti")
     numbered = number_rows(unseen, [key], dimension.id_column, after=mart.highest_id(dimension.table))
-    if not numbered.isEmpty():
-        table.append(numbered)
+    if highest_id := numbered.agg(F.max(dimension.id_column)).first()[0]:
+        table.append(numbered, highest_id)
         table.compact()
 
 

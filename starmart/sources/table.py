@@ -119,9 +119,10 @@ class Table:
         self._write(self.head(), rows, kept={}, cursor=cursor, highest_id=highest_id)
         return self.read()
 
-    def append(self, rows: DataFrame, cursor: int | None = None) -> None:
+    def append(self, rows: DataFrame, highest_id: int | None = None) -> None:
         """Add rows that have the table's columns."""
-        self.replace_partitions([], rows, cursor)
+        head = self.head()
+        self._write(head, _conformed(rows, head), kept=head.folders, highest_id=highest_id, is_addition=True)
 
     def replace_partitions(self, values: Iterable[int | None], rows: DataFrame, cursor: int | None = None) -> None:
         """Empty some partitions and add ``rows``, in one commit. All other partitions keep their files."""
