@@ -21,6 +21,13 @@ _PLACE = "_place"
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], id_column: str, after: int = 0) -> DataFrame:
     """Number the rows ``after + 1``, ``after + 2``, ... in ``order``, without gaps."""
+    return number_and_count(rows, order, id_column, after)[0]
+
+
+def number_and_count(
+    rows: DataFrame, order: Sequence[Column | str], id_column: str, after: int = 0
+) -> tuple[DataFrame, int]:
+    """The rows as ``number_rows`` gives them, and how many they are."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     position = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
     sliced = materialize(in_order.withColumns(position))
@@ -32,7 +39,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], id_column: str,
         after += size
     shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[{_SLICE}]")
     numbered = sliced.withColumn(id_column, F.col(_PLACE) + shift).drop(_SLICE, _PLACE)
-    return numbered if slices else numbered.limit(0)
+    return numbered if slices else numbered.limit(0), sum(size for _, _, size in slices)
 
 
 def running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[str], measures: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from starmart.functions.dates import calendar_parts
 from starmart.model import BRAND, CATEGORY, COUNTRY, DIMENSION_TABLES, DIMENSIONS, TIME, Dimension
 from starmart.operators.concurrent import for_each
 from starmart.operators.joins import lookup
-from starmart.operators.ordered import number_rows
+from starmart.operators.ordered import number_and_count
 from starmart.operators.reshape import union_all, unless_null
 from starmart.plans.silver import export_silver, with_keys
 from starmart.sources.extracts import Extracts
@@ -50,9 +50,10 @@ def append_members(mart: Mart, dimension: Dimension, candidates: DataFrame) -> N
     key = dimension.key_column
     table = mart.table(dimension.table)
     unseen = candidates.join(table.read().select(key), key, "anti")
-    numbered = number_rows(unseen, [key], dimension.id_column, after=mart.highest_id(dimension.table))
-    if highest_id := numbered.agg(F.max(dimension.id_column)).first()[0]:
-        table.append(numbered, highest_id)
+    last_id = mart.highest_id(dimension.table)
+    numbered, count = number_and_count(unseen, [key], dimension.id_column, after=last_id)
+    if count:
+        table.append(numbered, highest_id=last_id + count)
         table.compact()
 
 
