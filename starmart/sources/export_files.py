@@ -154,7 +154,9 @@ def _block_per_task_session(spark: SparkSession) -> SparkSession:
     """
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        # SQL settings and file system options. Those of the application apply to every session anyway.
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
     session.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
     session.conf.unset("spark.sql.files.maxPartitionNum")
     return session

@@ -10,6 +10,7 @@ from starmart.fields import HEADER_NAMES
 from starmart.plans.bronze import bronze_ingest_files, ingest_files, project_fields
 from starmart.plans.silver import latest_products
 from starmart.quality.files import file_schema_drift
+from starmart.session import build_session
 from starmart.sources.export_files import read_records
 from starmart.sources.table import Table
 from tests.odd_tables import write_tables
@@ -82,6 +83,11 @@ def test_nested_files_are_read_without_a_shuffle_and_without_changing_the_sessio
     assert cluster.conf.getAll == settings
 
 
+def test_files_are_read_in_a_session_that_was_joined_with_application_settings(spark, tmp_path):
+    joined = build_session("joined later", {"spark.executor.heartbeatInterval": "10s"})
+    assert tuples(ingest(joined, tmp_path, {"a.tsv": b"code\n1\n"}).select("code")) == [("1",)]
+
+
 def test_headers_are_found_without_reading_on(spark, tmp_path):
     # These archives are deliberately cut off, so that reading to their end would fail.
     lines = "".join(f"{number}\n" for number in ["code", *range(200_000)])
