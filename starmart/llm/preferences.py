@@ -2,6 +2,8 @@
 
 The turns with which both conversations begin are rendered once, as the prompt. The rest of each is its
 completion, and comes with a mask: the spans that the model in training is to be held to.
+
+A conversation is usually one row. A very long one is cut into numbered *parts*, so that no task holds it whole.
 """
 
 from __future__ import annotations
@@ -14,6 +16,9 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import let, running
 from starmart.llm.corpus import text_or_empty
+from starmart.operators.joins import lookup
+from starmart.operators.ordered import running_totals
+from starmart.sources.scratch import materialize
 
 _TURNS = "array<struct<role: string, text: string>>"
 
@@ -58,18 +63,22 @@ def gather_conversations(
     turn_column: str = "turn",
     role_column: str = "role",
     text_column: str = "text",
+    part_turns: int = 1000,
 ) -> DataFrame:
-    """From one row per turn to one per conversation: the ``keys`` and ``turns``, an array of ``role`` and ``text``.
+    """From one row per turn to rows of the ``keys``, a ``part`` and its ``turns``, an array of ``role`` and ``text``.
 
-    Turns are ordered by their number, null last, and those with one number by role and text. A row that is
-    repeated counts once, however often. Like a document, one conversation must fit into a row.
+    Part 0 has a conversation's first ``part_turns`` turns, part 1 the next as many, and so on. Turns are ordered
+    by their number, null last, and those with one number by role and text. A row that is repeated counts once,
+    however often. Null is a key like any other, and no rows give no rows.
     """
-    number = F.col(turn_column)
-    fields = [number.isNull(), number, F.col(role_column).alias("role"), F.col(text_column).alias("text")]
-    distinct = turns.select(F.struct(*keys).alias("key"), F.struct(*fields).alias("turn"))
-    gathered = distinct.groupBy("key").agg(F.sort_array(F.collect_set("turn")).alias("turns"))
-    in_order = F.transform("turns", lambda turn: F.struct(turn["role"].alias("role"), turn["text"].alias("text")))
-    return gathered.select("key.*", in_order.alias("turns"))
+    if part_turns < 1:
+        raise ValueError("part_turns must be at least 1")
+    order = [F.isnull(turn_column).alias("unnumbered"), F.col(turn_column).alias("number")]
+    content = [F.col(role_column).alias("role"), F.col(text_column).alias("text")]
+    rows = turns.select(F.struct(*keys).alias("key"), F.struct(*order, *content).alias("turn"))
+    gathered = _in_parts(rows, part_turns).groupBy("key", "part").agg(F.collect_set("turn").alias("turns"))
+    in_order = F.transform(F.sort_array("turns"), lambda turn: turn.dropFields("unnumbered", "number"))
+    return gathered.select("key.*", "part", in_order.alias("turns"))
 
 
 def format_preferences(
@@ -78,6 +87,7 @@ def format_preferences(
     id_column: str = "pair_id",
     chosen_column: str = "chosen",
     rejected_column: str = "rejected",
+    part_column: str | None = None,
 ) -> DataFrame:
     """Split two conversations, each an array of ``role`` and ``text``, at the first turn in which they differ.
 
@@ -87,6 +97,9 @@ def format_preferences(
 
     A null conversation is empty, a null turn is left out, and a null text is empty. Equal conversations are all
     prompt, so they are not trainable. Texts are not escaped, and masks do not depend on what they contain.
+
+    With a ``part_column``, the rows of one id are the parts of one pair, as ``gather_conversations`` cuts them, and
+    the result ends with ``part``. The texts of its parts, in their order, add up to those of the whole pair.
     """
 
     def cleaned(name: str) -> Column:
@@ -105,11 +118,38 @@ def format_preferences(
 
     chosen, rejected = F.col("chosen"), F.col("rejected")
     both = pairs.select(
-        F.col(id_column).alias("pair_id"), cleaned(chosen_column).alias("chosen"), cleaned(
-            rejected_column
-        ).alias("rejected")
+        F.struct(F.col(id_column).alias("pair_id")).alias("key"),
+        cleaned(chosen_column).alias("chosen"),
+        cleaned(rejected_column).alias("rejected"),
+        (F.col(part_column) if part_column else F.lit(0)).alias("part"),
     )
+    both = _with_forks(both) if part_column else both.withColumn("fork", F.lit(0))
     agreements = F.array_append(F.zip_with(chosen, rejected, lambda left, right: left.eqNullSafe(right)), False)
-    shared = F.array(F.array_position(agreements, False).cast("int") - 1)
-    rows = both.select("pair_id", F.inline(F.transform(shared, lambda turns: formatted(chosen, rejected, turns))))
-    return rows.withColumn("trainable", (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0))
+    shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.array_position(agreements, False).cast("int") - 1)
+    split = F.explode(F.transform(F.array(shared), lambda turns: formatted(chosen, rejected, turns)))
+    trainable = (F.size("split.chosen_mask") > 0) & (F.size("split.rejected_mask") > 0)
+    rows = both.withColumn("split", split).select("key.*", "split.*", trainable.alias("trainable"), "part")
+    return rows if part_column else rows.drop("part")
+
+
+def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Give each ``key`` and ``turn`` its ``part``. Only long conversations are ranked, and those in range slices."""
+    first_part = F.lit(0).cast("long")
+    long = materialize(rows.groupBy("key").count().where(F.col("count") > part_turns))
+    if long.isEmpty():
+        return rows.withColumn("part", first_part)
+    uncut, cut = (lookup(rows, long, ["key"], spread_by="turn", how=how) for how in ("anti", "semi"))
+    ranked = running_totals(cut.distinct().withColumn("place", F.lit(1)), ["key"], ["turn"], ["place"])
+    parts = ranked.select("key", "turn", F.floor((F.col("place_running") - 1) / part_turns).alias("part"))
+    return uncut.withColumn("part", first_part).unionByName(parts)
+
+
+def _with_forks(parts: DataFrame) -> DataFrame:
+    """Add ``fork``: for a pair of several parts, the first in which its conversations differ. Otherwise null."""
+    continued = materialize(parts.where(F.col("part") > 0).select("key").distinct())
+    if continued.isEmpty():
+        return parts.withColumn("fork", F.lit(None).cast("long"))
+    parts = materialize(parts)
+    differing = lookup(parts, continued, ["key"], spread_by="part", how="semi").where("chosen != rejected")
+    forks = materialize(differing.groupBy("key").agg(F.min("part").alias("fork")))
+    return lookup(parts, forks, ["key"], spread_by="part")

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from itertools import takewhile
 
+import pytest
+from pyspark.sql import functions as F
+
 from starmart.llm.preferences import ChatTemplate, format_preferences, gather_conversations
+from starmart.sources.scratch import materialize
 from tests.support import planned
 
 TURNS = "array<struct<role: string, text: string>>"
@@ -64,6 +68,41 @@ def test_turn_rows_are_ordered_and_repeats_count_once(spark):
     assert gather_conversations(turns.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize("session", ["spark", "cluster"])
+def test_long_conversations_come_in_bounded_parts_that_add_up_to_the_whole(request, session):
+    talk = [(("user", "assistant")[number % 2], f"turn {number:02}") for number in range(40)]
+    aside = [("assistant", "aside")]
+    # By pair id: the length of the common prefix, and the rejected conversation.
+    rejections = {
+        None: (13, talk[:13] + aside + talk[14:]),
+        1: (8, talk[:8]),
+        2: (0, aside + talk[1:]),
+        3: (40, talk),
+        4: (2, talk[:2] + aside),
+    }
+    rows = [
+        (pair_id, side, number, *turn)
+        for pair_id, (_, rejected) in rejections.items()
+        for side, conversation in (("chosen", talk), ("rejected", rejected))
+        for number, turn in enumerate(conversation)
+    ]
+    schema = "pair_id long, side string, turn long, role string, text string"
+    turns = request.getfixturevalue(session).createDataFrame(rows + rows[:30], schema).coalesce(2)
+    gathered = gather_conversations(materialize(turns), ["pair_id", "side"], part_turns=4)
+    pairs = gathered.groupBy("pair_id", "part").pivot("side", ["chosen", "rejected"]).agg(F.first("turns"))
+    found = sorted(format_preferences(materialize(pairs), part_column="part").collect(), key=lambda row: row.part)
+
+    assert max((row.prompt + row.chosen).count("<|im_start|>") for row in found) == 4
+    for pair_id, (shared, rejected) in rejections.items():
+        parts = [row for row in found if row.pair_id == pair_id]
+        assert sum(row.prompt_turns for row in parts) == shared
+        assert "".join(row.prompt for row in parts) == rendered(talk[:shared])
+        for name, rest in (("chosen", talk[shared:]), ("rejected", rejected[shared:])):
+            assert "".join(row[name] for row in parts) == rendered(rest)
+            masked = [row[name][start:end] for row in parts for start, end in row[f"{name}_mask"]]
+            assert masked == [f"{text}<|im_end|>" for role, text in rest if role == "assistant"]
+
+
 def test_formatting_needs_no_python_and_no_shuffle(spark):
     result = format_preferences(spark.createDataFrame([], PAIRS))
     assert result.isEmpty() and not any(step in planned(result) for step in ("Python", "Arrow", "Exchange"))
