@@ -21,7 +21,7 @@ import uuid
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -36,7 +36,9 @@ from tokenizers import Tokenizer
 from starmart.llm.corpus import ids_and_texts, ship_library, text_bytes
 from starmart.llm.tokenizer import default_tokenizer, encoder_for
 from starmart.llm.words import lists, offsets, text_chunks
+from starmart.operators.ordered import running_totals
 from starmart.sources.filesystem import Location
+from starmart.sources.scratch import materialize
 
 _SHARD = "shard int, file string, n_documents long, n_tokens long, n_sequences long"
 _MANIFEST = f"{_SHARD}, first_token long, first_sequence long"
@@ -109,13 +111,11 @@ def write_token_files(
     texts = ids_and_texts(docs, id_column, text_column)
     n_shards = max(math.ceil(text_bytes(texts) / shard_bytes), spark.sparkContext.defaultParallelism)
     in_order = texts.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id", "text")
-    # One short row per shard, like the list of a table's files.
-    shards = sorted(in_order.withColumn("shard", F.spark_partition_id()).mapInArrow(write_shard, _SHARD).collect())
+    shards = materialize(in_order.withColumn("shard", F.spark_partition_id()).mapInArrow(write_shard, _SHARD))
     vocabulary.destroy()
-    first_tokens = accumulate((shard.n_tokens for shard in shards), initial=0)
-    first_sequences = accumulate((shard.n_sequences for shard in shards), initial=0)
-    listed = [(*shard, *firsts) for shard, *firsts in zip(shards, first_tokens, first_sequences)]
-    spark.createDataFrame(listed, _MANIFEST).coalesce(1).write.parquet(f"{path}/manifest")
+    totals = running_totals(shards.withColumn("folder", F.lit(uri)), ["folder"], ["shard"], ["n_tokens", "n_sequences"])
+    firsts = {f"first_{unit}": F.col(f"n_{unit}s_running") - F.col(f"n_{unit}s") for unit in ("token", "sequence")}
+    totals.withColumns(firsts).select(*shards.columns, *firsts).write.parquet(f"{path}/manifest")
     return _manifest(spark, path)
 
 
@@ -133,7 +133,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
             with _open(f"{uri}/{shard['file']}") as source:
                 yield from _documents(pa.ipc.open_stream(source), shard["first_token"])
 
-    return manifest.repartition(max(manifest.count(), 1)).mapInArrow(read_shards, _DOCUMENTS)
+    return manifest.repartitionById(max(manifest.count(), 1), "shard").mapInArrow(read_shards, _DOCUMENTS)
 
 
 class TokenSequences:
