@@ -72,10 +72,15 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Keep of each class the rows with its smallest id, with all their columns. Rows without an id go."""
+    """Keep of each class the document with the smallest id, with all its columns.
+
+    Rows without an id go. Rows that share an id stay or go together, and of those that share the text as well
+    only one stays.
+    """
     classes = near_duplicate_classes(docs, shingle_words, max_distance, id_column, text_column)
-    firsts = classes.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(id_column))
-    return docs.join(firsts, docs[id_column] == firsts[id_column], "semi")
+    firsts = materialize(classes.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count())
+    kept = docs.join(firsts, docs[id_column] == firsts["doc_id"], "semi")
+    return kept if firsts.where(F.col("count") > 1).isEmpty() else kept.dropDuplicates([id_column, text_column])
 
 
 def fingerprint_classes(prints: DataFrame, max_distance: int = 3, trie_leaves: int = 50_000) -> DataFrame:

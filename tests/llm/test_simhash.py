@@ -49,7 +49,7 @@ def test_one_document_of_each_class_stays_with_all_its_columns(spark, draw):
     )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert tuples(kept.select("doc_id", "fingerprint")) == [(number, "fingerprint") for number in (3, 7, 7, 8)]
+    assert tuples(kept.select("doc_id", "fingerprint")) == [(number, "fingerprint") for number in (3, 7, 8)]
 
 
 def test_an_empty_table_has_no_classes(spark):
@@ -61,3 +61,11 @@ def test_a_forest_reduces_a_chain_and_a_clique_to_one_edge_per_row():
     forest.link(np.arange(1999), np.arange(1, 2000))
     forest.link(*(side + 2000 for side in np.triu_indices(999, 1)))
     assert forest.edges(np.arange(3000))["b"].to_pylist() == [0] * 1999 + [2000] * 998
+
+
+def test_a_repeated_row_stays_once(spark, draw):
+    first, second = prose(draw, 50), prose(draw, 50)
+    docs = documents(spark, [first, first, first, second], ids=[1, 1, 2, 3])
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert tuples(kept.select("doc_id", "text")) == [(1, first), (3, second)]
