@@ -107,13 +107,15 @@ def compare_texts(
 
 
 def similar_document_classes(
-    docs: DataFrame, threshold: float = 0.8, spots: Spots = Spots(
-        
-    ), id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    threshold: float = 0.8,
+    spots: Spots = Spots(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Per input row ``doc_id`` and ``component_id``, the smallest id that likenesses of ``threshold`` or more lead to.
 
-    The search is exact. Texts without signatures form one class.
+    The search is exact. Null and wordless texts form one class. Repeated rows repeat, and no rows give no rows.
     """
     ship_library(docs.sparkSession)
 

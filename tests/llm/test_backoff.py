@@ -17,9 +17,11 @@ def counted(texts: list, order: int) -> Counter:
     """The empty n-gram is counted once per word."""
     lists = map(words_of, texts)
     return Counter(
-        tuple(
-            words[at : at + n]
-        ) for words in lists for at in range(len(words)) for n in range(order + 1) if at + n <= len(words)
+        tuple(words[at : at + n])
+        for words in lists
+        for at in range(len(words))
+        for n in range(order + 1)
+        if at + n <= len(words)
     )
 
 

@@ -46,9 +46,8 @@ def test_short_items_are_found_in_documents_of_every_size(spark, draw, threshold
 def test_the_threshold_itself_counts_and_repeated_rows_repeat(spark):
     item = "a b c d e f g h i"
     docs = documents(spark, [item[2:], item[2:], item[4:], item], ids=[1, 1, 2, None])
-    assert tuples(
-        find_contamination(docs, benchmark(spark, [item]))
-    ) == [(None, 0, 5, 5, 1.0), *[(1, 0, 4, 5, 0.8)] * 2]
+    found = find_contamination(docs, benchmark(spark, [item]))
+    assert tuples(found) == [(None, 0, 5, 5, 1.0), *[(1, 0, 4, 5, 0.8)] * 2]
     kept = drop_contaminated(docs, benchmark(spark, [item, item]))
     assert kept.columns == docs.columns and tuples(kept.select("doc_id")) == [(2,)]
 

@@ -123,6 +123,5 @@ def test_the_pipeline_runs_on_odd_and_empty_tables(spark, tmp_path, texts):
     spark.sql("SELECT 1L AS item_id, repeat('again ', 6) AS text").write.parquet(str(tmp_path / "benchmark.parquet"))
     written = tuples(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "tokens")))
     assert written == token_rows(list(enumerate(texts))[3:8])
-    assert sum(
-        mask.true_count for _, mask in TokenSequences(str(tmp_path / "tokens"))
-    ) == sum(row[2] for row in written)
+    sequences = TokenSequences(str(tmp_path / "tokens"))
+    assert sum(mask.true_count for _, mask in sequences) == sum(row[2] for row in written)

@@ -21,9 +21,8 @@ def removed_places(texts: list, window: int) -> list[set[int]]:
 
 
 def assert_as_brute_force(session, texts: list, window: int) -> None:
-    rows = remove_repeated_passages(
-        documents(session, texts, range(-5, len(texts) - 5)), window
-    ).orderBy("doc_id").collect()
+    docs = documents(session, texts, range(-5, len(texts) - 5))
+    rows = remove_repeated_passages(docs, window).orderBy("doc_id").collect()
     for row, text, removed in zip(rows, texts, removed_places(texts, window), strict=True):
         words = words_of(text)
         assert {place for start, end in row.removed for place in range(start, end)} == removed
