@@ -104,9 +104,8 @@ def test_both_readers_agree_on_a_long_name_and_a_byte_order_mark(spark, tmp_path
     ]
     data_dir = write_tables(tmp_path, {"export_lines": lines})
     assert tuples(bronze_ingest_files(spark, data_dir).select("file_name", "code")) == [(name, "1")]
-    assert tuples(
-        file_schema_drift(spark, data_dir).where("column_name = 'code'")
-    ) == [(name, "code", "exact", 1, 1, 1)]
+    drift = file_schema_drift(spark, data_dir).where("column_name = 'code'")
+    assert tuples(drift) == [(name, "code", "exact", 1, 1, 1)]
 
 
 def test_a_table_is_projected_by_exact_name_then_fallback_then_null(spark):

@@ -121,9 +121,8 @@ def test_a_reset_drops_the_products_before_the_dimensions(spark, tmp_path, monke
 
 def test_a_stop_while_the_metrics_are_written_leaves_the_last_document(spark, tmp_path, monkeypatch):
     records = frame(spark, "product_export", [{"row_id": 1, "code": "1", "brands": "Sun"}])
-    first, write = write_metrics(
-        "first", records, with_quality(usable_records(records)), str(tmp_path)
-    ), Location.write_bytes
+    first = write_metrics("first", records, with_quality(usable_records(records)), str(tmp_path))
+    write = Location.write_bytes
 
     def write_half(file: Location, content: bytes) -> None:
         write(file, content[:20])
