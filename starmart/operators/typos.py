@@ -22,13 +22,13 @@ def single_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
     rest = F.overlay(text, F.lit(""), place, 1)
 
     gaps = places.select(text, F.xxhash64(rest, place).alias("hash"))
-    # Spark would size the gaps by their texts, of which there are far fewer, and might broadcast them.
+    # Spark sizes the rests by their texts, of which there are far fewer. Without the hints it would broadcast them.
     replaced = gaps.join(gaps.withColumnRenamed("text", "other").hint("merge"), "hash").where(text < F.col("other"))
 
     # Dropping any letter of a run leaves the same rest, so only the run's last letter is dropped.
     run_ends = places.where(F.substring(text, place, 1) != F.substring(text, place + 1, 1))
     shorter = whole.select(text.alias("other"), F.xxhash64(text).alias("hash"))
-    inserted = run_ends.select(text, F.xxhash64(rest).alias("hash")).join(shorter, "hash")
+    inserted = run_ends.select(text, F.xxhash64(rest).alias("hash")).join(shorter.hint("merge"), "hash")
 
     matches = union_all([replaced, inserted]).where(F.levenshtein("text", "other", 1) == 1)
     edit_type = F.when(F.length("text") == F.length("other"), "replace").otherwise("insert_delete")

@@ -105,3 +105,8 @@ def test_the_widest_steps_are_small_enough_to_be_compiled(extracts, bronze, silv
     for rows in (bronze, silver, product_rows(silver, extracts)):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", planned(rows, "codegen"))
         assert max(map(int, sizes)) <= COMPILED_METHOD_BYTES
+
+
+def test_the_variants_of_brand_keys_are_never_broadcast(extracts):
+    plan = job_plan(extracts, "brand_near_duplicates")
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
