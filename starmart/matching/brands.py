@@ -44,7 +44,8 @@ def typo_links(members: DataFrame) -> DataFrame:
 def alias_clusters(members: DataFrame) -> DataFrame:
     """Join members that a chain of typing errors connects, and name the one with most products as ``main_key``."""
     components = connected_components(typo_links(members)).withColumnRenamed("node", "brand_key")
-    labelled = members.join(components, "brand_key", "left")
+    # Nearly every member may have a label, and labels repeat, so their files understate their size in memory.
+    labelled = members.join(components.hint("merge"), "brand_key", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "brand_key"))
     clusters = labelled.groupBy("component").agg(
         most_frequent("brand_key", "products").alias("main_key"),

@@ -30,6 +30,8 @@ def single_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
     shorter = whole.select(text.alias("other"), F.xxhash64(text).alias("hash"))
     inserted = run_ends.select(text, F.xxhash64(rest).alias("hash")).join(shorter.hint("merge"), "hash")
 
-    matches = union_all([replaced, inserted]).where(F.levenshtein("text", "other", 1) == 1)
+    # Every rest also matches itself, and Spark may test the distance before the condition that rules those out.
+    distance = F.when(text != F.col("other"), F.levenshtein("text", "other", 1))
+    matches = union_all([replaced, inserted]).where(distance == 1)
     edit_type = F.when(F.length("text") == F.length("other"), "replace").otherwise("insert_delete")
     return matches.select(F.least("text", "other"), F.greatest("text", "other"), edit_type).toDF("a", "b", "edit_type")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
@@ -98,6 +99,28 @@ def planned(result: DataFrame, mode: str = "simple") -> str:
     return output.getvalue()
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """Note the physical plan of every query that the block runs."""
+    plans: list[str] = []
+    with _described(spark) as description:
+        yield plans
+    history = spark._jsparkSession.sharedState().statusStore().executionsList()
+    executions = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(history)
+    plans += [one.physicalPlanDescription() for one in executions if one.description() == description]
+
+
+@contextmanager
+def _described(spark: SparkSession) -> Iterator[str]:
+    name = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        yield name
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+
+
 @contextmanager
 def stop_before_commit(table_name: str) -> Iterator[None]:
     """Break the block off when it has written rows for the named table, but not yet committed them."""

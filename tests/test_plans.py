@@ -16,7 +16,7 @@ from starmart.plans.silver import enriched, export_silver
 from starmart.plans.silver_merge import monthly_batches
 from starmart.sources.export_files import file_headers, records
 from starmart.sources.extracts import Extracts
-from tests.support import planned
+from tests.support import planned, plans_run
 
 # The JVM interprets a longer method instead of compiling it.
 COMPILED_METHOD_BYTES = 8000
@@ -110,3 +110,10 @@ def test_the_widest_steps_are_small_enough_to_be_compiled(extracts, bronze, silv
 def test_the_variants_of_brand_keys_are_never_broadcast(extracts):
     plan = job_plan(extracts, "brand_near_duplicates")
     assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+
+
+def test_brand_clusters_broadcast_neither_the_variants_nor_the_labels(extracts):
+    with plans_run(extracts.spark) as plans:
+        last = job_plan(extracts, "brand_alias_clusters")
+    (search,) = [plan for plan in plans if "levenshtein" in plan]
+    assert "Broadcast" not in search and "BroadcastHashJoin [brand_key" not in last
