@@ -12,8 +12,8 @@ from starmart.plans.silver import ATTRIBUTES, export_silver, latest_products
 from starmart.sources.extracts import Extracts
 from starmart.sources.filesystem import Location
 from starmart.sources.keyed_table import KeyedTable
-from starmart.sources.scratch import scratch_folder
-from starmart.sources.table import Table, hash_buckets, output_table
+from starmart.sources.scratch import materialize, scratch_folder
+from starmart.sources.table import DENSE_CODEC, Table, hash_buckets, output_table
 
 
 class MergedSilver:
@@ -27,22 +27,18 @@ class MergedSilver:
         self._products = KeyedTable(table, ["code"], [MODIFIED, "is_edit", "origin_id"])
 
     def load_export(self, products: DataFrame) -> None:
-        """Take in an export's Silver products."""
-        self._upsert(products, "row_id", is_edit=False)
+        """Take in an export's Silver products, one per code. They are read twice, so pass stored products."""
+        self._products.load(_with_origin(products, "row_id", is_edit=False))
 
     def merge_edits(self, edits: DataFrame) -> None:
         """Take in a batch of raw edits, all or nothing."""
-        self._upsert(latest_products(edits, ["edit_id"]), "edit_id", is_edit=True)
+        self._products.upsert(_with_origin(latest_products(edits, ["edit_id"]), "edit_id", is_edit=True))
 
     def read(self) -> DataFrame:
         """One row per product; ``origin`` and ``origin_id`` name the export row or edit that it came from."""
         origin = F.when(F.col("is_edit"), "edit").otherwise("export")
         return self._products.read().select("code", origin.alias("origin"), "origin_id", *ATTRIBUTES)
 
-    def _upsert(self, products: DataFrame, id_column: str, is_edit: bool) -> None:
-        source = [F.lit(is_edit).alias("is_edit"), F.col(id_column).alias("origin_id")]
-        self._products.upsert(products.select("code", *source, *ATTRIBUTES))
-
 
 def monthly_batches(edits: DataFrame) -> Iterator[DataFrame]:
     """The edits of each calendar month of publication. The feed is read once and staged in a folder per month."""
@@ -55,13 +51,20 @@ def monthly_batches(edits: DataFrame) -> Iterator[DataFrame]:
             yield spark.read.schema(edits.schema).parquet(str(staged / name))
 
 
-def silver_incremental_merge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def silver_incremental_merge(
+    spark: SparkSession, data_dir: str, location: str | None = None, exported: DataFrame | None = None
+) -> DataFrame:
     """Store the export's Silver, merge the edit feed into it month by month and return the final table.
 
-    Each month is one commit, so a merge that stops leaves the month before it readable.
+    Each month is one commit, so a merge that stops leaves the month before it readable. A caller that has
+    stored the export's Silver already passes it as ``exported``.
     """
-    silver = MergedSilver(output_table(spark, location, "silver_merged", hash_buckets(spark, "code")))
-    silver.load_export(export_silver(spark, data_dir))
+    silver = MergedSilver(output_table(spark, location, "silver_merged", hash_buckets(spark, "code"), DENSE_CODEC))
+    silver.load_export(materialize(export_silver(spark, data_dir)) if exported is None else exported)
     for batch in monthly_batches(Extracts(spark, data_dir).edits()):
         silver.merge_edits(batch)
     return silver.read()
+
+
+def _with_origin(products: DataFrame, id_column: str, is_edit: bool) -> DataFrame:
+    return products.select("code", F.lit(is_edit).alias("is_edit"), F.col(id_column).alias("origin_id"), *ATTRIBUTES)

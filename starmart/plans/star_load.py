@@ -22,7 +22,7 @@ from starmart.plans.silver_merge import silver_incremental_merge
 from starmart.sources.extracts import EXPORT, Extracts
 from starmart.sources.filesystem import fingerprint
 from starmart.sources.mart import Mart
-from starmart.sources.table import output_table
+from starmart.sources.table import DENSE_CODEC, output_table
 
 
 def load_export_files(spark: SparkSession, input_path: str, location: str | None, reset: bool = False) -> Mart:
@@ -60,7 +60,7 @@ def store_silver(mart: Mart, products: DataFrame, source: int | None = None) ->
 
     If the stored Silver was made from input with the fingerprint ``source``, that is returned instead.
     """
-    table = output_table(mart.spark, mart.location, SILVER_TABLE)
+    table = output_table(mart.spark, mart.location, SILVER_TABLE, codec=DENSE_CODEC)
     return table.read() if table.reflects(source) else table.replace(enriched(products), cursor=source or 0)
 
 
@@ -137,10 +137,14 @@ def mart_refresh_stable_ids(spark: SparkSession, data_dir: str, location: str |
     the edit feed merged in. A product that leaves and returns gets a new id, for none is handed out twice.
     """
     extracts = Extracts(spark, data_dir)
-    start, exported = Mart(spark, location).start_from(extracts), export_silver(spark, data_dir)
-    familiar = exported.join(extracts.read(PRODUCT).select(F.col("product_code").alias("code")), "code", "semi")
+    start = Mart(spark, location).start_from(extracts)
+    # All three inputs come from the export, so it is cleaned once, and marked while it is partitioned by code.
+    codes = extracts.read(PRODUCT).select(F.col("product_code").alias("code")).distinct()
+    marked = export_silver(spark, data_dir).join(codes.withColumn("known", F.lit(True)).hint("merge"), "code", "left")
+    marked = output_table(spark, None, "exported", codec=DENSE_CODEC).replace(marked)
+    exported, familiar = marked.drop("known"), marked.where("known").drop("known")
     states = [start.read(PRODUCT)]
-    for products in (exported, familiar, silver_incremental_merge(spark, data_dir)):
+    for products in (exported, familiar, silver_incremental_merge(spark, data_dir, exported=exported)):
         mart = Mart(spark, start.location)
         load_star(mart, store_silver(mart, products))
         states.append(mart.read(PRODUCT))

@@ -6,9 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from starmart.operators.joins import estimated_bytes, fits_broadcast, split_by_keys
 from starmart.operators.ranking import latest_per_key
 from starmart.sources.scratch import materialize
-from starmart.sources.table import Table
+from starmart.sources.table import FOLDER_LIMIT, Table
+
+_SMALL_FILE_BYTES = 4 << 20
 
 
 class KeyedTable:
@@ -23,13 +26,29 @@ class KeyedTable:
         self._keys = keys
         self._order = order
 
+    def load(self, rows: DataFrame) -> None:
+        """Upsert stored rows that hold each key once. A new table takes them without comparing any."""
+        if self.table.exists():
+            self.upsert(rows)
+        else:
+            self.table.append(self.table.arranged(rows))
+
     def upsert(self, rows: DataFrame, cursor: int | None = None) -> None:
+        """Merge rows in, all or nothing. In a large table, stored rows of other keys are copied without a shuffle."""
         self.table.create_if_absent(rows.schema)
         rows = materialize(rows)
         touched = self.table.partitions_of(rows)
         stored = self.table.read_partitions(touched)
-        winners = latest_per_key(stored.union(rows.select(stored.columns)), self._keys, self._order)
-        self.table.replace_partitions(touched, self.table.clustered(winners), cursor)
+
+        def merged_with(rivals: DataFrame) -> DataFrame:
+            contenders = rivals.union(rows.select(stored.columns))
+            return self.table.clustered(latest_per_key(contenders, self._keys, self._order))
+
+        if fits_broadcast(stored) or _is_scattered(stored, len(touched)):
+            self.table.replace_partitions(touched, merged_with(stored), cursor)
+        else:
+            rivals, others = split_by_keys(stored, [stored[key] for key in self._keys], rows.select(*self._keys))
+            self.table.replace_partitions(touched, others.union(merged_with(rivals)), cursor)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -37,3 +56,8 @@ class KeyedTable:
     def beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions into which these rows fall."""
         return self.table.read_partitions(self.table.partitions_of(rows))
+
+
+def _is_scattered(stored: DataFrame, partitions: int) -> bool:
+    """Whether upserts have left so many small files that shuffling all rows, which merges them, is worth it."""
+    return len(stored.inputFiles()) > FOLDER_LIMIT * partitions + estimated_bytes(stored) // _SMALL_FILE_BYTES

@@ -110,6 +110,20 @@ def plans_run(spark: SparkSession) -> Iterator[list[str]]:
     plans += [one.physicalPlanDescription() for one in executions if one.description() == description]
 
 
+@contextmanager
+def rows_shuffled(spark: SparkSession, least_row_bytes: int) -> Iterator[list[int]]:
+    """Note the rows of each shuffle in the block whose rows have so many bytes on average."""
+    counts: list[int] = []
+    with _described(spark) as group:
+        yield counts
+    tracker, history = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(number):
+            stage = history.lastStageAttempt(number)
+            if stage.shuffleWriteBytes() >= least_row_bytes * stage.shuffleWriteRecords():
+                counts.append(stage.shuffleWriteRecords())
+
+
 @contextmanager
 def _described(spark: SparkSession) -> Iterator[str]:
     name = uuid.uuid4().hex

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import date
 
 import pytest
@@ -22,7 +23,7 @@ from starmart.plans.migration import migrate_star
 from starmart.plans.products import upsert_products
 from starmart.plans.release import release_mart
 from starmart.plans.silver import SILVER_TABLE, usable_records, with_quality
-from starmart.plans.star_load import load_export_files
+from starmart.plans.star_load import load_export_files, mart_refresh_stable_ids
 from starmart.plans.versioned_load import load_versioned_mart
 from starmart.plans.versions import repair_history
 from starmart.quality.integrity import constraint_report, interval_issues
@@ -32,7 +33,7 @@ from starmart.sources.filesystem import Location
 from starmart.sources.mart import LayoutError, Mart
 from starmart.sources.table import Table
 from tests.odd_tables import write_tables
-from tests.support import edit, folders_read, frame, stop_before_commit, tuples
+from tests.support import edit, folders_read, frame, rows_shuffled, stop_before_commit, tuples
 from tests.tiny_tables import TINY_TABLES
 
 NEW_YEAR = "1609459200"
@@ -296,3 +297,14 @@ def test_a_quarantined_row_keeps_its_raw_fields(spark, tmp_path):
     (dropped,) = quarantine_dropped_rows(export, Table(spark, str(tmp_path))).collect()
     assert (dropped["reason"], dropped["kept_row_id"]) == ("empty", 2)
     assert {name: value for name, value in dropped["raw"].asDict().items() if value} == empty
+
+
+def test_a_refresh_shuffles_whole_products_once_to_clean_them_and_once_per_run(cluster, tmp_path):
+    # Made-up names, long and random, by which the shuffles of whole products stand out.
+    names = [random.Random(number).randbytes(4000).hex() for number in range(100)]
+    export = [{"row_id": number, "code": str(number), "product_name": name} for number, name in enumerate(names)]
+    tables = {"product_export": export, "mart_product": [{"product_id": 7, "product_code": "1"}]}
+    with rows_shuffled(cluster, least_row_bytes=2000) as shuffled:
+        lives = mart_refresh_stable_ids(cluster, write_tables(tmp_path, tables))
+    assert tuples(lives.groupBy("added_in", "removed_in").count()) == [(0, None, 1), (1, 2, 99), (3, None, 99)]
+    assert sum(shuffled) == 100 + (100 + 1 + 100)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.operators.concurrent import for_each
 from starmart.operators.graph import connected_components, roll_up_forest
 from starmart.operators.intervals import UNBOUNDED_END, UNBOUNDED_START, covering_interval, distinct_coverage
-from starmart.operators.joins import hot_keys, lookup
+from starmart.operators.joins import hot_keys, lookup, split_by_keys
 from starmart.operators.neighbours import GridSearch
 from starmart.operators.ordered import number_rows, running_totals, with_previous
 from starmart.operators.quantiles import distribution, interpolated_quantile, nearest_rank_quantile
@@ -65,6 +65,16 @@ def test_a_lookup_broadcasts_only_a_table_that_is_known_to_be_small(spark):
     assert "Broadcast" not in planned(lookup(rows, large, ["key"], "id"))
 
 
+def test_a_split_by_keys_misses_no_key_and_takes_few_others(spark):
+    rows = columns(spark, key=[*range(5000), None], _block=range(5001))
+    wanted = {*range(0, 5000, 10), None}
+    keys = columns(spark, key=list(wanted)).select(F.col("key").cast("int"))
+    suspects, others = map(tuples, split_by_keys(rows, [rows["key"]], keys))
+    assert wanted <= {key for key, _ in suspects} and len(suspects) < 750
+    assert sorted(number for _, number in suspects + others) == list(range(5001))
+    assert [part.count() for part in split_by_keys(rows, [rows["key"]], keys.limit(0))] == [0, 5001]
+
+
 def test_rows_are_numbered_without_gaps_however_they_are_split(skewed):
     wanted = skewed.withColumn("number", F.row_number().over(Window.orderBy(F.desc("key"), "id")) + 10)
     for rows in (skewed, skewed.repartition(7, "value")):

@@ -13,7 +13,7 @@ from starmart.sources import scratch
 from starmart.sources.filesystem import fingerprint
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.table import Table
-from tests.support import columns, planned, tuples
+from tests.support import columns, planned, rows_shuffled, tuples
 
 
 @pytest.fixture
@@ -106,6 +106,15 @@ def test_upserts_store_each_key_once_and_rewrite_only_their_partitions(spark, tm
     assert odd_files < set(keyed.read().inputFiles()) and "Window" not in planned(keyed.read())
 
 
+def test_an_upsert_into_a_large_table_shuffles_few_of_the_stored_rows(cluster, tmp_path):
+    keyed = KeyedTable(Table(cluster, str(tmp_path), "key % 2"), ["key"], ["revision"])
+    keyed.upsert(columns(cluster, key=[None, *range(2000)], revision=[5] * 2001))
+    with rows_shuffled(cluster, least_row_bytes=0) as shuffled:
+        keyed.upsert(columns(cluster, key=[None, 0, 1, 2000], revision=[6, 6, 4, 1]))
+    assert dict(tuples(keyed.read())) == dict.fromkeys(range(2000), 5) | {None: 6, 0: 6, 2000: 1}
+    assert keyed.read().count() == 2002 and 0 < sum(shuffled) < 100
+
+
 def test_a_fingerprint_follows_the_files(spark, tmp_path):
     (tmp_path / "a.tsv").write_text("code\n1\n")
     first = fingerprint(spark, str(tmp_path))
