@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starmart.llm.classes import least_members
 from starmart.operators.graph import connected_components
-from starmart.operators.joins import lookup
+from starmart.operators.ids import fresh_id
+from starmart.operators.joins import lookup, split_by_keys
 from starmart.operators.ordered import running_totals
 from starmart.sources.scratch import materialize
 
@@ -32,48 +33,82 @@ def likeness(left: Column | str, right: Column | str, threshold: float = 0.0) ->
 def set_classes(sets: DataFrame, threshold: float) -> DataFrame:
     """For rows of ``doc_id`` and ``members``: the ``component_id`` under likenesses of ``threshold`` or more.
 
-    Equal sets are joined first. The others meet in buckets of one length partition and one rare member. A
-    bucket's pairs are never listed: each pass compares a few pivots with the sets outside their class, and a
-    bucket is done as soon as one class is left in it. A million near copies thus cost a million comparisons.
+    Equal sets are joined first, and those with too many members of their own to be like any other are set aside.
+    The rest meet in buckets of one length partition and one rare member. A bucket's pairs are never listed: each
+    pass compares a few pivots with the sets outside their class, and a bucket is done as soon as one class is
+    left in it. A million near copies thus cost a million comparisons.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    sets = materialize(sets.withColumn("set_id", F.md5(F.col("members").cast("string"))))
-    distinct = materialize(
-        sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("members").alias("members"))
-    )
-    entries = _contested(_bucket_entries(distinct, threshold).withColumn("class", F.col("set_id")))
+    digest = F.unhex(F.md5(F.col("members").cast("string")))
+    sets = materialize(sets.withColumns({"digest": digest, "set_id": fresh_id(0)}))
+    least = (F.min(name).alias(name) for name in ("set_id", "doc_id"))
+    distinct = materialize(sets.groupBy("digest").agg(*least, F.count("*").alias("copies")))
+    members = _members(_without_copies(sets, distinct.where(F.col("copies") > 1).select("digest")))
+    shared = materialize(members.groupBy("member").count().where(F.col("count") > 1))
+    candidates = materialize(_with_ids(sets, _mostly_shared(members, shared, threshold)))
+    entries = _contested(_bucket_entries(candidates, shared, threshold).withColumn("class", F.col("set_id")))
     links, pivots = distinct.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0), 1
     while not entries.isEmpty():
         # Pivots come from the smallest classes, so that the largest is soon left alone.
         placed = running_totals(entries.withColumn("place", F.lit(1)), ["bucket"], ["class_size", "set_id"], ["place"])
         placed = materialize(placed.select("bucket", "set_id", "class", F.col("place_running").alias("place")))
-        found = materialize(_verified(placed, distinct, pivots, threshold))
+        found = materialize(_verified(placed, candidates, pivots, threshold))
         merged = connected_components(found).withColumnRenamed("node", "class")
         rest = lookup(placed.where(F.col("place") > pivots), merged, ["class"], spread_by="set_id")
         entries = _contested(rest.select("bucket", "set_id", F.coalesce("component", "class").alias("class")))
         links, pivots = links.union(found), 8 * pivots
     labels = least_members(distinct.select("set_id", "doc_id"), "set_id", links)
-    return lookup(sets.select("doc_id", "set_id"), labels, ["set_id"], spread_by="doc_id").drop("set_id")
+    labels = distinct.join(labels.hint("merge"), "set_id").select("digest", "component_id")
+    return lookup(sets.select("doc_id", "digest"), labels, ["digest"], spread_by="doc_id").drop("digest")
+
+
+def _members(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("length", F.size("members")).select("set_id", "length", F.explode("members").alias("member"))
+
+
+def _least_overlap(threshold: float) -> Column:
+    """How many members a set of some ``length`` has in common with any set that is like it."""
+    return F.ceil(F.col("length") * threshold - 1e-9)
+
+
+def _without_copies(sets: DataFrame, copied: DataFrame) -> DataFrame:
+    """Each distinct set under its least ``set_id``, given the digests that occur more than once."""
+    suspects, single = split_by_keys(sets, [sets["digest"]], copied)
+    firsts = suspects.groupBy("digest").agg(F.min("set_id").alias("set_id"), F.first("members").alias("members"))
+    return single.select("set_id", "members").union(materialize(firsts.drop("digest")))
+
+
+def _mostly_shared(members: DataFrame, shared: DataFrame, threshold: float) -> DataFrame:
+    """The ``set_id`` of every set that has enough ``shared`` members to be like another, and of a few more."""
+    suspects, _ = split_by_keys(members, [members["member"]], shared.select("member"))
+    counted = suspects.groupBy("set_id", "length").count()
+    return materialize(counted.where(F.col("count") >= _least_overlap(threshold)).select("set_id"))
+
+
+def _with_ids(sets: DataFrame, ids: DataFrame) -> DataFrame:
+    """The sets whose ``set_id`` is among the stored ``ids``. Hardly any of the others are shuffled."""
+    suspects, _ = split_by_keys(sets, [sets["set_id"]], ids)
+    return suspects.select("set_id", "members").join(ids, "set_id", "semi")
 
 
-def _bucket_entries(distinct: DataFrame, threshold: float) -> DataFrame:
+def _bucket_entries(candidates: DataFrame, shared: DataFrame, threshold: float) -> DataFrame:
     """Rows of ``bucket`` and ``set_id`` such that any two sets that are alike share a bucket.
 
     They share one of their rarest members (Chaudhuri et al., 2006), and the longer is at most ``1 / threshold``
-    times as long, so in the same length partition or the next.
+    times as long, so in the same length partition or the next. The rarest members of all are those that are
+    not ``shared``, and they need no bucket.
     """
-    members = distinct.select("set_id", F.explode("members").alias("member"))
-    counted = lookup(members, materialize(members.groupBy("member").count()), ["member"], spread_by="set_id")
-    by_rarity = counted.groupBy("set_id").agg(
-        F.sort_array(F.collect_list(F.struct("count", "member"))).alias("members")
+    # An outer join, because Spark sizes the members by their sets and might broadcast them in an inner one.
+    counted = lookup(_members(candidates), shared, ["member"], spread_by="set_id")
+    by_rarity = counted.groupBy("set_id", "length").agg(
+        F.sort_array(F.collect_list(F.when(F.isnotnull("count"), F.struct("count", "member")))).alias("members")
     )
-    length = F.size("members")
-    rarest = F.slice("members", 1, (length - F.ceil(length * threshold - 1e-9) + 1).cast("int"))
-    partition = F.floor(F.log(length) / math.log(1.001 / threshold))
-    shared = by_rarity.select("set_id", partition.alias("partition"), F.inline(rarest)).where(F.col("count") > 1)
+    rarest = F.slice("members", 1, F.greatest(F.size("members") - _least_overlap(threshold) + 1, F.lit(0)).cast("int"))
+    partition = F.floor(F.log("length") / math.log(1.001 / threshold))
+    rare = by_rarity.select("set_id", partition.alias("partition"), F.inline(rarest))
     buckets = F.array(*(F.xxhash64("member", F.col("partition") + step) for step in (0, 1)))
-    return shared.select(F.explode(buckets).alias("bucket"), "set_id")
+    return rare.select(F.explode(buckets).alias("bucket"), "set_id")
 
 
 def _contested(entries: DataFrame) -> DataFrame:
@@ -85,13 +120,14 @@ def _contested(entries: DataFrame) -> DataFrame:
     return materialize(lookup(entries, classes, ["bucket", "class"], spread_by="set_id", how="inner"))
 
 
-def _verified(placed: DataFrame, distinct: DataFrame, pivots: int, threshold: float) -> DataFrame:
+def _verified(placed: DataFrame, sets: DataFrame, pivots: int, threshold: float) -> DataFrame:
     """Links ``a``-``b`` between the classes of a pivot and of a later set of its bucket that is like it."""
     leading = placed.where(F.col("place") <= pivots).toDF("bucket", "pivot_id", "b", "pivot_place")
     met = lookup(placed.withColumnRenamed("class", "a"), leading, ["bucket"], spread_by="set_id", how="inner")
     met = met.where((F.col("place") > F.col("pivot_place")) & (F.col("a") != F.col("b")))
     pairs = materialize(met.select("set_id", "pivot_id", "a", "b").distinct())
-    sets = distinct.select("set_id", "members")
-    pairs = lookup(pairs, sets, ["set_id"], spread_by="pivot_id")
-    pairs = lookup(pairs, sets.toDF("pivot_id", "pivot_members"), ["pivot_id"], spread_by="set_id")
-    return pairs.where(likeness("members", "pivot_members", threshold) > 0).select("a", "b").distinct()
+    # Later passes concern few of the sets, and the others stay where they are.
+    later, first = (split_by_keys(sets, [sets["set_id"]], pairs.select(side))[0] for side in ("set_id", "pivot_id"))
+    filled = lookup(pairs, later, ["set_id"], spread_by="pivot_id")
+    filled = lookup(filled, first.toDF("pivot_id", "pivot_members"), ["pivot_id"], spread_by="set_id", keys_from=pairs)
+    return filled.where(likeness("members", "pivot_members", threshold) > 0).select("a", "b").distinct()

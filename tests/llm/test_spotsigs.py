@@ -9,7 +9,7 @@ import pytest
 
 from starmart.llm.spotsigs import COMMON_WORDS, Spots, compare_texts, similar_document_classes
 from tests.llm.corpora import ODD_TEXTS, documents, least_reachable
-from tests.support import tuples
+from tests.support import rows_shuffled, tuples
 
 
 def chains(text: str | None, spots: Spots = Spots()) -> set[tuple]:
@@ -64,3 +64,12 @@ def test_empty_tables_and_repeated_rows(spark):
     assert compare_texts(documents(spark, [], other=[]), ["other"]).isEmpty()
     assert similar_document_classes(documents(spark, [])).isEmpty()
     assert tuples(similar_document_classes(documents(spark, ["a b"] * 3, [2, 2, None]))) == [(None, 2), (2, 2), (2, 2)]
+
+
+def test_the_signatures_of_unrelated_texts_are_shuffled_only_to_be_counted(cluster, draw):
+    texts = [" ".join(sentence(draw, 500)) for _ in range(100)]
+    texts += [texts[0], f"{texts[1]} the very end"]
+    with rows_shuffled(cluster, least_row_bytes=0) as shuffled:
+        classes = dict(tuples(similar_document_classes(documents(cluster, texts))))
+    assert classes == {number: number % 100 for number in range(102)}
+    assert 0 < sum(shuffled) < 1.5 * sum(len(chains(text)) for text in texts)
