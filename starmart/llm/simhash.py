@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.classes import Forest, least_members
 from starmart.llm.corpus import ids_and_texts, ship_library, shuffle_partitions
-from starmart.operators.joins import lookup
+from starmart.operators.joins import fits_broadcast, lookup, split_by_keys
 from starmart.sources.scratch import materialize
 
 BITS = 64
@@ -75,12 +75,20 @@ def drop_near_duplicates(
     """Keep of each class the document with the smallest id, with all its columns.
 
     Rows without an id go. Rows that share an id stay or go together, and of those that share the text as well
-    only one stays.
+    only one stays. Unless ids repeat, the texts that stay are not shuffled, but for a few.
     """
     classes = near_duplicate_classes(docs, shingle_words, max_distance, id_column, text_column)
-    firsts = materialize(classes.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count())
-    kept = docs.join(firsts, docs[id_column] == firsts["doc_id"], "semi")
-    return kept if firsts.where(F.col("count") > 1).isEmpty() else kept.dropDuplicates([id_column, text_column])
+    is_first = F.col("doc_id") == F.col("component_id")
+    ids = classes.groupBy("doc_id").agg(F.count_if(is_first).alias("firsts"))
+    exceptions = materialize(ids.where(F.col("firsts") != 1))
+    dropped, doc_id = exceptions.where(F.col("firsts") == 0).select("doc_id"), docs[id_column].cast("long")
+    identified, is_dropped = docs.where(doc_id.isNotNull()), doc_id == dropped["doc_id"]
+    if fits_broadcast(dropped):
+        kept = identified.join(F.broadcast(dropped), is_dropped, "anti")
+    else:
+        suspects, others = split_by_keys(identified, [doc_id], dropped)
+        kept = others.union(suspects.join(dropped, is_dropped, "anti"))
+    return kept if exceptions.where(F.col("firsts") > 1).isEmpty() else kept.dropDuplicates([id_column, text_column])
 
 
 def fingerprint_classes(prints: DataFrame, max_distance: int = 3, trie_leaves: int = 50_000) -> DataFrame:

@@ -11,7 +11,7 @@ import xxhash
 from starmart.llm.classes import Forest
 from starmart.llm.simhash import drop_near_duplicates, fingerprint_classes, fingerprints, near_duplicate_classes
 from tests.llm.corpora import ODD_TEXTS, documents, least_reachable, prose, words_of
-from tests.support import columns, tuples
+from tests.support import columns, rows_shuffled, tuples
 
 
 def simhash(text: str | None) -> int:
@@ -69,3 +69,13 @@ def test_a_repeated_row_stays_once(spark, draw):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert tuples(kept.select("doc_id", "text")) == [(1, first), (3, second)]
+
+
+def test_the_texts_that_stay_are_not_shuffled_even_without_broadcasts(cluster, draw):
+    texts = [prose(draw, 1000) for _ in range(100)]
+    docs = documents(cluster, [*texts, *texts[:3], prose(draw, 1000)], ids=[*range(103), None])
+    with rows_shuffled(cluster, least_row_bytes=1000) as shuffled:
+        kept = drop_near_duplicates(docs)
+        assert kept.columns == docs.columns
+        assert tuples(kept.select("doc_id", "text")) == list(enumerate(texts))
+    assert sum(shuffled) < 10
