@@ -299,12 +299,15 @@ def test_a_quarantined_row_keeps_its_raw_fields(spark, tmp_path):
     assert {name: value for name, value in dropped["raw"].asDict().items() if value} == empty
 
 
-def test_a_refresh_shuffles_whole_products_once_to_clean_them_and_once_per_run(cluster, tmp_path):
+def test_a_refresh_shuffles_whole_products_once_to_clean_them_and_once_per_run(spark, tmp_path):
+    # As in a large mart, the small dimensions can be broadcast and the products cannot.
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
     # Made-up names, long and random, by which the shuffles of whole products stand out.
     names = [random.Random(number).randbytes(4000).hex() for number in range(100)]
     export = [{"row_id": number, "code": str(number), "product_name": name} for number, name in enumerate(names)]
     tables = {"product_export": export, "mart_product": [{"product_id": 7, "product_code": "1"}]}
-    with rows_shuffled(cluster, least_row_bytes=2000) as shuffled:
-        lives = mart_refresh_stable_ids(cluster, write_tables(tmp_path, tables))
+    with rows_shuffled(session, least_row_bytes=2000) as shuffled:
+        lives = mart_refresh_stable_ids(session, write_tables(tmp_path, tables))
     assert tuples(lives.groupBy("added_in", "removed_in").count()) == [(0, None, 1), (1, 2, 99), (3, None, 99)]
     assert sum(shuffled) == 100 + (100 + 1 + 100)
